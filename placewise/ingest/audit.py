@@ -1,0 +1,36 @@
+"""Auditing delivered CSV files before they are loaded."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from placewise.sources.deliveries import file_lines, with_headers
+from placewise.stores.tables import TableStore
+from placewise.workspace import materialize
+
+MALFORMED_LINES_TABLE = "malformed_lines"
+
+
+def audit_files(files: DataFrame, quarantine: TableStore) -> DataFrame:
+    """Per file: its status and its counts of columns, records and malformed lines.
+
+    The malformed lines go to the quarantine with their file and line number. Files are parsed
+    once: the records of a file fold into one row at once, and only malformed lines stay apart.
+    """
+    file_key = ["file_id", "status", "column_count"]
+    role = F.col("role")
+    is_malformed = role == "malformed"
+    evidence = [F.when(is_malformed, F.col(name)).alias(name) for name in ("line_no", "line")]
+    found = materialize(file_lines(with_headers(files)).groupBy(*file_key, role, *evidence).count())
+    quarantine.replace(
+        MALFORMED_LINES_TABLE, found.where(is_malformed).select("file_id", "line_no", "line")
+    )
+
+    def lines(kind: str) -> Column:
+        total = F.sum(F.when(role == kind, F.col("count")).otherwise(0))
+        return F.when(F.col("status") == "ok", total)
+
+    return found.groupBy(*file_key).agg(
+        lines("record").alias("records"), lines("malformed").alias("malformed")
+    )
