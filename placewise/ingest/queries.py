@@ -130,7 +130,7 @@ def database_round_trip(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
     """The facts as a relational database returns them. Publishing them again changes nothing."""
-    database = database or Database.from_settings(spark)
+    database = database or Database.from_settings(spark) or Database.embedded(spark)
     facts = FeedStudy(spark, data_dir).facts()
     for attempt in ("first", "second"):
         logger.info("%s write of %s: %s", attempt, FACT_TABLE, database.create(FACT_TABLE, facts))

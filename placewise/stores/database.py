@@ -46,14 +46,14 @@ class Database:
             spark.conf.set(f"spark.sql.catalog.{self._catalog}.{option}", value)
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
-        """The database that the session's settings name, or else an :meth:`embedded` one."""
+    def from_settings(cls, spark: SparkSession) -> Database | None:
+        """The database that the session's settings name, if they name one."""
         options = {
             key.removeprefix(SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        return cls(spark, options) if options else cls.embedded(spark)
+        return cls(spark, options) if options else None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
