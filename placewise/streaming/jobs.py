@@ -20,7 +20,7 @@ from placewise.plans.prevalence import NAME_YEAR, PLACE_YEAR, YEAR, prevalence_b
 from placewise.sources import education, health
 from placewise.sources.disability import FACT_TABLE, in_prevalence_stratum, typed_facts
 from placewise.streaming.target import StreamTarget
-from placewise.workspace import materialize
+from placewise.workspace import materialize, staged
 
 PREVALENCE_TABLE = "current_prevalence"
 NO_DOCTOR_TABLE = "current_no_doctor_rates"
@@ -41,7 +41,7 @@ def store_new_facts(raw: DataFrame, target: StreamTarget) -> list[StreamingQuery
     tables = target.stores.tables
 
     def unseen(facts: DataFrame) -> DataFrame:
-        distinct = facts.distinct()
+        distinct = facts.dropDuplicates(["row_id"])
         if not tables.exists(FACT_TABLE):
             return distinct
         # Copies share their release time, so Parquet statistics skip the files of other times.
@@ -135,17 +135,15 @@ def track_education_correlation(
             if not stored.where(F.col("last_batch") >= batch_id).isEmpty():
                 return
             parts = stored.select(*parts.columns).union(parts)
-        merged = merge_moments(parts.persist(), YEAR).select(
-            "year",
-            "moments.pairs",
-            correlation().alias("correlation"),
-            "moments",
-            F.lit(batch_id).cast("bigint").alias("last_batch"),
-        )
-        try:
+        with staged(tables.spark, parts) as stored_parts:
+            merged = merge_moments(stored_parts, YEAR).select(
+                "year",
+                "moments.pairs",
+                correlation().alias("correlation"),
+                "moments",
+                F.lit(batch_id).cast("bigint").alias("last_batch"),
+            )
             tables.replace(CORRELATION_TABLE, merged)
-        finally:
-            parts.unpersist()
 
     figures = typed_facts(raw).where(in_prevalence_stratum()).select(*NAME_YEAR, "data_value")
     return [target.each_batch(CORRELATION_TABLE, figures, write)]

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from placewise.ingest.updates import stored_in_years_of
 from placewise.operators.lookup import join_on
 from placewise.stores import Stores
-from placewise.stores.tables import TableStore
+from placewise.stores.tables import WRITTEN, TableStore
+from placewise.workspace import staged
 
 
 def batch_name(batch_id: int) -> str:
@@ -82,17 +83,13 @@ class StreamTarget:
         """
         tables = self.stores.tables
 
-        def write(changed: DataFrame, batch_id: int) -> None:
-            if not tables.exists(table):
-                tables.create(table, changed, ["year"])
+        def write(batch: DataFrame, batch_id: int) -> None:
+            if tables.create(table, batch, ["year"]) == WRITTEN:
                 return
-            changed.persist()
-            try:
+            with staged(tables.spark, batch) as changed:
                 stored = stored_in_years_of(tables, table, changed)
                 unchanged = join_on(stored, changed.select(*keys), keys, "left_anti")
                 tables.replace_partitions(table, unchanged.unionByName(changed), ["year"])
-            finally:
-                changed.unpersist()
 
         return self.each_batch(table, totals, write, output_mode="update")
 

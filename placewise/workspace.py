@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,9 +42,13 @@ def hadoop_path(spark: SparkSession, location: str):
     return file_system, file_system.makeQualified(path)
 
 
+def _new_path(spark: SparkSession):
+    return hadoop_path(spark, f"{shared_folder(spark)}/placewise-{uuid.uuid4().hex}")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under the shared folder. It is removed when the application ends."""
-    file_system, path = hadoop_path(spark, f"{shared_folder(spark)}/placewise-{uuid.uuid4().hex}")
+    file_system, path = _new_path(spark)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return path.toString()
@@ -52,3 +58,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for plans that read them several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the files go when the block ends, as a stream needs them to."""
+    file_system, path = _new_path(spark)
+    try:
+        rows.write.parquet(path.toString())
+        yield spark.read.schema(rows.schema).parquet(path.toString())
+    finally:
+        file_system.delete(path, True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import random
 from datetime import datetime, timedelta, timezone
@@ -100,6 +101,19 @@ def write_feeds(folder, **rows):
     return str(folder)
 
 
+def write_csv_sources(folder, data_dir):
+    """Render three feeds as CSV files in ``folder``, and return where all four sources are."""
+    feeds = {"disability": "disability_raw", "income": "income_raw", "health": "health_wide"}
+    paths = {source: f"{folder}/{source}.csv" for source in feeds}
+    for source, feed in feeds.items():
+        table = pq.read_table(f"{data_dir}/{feed}.parquet")
+        with open(paths[source], "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_ALL)
+            writer.writerow(table.column_names)
+            writer.writerows(row.values() for row in table.to_pylist())
+    return {**paths, "education": f"{data_dir}/education_payloads.parquet"}
+
+
 def figure(**fields):
     """A raw disability row that counts towards prevalence, but for the given fields."""
     return {
