@@ -18,14 +18,17 @@ from placewise.plans import quality
 from placewise.plans import queries as plan_queries
 from placewise.plans.report import write_report
 from placewise.session import small_table, start_session
-from placewise.sources.csv_files import read_csv
+from placewise.sources import education
+from placewise.sources.csv_files import read_csv, read_csv_inferred
 from placewise.sources.disability import typed_facts
 from placewise.sources.study import FeedStudy, StoredStudy, Study
 from placewise.stores import Stores
-from placewise.stores.database import Database
+from placewise.stores.database import SETTINGS_PREFIX, Database
 from placewise.streaming import queries as stream_queries
 from placewise.streaming.target import StreamTarget
 
+logger = logging.getLogger(__name__)
+
 SHOWN_ROWS = 100
 
 Options = argparse.Namespace
@@ -46,8 +49,14 @@ STREAM_QUERIES = queries_in(stream_queries)
 
 
 def _sources(options: Options) -> loads.SourceLocations:
-    paths = (options.disability, options.income, options.health, options.education)
-    return loads.SourceLocations(*paths, multiline=not options.single_line)
+    return loads.SourceLocations(
+        options.disability,
+        options.income,
+        options.health,
+        options.education,
+        options.local_health,
+        multiline=not options.single_line,
+    )
 
 
 def _study(spark: SparkSession, options: Options) -> Study:
@@ -56,8 +65,13 @@ def _study(spark: SparkSession, options: Options) -> Study:
     return StoredStudy(Stores.at(spark, options.store).tables)
 
 
+def _profiled(tables: dict[str, DataFrame]) -> DataFrame:
+    quality.samples(tables).show(SHOWN_ROWS, truncate=160)
+    return quality.profiles(tables)
+
+
 def refresh(spark: SparkSession, options: Options) -> DataFrame:
-    """Empty the stores and load all four sources."""
+    """Empty the stores and load all sources."""
     return loads.refresh(Stores.at(spark, options.store), _sources(options))
 
 
@@ -67,12 +81,62 @@ def resume(spark: SparkSession, options: Options) -> DataFrame:
     return small_table(spark, loaded, loads.LOADED_SCHEMA)
 
 
+def load_deliveries(spark: SparkSession, options: Options) -> DataFrame:
+    """Land the delivered CSV files that are new and append their records."""
+    return ingest_queries.load_new_deliveries(spark, options.feeds, options.store)
+
+
 def reload_year(spark: SparkSession, options: Options) -> DataFrame:
     """Replace one year of the stored facts with that year of the disability source."""
-    tables = Stores.at(spark, options.store).tables
+    stores = Stores.at(spark, options.store)
     raw = read_csv(spark, options.disability, multiline=not options.single_line)
-    updates.replace_year(tables, typed_facts(raw), options.year)
-    return small_table(spark, tables.sizes().items(), "table_name string, row_count bigint")
+    updates.replace_year(stores.tables, typed_facts(raw), options.year)
+    return stores.inventory()
+
+
+def merge_revisions(spark: SparkSession, options: Options) -> DataFrame:
+    """Merge the disability feed into a fact table that holds each figure's latest version."""
+    stores, feeds = Stores.at(spark, options.store), FeedStudy(spark, options.feeds)
+    updates.merge_revisions(stores.tables, feeds.facts(*updates.REVISION_ORDER))
+    return stores.inventory()
+
+
+def merge_education(spark: SparkSession, options: Options) -> DataFrame:
+    """Merge API replies into the current education figures, which start from the documents."""
+    stores = Stores.at(spark, options.store)
+    documents = stores.documents.read(education.EDUCATION_COLLECTION)
+    updates.start_current_education(stores.tables, documents)
+    updates.merge_education(stores.tables, spark.read.parquet(options.education))
+    return stores.tables.read(updates.CURRENT_EDUCATION_TABLE).groupBy("action").count()
+
+
+def inventory(spark: SparkSession, options: Options) -> DataFrame:
+    """List the stored tables, collections and quarantined input with their sizes."""
+    return Stores.at(spark, options.store).inventory()
+
+
+def drop(spark: SparkSession, options: Options) -> DataFrame:
+    """Drop one table or collection, or empty the stores, and list what is left."""
+    stores = Stores.at(spark, options.store)
+    if options.all:
+        stores.clear()
+    elif options.table is not None:
+        logger.info("table %s: %s", options.table, stores.tables.drop(options.table))
+    else:
+        outcome = stores.documents.drop(options.collection)
+        logger.info("collection %s: %s", options.collection, outcome)
+    return stores.inventory()
+
+
+def unused(spark: SparkSession, options: Options) -> DataFrame:
+    """List the folders that no table uses any more, for a retention policy to remove."""
+    folders = Stores.at(spark, options.store).unused_folders()
+    return small_table(spark, [(folder,) for folder in folders], "folder string")
+
+
+def explore(spark: SparkSession, options: Options) -> DataFrame:
+    """Show sample rows, inferred types and null counts of CSV files that are not loaded yet."""
+    return _profiled({options.csv: read_csv_inferred(spark, options.csv, not options.single_line)})
 
 
 def profile(spark: SparkSession, options: Options) -> DataFrame:
@@ -81,8 +145,7 @@ def profile(spark: SparkSession, options: Options) -> DataFrame:
     stored = {name: tables.read(name) for name in tables.names()}
     if not stored:
         raise ValueError(f"no tables are stored at {options.store}")
-    quality.samples(stored).show(SHOWN_ROWS, truncate=160)
-    return quality.profiles(stored)
+    return _profiled(stored)
 
 
 def sql(spark: SparkSession, options: Options) -> DataFrame:
@@ -94,7 +157,9 @@ def publish(spark: SparkSession, options: Options) -> DataFrame:
     """Copy the stored tables that it lacks to the database set in spark.placewise.jdbc.*."""
     tables, database = Stores.at(spark, options.store).tables, Database.from_settings(spark)
     if database is None:
-        raise ValueError("name the database in the setting spark.placewise.jdbc.url")
+        raise ValueError(f"name the database in the setting {SETTINGS_PREFIX}url")
+    if options.replace:
+        database.drop_all()
     actions = [(name, database.create(name, tables.read(name))) for name in tables.names()]
     return small_table(spark, actions, "table_name string, action string")
 
@@ -116,7 +181,7 @@ def query(spark: SparkSession, options: Options) -> DataFrame:
 
 def stream(spark: SparkSession, options: Options) -> DataFrame:
     """Bring a streamed table up to date with the feeds, once or at an interval."""
-    target = StreamTarget.at(spark, options.store, options.interval)
+    target = StreamTarget.at(spark, options.store, options.interval, options.files_per_batch)
     return STREAM_QUERIES[options.name](spark, options.feeds, target)
 
 
@@ -124,52 +189,71 @@ _LOCATIONS = {
     "store": "folder of the table and document stores",
     "feeds": "folder of the raw Parquet feeds",
     "results": "new folder for the results",
+    "csv": "CSV file, folder or pattern",
     "disability": "disability CSV file, folder or pattern",
     "income": "income CSV file, folder or pattern",
-    "health": "health CSV file, folder or pattern",
+    "health": "health CSV file, folder or pattern, with a column per state",
     "education": "Parquet file or folder with the replies of the education API",
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, named and described after its function."""
     parser = argparse.ArgumentParser(prog="placewise", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="job")
 
     def add(job: Callable, *locations: str) -> argparse.ArgumentParser:
         name = job.__name__.replace("_", "-")
         command = subparsers.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
         for location in locations:
             command.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
-        if "disability" in locations:
+        if "disability" in locations or "csv" in locations:
             hint = "no CSV field holds a line break, so large files may be split"
             command.add_argument("--single-line", action="store_true", help=hint)
-        command.add_argument("--output", help="new folder to write to as Parquet instead of showing")
+        command.add_argument("--output", help="write the result to this new Parquet folder")
+        command.set_defaults(job=job, store=None)
         return command
 
     for job in (refresh, resume):
-        add(job, "store", "disability", "income", "health", "education")
+        command = add(job, "store", "disability", "income", "health", "education")
+        command.add_argument("--local-health", help="health CSV of the local areas, a row per area")
+    add(load_deliveries, "store", "feeds")
     add(reload_year, "store", "disability").add_argument("year", type=int)
-    add(profile, "store")
+    add(merge_revisions, "store", "feeds")
+    add(merge_education, "store", "education")
+
+    for job in (inventory, unused, profile):
+        add(job, "store")
+    dropped = add(drop, "store").add_mutually_exclusive_group(required=True)
+    dropped.add_argument("--table")
+    dropped.add_argument("--collection")
+    dropped.add_argument("--all", action="store_true")
+    add(explore, "csv")
     add(sql, "store").add_argument("statement")
-    add(publish, "store")
+    command = add(publish, "store")
+    command.add_argument("--replace", action="store_true", help="first drop what was published")
+
     for job in (report, models):
         source = add(job, "results").add_mutually_exclusive_group(required=True)
         for location in ("feeds", "store"):
             source.add_argument(f"--{location}", help=_LOCATIONS[location])
-    add(query, "feeds").add_argument("name", choices=BATCH_QUERIES, metavar="name", help="%(choices)s")
-    streaming = add(stream, "feeds", "store")
-    streaming.add_argument("name", choices=STREAM_QUERIES, metavar="name", help="%(choices)s")
-    streaming.add_argument("--interval", help="keep running, with a batch every '5 minutes' or so")
+    command = add(query, "feeds")
+    command.add_argument("name", choices=BATCH_QUERIES, metavar="name", help="%(choices)s")
+    command = add(stream, "feeds", "store")
+    command.add_argument("name", choices=STREAM_QUERIES, metavar="name", help="%(choices)s")
+    command.add_argument("--interval", help="keep running, with a batch every '5 minutes' or so")
+    command.add_argument("--files-per-batch", type=int, help="work off a backlog in portions")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that ``arguments`` name, in a new session unless one is given."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("placewise").setLevel(logging.INFO)
-    result = options.job(spark or start_session(), options)
+    spark = spark or start_session(lasting_catalog=options.store is not None)
+    result = options.job(spark, options)
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(SHOWN_ROWS, truncate=80)
+        result.show(SHOWN_ROWS, truncate=160)

@@ -18,31 +18,43 @@ DECIMAL_PATTERN = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 WHOLE_NUMBER_PATTERN = r"\A[+-]?\d++\z"
 
 
-def _is_finite(value: str) -> str:
-    # Spark sorts NaN above infinity, so one comparison rules out both.
-    return f"abs({value}) < double('Infinity')"
+def _finite(value: str) -> str:
+    # Modulo infinity, a finite number is itself and any other is NaN. Unlike a comparison
+    # followed by the value, this evaluates the value only once.
+    return f"nanvl({value} % double('Infinity'), NULL)"
 
 
-def _is_decimal(name: str) -> str:
-    return f"{quoted(name)} RLIKE r'{DECIMAL_PATTERN}'"
+def _decimal(name: str) -> str:
+    text = quoted(name)
+    # Text that starts with 1 to 9 and ends with a digit is none of the forms that only the cast
+    # accepts, so nearly all values skip the pattern. Those with a comma would make the cast fail,
+    # which is slower still.
+    starts_plainly = f"{text} >= '1' AND {text} < ':'"
+    ends_plainly = f"contains('0123456789', substr({text}, -1))"
+    return f"""CASE
+        WHEN ({starts_plainly} AND {ends_plainly} AND NOT contains({text}, ','))
+          OR {text} RLIKE r'{DECIMAL_PATTERN}'
+        THEN try_cast({text} AS DOUBLE) END"""
 
 
 def finite(name: str) -> Column:
     """The numeric column ``name`` as a double, with NaN and infinities as null."""
-    value = f"double({quoted(name)})"
-    return F.expr(f"CASE WHEN {_is_finite(value)} THEN {value} END")
+    return F.expr(_finite(f"double({quoted(name)})"))
 
 
 def read_double(name: str) -> Column:
     """The text column ``name`` as a double; null for '1,200', '12%', 'NaN' and the like."""
-    value = f"try_cast({quoted(name)} AS DOUBLE)"
-    return F.expr(f"CASE WHEN {_is_decimal(name)} AND {_is_finite(value)} THEN {value} END")
+    return F.expr(_finite(_decimal(name)))
 
 
 def read_int(name: str) -> Column:
     """The text column ``name`` truncated toward zero; null if unreadable or beyond 32 bits."""
-    value = f"try_cast(try_cast({quoted(name)} AS DOUBLE) AS INT)"
-    return F.expr(f"CASE WHEN {_is_decimal(name)} THEN {value} END")
+    return F.expr(f"try_cast({_decimal(name)} AS INT)")
+
+
+def is_number(name: str) -> Column:
+    """Whether :func:`read_double` gives a value. Meant for text that mostly is no number."""
+    return F.col(quoted(name)).rlike(DECIMAL_PATTERN) & read_double(name).isNotNull()
 
 
 def read_as(field: StructField, kind: str) -> Column:

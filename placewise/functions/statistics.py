@@ -14,16 +14,23 @@ from placewise.functions.text import quoted
 # Values count as constant if their range is at most this share of their largest magnitude.
 # Means of equal numbers differ in their last bits, which must not pass for variation.
 CONSTANT_TOLERANCE = 1e-9
+
+# A correlation is pointed out if its absolute value is above this.
 NOTABLE_CORRELATION = 0.1
 
 
-def _varies(low: str, high: str) -> str:
-    return f"{high} - {low} > {CONSTANT_TOLERANCE} * greatest(abs({low}), abs({high}))"
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def varies(low: Column | str, high: Column | str) -> Column:
+    """Whether the values from ``low`` to ``high`` differ by more than rounding noise."""
+    return _column(high) - _column(low) > CONSTANT_TOLERANCE * F.greatest(F.abs(low), F.abs(high))
 
 
-def varies(low: str, high: str) -> Column:
-    """Whether the values between the columns ``low`` and ``high`` differ by more than noise."""
-    return F.expr(_varies(low, high))
+def weighted_mean(value: Column | str, weight: Column | str) -> Column:
+    """Aggregate: the mean of ``value``, which is known wherever ``weight`` is above 0."""
+    return F.try_divide(F.sum(_column(weight) * _column(value)), F.sum(weight))
 
 
 def pair_moments(x: str, y: str) -> Column:
@@ -38,19 +45,20 @@ def pair_moments(x: str, y: str) -> Column:
         min({paired_y}) AS min_y, max({paired_y}) AS max_y)""")
 
 
+def _side_varies(moments: str, side: str) -> Column:
+    return varies(f"{moments}.min_{side}", f"{moments}.max_{side}")
+
+
 def correlation(moments: str = "moments") -> Column:
     """Pearson's coefficient; null with under two pairs or if either side is constant."""
-    ratio = f"try_divide({moments}.sxy, sqrt({moments}.sxx) * sqrt({moments}.syy))"
-    x_varies = _varies(f"{moments}.min_x", f"{moments}.max_x")
-    y_varies = _varies(f"{moments}.min_y", f"{moments}.max_y")
-    within_one = f"if(abs({ratio}) > 1, sign({ratio}), {ratio})"
-    return F.expr(f"CASE WHEN {x_varies} AND {y_varies} THEN {within_one} END")
+    ratio = F.try_divide(f"{moments}.sxy", F.sqrt(f"{moments}.sxx") * F.sqrt(f"{moments}.syy"))
+    within_one = F.when(F.abs(ratio) > 1, F.sign(ratio)).otherwise(ratio)
+    return F.when(_side_varies(moments, "x") & _side_varies(moments, "y"), within_one)
 
 
 def slope(moments: str = "moments") -> Column:
     """The slope of the least-squares line of y against x; null if x is constant."""
-    x_varies = varies(f"{moments}.min_x", f"{moments}.max_x")
-    return F.when(x_varies, F.try_divide(f"{moments}.sxy", f"{moments}.sxx"))
+    return F.when(_side_varies(moments, "x"), F.try_divide(f"{moments}.sxy", f"{moments}.sxx"))
 
 
 def intercept(moments: str = "moments") -> Column:

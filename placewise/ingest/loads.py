@@ -15,9 +15,11 @@ from placewise.session import concurrently, small_table
 from placewise.sources import disability, education, health, income
 from placewise.sources.csv_files import read_csv
 from placewise.sources.education import EDUCATION_COLLECTION, EDUCATION_TABLE
-from placewise.stores import Stores
+from placewise.sources.study import FeedStudy
+from placewise.stores import INVENTORY_SCHEMA, Stores
 from placewise.stores.documents import is_json_object
-from placewise.stores.tables import BATCH, SKIPPED, TableStore
+from placewise.stores.names import SKIPPED
+from placewise.stores.tables import BATCH, TableStore
 
 logger = logging.getLogger(__name__)
 
@@ -38,12 +40,16 @@ LOADED_SCHEMA = "table_name string, action string, row_count bigint"
 
 @dataclass(frozen=True)
 class SourceLocations:
-    """Three CSV sources, and the landed replies of the education API as Parquet."""
+    """Three CSV sources, and the landed replies of the education API as Parquet.
+
+    ``local_health`` is an optional fourth CSV source: the local areas' figures in long layout.
+    """
 
     disability: str
     income: str
     health: str
     education: str
+    local_health: str | None = None
     multiline: bool = True
 
 
@@ -93,13 +99,19 @@ def load_health(
     return [store_table(tables, health.HEALTH_TABLE, lambda: arrange(read()))]
 
 
+def load_local_health(tables: TableStore, csv_path: str, multiline: bool = True) -> list[Loaded]:
+    """Load the health CSV files of the local areas, which have a row per place already."""
+    read = partial(read_csv, tables.spark, csv_path, multiline)
+    return [store_table(tables, health.LOCAL_HEALTH_TABLE, lambda: health.long_cells(read()))]
+
+
 def _batch_name(payloads: DataFrame) -> str:
     """A name that depends only on which requests ``payloads`` holds."""
     digest = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("fetch_id", "year", "fetched_at")))
     return payloads.agg(F.lower(F.lpad(F.hex(digest), 16, "0"))).first()[0]
 
 
-def append_replies(stores: Stores, payloads: DataFrame, collection: str = EDUCATION_COLLECTION) -> None:
+def append_replies(stores: Stores, payloads: DataFrame) -> None:
     """Append the accepted figures as documents; quarantine and report what is rejected.
 
     The same replies are appended only once, so a load that stopped afterwards doubles nothing.
@@ -114,7 +126,7 @@ def append_replies(stores: Stores, payloads: DataFrame, collection: str = EDUCAT
         for reason, count in sorted(rejects.groupBy("reason").count().collect()):
             logger.warning("education: %d set aside as %s", count, reason)
 
-    append = partial(stores.documents.append, collection, documents, batch)
+    append = partial(stores.documents.append, EDUCATION_COLLECTION, documents, batch)
     concurrently(payloads.sparkSession, [append, set_aside])
 
 
@@ -135,7 +147,7 @@ def copy_documents(stores: Stores, documents: DataFrame) -> Loaded:
 
 
 def load_missing(stores: Stores, sources: SourceLocations, in_turn: bool = False) -> list[Loaded]:
-    """Write whichever of the seven tables are missing; this also resumes a load that stopped.
+    """Write whichever tables are missing; this also resumes a load that stopped.
 
     The sources load side by side unless ``in_turn``. If one fails, its error is raised.
     """
@@ -146,14 +158,28 @@ def load_missing(stores: Stores, sources: SourceLocations, in_turn: bool = False
         lambda: load_health(tables, sources.health, sources.multiline),
         lambda: load_education(stores, tables.spark.read.parquet(sources.education)),
     ]
+    if sources.local_health:
+        loads.append(lambda: load_local_health(tables, sources.local_health, sources.multiline))
     reports = [load() for load in loads] if in_turn else concurrently(tables.spark, loads)
     return [loaded for report in reports for loaded in report]
 
 
+def load_feeds(stores: Stores, feeds: FeedStudy) -> None:
+    """Write whichever tables of the four sources are missing from raw feeds instead of files."""
+    store = partial(store_table, stores.tables)
+    loads = [
+        lambda: store(disability.FACT_TABLE, feeds.facts, ["year"]),
+        lambda: store(income.INCOME_TABLE, feeds.income),
+        lambda: store(health.HEALTH_TABLE, lambda: health.typed_wide(feeds.feed("health_wide"))),
+        lambda: load_education(stores, feeds.feed("education_payloads")),
+    ]
+    concurrently(feeds.spark, loads)
+
+
 def refresh(stores: Stores, sources: SourceLocations) -> DataFrame:
-    """Empty the stores, load all four sources, and list each table and collection with its size."""
+    """Empty the stores, load all sources, and list each table and collection with its size."""
     stores.clear()
     sizes = [("tables", name, rows) for name, _, rows in load_missing(stores, sources)]
-    documents = stores.documents
-    sizes += [("documents", name, documents.read(name).count()) for name in documents.collections()]
-    return small_table(stores.tables.spark, sizes, "store string, name string, row_count bigint")
+    for name in stores.documents.collections():
+        sizes.append(("documents", name, stores.documents.read(name).count()))
+    return small_table(stores.tables.spark, sizes, INVENTORY_SCHEMA)

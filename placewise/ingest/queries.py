@@ -14,18 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.ingest import loads, updates
-from placewise.ingest.audit import audit_files
+from placewise.ingest.deliveries import audit_files, load_landed
 from placewise.operators.versions import earliest_per_key
 from placewise.plans import quality
+from placewise.plans.mart import MartParts, build_mart
 from placewise.plans.prevalence import YEAR, prevalence_by
 from placewise.session import concurrently, small_table
 from placewise.sources import deliveries, education
 from placewise.sources.disability import FACT_COLUMNS, FACT_TABLE
 from placewise.sources.education import EDUCATION_COLLECTION, EDUCATION_TABLE
 from placewise.sources.feeds import read_feed
-from placewise.sources.health import HEALTH_TABLE, typed_wide
+from placewise.sources.health import HEALTH_TABLE, LOCAL_HEALTH_TABLE, long_cells
 from placewise.sources.income import INCOME_TABLE
-from placewise.sources.study import FeedStudy
+from placewise.sources.study import FeedStudy, StoredStudy
 from placewise.stores import Stores
 from placewise.stores.database import Database
 from placewise.stores.documents import DocumentStore
@@ -75,12 +76,18 @@ def _exported_education(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.where(F.col("collection_name") == EDUCATION_COLLECTION)
 
 
+def _education_table(stores: Stores) -> DataFrame:
+    """The stored education table, or its columns without rows if no figure was accepted."""
+    if stores.tables.exists(EDUCATION_TABLE):
+        return stores.tables.read(EDUCATION_TABLE)
+    return education.typed_documents(stores.documents.read(EDUCATION_COLLECTION)).drop("doc_id")
+
+
 def ingest_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """The education table, loaded from the API replies by way of a document collection."""
     stores = _new_stores(spark)
-    if loads.load_education(stores, read_feed(spark, data_dir, "education_payloads")):
-        return stores.tables.read(EDUCATION_TABLE)
-    return education.typed_documents(stores.documents.read(EDUCATION_COLLECTION)).drop("doc_id")
+    loads.load_education(stores, read_feed(spark, data_dir, "education_payloads"))
+    return _education_table(stores)
 
 
 def education_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +118,8 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_disability_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fact table from all delivered disability files."""
-    return _stored(FACT_TABLE, deliveries.delivered_facts(read_feed(spark, data_dir, "landed_files")))
+    files = read_feed(spark, data_dir, "landed_files")
+    return _stored(FACT_TABLE, deliveries.delivered_facts(files))
 
 
 def csv_income_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +134,17 @@ def csv_health_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(HEALTH_TABLE, deliveries.delivered_health_cells(files))
 
 
+def load_new_deliveries(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Land the files with new names, load their records, and give the size of every table."""
+    store_dir = store_dir or scratch_folder(spark)
+    landing, stores = LandingStore(spark, f"{store_dir}/landing"), Stores.at(spark, store_dir)
+    landing.receive(read_feed(spark, data_dir, "landed_files"))
+    load_landed(landing, stores)
+    return stores.inventory()
+
+
 def database_round_trip(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
@@ -162,20 +181,21 @@ def sql_over_stored_tables(
     return tables.sql(statement)
 
 
-def _source_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    study = FeedStudy(spark, data_dir)
-    sources = {
-        FACT_TABLE: lambda: _stored(FACT_TABLE, study.facts()),
-        INCOME_TABLE: lambda: _stored(INCOME_TABLE, study.income()),
-        HEALTH_TABLE: lambda: _stored(HEALTH_TABLE, typed_wide(study.feed("health_wide"))),
-        EDUCATION_TABLE: lambda: ingest_education(spark, data_dir),
-    }
-    return dict(zip(sources, concurrently(spark, sources.values()), strict=True))
+def stored_analysis_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart by way of the store: the feeds are typed and stored, and the analysis reads that."""
+    stores, feeds = _new_stores(spark), FeedStudy(spark, data_dir)
+    loads.load_feeds(stores, feeds)
+    stores.tables.create(EDUCATION_TABLE, _education_table(stores))
+    stores.tables.create(LOCAL_HEALTH_TABLE, long_cells(feeds.feed("health_local")))
+    return build_mart(MartParts.of(StoredStudy(stores.tables)))
 
 
 def table_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns, sizes and nulls of the four stored source tables. Sample rows are logged."""
-    tables = _source_tables(spark, data_dir)
+    stores = _new_stores(spark)
+    loads.load_feeds(stores, FeedStudy(spark, data_dir))
+    tables = {name: stores.tables.read(name) for name in (FACT_TABLE, INCOME_TABLE, HEALTH_TABLE)}
+    tables[EDUCATION_TABLE] = _education_table(stores)
     for table_name, sample in quality.samples(tables).collect():
         logger.info("sample of %s: %s", table_name, sample)
     return quality.profiles(tables)

@@ -28,7 +28,8 @@ EDUCATION_REJECTS = f"""
     SELECT fetch_id, item_no, year, reason FROM ({EDUCATION_ITEMS}) WHERE reason IS NOT NULL"""
 
 COPIED_DOCUMENTS = f"""
-    SELECT * EXCLUDE (collection_name) FROM ({DOCUMENTS}) WHERE collection_name = 'education_data'"""
+    SELECT * EXCLUDE (collection_name) FROM ({DOCUMENTS})
+    WHERE collection_name = 'education_data'"""
 
 DELIVERY_ACTIONS = """
     SELECT file_id, file_name, action,
@@ -50,7 +51,9 @@ FILE_AUDIT = f"""
 
 
 def _delivered(dataset: str, names: str) -> str:
-    picked = ", ".join(f"fields[list_position(names, '{name}')] AS {name}" for name in names.split())
+    picked = ", ".join(
+        f"fields[list_position(names, '{name}')] AS {name}" for name in names.split()
+    )
     return f"SELECT *, {picked} FROM ({DELIVERED_RECORDS}) WHERE dataset = '{dataset}'"
 
 
@@ -80,6 +83,17 @@ DELIVERED_HEALTH_CELLS = f"""
         WHERE list_has_all(names, ['year', 'metric', 'demographic']))
     WHERE name NOT IN ('year', 'metric', 'demographic')"""
 
+LOADED_DELIVERY_SIZES = f"""
+    WITH landed AS (SELECT file_id FROM ({DELIVERY_ACTIONS}) WHERE action = 'stored')
+    SELECT 'tables' AS store, 'delivered_facts' AS name, count(*) AS row_count
+    FROM ({DELIVERED_FACTS}) JOIN landed USING (file_id)
+    UNION ALL SELECT 'tables', 'delivered_income', count(*)
+    FROM ({DELIVERED_INCOME}) JOIN landed USING (file_id)
+    UNION ALL SELECT 'tables', 'delivered_health', count(*)
+    FROM ({DELIVERED_HEALTH_CELLS}) JOIN landed USING (file_id)
+    UNION ALL SELECT 'quarantine', 'malformed_lines', CAST(coalesce(sum(malformed), 0) AS BIGINT)
+    FROM ({FILE_AUDIT}) JOIN landed USING (file_id)"""
+
 LOOKUP_TABLES = f"""
     WITH facts AS ({FACTS})
     SELECT 'categories' AS table_name, category AS name, NULL AS strat_value FROM facts
@@ -100,7 +114,8 @@ def _profile(name: str, rows: str) -> str:
                     ELSE 'string' END AS column_type,
                facts.size AS row_count, facts.size - facts.filled AS null_count
         FROM (
-            SELECT {{'kind': typeof(first(COLUMNS(*))), 'size': count(*), 'filled': count(COLUMNS(*))}}
+            SELECT {{'kind': typeof(first(COLUMNS(*))), 'size': count(*),
+                     'filled': count(COLUMNS(*))}}
             FROM ({rows})
         ) UNPIVOT (facts FOR column_name IN (COLUMNS(*)))"""
 

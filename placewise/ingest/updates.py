@@ -9,6 +9,7 @@ from placewise.operators.versions import latest_per_key
 from placewise.sources import education
 from placewise.sources.disability import FACT_TABLE, FIGURE_KEY
 from placewise.sources.education import ARRIVAL_ORDER, PERCENT
+from placewise.sources.feeds import require_columns
 from placewise.stores.tables import TableStore
 
 # Orders the versions of a figure from oldest to newest.
@@ -20,10 +21,11 @@ EDUCATION_KEY = ["year", "state"]
 
 def stored_in_years_of(tables: TableStore, name: str, changes: DataFrame) -> DataFrame:
     """The rows of a table that is partitioned by year, for just the years that ``changes`` has."""
-    years = [row.year for row in changes.select("year").distinct().collect()]
-    year = F.col("year")
-    touched = year.isin([value for value in years if value is not None])
-    return tables.read(name).where(touched | year.isNull() if None in years else touched)
+    years = {row.year for row in changes.select("year").distinct().collect()}
+    touched = F.col("year").isin(years - {None})
+    if None in years:
+        touched |= F.col("year").isNull()
+    return tables.read(name).where(touched)
 
 
 def replace_year(tables: TableStore, facts: DataFrame, year: int) -> None:
@@ -42,8 +44,10 @@ def merge_revisions(tables: TableStore, facts: DataFrame) -> None:
     come in any order, or twice. Only the years that the batch touches are rewritten.
     """
     if tables.exists(FACT_TABLE):
+        require_columns(tables.read(FACT_TABLE), REVISION_ORDER, FACT_TABLE)
         facts = facts.unionByName(stored_in_years_of(tables, FACT_TABLE, facts))
-    tables.replace_partitions(FACT_TABLE, latest_per_key(facts, FIGURE_KEY, REVISION_ORDER), ["year"])
+    latest = latest_per_key(facts, FIGURE_KEY, REVISION_ORDER)
+    tables.replace_partitions(FACT_TABLE, latest, ["year"])
 
 
 def start_current_education(tables: TableStore, documents: DataFrame) -> str:

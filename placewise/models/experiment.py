@@ -1,21 +1,21 @@
-"""Splitting rows, training the three models and judging them."""
+"""Splitting rows, training the three models and judging each on rows that it has not seen."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from functools import cached_property, partial
-from statistics import fmean, pstdev
+from functools import partial
 from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placewise.models.grid import Grid
 from placewise.models.linear import LinearModel, Scaler, is_enough
 from placewise.models.moments import Moments, moments_by, pooled
-from placewise.models.trees import SEED, Boosting, Forest, Grid, TreeModel
+from placewise.models.trees import SEED, Boosting, Forest, TreeModel
 from placewise.operators.shuffling import shuffled
-from placewise.session import concurrently, small_table
+from placewise.session import concurrently
 from placewise.workspace import materialize
 
 LINEAR, FOREST, BOOSTING = MODELS = ("Linear Regression", "Random Forest", "Gradient Boosting")
@@ -25,6 +25,8 @@ TEST_EVERY = 5
 TEST_FOLD = 0
 FOLDS = range(1, 6)
 
+Model = LinearModel | TreeModel
+
 
 def deal_folds(rows: DataFrame, keys: Sequence[str], seed: int = SEED) -> DataFrame:
     """``rows`` with their ``fold``, dealt like shuffled cards, so that all sizes are exact."""
@@ -35,12 +37,19 @@ def deal_folds(rows: DataFrame, keys: Sequence[str], seed: int = SEED) -> DataFr
     return shuffled(rows, keys, seed).withColumn("fold", fold).drop("position")
 
 
+def scored(rows: DataFrame, model: Model | None) -> DataFrame:
+    """``rows`` with the model's ``prediction``; no rows without a model."""
+    if model is None:
+        return rows.withColumn("prediction", F.lit(None).cast("double")).limit(0)
+    return model.predict(rows)
+
+
 class Trial(NamedTuple):
     """A model, and how it does on the fold that it has not seen."""
 
     name: str
     fold: int
-    model: LinearModel | TreeModel
+    model: Model
     mse: float
     r2: float | None
 
@@ -49,8 +58,7 @@ class Experiment:
     """Models of ``target`` over rows that have a ``fold`` and no nulls; ``keys`` tell them apart.
 
     ``test_fold`` is held out of all training; if it is ``None``, the highest fold is. A model is
-    trained when a report first needs it, and shared by later ones. With under ten training rows
-    there are no models, and their reports have no rows.
+    trained when it is first asked for, and kept. With under ten training rows there are none.
     """
 
     def __init__(
@@ -63,12 +71,18 @@ class Experiment:
     ):
         self.spark = rows.sparkSession
         self.rows = materialize(rows)
-        self.features, self.target, self.keys = list(features), target, list(keys)
-        self._moments = moments_by(self.rows, [*features, target], "fold")
-        self.test_fold = max(self._moments, default=TEST_FOLD) if test_fold is None else test_fold
-        self.training_folds = [fold for fold in self._moments if fold != self.test_fold]
-        self.training, self.test = self._pooled(self.training_folds), self._moments.get(self.test_fold)
+        self.features = list(features)
+        self.target = target
+        self.keys = list(keys)
+
+        self.moments = moments_by(self.rows, [*features, target], "fold")
+        self.test_fold = max(self.moments, default=TEST_FOLD) if test_fold is None else test_fold
+        self.training_folds = [fold for fold in self.moments if fold != self.test_fold]
+        self.training = self._pooled(self.training_folds)
+        self.test = self.moments.get(self.test_fold)
+
         self._trials: dict[tuple[str, int], Trial] = {}
+        self._grid: Grid | None = None
         self._grid_lock = Lock()
 
     def split(self) -> DataFrame:
@@ -83,7 +97,7 @@ class Experiment:
         return self.split().withColumns(dict(zip(score_names, scores, strict=True)))
 
     def trials(self, names: Sequence[str], folds: Sequence[int]) -> list[Trial]:
-        """Each named model judged on each of ``folds``. Those not yet trained train side by side."""
+        """Each named model judged on each of ``folds``. The new ones train side by side."""
         if not is_enough(self.training):
             return []
         wanted = [(name, fold) for name in names for fold in folds]
@@ -92,6 +106,10 @@ class Experiment:
             self._trials[trial.name, trial.fold] = trial
         return [self._trials[pair] for pair in wanted]
 
+    def tested(self, name: str) -> Trial | None:
+        """One model, trained on all training rows and judged on the test rows."""
+        return next(iter(self.trials([name], [self.test_fold])), None)
+
     def best(self) -> Trial | None:
         """The model with the highest R² on the test rows; of equals, the one listed first."""
         tested = self.trials(MODELS, [self.test_fold])
@@ -99,117 +117,34 @@ class Experiment:
 
     def predictions(self, name: str) -> DataFrame:
         """:meth:`split` with the ``prediction`` of one model, trained on the training rows."""
-        for trial in self.trials([name], [self.test_fold]):
-            return trial.model.predict(self.split())
-        return self.split().withColumn("prediction", F.lit(None).cast("double")).limit(0)
-
-    def cross_validation(self) -> DataFrame:
-        """Per model and training fold: the errors there of the model of the other folds."""
-        rows = [
-            (name, fold, self._moments[fold].count, self._moments[fold].target_variance, mse, r2)
-            for name, fold, _, mse, r2 in self.trials(MODELS, self.training_folds)
-        ]
-        schema = """model string, fold int, fold_rows bigint, target_variance double,
-            mse double, r2 double"""
-        return small_table(self.spark, rows, schema)
-
-    def comparison(self) -> DataFrame:
-        """Per model: its errors on the test rows, its cross-validated R², and whether it is best."""
-        self.trials(MODELS, [self.test_fold, *self.training_folds])
-        rows = []
-        for trial in self.trials(MODELS, [self.test_fold]):
-            validations = self.trials([trial.name], self.training_folds)
-            scores = [validation.r2 for validation in validations if validation.r2 is not None]
-            spread = (fmean(scores), pstdev(scores)) if scores else (None, None)
-            rows.append((trial.name, *self._sizes, trial.mse, trial.r2, *spread, trial is self.best()))
-        schema = """model string, train_rows bigint, test_rows bigint, mse double, r2 double,
-            cv_r2_mean double, cv_r2_std double, is_best boolean"""
-        return small_table(self.spark, rows, schema)
-
-    def train_and_test_errors(self) -> DataFrame:
-        """Per model: its errors on both sides of the split, which shows how much it overfits."""
-        tested = self.trials(MODELS, [self.test_fold])
-        jobs = [partial(self._mse, trial.model, self.training_folds) for trial in tested]
-        rows = [
-            (trial.name, *self._sizes, self.test.target_variance, train_mse, trial.mse, trial.r2)
-            for trial, train_mse in zip(tested, concurrently(self.spark, jobs), strict=True)
-        ]
-        schema = """model string, train_rows bigint, test_rows bigint, test_variance double,
-            train_mse double, test_mse double, r2 double"""
-        return small_table(self.spark, rows, schema)
-
-    def explanation(self) -> DataFrame:
-        """The best model's coefficients or importances, ranked from the highest down."""
-        rows = []
-        if best := self.best():
-            weights = zip(self.features, best.model.weights.tolist(), strict=True)
-            ranked = enumerate(sorted(weights, key=lambda pair: -pair[1]), start=1)
-            kind = best.model.weight_kind
-            rows = [(feature, best.name, kind, weight, rank) for rank, (feature, weight) in ranked]
-        schema = "feature string, model string, kind string, weight double, weight_rank int"
-        return small_table(self.spark, rows, schema)
-
-    def actual_vs_predicted(self, labels: Sequence[str]) -> DataFrame:
-        """The test rows with the best model's prediction, and the ends of the line of equality."""
-        name = best.name if (best := self.best()) else LINEAR
-        ends = (self.test.low[-1], self.test.high[-1]) if self.test else (None, None)
-        return (
-            self.predictions(name)
-            .where("is_test")
-            .select(
-                F.lit(name).alias("model"),
-                *labels,
-                F.col(self.target).alias("actual"),
-                F.col("prediction").alias("predicted"),
-                F.lit(ends[0]).cast("double").alias("line_min"),
-                F.lit(ends[1]).cast("double").alias("line_max"),
-            )
-        )
-
-    def loss_curve(self) -> DataFrame:
-        """The boosted model's errors after each tree, with the lowest test error marked."""
-        rows = []
-        for trial in self.trials([BOOSTING], [self.test_fold]):
-            sides = (self.training_folds, [self.test_fold])
-            jobs = [partial(trial.model.mse_by_trees, folds) for folds in sides]
-            on_training, on_test = concurrently(self.spark, jobs)
-            best = on_test.index(min(on_test))
-            rows = [
-                (index + 1, *self._sizes, *errors, index == best)
-                for index, errors in enumerate(zip(on_training, on_test, strict=True))
-            ]
-        schema = """round_no int, train_rows bigint, test_rows bigint, train_mse double,
-            test_mse double, is_best boolean"""
-        return small_table(self.spark, rows, schema)
-
-    @property
-    def _sizes(self) -> tuple[int, int]:
-        return self.training.count, self.test.count
-
-    @cached_property
-    def _grid(self) -> Grid:
-        scaler = Scaler.fit(self.features, self.training)
-        return Grid(self.rows, scaler, self.target, self.keys, self.training_folds)
+        trial = self.tested(name)
+        return scored(self.split(), trial.model if trial else None)
+
+    def mse(self, model: Model, folds: Collection[int]) -> float:
+        """A model's mean squared error over the rows of some folds."""
+        return model.mse(self._pooled(folds) if isinstance(model, LinearModel) else folds)
 
     def _pooled(self, folds: Collection[int]) -> Moments | None:
-        return pooled(self._moments[fold] for fold in folds)
+        return pooled(self.moments[fold] for fold in folds)
 
-    def _mse(self, model: LinearModel | TreeModel, folds: Collection[int]) -> float:
-        return model.mse(self._pooled(folds) if isinstance(model, LinearModel) else folds)
+    def _shared_grid(self) -> Grid:
+        with self._grid_lock:
+            if self._grid is None:
+                scaler = Scaler.fit(self.features, self.training)
+                self._grid = Grid(self.rows, scaler, self.target, self.keys, self.training_folds)
+            return self._grid
 
-    def _fit(self, name: str, folds: Collection[int]) -> LinearModel | TreeModel:
+    def _fit(self, name: str, folds: Collection[int]) -> Model:
         training = self._pooled(folds)
         if name == LINEAR:
             return LinearModel.fit(self.features, training)
-        with self._grid_lock:
-            grid = self._grid
         if name == FOREST:
-            return Forest.fit(grid, folds, float(training.low[-1]), float(training.high[-1]))
+            return Forest.fit(self._shared_grid(), folds, *training.target_range)
         if name == BOOSTING:
-            return Boosting.fit(grid, folds)
+            return Boosting.fit(self._shared_grid(), folds)
         raise ValueError(f"the models are {MODELS}, not {name!r}")
 
     def _run_trial(self, name: str, fold: int) -> Trial:
         model = self._fit(name, [other for other in self.training_folds if other != fold])
-        mse = self._mse(model, [fold])
-        return Trial(name, fold, model, mse, self._moments[fold].r2(mse))
+        mse = self.mse(model, [fold])
+        return Trial(name, fold, model, mse, self.moments[fold].r2(mse))

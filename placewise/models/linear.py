@@ -87,8 +87,8 @@ class LinearModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """``rows`` with a ``prediction``."""
-        scores = self.scaler.scores().values()
-        terms = (score * weight for score, weight in zip(scores, self.weights.tolist(), strict=True))
+        scores, weights = self.scaler.scores().values(), self.weights.tolist()
+        terms = (score * weight for score, weight in zip(scores, weights, strict=True))
         return rows.withColumn("prediction", sum(terms, F.lit(self.target_mean)))
 
     def bias(self, rows: Moments) -> float:
@@ -101,19 +101,29 @@ class LinearModel:
         error = np.append(self.coefficients, -1.0)
         return max(float(error @ rows.covariance @ error), 0.0) + self.bias(rows) ** 2
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model, with its scaling, to a new folder."""
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The model, with its scaling, as a single row."""
         scaler = self.scaler
         arrays = (scaler.mean.tolist(), scaler.deviation.tolist(), self.weights.tolist())
         row = (list(scaler.features), *arrays, self.target_mean, self.is_unique)
-        small_table(spark, [row], _SAVED_MODEL).write.json(path)
+        return small_table(spark, [row], _SAVED_MODEL)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> LinearModel:
-        saved = spark.read.json(path, schema=_SAVED_MODEL, mode="FAILFAST").first()
+    def from_table(cls, table: DataFrame) -> LinearModel:
+        """The model that :meth:`as_table` gave."""
+        saved = table.first()
         scaler = Scaler(saved.features, np.array(saved.mean), np.array(saved.deviation))
         return cls(scaler, np.array(saved.weights), saved.target_mean, saved.is_unique)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model, with its scaling, to a new folder."""
+        self.as_table(spark).write.json(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LinearModel:
+        """The model that :meth:`save` wrote."""
+        return cls.from_table(spark.read.json(path, schema=_SAVED_MODEL, mode="FAILFAST"))
+
 
 def fit_on_all(rows: DataFrame, features: Sequence[str], target: str) -> LinearModel | None:
     """The model of all rows without nulls; ``None`` if they are too few."""

@@ -34,6 +34,10 @@ class Moments:
     def target_variance(self) -> float:
         return float(self.covariance[-1, -1])
 
+    @property
+    def target_range(self) -> tuple[float, float]:
+        return float(self.low[-1]), float(self.high[-1])
+
     def r2(self, mse: float) -> float | None:
         """The share of the target's variance that a model explains; ``None`` if there is none."""
         return 1 - mse / self.target_variance if self.deviation[-1] else None

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placewise.models.experiment import Experiment, deal_folds
+from placewise.models import reports
+from placewise.models.experiment import Experiment, deal_folds, scored
 from placewise.models.linear import LinearModel, coefficient_table, fit_on_all, holdout_by_year
 from placewise.plans.facts import DriverLookup
 from placewise.plans.mart import DRIVERS, MEASURES, ROW_KEY, MartParts, keyed_mart
@@ -13,7 +14,7 @@ from placewise.plans.prevalence import NAME_YEAR, PREVALENCE
 from placewise.plans.report import write_results
 from placewise.sources.study import Study
 
-MODEL_FOLDER = "linear_model"
+SAVED_MODEL = "linear_model"
 
 
 def mart_folds(study: Study) -> DataFrame:
@@ -28,7 +29,7 @@ def mart_experiment(study: Study) -> Experiment:
 
 def fact_experiment(study: Study) -> Experiment:
     """Predicting single prevalence figures, tested on the latest year."""
-    figures = DriverLookup(study).complete_facts(study.facts("row_id"))
+    figures = DriverLookup(study).complete_facts(study.prevalence_facts("row_id"))
     rows = figures.select("row_id", F.col("year").alias("fold"), *DRIVERS, "data_value")
     return Experiment(rows, DRIVERS, "data_value", ["row_id"], test_fold=None)
 
@@ -42,13 +43,6 @@ def save_mart_model(mart: DataFrame, path: str) -> LinearModel | None:
     return LinearModel.load(mart.sparkSession, path)
 
 
-def scored(rows: DataFrame, model: LinearModel | None) -> DataFrame:
-    """``rows`` with the model's ``prediction``; no rows without a model."""
-    if model is None:
-        return rows.withColumn("prediction", F.lit(None).cast("double")).limit(0)
-    return model.predict(rows)
-
-
 def estimate_missing(mart: DataFrame, model: LinearModel | None) -> DataFrame:
     """The mart rows that have all drivers but no prevalence, with an estimate of it."""
     gaps = mart.where(F.col(PREVALENCE).isNull()).dropna(subset=DRIVERS)
@@ -61,15 +55,15 @@ def write_model_report(study: Study, output_dir: str) -> DataFrame:
     The linear model of the whole mart is saved as well, for scoring.
     """
     experiment = mart_experiment(study)
-    model = save_mart_model(experiment.rows, f"{output_dir}/{MODEL_FOLDER}")
+    model = save_mart_model(experiment.rows, f"{output_dir}/{SAVED_MODEL}")
     stored = write_results(
         experiment.spark,
         output_dir,
-        model_comparison=experiment.comparison(),
-        cross_validation_folds=experiment.cross_validation(),
-        best_model_explanation=experiment.explanation(),
-        actual_vs_predicted=experiment.actual_vs_predicted(NAME_YEAR),
-        boosting_loss_curve=experiment.loss_curve(),
+        model_comparison=reports.comparison(experiment),
+        cross_validation_folds=reports.cross_validation(experiment),
+        best_model_explanation=reports.explanation(experiment),
+        actual_vs_predicted=reports.actual_vs_predicted(experiment, NAME_YEAR),
+        boosting_loss_curve=reports.loss_curve(experiment),
         linear_coefficients=coefficient_table(experiment.spark, model),
         year_holdout_validation=holdout_by_year(experiment.rows, DRIVERS, PREVALENCE),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.models import linear, prevalence
+from placewise.models import linear, prevalence, reports
 from placewise.models.experiment import BOOSTING, FOREST, LINEAR, TEST_FOLD, Experiment
 from placewise.plans.mart import DRIVER_SCORES, DRIVERS, MEASURES, MartParts, build_mart
 from placewise.plans.prevalence import NAME_YEAR, PREVALENCE
@@ -52,32 +52,32 @@ def boosting_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many boosted trees are worth having: the errors after each one."""
-    return _experiment(spark, data_dir).loss_curve()
+    return reports.loss_curve(_experiment(spark, data_dir))
 
 
 def cross_validation_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the three models in each of five folds of the training rows."""
-    return _experiment(spark, data_dir).cross_validation()
+    return reports.cross_validation(_experiment(spark, data_dir))
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the three models predicts prevalence best, with test and cross-validation scores."""
-    return _experiment(spark, data_dir).comparison()
+    return reports.comparison(_experiment(spark, data_dir))
 
 
 def best_model_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drivers, ranked by what they count for in the best model."""
-    return _experiment(spark, data_dir).explanation()
+    return reports.explanation(_experiment(spark, data_dir))
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows' true prevalence beside the best model's prediction."""
-    return _experiment(spark, data_dir).actual_vs_predicted(NAME_YEAR)
+    return reports.actual_vs_predicted(_experiment(spark, data_dir), NAME_YEAR)
 
 
 def fact_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the three models do on single figures of a year later than all they have seen."""
-    return prevalence.fact_experiment(FeedStudy(spark, data_dir)).train_and_test_errors()
+    return reports.train_and_test_errors(prevalence.fact_experiment(FeedStudy(spark, data_dir)))
 
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,5 +96,5 @@ def score_missing_prevalence(
 ) -> DataFrame:
     """Estimates for places and years without a published prevalence, by the saved linear model."""
     mart = materialize(_mart(spark, data_dir))
-    model_dir = model_dir or f"{scratch_folder(spark)}/{prevalence.MODEL_FOLDER}"
+    model_dir = model_dir or f"{scratch_folder(spark)}/{prevalence.SAVED_MODEL}"
     return prevalence.estimate_missing(mart, prevalence.save_mart_model(mart, model_dir))

@@ -1,113 +1,32 @@
-"""MLlib's random forest and gradient boosting, trained on sums over a grid of quantile bins.
-
-A tree that splits between bins treats all rows of a grid cell alike, so under squared error a
-cell's row count and mean target are all it needs. Aggregating once replaces the 300 passes over
-the rows that 100 boosted trees would take, and bounds what MLlib has to hold in memory.
-"""
+"""MLlib's random forest and gradient boosting, trained and judged on the sums of a grid."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placewise.models.linear import Scaler
-from placewise.operators.shuffling import draw
-from placewise.workspace import materialize
+from placewise.functions.statistics import weighted_mean
+from placewise.models.grid import BINS, Grid
 
 SEED = 42
 TREES = 100
-BINS = 32
 FOREST_DEPTH = 8
 BOOSTING_DEPTH = 3
 LEARNING_RATE = 0.1
 
-# The forest resamples the rows of a cell in this many random bundles. Until cells fill up, a
-# bundle is a single row; beyond that, each row still enters each tree a Poisson number of times.
-BUNDLES_PER_CELL = 64
-
-# Every tree looks at every bundle on each level, so a forest task gets few of them.
-_BUNDLES_PER_TASK = 4000
-_CELLS_PER_TASK = 16384
-
-
-class Grid:
-    """The rows of an experiment, summed up by ``fold``, grid cell and bundle.
-
-    The bins are quantiles of the rows in ``training_folds``; ``keys`` tell the rows apart.
-    """
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        scaler: Scaler,
-        target: str,
-        keys: Sequence[str],
-        training_folds: Collection[int],
-    ):
-        # To three decimals, z-scores have few distinct values. That bounds the memory of an exact
-        # percentile, which unlike an approximate one is the same on every run.
-        self._scores = {f"{name}_bin": F.rint(z * 1000) for name, z in scaler.scores().items()}
-        shares = [number / BINS for number in range(1, BINS)]
-        quantiles = [F.percentile(score, shares) for score in self._scores.values()]
-        found = rows.where(F.col("fold").isin(*training_folds)).agg(*quantiles).first()
-        self._edges = [sorted(set(edges)) for edges in found]
-
-        bundle = F.pmod(draw(keys, SEED + 1), F.lit(BUNDLES_PER_CELL)).alias("bundle")
-        sums = self._binned(rows).groupBy("fold", *self._scores, bundle)
-        self._bundles = materialize(
-            sums.agg(
-                F.count("*").alias("weight"),
-                F.avg(target).alias("label"),
-                F.var_pop(target).alias("variance"),
-            )
-        )
-
-    def locate(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their grid cell as the vector ``features``."""
-        return self._with_vector(self._binned(rows)).drop(*self._scores)
-
-    def bundles(self, folds: Collection[int]) -> DataFrame:
-        """The bundles of some folds: ``features``, row count, and the target's mean and variance."""
-        return self._with_vector(self._bundles.where(F.col("fold").isin(*folds)))
-
-    def training_set(self, folds: Collection[int], bundled: bool) -> DataFrame:
-        """One weighted example per cell, or per bundle, in a layout that only they determine.
-
-        MLlib seeds its resampling by partition and position, so the layout decides the model.
-        """
-        keys = [*self._scores, "bundle"] if bundled else list(self._scores)
-        label = F.round(F.expr("sum(weight * label) / sum(weight)"), 9)
-        examples = self.bundles(folds).groupBy(*keys)
-        examples = examples.agg(F.sum("weight").alias("weight"), label.alias("label"))
-        tasks = math.ceil(examples.count() / (_BUNDLES_PER_TASK if bundled else _CELLS_PER_TASK))
-        laid_out = examples.repartition(tasks, *keys).sortWithinPartitions(*keys)
-        return materialize(self._with_vector(laid_out))
-
-    def _binned(self, rows: DataFrame) -> DataFrame:
-        bins = {
-            name: F.expr(" + ".join(f"int({name} > {edge!r}D)" for edge in edges))
-            for name, edges in zip(self._scores, self._edges, strict=True)
-        }
-        return rows.withColumns(self._scores).withColumns(bins)
-
-    def _with_vector(self, binned: DataFrame) -> DataFrame:
-        return binned.withColumn("features", array_to_vector(F.array(*self._scores)))
-
-
-def _row_mean(per_bundle: str) -> Column:
-    return F.expr(f"sum(weight * ({per_bundle})) / sum(weight)")
+# The forest learns targets as whole steps of their range. Whole numbers add up exactly, so the
+# order in which tasks finish cannot decide between the equally good splits of a small node.
+_TARGET_STEPS = 2**16
 
 
 @dataclass(frozen=True)
@@ -131,7 +50,8 @@ class TreeModel:
     def mse(self, folds: Collection[int]) -> float:
         """The exact mean squared error over the rows of some folds, from their bundles."""
         scored = self._transform(self.grid.bundles(folds))
-        return scored.agg(_row_mean("variance + pow(label - prediction, 2)")).first()[0]
+        error = F.expr("variance + pow(label - prediction, 2)")
+        return scored.agg(weighted_mean(error, "weight")).first()[0]
 
     def _transform(self, located: DataFrame) -> DataFrame:
         return self.ensemble.transform(located)
@@ -155,12 +75,14 @@ class Forest(TreeModel):
             weightCol="weight",
             seed=SEED,
         )
-        return cls(grid, learner.fit(grid.training_set(folds, bundled=True)), lowest, highest)
+        share = (F.col("label") - lowest) / (highest - lowest) if highest > lowest else F.lit(0.0)
+        examples = grid.bundle_examples(folds).withColumn("label", F.rint(share * _TARGET_STEPS))
+        return cls(grid, learner.fit(examples), lowest, highest)
 
     def _transform(self, located: DataFrame) -> DataFrame:
-        # Summing a hundred leaves can overshoot the targets' range by a few bits.
-        bounded = F.least(F.greatest("prediction", F.lit(self.lowest)), F.lit(self.highest))
-        return self.ensemble.transform(located).withColumn("prediction", bounded)
+        target = self.lowest + F.col("prediction") / _TARGET_STEPS * (self.highest - self.lowest)
+        in_range = F.least(F.greatest(target, F.lit(self.lowest)), F.lit(self.highest))
+        return self.ensemble.transform(located).withColumn("prediction", in_range)
 
 
 class Boosting(TreeModel):
@@ -168,6 +90,7 @@ class Boosting(TreeModel):
 
     @classmethod
     def fit(cls, grid: Grid, folds: Collection[int]) -> Boosting:
+        """Train on some folds."""
         learner = GBTRegressor(
             maxIter=TREES,
             maxDepth=BOOSTING_DEPTH,
@@ -177,10 +100,10 @@ class Boosting(TreeModel):
             weightCol="weight",
             seed=SEED,
         )
-        return cls(grid, learner.fit(grid.training_set(folds, bundled=False)))
+        return cls(grid, learner.fit(grid.cell_examples(folds)))
 
     def mse_by_trees(self, folds: Collection[int]) -> list[float]:
         """The mean squared error over some folds of the first tree, the first two, and so on."""
         bundles = self.grid.bundles(folds)
-        within = bundles.agg(_row_mean("variance")).first()[0]
+        within = bundles.agg(weighted_mean("variance", "weight")).first()[0]
         return [mse + within for mse in self.ensemble.evaluateEachIteration(bundles, "squared")]

@@ -1,9 +1,12 @@
 """95% bootstrap bands.
 
-Drawing rows with replacement would need all of them in one place. The Poisson bootstrap (Hanley
-and MacGibbon, 2006) lets each row decide by itself how often it occurs in each resample, so all
-resamples are weighted sums of one pass, and only those sums are shuffled. The counts are hashed
-from the row's key, which makes a band the same on every run.
+Drawing rows with replacement would need all of them in one place. In the Poisson bootstrap
+(Hanley and MacGibbon, 2006) each row decides by itself how often it occurs in each resample, so a
+resample is a weighted sum. The counts are hashed from keys, so a band is the same on every run.
+
+A count per row and resample would make a large table a thousand times larger. The rows are
+therefore summed up in random bundles first, and the bundles are resampled (Chamandy and others,
+2012). Every row takes part, and in a small table nearly every bundle is a single row.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placewise.functions.statistics import pair_moments, slope, varies
+from placewise.functions.statistics import pair_moments, varies, weighted_mean
 from placewise.operators.shuffling import draw
 from placewise.session import shuffle_partitions, small_table
 from placewise.workspace import materialize
@@ -25,9 +28,17 @@ SEED = 42
 BAND = [0.025, 0.975]
 GRID_POINTS = 100
 
+# Bundling moves a band's width by 1 / sqrt(2 * BUNDLES), under 1%. Stopping at a thousand
+# resamples moves it by about 3%.
+BUNDLES = 8192
+
 _TREND_BAND = "grid_no int, x double, fitted double, lower double, upper double"
 
 
+def _bundle(keys: Sequence[str], seed: int) -> Column:
+    return F.pmod(draw(keys, seed), F.lit(BUNDLES)).alias("bundle")
+
+
 def _poisson_count(random_long: str) -> Column:
     """A Poisson(1) number, by inverting its distribution over the range of a 64-bit integer."""
     shares = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(15)))
@@ -53,6 +64,16 @@ def resampled(rows: DataFrame, keys: Sequence[str], resamples: int, seed: int) -
     )
 
 
+def _in_data(value: Column) -> Column:
+    """Aggregate over the resamples: ``value`` in the data itself."""
+    return F.max(F.when(F.col("resample") == 0, value))
+
+
+def _band_of(value: Column) -> Column:
+    """Aggregate over the resamples: the two ends of the band of ``value``."""
+    return F.percentile(F.when(F.col("resample") > 0, value), BAND)
+
+
 def mean_bands(
     rows: DataFrame,
     value: str,
@@ -65,24 +86,28 @@ def mean_bands(
 
     ``keys`` tell the rows of a group apart. Nulls are skipped, and a single value has no band.
     """
-    known = rows.where(F.col(value).isNotNull())
-    means = (
-        resampled(known, [*by, *keys], resamples, seed)
-        .groupBy(*by, "resample")
+    bundles = (
+        rows.dropna(subset=[value])
+        .groupBy(*by, _bundle([*by, *keys], seed))
         .agg(
-            F.sum("weight").alias("size"),
-            F.try_divide(F.sum(F.col("weight") * F.col(value)), F.sum("weight")).alias("mean"),
+            F.count("*").alias("size"),
+            F.avg(value).alias("mean"),
             F.min(value).alias("low"),
             F.max(value).alias("high"),
         )
     )
-    is_data = F.col("resample") == 0
+    drawn = F.col("weight") * F.col("size")
+    value_range = [F.min("low").alias("low"), F.max("high").alias("high")]
+    means = (
+        resampled(bundles, [*by, "bundle"], resamples, seed)
+        .groupBy(*by, "resample")
+        .agg(F.sum(drawn).alias("size"), weighted_mean("mean", drawn).alias("mean"), *value_range)
+    )
     bands = means.groupBy(*by).agg(
-        F.max(F.when(is_data, F.col("size"))).alias("value_count"),
-        F.max(F.when(is_data, F.col("mean"))).alias("mean_value"),
-        F.percentile(F.when(~is_data, F.col("mean")), BAND).alias("band"),
-        F.min("low").alias("low"),
-        F.max("high").alias("high"),
+        _in_data(F.col("size")).alias("value_count"),
+        _in_data(F.col("mean")).alias("mean_value"),
+        _band_of(F.col("mean")).alias("band"),
+        *value_range,
     )
 
     def within_range(end: Column) -> Column:
@@ -97,6 +122,23 @@ def mean_bands(
     )
 
 
+def _lines(drawn: DataFrame) -> DataFrame:
+    """The ``slope`` and ``offset`` of ``dy`` against ``dx`` in each resample that has a line."""
+    points = F.col("weight") * F.col("pairs")
+    is_drawn = F.col("weight") > 0
+    means = drawn.groupBy("resample").agg(
+        weighted_mean("dx", points).alias("x"),
+        weighted_mean("dy", points).alias("y"),
+        weighted_mean(F.expr("sxx / pairs + dx * dx"), points).alias("xx"),
+        weighted_mean(F.expr("sxy / pairs + dx * dy"), points).alias("xy"),
+        F.min(F.when(is_drawn, F.col("min_x"))).alias("low"),
+        F.max(F.when(is_drawn, F.col("max_x"))).alias("high"),
+    )
+    return means.where(varies("low", "high")).selectExpr(
+        "resample", "try_divide(xy - x * y, xx - x * x) AS slope", "y - slope * x AS offset"
+    )
+
+
 def trend_band(
     rows: DataFrame,
     x: str,
@@ -110,38 +152,32 @@ def trend_band(
     ``keys`` tell the rows apart. Resamples without a line are skipped, and there are no rows if
     the data itself has none.
     """
-    points = materialize(rows.dropna(subset=[x, y]))
-    summary = points.agg(pair_moments(x, y).alias("moments"))
-    data = summary.select("moments.*", slope().alias("slope")).first()
-    if data.slope is None:
+    groups = rows.dropna(subset=[x, y]).groupBy(_bundle(keys, seed))
+    moments = groups.agg(pair_moments(x, y).alias("moments"))
+    bundles = materialize(moments.select("bundle", "moments.*"))
+    mean_x, mean_y, lowest, highest = bundles.agg(
+        weighted_mean("mean_x", "pairs"),
+        weighted_mean("mean_y", "pairs"),
+        F.min("min_x"),
+        F.max("max_x"),
+    ).first()
+    if lowest is None:
         return small_table(rows.sparkSession, [], _TREND_BAND).withColumnRenamed("x", x)
 
     # Measured from the data's means, the sums of squares stay small enough to be subtracted.
-    centred = points.withColumns({"dx": F.col(x) - data.mean_x, "dy": F.col(y) - data.mean_y})
-    drawn_x = F.when(F.col("weight") > 0, F.col(x))
-    terms = {"mean_dx": "dx", "mean_dy": "dy", "mean_dxx": "dx * dx", "mean_dxy": "dx * dy"}
-    lines = (
-        resampled(centred, keys, resamples, seed)
-        .groupBy("resample")
-        .agg(
-            *(F.expr(f"try_divide(sum(weight * {t}), sum(weight)) AS {n}") for n, t in terms.items()),
-            F.min(drawn_x).alias("low"),
-            F.max(drawn_x).alias("high"),
-        )
-        .where((F.col("resample") > 0) & varies("low", "high"))
-    )
-    tilt = F.expr("try_divide(mean_dxy - mean_dx * mean_dy, mean_dxx - mean_dx * mean_dx)")
+    centred = bundles.withColumns({"dx": F.col("mean_x") - mean_x, "dy": F.col("mean_y") - mean_y})
     progress = F.col("grid_no") / (GRID_POINTS - 1)
-    grid_x = (1 - progress) * data.min_x + progress * data.max_x
-    height = data.mean_y + F.col("mean_dy") + tilt * (grid_x - data.mean_x - F.col("mean_dx"))
+    grid_x = (1 - progress) * lowest + progress * highest
+    height = mean_y + F.col("offset") + F.col("slope") * (grid_x - mean_x)
     return (
-        lines.withColumn("grid_no", F.explode(F.sequence(F.lit(0), F.lit(GRID_POINTS - 1))))
+        _lines(resampled(centred, ["bundle"], resamples, seed))
+        .withColumn("grid_no", F.explode(F.sequence(F.lit(0), F.lit(GRID_POINTS - 1))))
         .groupBy("grid_no")
-        .agg(F.percentile(height, BAND).alias("band"))
+        .agg(_in_data(height).alias("fitted"), _band_of(height).alias("band"))
         .select(
             "grid_no",
             grid_x.alias(x),
-            (data.mean_y + data.slope * (grid_x - data.mean_x)).alias("fitted"),
+            "fitted",
             F.array_min("band").alias("lower"),
             F.array_max("band").alias("upper"),
         )

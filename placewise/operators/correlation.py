@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placewise.functions.statistics import correlation, intercept, pair_moments, slope
+from placewise.functions.statistics import (
+    correlation,
+    intercept,
+    pair_moments,
+    slope,
+    weighted_mean,
+)
 from placewise.functions.text import quoted
 from placewise.operators.lookup import join_on
 from placewise.session import small_table
 from placewise.workspace import materialize
 
+Batches = Iterator[pa.RecordBatch]
+
+_COUNTED_PAIR = "x bigint, y bigint, pairs bigint"
 _MOMENTS = ["mean_x", "mean_y", "sxx", "syy", "sxy", "min_x", "max_x", "min_y", "max_y"]
 
 
@@ -36,21 +45,25 @@ def correlate(rows: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFr
 
 
 def correlation_matrix(rows: DataFrame, measures: Sequence[str], square: bool = False) -> DataFrame:
-    """The correlations of a few columns in one pass: the lower triangle, or the whole square."""
-    triangle = [(i, j) for i in range(len(measures)) for j in range(i + 1 if square else i)]
-    mirrored = [(j, i) for i, j in triangle if square and i != j]
-    moments = rows.agg(*(pair_moments(measures[i], measures[j]).alias(f"m{i}_{j}") for i, j in triangle))
-
-    def entry(i: int, j: int):
-        source = f"m{max(i, j)}_{min(i, j)}"
-        return F.struct(
-            F.lit(measures[i]).alias("measure_x"),
-            F.lit(measures[j]).alias("measure_y"),
-            F.col(f"{source}.pairs").alias("pairs"),
-            correlation(source).alias("correlation"),
-        )
+    """The correlations of a few columns in one pass: the lower triangle, or the whole square.
 
-    return moments.select(F.inline(F.array(*(entry(i, j) for i, j in sorted(triangle + mirrored)))))
+    Each cell of the matrix is a group of one small aggregate. An aggregate with the columns of
+    all cells would be too large for the JVM to compile.
+    """
+    cells = [
+        F.struct(
+            F.lit(x).alias("measure_x"),
+            F.lit(y).alias("measure_y"),
+            F.col(x).alias("x"),
+            F.col(y).alias("y"),
+        )
+        for position, x in enumerate(measures)
+        for y in (measures if square else measures[:position])
+    ]
+    # A row of nulls gives every cell its group, even without data.
+    blank = rows.sparkSession.sql("SELECT " + ", ".join("NULL" for _ in measures))
+    values = rows.select(*measures).union(blank).select(F.inline(F.array(*cells)))
+    return correlate(values, "x", "y", by=["measure_x", "measure_y"])
 
 
 def merge_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -61,8 +74,8 @@ def merge_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     parts = parts.select(*by, "moments.*")
     means = parts.groupBy(*by).agg(
-        F.expr("try_divide(sum(pairs * mean_x), sum(pairs)) AS all_x"),
-        F.expr("try_divide(sum(pairs * mean_y), sum(pairs)) AS all_y"),
+        weighted_mean("mean_x", "pairs").alias("all_x"),
+        weighted_mean("mean_y", "pairs").alias("all_y"),
     )
     merged = F.expr("""struct(
         sum(pairs) AS pairs, max(all_x) AS mean_x, max(all_y) AS mean_y,
@@ -73,40 +86,62 @@ def merge_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     return join_on(parts, means, by, "inner").groupBy(*by).agg(merged.alias("moments"))
 
 
+def _batch_reducer() -> Callable[[Batches], Batches]:
+    """A function that reduces each batch of cells to the moments of its column pairs.
+
+    As a closure it travels by value, so executors need NumPy and Arrow but not this package.
+    """
+
+    def reduce_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        cells = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        known = ~np.isnan(cells)
+
+        # Entry [x, y] of each matrix is about column x in the rows that also have column y.
+        pairs = known.T.astype(float) @ known
+        mean = np.where(known, cells, 0.0).T @ known / np.maximum(pairs, 1)
+        squares, products, low, high = np.empty((4, *pairs.shape))
+        for y, has_y in enumerate(known.T):
+            paired = cells[has_y]
+            dx = np.where(known[has_y], paired - mean[:, y], 0.0)
+            squares[:, y] = np.einsum("ij,ij->j", dx, dx)
+            products[:, y] = np.einsum("ij,ij->j", dx, paired[:, [y]] - mean[y])
+            low[:, y] = np.fmin.reduce(paired, initial=np.inf)
+            high[:, y] = np.fmax.reduce(paired, initial=-np.inf)
+
+        x, y = np.nonzero(np.tril(pairs, k=-1))
+        return pa.record_batch(
+            {
+                "x": x,
+                "y": y,
+                "pairs": pairs[x, y].astype(np.int64),
+                "mean_x": mean[x, y],
+                "mean_y": mean[y, x],
+                "sxx": squares[x, y],
+                "syy": squares[y, x],
+                "sxy": products[x, y],
+                "min_x": low[x, y],
+                "max_x": high[x, y],
+                "min_y": low[y, x],
+                "max_y": high[y, x],
+            }
+        )
+
+    return lambda batches: map(reduce_batch, batches)
+
+
 def wide_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The lower triangle for many double columns, ``column_x`` being the later of each two.
 
-    Thousands of aggregate expressions would defeat code generation, and a row per pair of cells
-    would multiply the data. So each Arrow batch is reduced to the moments of its column pairs,
-    and Spark merges those.
+    A row per pair of cells would multiply the data by the square of its width. So each Arrow
+    batch is reduced to the moments of its column pairs, and Spark merges those.
     """
-    width, names = len(columns), ["x", "y", "pairs", *_MOMENTS]
-
-    # Defined here so that it travels by value, and executors need nothing but NumPy and Arrow.
-    def batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            cells = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-            known, blocks = ~np.isnan(cells), []
-            for later in range(1, width):
-                both = known[later] & known[:later]
-                pairs = both.sum(axis=1)
-                sides = np.where(both, cells[later], np.nan), np.where(both, cells[:later], np.nan)
-                means = [side.sum(axis=1, where=both) / np.maximum(pairs, 1) for side in sides]
-                dx, dy = (np.where(both, s - m[:, None], 0.0) for s, m in zip(sides, means))
-                sums = [np.einsum("ij,ij->i", a, b) for a, b in ((dx, dx), (dy, dy), (dx, dy))]
-                ends = [end.reduce(side, axis=1) for side in sides for end in (np.fmin, np.fmax)]
-                blocks.append([np.full(later, later), np.arange(later), pairs, *means, *sums, *ends])
-            if blocks:
-                yield pa.record_batch([np.concatenate(field) for field in zip(*blocks)], names)
-
-    counted = "x bigint, y bigint, pairs bigint"
-    schema = ", ".join([counted, *(f"{name} double" for name in _MOMENTS)])
-    found = rows.select(*map(quoted, columns)).mapInArrow(batch_moments, schema).where("pairs > 0")
-    every_pair = [(x, y, 0) for x in range(width) for y in range(x)]
-    parts = materialize(found).unionByName(
-        small_table(rows.sparkSession, every_pair, counted), allowMissingColumns=True
+    schema = ", ".join([_COUNTED_PAIR, *(f"{name} double" for name in _MOMENTS)])
+    found = materialize(rows.select(*map(quoted, columns)).mapInArrow(_batch_reducer(), schema))
+    without_data = [(x, y, 0) for x in range(len(columns)) for y in range(x)]
+    every_pair = small_table(rows.sparkSession, without_data, _COUNTED_PAIR)
+    parts = found.unionByName(every_pair, allowMissingColumns=True).select(
+        "x", "y", F.struct("pairs", *_MOMENTS).alias("moments")
     )
-    parts = parts.select("x", "y", F.struct("pairs", *_MOMENTS).alias("moments"))
     labels = F.lit(list(columns)).cast("array<string>")
     return merge_moments(parts, ["x", "y"]).select(
         labels[F.col("x")].alias("column_x"),

@@ -54,7 +54,8 @@ class Lookup:
         shards = F.coalesce("_shards", F.lit(1))
         # The input partition spreads even full copies of one row, and a task that is run again
         # gives each row the same salt, which a random number would not.
-        salted = join_on(rows.withColumn("_salt", F.spark_partition_id()), hot_keys, self.keys, "left")
+        salted = rows.withColumn("_salt", F.spark_partition_id())
+        salted = join_on(salted, hot_keys, self.keys, "left")
         salted = salted.withColumn("_salt", F.col("_salt") % shards).drop("_shards")
         copies = join_on(self.table, hot_keys, self.keys, "left")
         copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))

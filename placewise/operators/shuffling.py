@@ -18,7 +18,7 @@ def draw(keys: Sequence[str], seed: int) -> Column:
 
 
 def shuffled(rows: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
-    """``rows`` with a gapless ``position`` from 0, in the order of the draws of their unique keys.
+    """``rows`` with a gapless ``position`` from 0, ordered by the draws of their unique keys.
 
     The leading bits of a draw cut the order into ranges of even size, a few per task. Each range
     is numbered on its own and moved up by the size of those before it, so the result depends

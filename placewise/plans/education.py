@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from placewise.functions.numbers import two_decimals
 from placewise.operators.correlation import trend
 from placewise.plans.prevalence import NAME_YEAR, PLACE_YEAR, PREVALENCE, prevalence_by
-from placewise.sources.disability import in_prevalence_stratum
 from placewise.sources.education import PERCENT
 
 EDUCATION_RATE = "education_rate"
@@ -40,6 +39,6 @@ def beside_prevalence(place_years: DataFrame, rates: DataFrame) -> DataFrame:
 
 def trends_by_indicator(facts: DataFrame, rates: DataFrame) -> DataFrame:
     """Per indicator: the line and correlation of its mean by place and year against ``rates``."""
-    means = prevalence_by(facts.where(in_prevalence_stratum()), ["indicator", *NAME_YEAR])
+    means = prevalence_by(facts, ["indicator", *NAME_YEAR])
     pairs = means.dropna(subset=["indicator", PREVALENCE]).join(rates.dropna(), NAME_YEAR)
     return trend(pairs, EDUCATION_RATE, PREVALENCE, by=["indicator"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placewise.functions.statistics import z_score
+from placewise.functions.statistics import weighted_mean, z_score
 from placewise.operators.lookup import Lookup
 from placewise.plans.education import mean_rates
 from placewise.plans.health import no_doctor_by_name
@@ -13,11 +13,13 @@ from placewise.plans.income import income_by_year
 from placewise.plans.mart import DRIVERS
 from placewise.plans.prevalence import NAME_YEAR, YEAR
 from placewise.session import concurrently
-from placewise.sources.disability import in_prevalence_stratum
+from placewise.sources.disability import STRATUM, in_prevalence_stratum
 from placewise.sources.study import Study
 
 QUESTION = ["indicator", "response"]
-STRATUM = ["strat_category1", "strat_value1"]
+
+# What a model needs to know of a fact.
+SCORED_COLUMNS = ["row_id", *NAME_YEAR, "data_value"]
 
 # A theta sketch of 2^14 entries is exact up to that many values and about 0.8% off beyond.
 # Unlike HyperLogLog's running estimate, it depends only on the set of values.
@@ -30,22 +32,30 @@ class DriverLookup:
     """Health access, income and education, computed once to be attached to any facts."""
 
     def __init__(self, study: Study):
-        by_place = no_doctor_by_name(study.health_cells()).join(
-            mean_rates(study.education()), NAME_YEAR, "full"
-        )
-        self._by_place, self._by_year = concurrently(
-            by_place.sparkSession,
-            [lambda: Lookup(by_place, NAME_YEAR), lambda: Lookup(income_by_year(study.income()), YEAR)],
-        )
+        def by_place() -> Lookup:
+            health = no_doctor_by_name(study.health_cells())
+            return Lookup(health.join(mean_rates(study.education()), NAME_YEAR, "full"), NAME_YEAR)
+
+        def by_year() -> Lookup:
+            return Lookup(income_by_year(study.income()), YEAR)
+
+        self._by_place, self._by_year = concurrently(study.spark, [by_place, by_year])
 
     def attach(self, facts: DataFrame) -> DataFrame:
         """Every row of ``facts`` once, with the three drivers; null where a source has no match."""
         return self._by_year.attach(self._by_place.attach(facts)).select(*facts.columns, *DRIVERS)
 
     def complete_facts(self, facts: DataFrame) -> DataFrame:
-        """The prevalence figures that have a value and all three drivers: what a model can use."""
-        figures = facts.where(in_prevalence_stratum()).select("row_id", *NAME_YEAR, "data_value")
-        return self.attach(figures).dropna(subset=["data_value", *DRIVERS])
+        """The facts that have a value and all three drivers: what a model can use."""
+        return self.attach(facts.select(*SCORED_COLUMNS)).dropna(subset=["data_value", *DRIVERS])
+
+
+def _overall_z(value: Column, groups: DataFrame) -> Column:
+    """The z-score of ``value`` among all facts, from the statistics of their ``groups``."""
+    mean = groups.agg(weighted_mean("mean", "size")).scalar()
+    squared_distance = F.col("variance") + (F.col("mean") - mean) ** 2
+    deviation = groups.agg(F.sqrt(weighted_mean(squared_distance, "size"))).scalar()
+    return z_score(value, mean, deviation, groups.agg(F.max("high") > F.min("low")).scalar())
 
 
 def z_scores(facts: DataFrame) -> DataFrame:
@@ -63,24 +73,12 @@ def z_scores(facts: DataFrame) -> DataFrame:
         F.max(value).alias("high"),
     )
     questions = Lookup(statistics, QUESTION, null_safe=True)
-
-    def pooled(term: Column) -> Column:
-        return F.try_divide(F.sum(F.col("size") * term), F.sum("size"))
-
-    mean = questions.table.agg(pooled(F.col("mean"))).scalar()
-    overall = (
-        questions.table.withColumn("overall", mean)
-        .agg(
-            F.max("overall"),
-            F.sqrt(pooled(F.col("variance") + (F.col("mean") - F.col("overall")) ** 2)),
-            F.max("high") > F.min("low"),
-        )
-        .first()
-    )
-    constants = (F.lit(part).cast(kind) for part, kind in zip(overall, ("double", "double", "boolean")))
     within = z_score(value, F.col("mean"), F.sqrt("variance"), F.col("high") > F.col("low"))
     return questions.attach(values).select(
-        "row_id", value, z_score(value, *constants).alias("overall_z"), within.alias("indicator_z")
+        "row_id",
+        value,
+        _overall_z(value, questions.table).alias("overall_z"),
+        within.alias("indicator_z"),
     )
 
 
@@ -90,8 +88,9 @@ def stratum_gaps(facts: DataFrame) -> DataFrame:
         F.count("data_value").alias("value_count"), F.avg("data_value").alias("mean_value")
     )
     # The window sees one row per stratum, not the facts.
-    baseline = F.max(F.when(in_prevalence_stratum(), F.col("mean_value")))
-    return strata.withColumn("gap", F.col("mean_value") - baseline.over(Window.partitionBy(*QUESTION)))
+    question = Window.partitionBy(*QUESTION)
+    baseline = F.max(F.when(in_prevalence_stratum(), F.col("mean_value"))).over(question)
+    return strata.withColumn("gap", F.col("mean_value") - baseline)
 
 
 def distinct_estimates(facts: DataFrame) -> DataFrame:
@@ -105,18 +104,15 @@ def distinct_estimates(facts: DataFrame) -> DataFrame:
 
 
 def value_quantiles(facts: DataFrame) -> DataFrame:
-    """Per year and category: the range and estimated quantiles of the prevalence figures."""
+    """Per year and category with values: their number, range and estimated quantiles."""
     quantiles = F.percentile_approx("data_value", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    groups = (
-        facts.where(in_prevalence_stratum())
-        .groupBy("year", "category")
-        .agg(
-            F.count("data_value").alias("value_count"),
-            F.min("data_value").alias("min_value"),
-            quantiles.alias("quantiles"),
-            F.max("data_value").alias("max_value"),
-        )
-        .where(F.col("value_count") > 0)
+    groups = facts.groupBy("year", "category").agg(
+        F.count("data_value").alias("value_count"),
+        F.min("data_value").alias("min_value"),
+        quantiles.alias("quantiles"),
+        F.max("data_value").alias("max_value"),
     )
     named = [F.get("quantiles", index).alias(name) for index, name in enumerate(QUANTILES)]
-    return groups.select("year", "category", "value_count", "min_value", *named, "max_value")
+    return groups.where(F.col("value_count") > 0).select(
+        "year", "category", "value_count", "min_value", *named, "max_value"
+    )

@@ -33,7 +33,7 @@ def no_doctor_by_place(cells: DataFrame) -> DataFrame:
 
 def no_doctor_by_name(cells: DataFrame) -> DataFrame:
     """The rates of :func:`no_doctor_by_place` under the columns on which sources meet."""
-    return no_doctor_by_place(cells).select("year", F.col("state").alias("state_name"), NO_DOCTOR_RATE)
+    return no_doctor_by_place(cells).drop("cell_count").withColumnRenamed("state", "state_name")
 
 
 def beside_prevalence(
@@ -60,7 +60,7 @@ def as_reported(matched: DataFrame) -> DataFrame:
 
 
 def correlation_by_year(matched: DataFrame) -> DataFrame:
-    """Per year: the correlation of the rate with prevalence, whether it stands out, and its sign."""
+    """Per year: the rate's correlation with prevalence, whether it stands out, and its sign."""
     colour = F.when(F.col("correlation") > 0, "green").otherwise("red")
     yearly = correlate(matched, NO_DOCTOR_RATE, PREVALENCE, by=YEAR)
     return yearly.withColumns({"significant": is_notable("correlation"), "colour": colour})

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placewise.functions.statistics import weighted_mean
 from placewise.plans.prevalence import PREVALENCE, counted_value
 
 AVERAGE_INCOME = "avg_median_income"
@@ -33,9 +34,7 @@ def beside_prevalence(yearly_prevalence: DataFrame, yearly_income: DataFrame) ->
 
 def _weighted_by_year(rows: DataFrame, value: Column, weight: str) -> DataFrame:
     used = F.when(value.isNotNull() & (F.col(weight) > 0), F.col(weight))
-    return rows.groupBy("year").agg(
-        F.try_divide(F.sum(value * used), F.sum(used)), F.coalesce(F.sum(used), F.lit(0))
-    )
+    return rows.groupBy("year").agg(weighted_mean(value, used), F.coalesce(F.sum(used), F.lit(0)))
 
 
 def weighted_beside_prevalence(facts: DataFrame, income: DataFrame) -> DataFrame:

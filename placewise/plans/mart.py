@@ -14,7 +14,7 @@ from placewise.operators.ranking import top_ranked
 from placewise.plans.education import EDUCATION_RATE, distinct_rates
 from placewise.plans.health import NO_DOCTOR_RATE, no_doctor_by_name
 from placewise.plans.income import AVERAGE_INCOME, income_by_year
-from placewise.plans.prevalence import NAME_YEAR, PLACE_YEAR, PREVALENCE, TOP_PLACES, prevalence_by
+from placewise.plans.prevalence import NAME_YEAR, PLACE_YEAR, PREVALENCE, TOP_PLACES, place_years_of
 from placewise.session import concurrently
 from placewise.sources.education import is_requested_year
 from placewise.sources.study import Study
@@ -39,12 +39,14 @@ class MartParts:
 
     @classmethod
     def of(cls, study: Study) -> MartParts:
-        return cls(
-            prevalence_by(study.facts(), PLACE_YEAR),
-            no_doctor_by_name(study.health_cells()),
-            income_by_year(study.income()),
-            distinct_rates(study.education()),
-        )
+        """The parts as plans. The sources are opened side by side, as listing files takes time."""
+        parts = [
+            lambda: place_years_of(study.facts()),
+            lambda: no_doctor_by_name(study.health_cells()),
+            lambda: income_by_year(study.income()),
+            lambda: distinct_rates(study.education()),
+        ]
+        return cls(*concurrently(study.spark, parts))
 
     def materialized(self) -> MartParts:
         """The same parts computed now, so that many results cost one scan of each source."""
@@ -83,26 +85,22 @@ def _means() -> list[Column]:
 
 
 def trends_over_years(mart: DataFrame) -> DataFrame:
-    """The yearly means, with the drivers also as z-scores; no rows unless there are several years."""
+    """The yearly means, with the drivers also as z-scores; no rows without several years."""
     # The window holds one row per requested year.
     all_years = Window.partitionBy()
-    years = mart.groupBy("year").agg(*_means())
-    summaries = {"low": F.min, "high": F.max, "mean": F.avg, "deviation": F.stddev_pop}
-    spreads = {
-        score: F.struct(*(of(name).over(all_years).alias(part) for part, of in summaries.items()))
-        for name, score in DRIVER_SCORES.items()
-    }
-    scores = {
-        score: z_score(
-            F.col(name),
-            F.col(f"{score}.mean"),
-            F.col(f"{score}.deviation"),
-            varies(f"{score}.low", f"{score}.high"),
-        )
-        for name, score in DRIVER_SCORES.items()
-    }
-    summarized = years.withColumns({**spreads, "years": F.count("*").over(all_years)})
-    return summarized.withColumns(scores).where(F.col("years") > 1).drop("years")
+
+    def standardized(name: str) -> Column:
+        mean, deviation = F.avg(name).over(all_years), F.stddev_pop(name).over(all_years)
+        has_spread = varies(F.min(name).over(all_years), F.max(name).over(all_years))
+        return z_score(F.col(name), mean, deviation, has_spread).alias(DRIVER_SCORES[name])
+
+    return (
+        mart.groupBy("year")
+        .agg(*_means())
+        .select("*", *map(standardized, DRIVERS), F.count("*").over(all_years).alias("years"))
+        .where(F.col("years") > 1)
+        .drop("years")
+    )
 
 
 def place_averages(mart: DataFrame) -> DataFrame:
@@ -120,29 +118,39 @@ def top_places(mart: DataFrame, count: int = TOP_PLACES) -> DataFrame:
     return ranked.select("place_rank", "state_name", *MEASURES)
 
 
-def coverage(parts: MartParts) -> DataFrame:
-    """Per year: the places with facts, those that each other source has, and those in the mart."""
+def repeats(parts: MartParts) -> DataFrame:
+    """The places and years with several mart rows, which weigh more in every mean and model."""
+    places = keyed_mart(parts).groupBy(*NAME_YEAR)
+    counted = places.agg(F.max("copy_no").alias("codes"), F.count("*").alias("mart_rows"))
+    rates = F.expr("mart_rows DIV (codes * codes)").alias("education_rates")
+    return counted.where(F.col("mart_rows") > 1).select(*NAME_YEAR, "codes", rates, "mart_rows")
+
+
+def _has_values(rows: DataFrame, measure: str, flag: str) -> DataFrame:
+    """One row per name and year of ``rows``, with a ``flag`` for whether any has ``measure``."""
+    return rows.groupBy(*NAME_YEAR).agg((F.count(measure) > 0).alias(flag))
 
-    def by_name(rows: DataFrame, measure: str) -> DataFrame:
-        return rows.groupBy(*NAME_YEAR).agg(F.count(measure).alias(f"known_{measure}"))
 
+def coverage(parts: MartParts) -> DataFrame:
+    """Per year: the places with facts, those that each other source has, and those in the mart."""
     places = (
-        by_name(parts.place_years.dropna(subset=NAME_YEAR), PREVALENCE)
+        _has_values(parts.place_years.dropna(subset=["year"]), PREVALENCE, "has_prevalence")
         .join(parts.no_doctor_rates, NAME_YEAR, "left")
-        .join(by_name(parts.education_rates, EDUCATION_RATE), NAME_YEAR, "left")
+        .join(_has_values(parts.education_rates, EDUCATION_RATE, "has_rate"), NAME_YEAR, "left")
     )
-    rates, prevalences = F.col(f"known_{EDUCATION_RATE}"), F.col(f"known_{PREVALENCE}")
-    has_health = F.col(NO_DOCTOR_RATE).isNotNull()
-    matched = has_health & rates.isNotNull() & is_requested_year()
+    in_health, in_education = F.col(NO_DOCTOR_RATE).isNotNull(), F.col("has_rate").isNotNull()
     years = places.groupBy("year").agg(
-        F.count("*").alias("places"),
-        F.count_if(has_health).alias("with_health"),
-        F.count(rates).alias("with_education"),
-        F.count_if(matched).alias("matched"),
-        F.count_if(matched & (rates > 0) & (prevalences > 0)).alias("filled"),
+        F.count("state_name").alias("places"),
+        F.count_if(in_health).alias("with_health"),
+        F.count_if(in_education).alias("with_education"),
+        F.count_if(in_health & in_education & is_requested_year()).alias("matched"),
+        F.count_if(
+            in_health & F.col("has_rate") & F.col("has_prevalence") & is_requested_year()
+        ).alias("filled"),
     )
+    income = parts.yearly_income.withColumn("has_regions", F.lit(True))
     has_income = F.col("has_regions").isNotNull()
-    return years.join(parts.yearly_income.withColumn("has_regions", F.lit(True)), "year", "left").select(
+    return years.join(income, "year", "left").select(
         "year",
         "places",
         "with_health",

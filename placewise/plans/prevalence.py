@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placewise.functions.statistics import weighted_mean
 from placewise.operators.ranking import top_ranked
 from placewise.sources.disability import in_prevalence_stratum
 
@@ -26,25 +27,39 @@ def counted_value() -> Column:
     return F.when(in_prevalence_stratum(), F.col("data_value"))
 
 
+def _totals() -> list[Column]:
+    return [
+        F.count("*").alias("fact_rows"),
+        F.count(counted_value()).alias("value_count"),
+        F.avg(counted_value()).alias(PREVALENCE),
+    ]
+
+
 def prevalence_by(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: its ``fact_rows``, the ``value_count`` that makes up its prevalence, and that.
 
     A group whose facts are all in other strata keeps its row, with a null prevalence.
     """
-    return facts.groupBy(*keys).agg(
-        F.count("*").alias("fact_rows"),
-        F.count(counted_value()).alias("value_count"),
-        F.avg(counted_value()).alias(PREVALENCE),
-    )
+    return facts.groupBy(*keys).agg(*_totals())
+
+
+def place_years_of(facts: DataFrame) -> DataFrame:
+    """:func:`prevalence_by` place and year, in a form that is cheap to join.
+
+    Joins imply several conditions on the year. Spark would push them through a grouping column
+    down to the raw rows and parse the year once more for each; an aggregate stops them.
+    """
+    groups = facts.groupBy(F.col("year").alias("_year"), *PLACE)
+    totals = groups.agg(F.max("year").alias("year"), *_totals())
+    return totals.select(*PLACE_YEAR, "fact_rows", "value_count", PREVALENCE)
 
 
 def roll_up(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`prevalence_by` fewer ``keys``, from a finer result instead of from the facts."""
-    total = F.sum(F.col(PREVALENCE) * F.col("value_count"))
     return groups.groupBy(*keys).agg(
         F.sum("fact_rows").alias("fact_rows"),
         F.sum("value_count").alias("value_count"),
-        F.try_divide(total, F.sum("value_count")).alias(PREVALENCE),
+        weighted_mean(PREVALENCE, "value_count").alias(PREVALENCE),
     )
 
 
@@ -65,10 +80,12 @@ def place_trends(place_years: DataFrame) -> DataFrame:
     )
 
 
-def top_listed_states(facts: DataFrame, state_list: DataFrame, count: int = TOP_PLACES) -> DataFrame:
+def top_listed_states(
+    facts: DataFrame, state_list: DataFrame, count: int = TOP_PLACES
+) -> DataFrame:
     """Each year's states with the highest prevalence; other places and misspellings stay out."""
     states = state_list.where(F.col("kind") == "state").select(*PLACE)
-    state_facts = facts.where(in_prevalence_stratum()).join(states, PLACE, "left_semi")
-    known = prevalence_by(state_facts, PLACE_YEAR).dropna(subset=["year", PREVALENCE])
+    place_years = place_years_of(facts.join(states, PLACE, "left_semi"))
+    known = place_years.dropna(subset=["year", PREVALENCE])
     ranked = top_ranked(known, PREVALENCE, ["state_name", "state"], count, by=YEAR)
     return ranked.select("year", "place_rank", *PLACE, PREVALENCE)

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placewise.functions.numbers import WHOLE_NUMBER_PATTERN, read_double
+from placewise.functions.numbers import WHOLE_NUMBER_PATTERN, is_number, read_double
 from placewise.functions.text import quoted
 from placewise.session import small_table
 from placewise.sources import deliveries, education
@@ -31,20 +31,22 @@ def cast_losses(raw: DataFrame) -> DataFrame:
         verdict = verdict.when(number.isNull(), "unreadable")
         if kind == "int":
             whole = number.try_cast("int")
-            verdict = verdict.when(whole.isNull(), "out_of_range").when(whole != number, "truncated")
+            verdict = verdict.when(whole.isNull(), "out_of_range")
+            verdict = verdict.when(whole != number, "truncated")
         return verdict.otherwise("intact").alias(name)
 
     read = raw.withColumns({f"{field.source}_read": read_double(field.source) for field in numeric})
     # Rows fall into a few dozen combinations of outcomes, so those are counted and then unpivoted.
     combinations = read.groupBy(*(outcome(field.source, field.kind) for field in numeric)).count()
     tallies = combinations.unpivot("count", None, "column_name", "outcome")
-    blanks = [(0, field.source, None) for field in numeric]
-    every_column = small_table(raw.sparkSession, blanks, "count long, column_name string, outcome string")
+    names = [(field.source,) for field in numeric]
+    every_column = small_table(raw.sparkSession, names, "column_name string")
     counts = [
         F.sum(F.when(F.col("outcome") == name, F.col("count")).otherwise(0)).alias(name)
         for name in CAST_OUTCOMES
     ]
-    return tallies.unionByName(every_column).groupBy("column_name").agg(*counts)
+    listed = tallies.unionByName(every_column, allowMissingColumns=True)
+    return listed.groupBy("column_name").agg(*counts)
 
 
 def fetch_log(payloads: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def fetch_log(payloads: DataFrame) -> DataFrame:
 def name_check(
     facts: DataFrame, education_figures: DataFrame, health_cells: DataFrame, state_list: DataFrame
 ) -> DataFrame:
-    """Per place name: its rows in each source, whether it is listed, and its number of spellings."""
+    """Per place name: its rows in each source, whether it is listed, and its spellings."""
     sources = {
         "fact_rows": facts.select("state_name"),
         "education_rows": education_figures.select("state"),
@@ -94,7 +96,7 @@ def name_check(
 
 
 def header_names(files: DataFrame) -> DataFrame:
-    """Per header field of the delivered files: its raw and clean name, and whether that collides."""
+    """Per header field of each file: its raw and clean name, and whether that collides."""
     fields = F.posexplode_outer("raw_names").alias("position", "raw_name")
     clean = F.col("clean_name")
     uses = F.size("clean_names") - F.size(F.array_remove("clean_names", clean))
@@ -110,7 +112,7 @@ def header_names(files: DataFrame) -> DataFrame:
 
 
 def inferred_types(files: DataFrame) -> DataFrame:
-    """Per column of the sound files: its filled fields and the narrowest type that fits them all."""
+    """Per column of the sound files: its filled fields and the narrowest type that fits all."""
     lines = deliveries.file_lines(deliveries.with_headers(files))
     # The header stays in, without values, so that a file without records lists its columns too.
     cells = (
@@ -123,7 +125,7 @@ def inferred_types(files: DataFrame) -> DataFrame:
     width = (
         F.when(is_whole & text.try_cast("int").isNotNull(), INFERRED_TYPES.index("int"))
         .when(is_whole & text.try_cast("bigint").isNotNull(), INFERRED_TYPES.index("bigint"))
-        .when(read_double("text").isNotNull(), INFERRED_TYPES.index("double"))
+        .when(is_number("text"), INFERRED_TYPES.index("double"))
         .otherwise(INFERRED_TYPES.index("string"))
     )
     widest = F.get(F.lit(INFERRED_TYPES), F.max(F.when(text != "", width)))
@@ -151,7 +153,7 @@ def _profile(name: str, table: DataFrame) -> DataFrame:
 
 
 def profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column of the named tables: its type, the table's size and its nulls, in one scan each."""
+    """Per column of each table: its type, the table's size and its nulls, in one scan each."""
     return reduce(DataFrame.union, (_profile(name, table) for name, table in tables.items()))
 
 

@@ -12,6 +12,7 @@ from placewise.plans.education import EDUCATION_RATE
 from placewise.plans.prevalence import PLACE, PLACE_YEAR, PREVALENCE, YEAR, prevalence_by
 from placewise.plans.report import write_report
 from placewise.sources.csv_files import write_csv
+from placewise.sources.disability import STRATUM
 from placewise.sources.feeds import read_feed
 from placewise.sources.health import place_columns, typed_wide
 from placewise.sources.study import FeedStudy, Study
@@ -19,7 +20,7 @@ from placewise.workspace import materialize, scratch_folder
 
 
 def _place_years(study: Study) -> DataFrame:
-    return prevalence_by(study.facts(), PLACE_YEAR)
+    return prevalence.place_years_of(study.facts())
 
 
 def _with_education(study: Study) -> DataFrame:
@@ -54,7 +55,7 @@ def state_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_states_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's ten officially listed states with the highest prevalence."""
     study = FeedStudy(spark, data_dir)
-    return prevalence.top_listed_states(study.facts(), study.feed("state_list"))
+    return prevalence.top_listed_states(study.prevalence_facts(), study.feed("state_list"))
 
 
 def education_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,8 @@ def notable_prevalence_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_education_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which indicators move with education: a line and a correlation for each."""
     study = FeedStudy(spark, data_dir)
-    return education.trends_by_indicator(study.facts(), education.distinct_rates(study.education()))
+    rates = education.distinct_rates(study.education())
+    return education.trends_by_indicator(study.prevalence_facts(), rates)
 
 
 def no_doctor_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +156,11 @@ def mart_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.coverage(mart.MartParts.of(FeedStudy(spark, data_dir)))
 
 
+def mart_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places and years that the mart holds more than once, and what multiplies them."""
+    return mart.repeats(mart.MartParts.of(FeedStudy(spark, data_dir)))
+
+
 def yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's yearly means, with the drivers as z-scores so that they share an axis."""
     return mart.trends_over_years(_mart(FeedStudy(spark, data_dir)))
@@ -182,7 +189,7 @@ def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 def facts_with_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with the health access, income and education of its place and year."""
     study = FeedStudy(spark, data_dir)
-    rows = study.facts("row_id").select("row_id", "year", "state_name", *facts.STRATUM, "data_value")
+    rows = study.facts("row_id").select("row_id", "year", "state_name", *STRATUM, "data_value")
     return facts.DriverLookup(study).attach(rows)
 
 
@@ -203,7 +210,7 @@ def approx_distinct_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of the prevalence figures by year and category, estimated with sketches."""
-    return facts.value_quantiles(FeedStudy(spark, data_dir).facts())
+    return facts.value_quantiles(FeedStudy(spark, data_dir).prevalence_facts())
 
 
 def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:

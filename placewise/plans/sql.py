@@ -221,8 +221,7 @@ TOP_STATES_CORRELATIONS = _matrix(TOP_STATES, [(x, y) for x in _MEASURES for y i
 
 MART_COVERAGE = f"""
     WITH mart AS MATERIALIZED ({ANALYSIS_MART}), places AS (
-        SELECT DISTINCT year, state_name FROM ({FACTS})
-        WHERE year IS NOT NULL AND state_name IS NOT NULL
+        SELECT DISTINCT year, state_name FROM ({FACTS}) WHERE year IS NOT NULL
     ), found AS (
         SELECT year, state_name, 'health' AS source FROM ({_NO_DOCTOR_BY_NAME})
         UNION SELECT year, state_name, 'education' FROM ({_EDUCATION_RATES})
@@ -237,6 +236,16 @@ MART_COVERAGE = f"""
            count(*) FILTER (source = 'complete') AS complete
     FROM places LEFT JOIN found USING (year, state_name) GROUP BY year"""
 
+MART_REPEATS = f"""
+    SELECT year, state_name, codes, education_rates, mart_rows
+    FROM (SELECT year, state_name, count(*) AS mart_rows FROM ({ANALYSIS_MART}) GROUP BY ALL)
+    JOIN (
+        SELECT year, state_name, count(DISTINCT [state]) AS codes,
+               count(DISTINCT [education_rate]) AS education_rates
+        FROM ({EDUCATION_PREVALENCE}) GROUP BY ALL
+    ) USING (year, state_name)
+    WHERE mart_rows > 1"""
+
 DRIVER_CORRELATIONS = f"""
     SELECT *, printf('%.4f', correlation) AS label FROM (
         SELECT 'education' AS driver, {pearson("education_rate", "disability_prevalence")}

@@ -15,20 +15,28 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+# Settings under which the jobs run faster. No result depends on them.
+TUNING = {
+    # A task writes its few years side by side instead of sorting its rows by year first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Recording the Python line behind every expression takes a fifth of the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def start_session(name: str = "placewise") -> SparkSession:
-    """A session whose catalog outlives it, so that stored tables are there for the next job."""
-    return (
-        SparkSession.builder.appName(name)
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start_session(lasting_catalog: bool = True) -> SparkSession:
+    """A session for the jobs. With a lasting catalog, stored tables are there for the next job."""
+    builder = (
+        SparkSession.builder.appName("placewise")
+        .config(map=TUNING)
+        .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
-        .enableHiveSupport()
-        .getOrCreate()
+        .config("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
     )
+    return (builder.enableHiveSupport() if lasting_catalog else builder).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

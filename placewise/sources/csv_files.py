@@ -31,6 +31,20 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     )
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` to a new folder of CSV files with a header, keeping all text as it is."""
-    rows.write.options(**_DIALECT).csv(path, header=True)
+def read_csv_inferred(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """The files at ``path`` under clean names and with inferred types, to explore a new source.
+
+    Inference costs a further pass over the data, and a single stray value makes a column text.
+    """
+    reader = spark.read.options(**_DIALECT, multiLine=multiline)
+    header = read_csv(spark, path, multiline).columns
+    rows = reader.csv(path, header=True, inferSchema=True, enforceSchema=False, mode="FAILFAST")
+    return rows.toDF(*clean_header(header))
+
+
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
+    """Write ``rows`` to a new folder of CSV files with a header, keeping all text as it is.
+
+    Each task writes one file, or starts another after every ``rows_per_file`` rows.
+    """
+    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path, header=True)

@@ -35,7 +35,8 @@ FACT_COLUMNS = [field.name for field in FACT_LAYOUT]
 MEASUREMENTS = ["data_value", "number", "weightednumber"]
 FIGURE_KEY = [name for name in FACT_COLUMNS if name not in MEASUREMENTS]
 
-# The stratum whose figures make up "disability prevalence".
+# The columns that name a figure's stratum, and the stratum that makes up "disability prevalence".
+STRATUM = ("strat_category1", "strat_value1")
 PREVALENCE_STRATUM = ("Disability Status", "Any Disability")
 
 # Lookup tables: the fact columns whose distinct values they list, and the names they give them.
@@ -46,23 +47,37 @@ LOOKUP_COLUMNS = {
 }
 
 
+def in_prevalence_stratum(columns: Sequence[str] = STRATUM) -> Column:
+    """Whether a figure is about people with any disability."""
+    category, value = PREVALENCE_STRATUM
+    return (F.col(columns[0]) == category) & (F.col(columns[1]) == value)
+
+
+def _not_withheld(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
+    raw = with_clean_names(raw)
+    require_columns(raw, [*keep, *(field.source for field in FACT_LAYOUT)], "disability")
+    return raw.where(F.col("data_value").cast("string") != "")
+
+
 def typed_facts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One fact per row whose figure was not withheld, after any ``keep`` columns.
 
     Text is unchanged and repeats stay. An unreadable number becomes null but keeps its row.
     """
-    raw = with_clean_names(raw)
-    require_columns(raw, [*keep, *(field.source for field in FACT_LAYOUT)], "disability")
-    return conform(raw.where(F.col("data_value").cast("string") != ""), FACT_LAYOUT, keep)
+    return conform(_not_withheld(raw, keep), FACT_LAYOUT, keep)
+
+
+def prevalence_facts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Those of :func:`typed_facts` that are about people with any disability.
+
+    The raw columns are tested rather than the typed ones, so the condition reaches the scan.
+    """
+    raw_stratum = [field.source for field in FACT_LAYOUT if field.name in STRATUM]
+    wanted = _not_withheld(raw, keep).where(in_prevalence_stratum(raw_stratum))
+    return conform(wanted, FACT_LAYOUT, keep)
 
 
 def lookup_table(facts: DataFrame, name: str) -> DataFrame:
     """The lookup table ``name``: the distinct values that occur in the facts, null included."""
     columns = LOOKUP_COLUMNS[name]
     return facts.select(*columns).distinct().withColumnsRenamed(columns)
-
-
-def in_prevalence_stratum() -> Column:
-    """Whether a fact is about people with any disability."""
-    category, value = PREVALENCE_STRATUM
-    return (F.col("strat_category1") == category) & (F.col("strat_value1") == value)

@@ -26,7 +26,8 @@ FIGURE_COLUMNS = ["year", "state", "state_code", PERCENT]
 ARRIVAL_ORDER = ["fetched_at", "fetch_id", "item_no"]
 
 _PAYLOAD_COLUMNS = ["fetch_id", "year", "fetched_at", "http_status", "body"]
-_DOCUMENT = f"struct<_id: variant, year: string, state: string, state_code: string, {PERCENT}: string>"
+_DOCUMENT = f"""struct<
+    _id: variant, year: string, state: string, state_code: string, {PERCENT}: string>"""
 
 
 def is_requested_year() -> Column:

@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType
 
-from placewise.functions.numbers import finite
 from placewise.functions.text import clean_header, clean_name, quoted
 from placewise.sources.feeds import require_columns
-from placewise.sources.layout import Field, conform
+from placewise.sources.layout import Field, conform, with_clean_names
 
 HEALTH_TABLE = "health_data"
+LOCAL_HEALTH_TABLE = "local_health_data"
 
 KEY_LAYOUT = (Field("year", "int"), Field("metric"), Field("demographic"))
 KEY_COLUMNS = [field.name for field in KEY_LAYOUT]
@@ -57,9 +57,11 @@ def wide_cells(raw: DataFrame) -> DataFrame:
 
 
 def long_cells(raw: DataFrame) -> DataFrame:
-    """The cells of a table that is long already, with NaN and infinite values as null."""
-    require_columns(raw, CELL_COLUMNS, "health")
-    return raw.select(*KEY_COLUMNS, "state", finite("value").alias("value"))
+    """The cells of a table that is long already; values that are no finite numbers are null."""
+    long = with_clean_names(raw)
+    require_columns(long, CELL_COLUMNS, "health")
+    numbers = [Field("year", "int"), Field("value", "double")]
+    return conform(long, numbers, keep=["metric", "demographic", "state"]).select(*CELL_COLUMNS)
 
 
 def all_cells(wide: DataFrame, long: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ def number(text: str) -> str:
     """SQL for text read as a finite decimal number."""
     pattern = rf"{_SPACE}*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{_SPACE}*"
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    is_decimal = f"regexp_full_match({text}, '{pattern}')"
+    return f"CASE WHEN {is_decimal} AND isfinite({value}) THEN {value} END"
 
 
 def integer(text: str) -> str:
@@ -59,7 +60,8 @@ HEALTH_WIDE = f"""
 
 HEALTH_LONG = f"""
     SELECT year, metric, demographic,
-           array_to_string([upper(word[1]) || word[2:] FOR word IN split(place, '_')], ' ') AS state,
+           array_to_string([upper(word[1]) || word[2:] FOR word IN split(place, '_')], ' ')
+               AS state,
            value
     FROM ({HEALTH_WIDE}) UNPIVOT INCLUDE NULLS (value FOR place IN ({_PLACE_COLUMNS}))"""
 
@@ -115,8 +117,8 @@ DELIVERED_LINES = rf"""
     FROM (
         SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
         FROM (
-            SELECT file_id,
-                   regexp_split_to_array(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n') AS lines
+            SELECT file_id, regexp_split_to_array(
+                regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n') AS lines
             FROM landed_files))
     WHERE line <> ''"""
 
@@ -127,7 +129,8 @@ DELIVERED_FILES = f"""
            CASE WHEN line_no IS NULL THEN 'empty'
                 WHEN fields IS NULL OR list_unique(names) < len(names) THEN 'bad_header'
                 ELSE 'ok' END AS status
-    FROM landed_files LEFT JOIN (SELECT * FROM ({DELIVERED_LINES}) WHERE is_header) USING (file_id)"""
+    FROM landed_files
+    LEFT JOIN (SELECT * FROM ({DELIVERED_LINES}) WHERE is_header) USING (file_id)"""
 
 DELIVERED_RECORDS = f"""
     SELECT * FROM ({DELIVERED_FILES}) JOIN ({DELIVERED_LINES}) USING (file_id)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +14,16 @@ from placewise.stores.tables import TableStore
 class Study(ABC):
     """The four sources. Opening one fails if it, or one of its columns, is missing."""
 
+    spark: SparkSession
+
     @abstractmethod
     def facts(self, *keep: str) -> DataFrame:
         """The disability facts, after any further source columns to ``keep``."""
 
+    @abstractmethod
+    def prevalence_facts(self, *keep: str) -> DataFrame:
+        """Those of :meth:`facts` that are about people with any disability."""
+
     @abstractmethod
     def income(self) -> DataFrame:
         """Median income by year and population group."""
@@ -32,19 +37,23 @@ class Study(ABC):
         """The share of adults with a degree by year and place, repeats included."""
 
 
-@dataclass(frozen=True)
 class FeedStudy(Study):
     """Reads the raw feeds in ``data_dir`` and types them on the way."""
 
-    spark: SparkSession
-    data_dir: str
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = data_dir
 
     def feed(self, name: str) -> DataFrame:
+        """One of the raw feeds as it is."""
         return read_feed(self.spark, self.data_dir, name)
 
     def facts(self, *keep: str) -> DataFrame:
         return disability.typed_facts(self.feed("disability_raw"), keep)
 
+    def prevalence_facts(self, *keep: str) -> DataFrame:
+        return disability.prevalence_facts(self.feed("disability_raw"), keep)
+
     def income(self) -> DataFrame:
         return income.typed_income(self.feed("income_raw"))
 
@@ -55,22 +64,32 @@ class FeedStudy(Study):
         return education.accepted_figures(self.feed("education_payloads"))
 
 
-@dataclass(frozen=True)
 class StoredStudy(Study):
-    """Reads the tables that a load has written. The health table may be wide or long."""
+    """Reads the tables that a load has written.
 
-    tables: TableStore
+    The health table may be wide or long, and that of the local areas is optional.
+    """
+
+    def __init__(self, tables: TableStore):
+        self.spark = tables.spark
+        self.tables = tables
 
     def facts(self, *keep: str) -> DataFrame:
         return self._columns(disability.FACT_TABLE, [*keep, *disability.FACT_COLUMNS])
 
+    def prevalence_facts(self, *keep: str) -> DataFrame:
+        return self.facts(*keep).where(disability.in_prevalence_stratum())
+
     def income(self) -> DataFrame:
         return self._columns(income.INCOME_TABLE, [field.name for field in income.INCOME_LAYOUT])
 
     def health_cells(self) -> DataFrame:
         stored = self.tables.read(health.HEALTH_TABLE)
         is_long = set(health.CELL_COLUMNS) <= set(stored.columns)
-        return health.long_cells(stored) if is_long else health.wide_cells(stored)
+        cells = health.long_cells(stored) if is_long else health.wide_cells(stored)
+        if not self.tables.exists(health.LOCAL_HEALTH_TABLE):
+            return cells
+        return cells.unionByName(self._columns(health.LOCAL_HEALTH_TABLE, health.CELL_COLUMNS))
 
     def education(self) -> DataFrame:
         return self._columns(education.EDUCATION_TABLE, education.FIGURE_COLUMNS)

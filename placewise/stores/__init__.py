@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from placewise.session import small_table
 from placewise.stores.documents import DocumentStore
 from placewise.stores.tables import TableStore
 
+INVENTORY_SCHEMA = "store string, name string, row_count bigint"
+
 
 @dataclass(frozen=True)
 class Stores:
@@ -27,6 +31,18 @@ class Stores:
             TableStore(spark, f"{location}/quarantine"),
         )
 
+    def inventory(self) -> DataFrame:
+        """The ``store``, ``name`` and ``row_count`` of every table and collection."""
+        sizes = [("tables", *size) for size in self.tables.sizes().items()]
+        sizes += [("quarantine", *size) for size in self.quarantine.sizes().items()]
+        tables = small_table(self.tables.spark, sizes, INVENTORY_SCHEMA)
+        return tables.union(self.documents.sizes().select(F.lit("documents"), "*"))
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no table uses any more, or not yet while a load is running."""
+        stores = (self.tables, self.documents.tables, self.quarantine)
+        return [folder for store in stores for folder in store.unused_folders()]
+
     def clear(self) -> None:
         """Drop all tables and collections of these stores, and nothing else."""
         self.tables.drop_all()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+import logging
 import uuid
 from collections.abc import Mapping
 from urllib.parse import urlparse
@@ -11,25 +11,31 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.functions.text import quoted
-from placewise.stores.tables import DROPPED, MISSING, SKIPPED, WRITTEN
+from placewise.stores.names import (
+    DROPPED,
+    EMPTY,
+    MISSING,
+    SKIPPED,
+    UNFINISHED,
+    WRITTEN,
+    checked,
+    is_table_name,
+)
 from placewise.workspace import is_single_process, scratch_folder
 
+logger = logging.getLogger(__name__)
+
 # Session settings that start like this are taken as JDBC options: url, user, password and so on.
 SETTINGS_PREFIX = "spark.placewise.jdbc."
 
+WRITE_ATTEMPTS = 3
+
 _CATALOG_CLASS = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
-_UNFINISHED = "unfinished__"
 
 # Numbers the equal slices in which a table was written, so that it can be read the same way.
 _SLICE = "load_slice"
 
 
-def _checked(name: str) -> str:
-    if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
-        raise ValueError(f"a table name has lower-case letters, digits and '_', unlike {name!r}")
-    return name
-
-
 class Database:
     """A database reached through the caller's JDBC ``options``. Its errors are raised.
 
@@ -53,23 +59,25 @@ class Database:
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        return cls(spark, options) if options else None
+        connections = int(options.pop("numPartitions", 8))
+        return cls(spark, options, connections) if options else None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
-        """A new Derby database inside this process, for trials. Executors elsewhere can't see it."""
+        """A new Derby database for trials, which only this process can see."""
         folder = urlparse(scratch_folder(spark))
         if not is_single_process(spark) or folder.scheme != "file":
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
         properties = spark.sparkContext._jvm.System.getProperties()
         properties.putIfAbsent("derby.stream.error.file", f"{folder.path}/derby.log")
-        return cls(spark, {"url": f"jdbc:derby:{folder.path}/database;create=true"})
+        # Derby's writers wait for each other, and each further reader scans the whole table.
+        return cls(spark, {"url": f"jdbc:derby:{folder.path}/database;create=true"}, connections=2)
 
     def names(self) -> list[str]:
         """The finished user tables, sorted."""
         listed = self.spark.sql(f"SHOW TABLES IN {self._catalog}").collect()
         names = {row.tableName.lower() for row in listed if not row.isTemporary}
-        return sorted(name for name in names if not name.startswith(_UNFINISHED))
+        return sorted(name for name in names if not name.startswith(UNFINISHED))
 
     def exists(self, name: str) -> bool:
         return self._find(name) is not None
@@ -77,31 +85,36 @@ class Database:
     def create(self, name: str, rows: DataFrame) -> str:
         """Write the table unless it exists. Returns 'written' or 'skipped'.
 
-        JDBC commits task by task, so a failed job leaves part of the rows, and a task that is
-        run again after its commit doubles some. The table gets its name only if its count is right.
+        JDBC commits task by task, so a failed job leaves part of the rows, and an executor that
+        is lost just after a commit has some written twice. The rows therefore go to a table of
+        another name, which is renamed if its count is right and written afresh if not.
         """
         if self.exists(name):
             return SKIPPED
-        staged = f"{self._catalog}.{_UNFINISHED}{uuid.uuid4().hex[:16]}"
-        sliced = rows.repartition(self.connections).withColumn(_SLICE, F.spark_partition_id())
-        try:
-            sliced.writeTo(staged).create()
-            expected, found = rows.count(), self.spark.table(staged).count()
-            if found != expected:
-                raise RuntimeError(f"{found} rows of {name} reached the database, not {expected}")
-            self.spark.sql(f"ALTER TABLE {staged} RENAME TO {quoted(name)}")
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
-        return WRITTEN
+        expected = rows.count()
+        for _ in range(WRITE_ATTEMPTS):
+            staged = f"{self._catalog}.{UNFINISHED}{uuid.uuid4().hex[:16]}"
+            try:
+                found = self._write(staged, rows)
+                if found == expected:
+                    self.spark.sql(f"ALTER TABLE {staged} RENAME TO {quoted(name)}")
+                    return WRITTEN
+            finally:
+                self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
+            logger.warning("%d rows of %s reached the database, not %d", found, name, expected)
+        raise RuntimeError(f"table {name} did not arrive whole in {WRITE_ATTEMPTS} attempts")
 
     def read(self, name: str) -> DataFrame:
         """A table with its types, over several connections if :meth:`create` wrote it."""
-        reader = self._reader().option("dbtable", _checked(name))
-        whole = reader.load()
-        if _SLICE not in whole.columns:
-            return whole
-        bounds = {"lowerBound": 0, "upperBound": self.connections}
-        sliced = reader.load(partitionColumn=_SLICE, numPartitions=self.connections, **bounds)
+        if not self._is_own(name):
+            return self._reader().load(dbtable=name)
+        sliced = self._reader().load(
+            dbtable=name,
+            partitionColumn=_SLICE,
+            lowerBound=0,
+            upperBound=self.connections,
+            numPartitions=self.connections,
+        )
         return sliced.drop(_SLICE)
 
     def query(self, statement: str) -> DataFrame:
@@ -116,10 +129,24 @@ class Database:
         self.spark.sql(f"DROP TABLE {table}")
         return DROPPED
 
+    def drop_all(self) -> str:
+        """Drop the tables that :meth:`create` wrote, and no others: 'dropped' or 'empty'."""
+        reachable = [name for name in self.names() if is_table_name(name) and self.exists(name)]
+        outcomes = [self.drop(name) for name in reachable if self._is_own(name)]
+        return DROPPED if outcomes else EMPTY
+
+    def _write(self, table: str, rows: DataFrame) -> int:
+        sliced = rows.repartition(self.connections).withColumn(_SLICE, F.spark_partition_id())
+        sliced.writeTo(table).create()
+        return self.spark.table(table).count()
+
+    def _is_own(self, name: str) -> bool:
+        return _SLICE in self._reader().load(dbtable=checked(name)).columns
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self.options)
 
     def _find(self, name: str) -> str | None:
         # Some databases fold plain names to lower case, others to upper case.
-        spellings = (f"{self._catalog}.{quoted(form)}" for form in (_checked(name), name.upper()))
+        spellings = (f"{self._catalog}.{quoted(form)}" for form in (checked(name), name.upper()))
         return next(filter(self.spark.catalog.tableExists, spellings), None)

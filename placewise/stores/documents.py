@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from placewise.functions.json_text import strict_json
 from placewise.session import small_table
-from placewise.stores.tables import BATCH, DROPPED, EMPTY, MISSING, TableStore
+from placewise.stores.names import DROPPED, EMPTY, MISSING
+from placewise.stores.tables import BATCH, TableStore
 
 _TABLE = "documents"
 _PARTITIONS = ["collection", BATCH]

@@ -20,12 +20,19 @@ _ARRIVAL_ORDER = ["landed_at", "file_id"]
 
 
 class LandingStore:
+    """What one call of :meth:`receive` stores is a batch, which can be loaded on its own."""
+
     def __init__(self, spark: SparkSession, location: str):
         self.tables = TableStore(spark, location)
 
-    def files(self) -> DataFrame:
-        """The stored deliveries, one per ``file_name``, with their ``stored_bytes``."""
-        return self.tables.read(_TABLE).drop(BATCH)
+    def batches(self) -> set[str]:
+        """The names of the batches."""
+        return self.tables.batches(_TABLE)
+
+    def files(self, batch: str | None = None) -> DataFrame:
+        """The stored deliveries (of one batch), one per ``file_name``, with ``stored_bytes``."""
+        stored = self.tables.read(_TABLE)
+        return (stored.where(F.col(BATCH) == batch) if batch else stored).drop(BATCH)
 
     def receive(self, deliveries: DataFrame) -> DataFrame:
         """Store the names that are missing, and report the ``action`` taken on each delivery.

@@ -8,10 +8,10 @@ The tables are external: dropping or replacing one never removes the files of an
 from __future__ import annotations
 
 import hashlib
-import re
 import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,20 +19,28 @@ from pyspark.sql.types import StructType
 
 from placewise.functions.text import quoted
 from placewise.session import concurrently
-from placewise.workspace import hadoop_path
-
-WRITTEN, SKIPPED = "written", "skipped"
-DROPPED, MISSING, EMPTY = "dropped", "missing", "empty"
+from placewise.stores.names import (
+    DROPPED,
+    EMPTY,
+    MISSING,
+    SKIPPED,
+    UNFINISHED,
+    WRITTEN,
+    checked,
+    is_table_name,
+)
+from placewise.workspace import hadoop_path, subfolders
 
 # The partition column of tables that grow by appends.
 BATCH = "batch"
 
 Partition = Mapping[str, str | int | None]
 
-_NAME = re.compile(r"[a-z][a-z0-9_]*")
-_UNFINISHED = "unfinished__"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# All threads of a session share its current database.
+_CURRENT_DATABASE_LOCK = Lock()
+
 
 def _parse_partition(path: str) -> dict[str, str | None]:
     """The values in a partition path such as ``year=2021``."""
@@ -56,18 +64,20 @@ class TableStore:
         digest = hashlib.sha256(self.location.encode()).hexdigest()[:16]
         self.database = database or f"placewise_{digest}"
         self._own_folders: dict[str, set[str]] = defaultdict(set)
-        arguments = {"database": quoted(self.database), "location": self.location}
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :location", arguments)
+        spark.sql(
+            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :location",
+            {"database": quoted(self.database), "location": self.location},
+        )
         found = spark.catalog.getDatabase(quoted(self.database)).locationUri
         if self.location not in (found, unquote(found)):
             raise ValueError(f"database {self.database} lies at {found}, not at {self.location}")
 
     def names(self) -> list[str]:
         """The finished tables, sorted."""
-        return [name for name in self._catalog_names() if not name.startswith(_UNFINISHED)]
+        return [name for name in self._catalog_names() if not name.startswith(UNFINISHED)]
 
     def exists(self, name: str) -> bool:
-        return bool(_NAME.fullmatch(name)) and self.spark.catalog.tableExists(self._qualified(name))
+        return is_table_name(name) and self.spark.catalog.tableExists(self._qualified(name))
 
     def read(self, name: str) -> DataFrame:
         """The table's present contents. Partition columns come last."""
@@ -82,12 +92,13 @@ class TableStore:
     def sql(self, statement: str, arguments: Mapping | None = None) -> DataFrame:
         """The typed result of a statement that names the stored tables; a faulty one raises."""
         catalog = self.spark.catalog
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(self.database)
-        try:
-            return self.spark.sql(statement, arguments)
-        finally:
-            catalog.setCurrentDatabase(previous)
+        with _CURRENT_DATABASE_LOCK:
+            previous = catalog.currentDatabase()
+            catalog.setCurrentDatabase(self.database)
+            try:
+                return self.spark.sql(statement, arguments)
+            finally:
+                catalog.setCurrentDatabase(previous)
 
     def create(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write the table unless it exists. Returns 'written' or 'skipped'."""
@@ -114,7 +125,7 @@ class TableStore:
             return
         folder = self._write_more(name, rows, partition_by)
         present = self.partitions(name)
-        for leaf in self._subfolders(folder, depth=len(partition_by)):
+        for leaf in subfolders(self.spark, folder, depth=len(partition_by)):
             partition = _parse_partition(leaf.removeprefix(f"{folder}/"))
             clause, values = _partition_clause(partition)
             change = f"{clause} SET" if partition in present else f"ADD {clause}"
@@ -144,7 +155,12 @@ class TableStore:
         listed = self._run("SHOW PARTITIONS IDENTIFIER(:table)", name).collect()
         return [_parse_partition(row.partition) for row in listed]
 
+    def batches(self, name: str) -> set[str]:
+        """The batches that were appended to a table; none if it is missing."""
+        return {part[BATCH] for part in self.partitions(name)} if self.exists(name) else set()
+
     def drop_partition(self, name: str, partition: Partition) -> None:
+        """Drop one partition of a table, if it is there."""
         clause, values = _partition_clause(partition)
         self._alter(name, f"DROP IF EXISTS {clause}", **values)
 
@@ -164,11 +180,11 @@ class TableStore:
     def unused_folders(self, name: str | None = None) -> list[str]:
         """The folders that stopped, replaced and dropped tables left, for a retention policy."""
         if name is None:
-            names = [folder.rsplit("/", 1)[1] for folder in self._subfolders(self.location)]
-            return [folder for name in names for folder in self.unused_folders(name)]
+            tables = [folder.rsplit("/", 1)[1] for folder in subfolders(self.spark, self.location)]
+            return [folder for table in tables for folder in self.unused_folders(table)]
         files = self.read(name).inputFiles() if self.exists(name) else []
         in_use = {part for file in files for part in file.split("/")}
-        folders = self._subfolders(f"{self.location}/{name}")
+        folders = subfolders(self.spark, f"{self.location}/{name}")
         return [folder for folder in folders if folder.rsplit("/", 1)[1] not in in_use]
 
     def reclaim(self, name: str) -> None:
@@ -181,9 +197,7 @@ class TableStore:
             self._own_folders[name].remove(folder)
 
     def _qualified(self, name: str) -> str:
-        if not _NAME.fullmatch(name):
-            raise ValueError(f"a table name has lower-case letters, digits and '_', unlike {name!r}")
-        return f"{quoted(self.database)}.{quoted(name)}"
+        return f"{quoted(self.database)}.{quoted(checked(name))}"
 
     def _run(self, statement: str, table: str, /, **arguments) -> DataFrame:
         return self.spark.sql(statement, {"table": self._qualified(table), **arguments})
@@ -196,13 +210,12 @@ class TableStore:
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
     def _new_folder(self, name: str) -> str:
-        folder = f"{self.location}/{name}/{uuid.uuid4().hex}"
+        folder = f"{self.location}/{checked(name)}/{uuid.uuid4().hex}"
         self._own_folders[name].add(folder)
         return folder
 
     def _stage(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        self._qualified(name)
-        staged = f"{_UNFINISHED}{uuid.uuid4().hex}"
+        staged = f"{UNFINISHED}{uuid.uuid4().hex}"
         writer = rows.write.format("parquet").option("path", self._new_folder(name))
         writer.saveAsTable(self._qualified(staged), partitionBy=list(partition_by) or None)
         return staged
@@ -218,11 +231,3 @@ class TableStore:
         differing = stored ^ {field.simpleString() for field in schema}
         if differing:
             raise ValueError(f"the rows differ from table {name} in {sorted(differing)}")
-
-    def _subfolders(self, folder: str, depth: int = 1) -> list[str]:
-        if depth == 0:
-            return [folder]
-        file_system, path = hadoop_path(self.spark, folder)
-        entries = file_system.listStatus(path) if file_system.exists(path) else []
-        names = sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
-        return [leaf for name in names for leaf in self._subfolders(f"{folder}/{name}", depth - 1)]

@@ -10,15 +10,15 @@ from placewise.functions.numbers import read_double
 from placewise.functions.statistics import correlation
 from placewise.functions.text import empty_as_null
 from placewise.ingest.loads import REJECTS_TABLE
+from placewise.models.experiment import scored
 from placewise.models.linear import LinearModel
-from placewise.models.prevalence import scored
 from placewise.operators.correlation import merge_moments
 from placewise.plans.education import EDUCATION_RATE, mean_rates
-from placewise.plans.facts import DriverLookup
+from placewise.plans.facts import SCORED_COLUMNS, DriverLookup
 from placewise.plans.health import no_doctor_by_place
 from placewise.plans.prevalence import NAME_YEAR, PLACE_YEAR, YEAR, prevalence_by
 from placewise.sources import education, health
-from placewise.sources.disability import FACT_TABLE, in_prevalence_stratum, typed_facts
+from placewise.sources.disability import FACT_TABLE, prevalence_facts, typed_facts
 from placewise.streaming.target import StreamTarget
 from placewise.workspace import materialize, staged
 
@@ -35,23 +35,22 @@ _SECONDS_PER_DAY = 86400
 def store_new_facts(raw: DataFrame, target: StreamTarget) -> list[StreamingQuery]:
     """Append each fact to the fact table once, however often and however late it is sent again.
 
-    The table itself is the memory of what was seen. Streaming deduplication would hold every
-    row id in state for ever, and would send all copies of a row to one task.
+    Rows with the same ``row_id`` are full copies. The table itself is the memory of what was
+    seen: streaming deduplication would hold every row id in state for ever, and would send all
+    copies of a row to one task.
     """
     tables = target.stores.tables
 
     def unseen(facts: DataFrame) -> DataFrame:
-        distinct = facts.dropDuplicates(["row_id"])
+        distinct = facts.distinct()
         if not tables.exists(FACT_TABLE):
             return distinct
-        # Copies share their release time, so Parquet statistics skip the files of other times.
-        released = F.unix_micros("published_at")
-        span = facts.agg(F.min(released), F.max(released)).first()
-        first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
-        stored = tables.read(FACT_TABLE).where(F.col("published_at").between(first, last))
+        # Row ids mostly rise, so Parquet statistics skip the batches that came long before.
+        first, last = facts.agg(F.min("row_id"), F.max("row_id")).first()
+        stored = tables.read(FACT_TABLE).where(F.col("row_id").between(first, last))
         return distinct.join(stored.select("row_id"), "row_id", "left_anti")
 
-    return [target.append(FACT_TABLE, typed_facts(raw, ["row_id", "published_at"]), unseen)]
+    return [target.append(FACT_TABLE, typed_facts(raw, ["row_id"]), unseen)]
 
 
 def track_prevalence(raw: DataFrame, target: StreamTarget) -> list[StreamingQuery]:
@@ -134,6 +133,7 @@ def track_education_correlation(
             stored = tables.read(CORRELATION_TABLE)
             if not stored.where(F.col("last_batch") >= batch_id).isEmpty():
                 return
+            tables.reclaim(CORRELATION_TABLE)
             parts = stored.select(*parts.columns).union(parts)
         with staged(tables.spark, parts) as stored_parts:
             merged = merge_moments(stored_parts, YEAR).select(
@@ -145,7 +145,7 @@ def track_education_correlation(
             )
             tables.replace(CORRELATION_TABLE, merged)
 
-    figures = typed_facts(raw).where(in_prevalence_stratum()).select(*NAME_YEAR, "data_value")
+    figures = prevalence_facts(raw).select(*NAME_YEAR, "data_value")
     return [target.each_batch(CORRELATION_TABLE, figures, write)]
 
 
@@ -157,8 +157,7 @@ def score_facts(
     def score(facts: DataFrame) -> DataFrame:
         residual = (F.col("data_value") - F.col("prediction")).alias("residual")
         predicted = scored(drivers.complete_facts(facts), model)
-        return predicted.select("row_id", *NAME_YEAR, "data_value", "prediction", residual)
+        return predicted.select(*SCORED_COLUMNS, "prediction", residual)
 
-    figures = typed_facts(raw, ["row_id"]).where(in_prevalence_stratum())
-    needed = ["row_id", *NAME_YEAR, "strat_category1", "strat_value1", "data_value"]
-    return [target.append(SCORES_TABLE, figures.select(*needed), score)]
+    figures = prevalence_facts(raw, ["row_id"]).select(*SCORED_COLUMNS)
+    return [target.append(SCORES_TABLE, figures, score)]

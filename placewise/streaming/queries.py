@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placewise.models.linear import LinearModel
-from placewise.models.prevalence import MODEL_FOLDER, save_mart_model
+from placewise.models.linear import LinearModel, fit_on_all
+from placewise.models.prevalence import SAVED_MODEL
 from placewise.plans.facts import DriverLookup
-from placewise.plans.mart import MartParts, build_mart
+from placewise.plans.mart import DRIVERS, MartParts, build_mart
+from placewise.plans.prevalence import PREVALENCE
 from placewise.sources.disability import FACT_COLUMNS, FACT_TABLE
-from placewise.sources.feeds import stream_feed
-from placewise.sources.study import FeedStudy
+from placewise.sources.study import FeedStudy, Study
+from placewise.stores.tables import BATCH, TableStore
 from placewise.streaming import jobs
 from placewise.streaming.target import StreamTarget, await_all
-from placewise.workspace import hadoop_path, scratch_folder
+from placewise.workspace import scratch_folder
 
 
 def _or_new(spark: SparkSession, target: StreamTarget | None) -> StreamTarget:
@@ -28,12 +29,22 @@ def _year_first(rows: DataFrame) -> DataFrame:
     return rows.select("year", *(name for name in rows.columns if name != "year"))
 
 
+def _stored_model(tables: TableStore, study: Study) -> LinearModel | None:
+    """The linear model in the store. If there is none, it is fitted on the mart and stored."""
+    if not tables.exists(SAVED_MODEL):
+        model = fit_on_all(build_mart(MartParts.of(study)), DRIVERS, PREVALENCE)
+        if model is None:
+            return None
+        tables.create(SAVED_MODEL, model.as_table(tables.spark))
+    return LinearModel.from_table(tables.read(SAVED_MODEL))
+
+
 def stream_ingest_disability(
     spark: SparkSession, data_dir: str, target: StreamTarget | None = None
 ) -> DataFrame:
     """The fact table as the stream fills it, with rows that were sent again stored once."""
     target = _or_new(spark, target)
-    await_all(jobs.store_new_facts(stream_feed(spark, data_dir, "disability_raw"), target))
+    await_all(jobs.store_new_facts(target.arriving(data_dir, "disability_raw"), target))
     return target.stores.tables.read(FACT_TABLE).select("row_id", *FACT_COLUMNS)
 
 
@@ -42,7 +53,7 @@ def stream_prevalence(
 ) -> DataFrame:
     """The running prevalence and number of facts of each place and year."""
     target = _or_new(spark, target)
-    await_all(jobs.track_prevalence(stream_feed(spark, data_dir, "disability_raw"), target))
+    await_all(jobs.track_prevalence(target.arriving(data_dir, "disability_raw"), target))
     return _year_first(target.stores.tables.read(jobs.PREVALENCE_TABLE))
 
 
@@ -51,7 +62,7 @@ def stream_no_doctor_rates(
 ) -> DataFrame:
     """The running share of adults without a doctor, from the wide and the long health feed."""
     target = _or_new(spark, target)
-    wide, long = (stream_feed(spark, data_dir, feed) for feed in ("health_wide", "health_local"))
+    wide, long = (target.arriving(data_dir, feed) for feed in ("health_wide", "health_local"))
     await_all(jobs.track_no_doctor_rates(wide, long, target))
     return _year_first(target.stores.tables.read(jobs.NO_DOCTOR_TABLE))
 
@@ -61,7 +72,7 @@ def stream_daily_load_counts(
 ) -> DataFrame:
     """How much of each release day's rows is usable, by category."""
     target = _or_new(spark, target)
-    await_all(jobs.track_load_counts(stream_feed(spark, data_dir, "disability_raw"), target))
+    await_all(jobs.track_load_counts(target.arriving(data_dir, "disability_raw"), target))
     return target.stores.tables.read(jobs.LOAD_COUNTS_TABLE).drop("year")
 
 
@@ -70,7 +81,7 @@ def stream_education_latest(
 ) -> DataFrame:
     """The newest education figure of each place and year, and how many versions there were."""
     target = _or_new(spark, target)
-    payloads = stream_feed(spark, data_dir, "education_payloads")
+    payloads = target.arriving(data_dir, "education_payloads")
     await_all(jobs.track_latest_education(payloads, target))
     return _year_first(target.stores.tables.read(jobs.LATEST_EDUCATION_TABLE))
 
@@ -79,7 +90,8 @@ def stream_education_correlation(
     spark: SparkSession, data_dir: str, target: StreamTarget | None = None
 ) -> DataFrame:
     """The running yearly correlation of arriving figures with the education rates at rest."""
-    target, raw = _or_new(spark, target), stream_feed(spark, data_dir, "disability_raw")
+    target = _or_new(spark, target)
+    raw = target.arriving(data_dir, "disability_raw")
     await_all(jobs.track_education_correlation(raw, FeedStudy(spark, data_dir).education(), target))
     return target.stores.tables.read(jobs.CORRELATION_TABLE).select("year", "pairs", "correlation")
 
@@ -92,12 +104,7 @@ def stream_fact_scoring(
     The model is fitted and saved on the first run; later runs score with that same model.
     """
     target, study = _or_new(spark, target), FeedStudy(spark, data_dir)
-    model_dir = f"{target.progress_dir}/{MODEL_FOLDER}"
-    file_system, path = hadoop_path(spark, model_dir)
-    if file_system.exists(path):
-        model = LinearModel.load(spark, model_dir)
-    else:
-        model = save_mart_model(build_mart(MartParts.of(study)), model_dir)
-    raw = stream_feed(spark, data_dir, "disability_raw")
+    model = _stored_model(target.stores.tables, study)
+    raw = target.arriving(data_dir, "disability_raw")
     await_all(jobs.score_facts(raw, DriverLookup(study), model, target))
-    return target.stores.tables.read(jobs.SCORES_TABLE).drop("batch")
+    return target.stores.tables.read(jobs.SCORES_TABLE).drop(BATCH)

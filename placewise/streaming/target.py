@@ -10,8 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from placewise.ingest.updates import stored_in_years_of
 from placewise.operators.lookup import join_on
+from placewise.sources.feeds import stream_feed
 from placewise.stores import Stores
-from placewise.stores.tables import WRITTEN, TableStore
+from placewise.stores.names import WRITTEN
+from placewise.stores.tables import TableStore
 from placewise.workspace import staged
 
 
@@ -25,16 +27,28 @@ class StreamTarget:
     """The stores that streams write to, and the folder in which they note their progress.
 
     With an ``interval`` such as '5 minutes' they keep running; without one, they work off what
-    has arrived and stop.
+    has arrived and stop. ``files_per_batch`` cuts a large backlog into several micro-batches.
     """
 
     stores: Stores
     progress_dir: str
     interval: str | None = None
+    files_per_batch: int | None = None
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str, interval: str | None = None) -> StreamTarget:
-        return cls(Stores.at(spark, location), f"{location}/progress", interval)
+    def at(
+        cls,
+        spark: SparkSession,
+        location: str,
+        interval: str | None = None,
+        files_per_batch: int | None = None,
+    ) -> StreamTarget:
+        """The stores under ``location``, with the streams' progress beside them."""
+        return cls(Stores.at(spark, location), f"{location}/progress", interval, files_per_batch)
+
+    def arriving(self, data_dir: str, feed: str) -> DataFrame:
+        """A raw feed as a stream, in batches of this target's size."""
+        return stream_feed(self.stores.tables.spark, data_dir, feed, self.files_per_batch)
 
     def each_batch(
         self,
@@ -50,7 +64,6 @@ class StreamTarget:
         def guarded(batch: DataFrame, batch_id: int) -> None:
             if batch_id > 0 and not store.exists(table):
                 raise RuntimeError(f"table {table} is gone; rebuild it with a new progress folder")
-            store.reclaim(table)
             write(batch, batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -86,6 +99,8 @@ class StreamTarget:
         def write(batch: DataFrame, batch_id: int) -> None:
             if tables.create(table, batch, ["year"]) == WRITTEN:
                 return
+            # What the last batch replaced goes only now, when its readers have had time to end.
+            tables.reclaim(table)
             with staged(tables.spark, batch) as changed:
                 stored = stored_in_years_of(tables, table, changed)
                 unchanged = join_on(stored, changed.select(*keys), keys, "left_anti")

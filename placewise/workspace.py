@@ -42,6 +42,16 @@ def hadoop_path(spark: SparkSession, location: str):
     return file_system, file_system.makeQualified(path)
 
 
+def subfolders(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
+    """The folders that lie ``depth`` levels below ``folder``, sorted."""
+    if depth == 0:
+        return [folder]
+    file_system, path = hadoop_path(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    names = sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    return [leaf for name in names for leaf in subfolders(spark, f"{folder}/{name}", depth - 1)]
+
+
 def _new_path(spark: SparkSession):
     return hadoop_path(spark, f"{shared_folder(spark)}/placewise-{uuid.uuid4().hex}")
 
@@ -62,7 +72,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the files go when the block ends, as a stream needs them to."""
+    """Like :func:`materialize`, but the files go when the block ends, which a stream needs."""
     file_system, path = _new_path(spark)
     try:
         rows.write.parquet(path.toString())

@@ -5,10 +5,13 @@ from __future__ import annotations
 import io
 import math
 from contextlib import redirect_stdout
+from functools import partial
 from pathlib import Path
 
 import duckdb
 
+from placewise.session import concurrently
+
 FEEDS = [
     "disability_raw",
     "income_raw",
@@ -81,6 +84,18 @@ def assert_matches_sql(result, statement, data_dir):
     assert_same_rows(result, rows)
 
 
+def assert_matches_everywhere(spark, query, statement, data_dirs):
+    """The query gives the statement's result in each folder. The folders run side by side."""
+
+    def check(data_dir):
+        try:
+            assert_matches_sql(query(spark, data_dir), statement, data_dir)
+        except AssertionError as error:
+            raise AssertionError(f"in {data_dir}: {error}") from None
+
+    concurrently(spark, [partial(check, data_dir) for data_dir in data_dirs])
+
+
 def plan_of(rows):
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:

@@ -6,15 +6,21 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from placewise.session import TUNING
 from tests import feeds
 
+JVM_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session. Its time zone is far from UTC, on which no result may depend."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=TUNING)
         .config("spark.sql.shuffle.partitions", "8")
+        # Tests run many different plans on few rows, where the optimising compiler only costs time.
+        .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
         .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -70,3 +76,9 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """In turn: the sample feeds, feeds full of awkward rows, and feeds without rows."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def all_dirs(sample_dir, odd_dir, empty_dir):
+    """The folders of ``data_dir``, all at once."""
+    return [sample_dir, odd_dir, empty_dir]

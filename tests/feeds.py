@@ -67,6 +67,7 @@ AWKWARD_NUMBERS = [
     *(None, "", " ", " 45.2 ", "\t7\r\n", "4.5e1", "+3", "-1", ".5", "5.", "-0.9", "-0", "12.7"),
     *("1,200", "12%", "NaN", "Infinity", "1e999", "1d", "0x10", "*", "1_0", ".", "e5", "\x017"),
     *("\N{FULLWIDTH DIGIT FIVE}", "\N{NO-BREAK SPACE}5", "2018-2019", "2019.0"),
+    *("1.2.3", "1e5e5", "1 2", "1x1p3", "1f1", "7\x01", "1\N{FULLWIDTH DIGIT FIVE}1", "1e+1"),
 ]
 BORDER_INTEGERS = ["2147483647.9", "2147483648", "-2147483648.9", "-2147483649", "3000000000"]
 AWKWARD_TEXTS = [
@@ -164,6 +165,7 @@ def _odd_figures(chance):
         figure(locationabbr=None, data_value="33"),
         figure(locationabbr="NV2", stratification1="any disability"),
         figure(locationdesc=" north vale"),
+        figure(year="2015", locationdesc=None),
         figure(year="2020", locationabbr="H", data_value="2.67"),
         figure(year="2020", locationabbr="H", data_value="2.68"),
         figure(year="2020", published_at=moment(2023, 7)),

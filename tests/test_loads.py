@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from placewise.ingest import audit, loads, queries, updates
+from placewise.ingest import deliveries, loads, queries, updates
 from placewise.ingest import sql as ingest_sql
 from placewise.sources import sql as source_sql
 from placewise.sources.csv_files import read_csv, write_csv
@@ -114,8 +114,8 @@ def test_unreadable_documents_and_malformed_lines_are_quarantined(spark, stores,
     assert copied.row_count + stores.quarantine.read("unreadable_documents").count() == documents.count()
     assert loads.copy_documents(stores, documents.limit(1)) == copied._replace(action="skipped")
 
-    report = audit.audit_files(read_feed(spark, odd_dir, "landed_files"), stores.quarantine)
-    lines = stores.quarantine.read("malformed_lines")
+    report = deliveries.audit_files(read_feed(spark, odd_dir, "landed_files"), stores.quarantine)
+    lines = stores.quarantine.read(deliveries.AUDITED_LINES_TABLE)
     counted = report.where("malformed > 0").select("file_id", "malformed")
     assert_same_rows(lines.groupBy("file_id").count(), counted)
     assert lines.where("line = 'short'").first().line_no == 4

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from placewise.models import queries
+from placewise.models import queries, reports
 from placewise.models.experiment import BOOSTING, FOREST, LINEAR, MODELS, Experiment, deal_folds
 from placewise.models.linear import LinearModel, fit_on_all, holdout_by_year
 from placewise.models.prevalence import mart_experiment
@@ -57,7 +57,7 @@ def mart(filled_dir):
 @pytest.fixture(scope="module")
 def experiment(spark, sample_dir):
     trained = mart_experiment(FeedStudy(spark, sample_dir))
-    trained.comparison()
+    reports.comparison(trained)
     return trained
 
 
@@ -153,18 +153,18 @@ def test_trees_beat_the_line_and_hold_up_on_test_rows(predictions, name):
 
 
 def test_the_comparison_reports_the_errors_of_the_predictions(experiment, predictions):
-    folds = experiment.cross_validation().toPandas().groupby("model").r2
+    folds = reports.cross_validation(experiment).toPandas().groupby("model").r2
     best, expected = min(MODELS, key=lambda name: errors(predictions[name])[1]), []
     for name, rows in predictions.items():
         test, on_test = rows[rows.is_test], errors(rows)[1]
         r2 = 1 - on_test / test[PREVALENCE].var(ddof=0)
         spread = (folds.mean()[name], folds.std(ddof=0)[name])
         expected.append((name, len(rows) - len(test), len(test), on_test, r2, *spread, name == best))
-    assert_same_rows(experiment.comparison(), expected)
+    assert_same_rows(reports.comparison(experiment), expected)
 
 
 def test_folds_are_even_and_judged_on_their_own_rows(experiment):
-    reported = {row[:2]: row[2:] for row in experiment.cross_validation().collect()}
+    reported = {row[:2]: row[2:] for row in reports.cross_validation(experiment).collect()}
     assert len(reported) == 15
     for trial in experiment.trials(MODELS, [1, 2, 3, 4, 5]):
         rows = trial.model.predict(experiment.split()).where("NOT is_test").toPandas()
@@ -179,19 +179,19 @@ def test_folds_are_even_and_judged_on_their_own_rows(experiment):
 
 
 def test_the_best_model_is_explained_and_set_against_the_truth(experiment, predictions):
-    best = experiment.comparison().where("is_best").first()
-    ranked = experiment.explanation().orderBy("weight_rank").toPandas()
+    best = reports.comparison(experiment).where("is_best").first()
+    ranked = reports.explanation(experiment).orderBy("weight_rank").toPandas()
     assert set(ranked.model) == {best.model} and set(ranked.kind) == {"importance"}
     assert ranked.weight.is_monotonic_decreasing and ranked.weight.sum() == pytest.approx(1)
 
     test = predictions[best.model].query("is_test")
     ends = (test[PREVALENCE].min(), test[PREVALENCE].max())
     expected = [(best.model, *row, *ends) for row in tuples(test[["year", PREVALENCE, "prediction"]])]
-    assert_same_rows(experiment.actual_vs_predicted(["year"]), expected)
+    assert_same_rows(reports.actual_vs_predicted(experiment, ["year"]), expected)
 
 
 def test_the_loss_curve_falls_to_the_errors_of_the_predictions(experiment, predictions):
-    curve = experiment.loss_curve().orderBy("round_no").toPandas()
+    curve = reports.loss_curve(experiment).orderBy("round_no").toPandas()
     assert list(curve.round_no) == list(range(1, 101))
     assert curve.train_mse.is_monotonic_decreasing
     last = curve.iloc[-1]
@@ -223,7 +223,8 @@ def test_trees_depend_neither_on_layout_nor_on_test_targets(spark):
 
 def test_a_linear_truth_is_explained_by_signed_coefficients(spark):
     rows = pd.DataFrame(np.random.default_rng(5).normal(size=(60, 2)), columns=["a", "b"])
-    explained = experiment_on(spark, rows.assign(y=rows.b - 5 * rows.a)).explanation().drop("weight")
+    experiment = experiment_on(spark, rows.assign(y=rows.b - 5 * rows.a))
+    explained = reports.explanation(experiment).drop("weight")
     assert_same_rows(explained, [("b", LINEAR, "coefficient", 1), ("a", LINEAR, "coefficient", 2)])
 
 
@@ -231,7 +232,7 @@ def test_ten_equal_training_rows_give_models_without_r2(spark):
     rows = pd.DataFrame({"a": [1.0] * 13, "b": 2.0, "y": 0.1})
     flat = experiment_on(spark, rows)
     assert_same_rows(
-        flat.comparison(), [(name, 10, 3, 0.0, None, None, None, name == LINEAR) for name in MODELS]
+        reports.comparison(flat), [(name, 10, 3, 0.0, None, None, None, name == LINEAR) for name in MODELS]
     )
     assert {row.prediction for row in flat.predictions(FOREST).collect()} == {0.1}
     assert experiment_on(spark, rows[:12]).comparison().isEmpty()

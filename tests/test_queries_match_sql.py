@@ -8,7 +8,7 @@ from placewise.plans import queries as plans
 from placewise.plans import sql as plans_sql
 from placewise.streaming import queries as streaming
 from placewise.streaming import sql as streaming_sql
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_everywhere
 
 STATEMENTS = {
     ingest.fetch_missing_files: ingest_sql.DELIVERY_ACTIONS,
@@ -28,6 +28,8 @@ STATEMENTS = {
     ingest.reload_year: ingest_sql.YEARS_AFTER_RELOAD,
     ingest.upsert_fact_revisions: ingest_sql.LATEST_FACT_VERSIONS,
     ingest.upsert_education: ingest_sql.MERGED_EDUCATION,
+    ingest.load_new_deliveries: ingest_sql.LOADED_DELIVERY_SIZES,
+    ingest.stored_analysis_mart: plans_sql.ANALYSIS_MART,
     plans.prevalence_by_state: plans_sql.PREVALENCE_BY_STATE,
     plans.education_prevalence: plans_sql.EDUCATION_PREVALENCE,
     plans.health_prevalence: plans_sql.HEALTH_PREVALENCE,
@@ -51,6 +53,7 @@ STATEMENTS = {
     plans.health_correlation_by_year: plans_sql.HEALTH_CORRELATION_BY_YEAR,
     plans.state_averages: plans_sql.STATE_AVERAGES,
     plans.mart_coverage: plans_sql.MART_COVERAGE,
+    plans.mart_repeats: plans_sql.MART_REPEATS,
     plans.facts_with_drivers: plans_sql.FACTS_WITH_DRIVERS,
     plans.stratum_gaps_by_indicator: plans_sql.STRATUM_GAPS_BY_INDICATOR,
     plans.indicator_education_trends: plans_sql.INDICATOR_EDUCATION_TRENDS,
@@ -70,5 +73,5 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_query_matches_its_statement(spark, all_dirs, query):
+    assert_matches_everywhere(spark, query, STATEMENTS[query], all_dirs)
