@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placewise.ingest import loads, updates
 from placewise.ingest import queries as ingest_queries
+from placewise.ingest.deliveries import land_and_load
 from placewise.models import queries as model_queries
 from placewise.models.prevalence import write_model_report
 from placewise.plans import quality
@@ -21,6 +22,7 @@ from placewise.session import small_table, start_session
 from placewise.sources import education
 from placewise.sources.csv_files import read_csv, read_csv_inferred
 from placewise.sources.disability import typed_facts
+from placewise.sources.inbox import read_deliveries, read_replies
 from placewise.sources.study import FeedStudy, StoredStudy, Study
 from placewise.stores import Stores
 from placewise.stores.database import SETTINGS_PREFIX, Database
@@ -83,7 +85,7 @@ def resume(spark: SparkSession, options: Options) -> DataFrame:
 
 def load_deliveries(spark: SparkSession, options: Options) -> DataFrame:
     """Land the delivered CSV files that are new and append their records."""
-    return ingest_queries.load_new_deliveries(spark, options.feeds, options.store)
+    return land_and_load(read_deliveries(spark, options.deliveries), options.store)
 
 
 def reload_year(spark: SparkSession, options: Options) -> DataFrame:
@@ -106,7 +108,7 @@ def merge_education(spark: SparkSession, options: Options) -> DataFrame:
     stores = Stores.at(spark, options.store)
     documents = stores.documents.read(education.EDUCATION_COLLECTION)
     updates.start_current_education(stores.tables, documents)
-    updates.merge_education(stores.tables, spark.read.parquet(options.education))
+    updates.merge_education(stores.tables, read_replies(spark, options.education))
     return stores.tables.read(updates.CURRENT_EDUCATION_TABLE).groupBy("action").count()
 
 
@@ -193,7 +195,8 @@ _LOCATIONS = {
     "disability": "disability CSV file, folder or pattern",
     "income": "income CSV file, folder or pattern",
     "health": "health CSV file, folder or pattern, with a column per state",
-    "education": "Parquet file or folder with the replies of the education API",
+    "education": "replies of the education API: a folder of YEAR/*.json, or a .parquet feed",
+    "deliveries": "delivered files: a folder of DATASET/*.csv, or a .parquet feed",
 }
 
 
@@ -217,7 +220,7 @@ def build_parser() -> argparse.ArgumentParser:
     for job in (refresh, resume):
         command = add(job, "store", "disability", "income", "health", "education")
         command.add_argument("--local-health", help="health CSV of the local areas, a row per area")
-    add(load_deliveries, "store", "feeds")
+    add(load_deliveries, "store", "deliveries")
     add(reload_year, "store", "disability").add_argument("year", type=int)
     add(merge_revisions, "store", "feeds")
     add(merge_education, "store", "education")

@@ -72,6 +72,6 @@ def two_decimals(value: Column | str) -> Column:
     return F.round(F.round(value, 6), 2)
 
 
-def four_decimals_text(value: Column | str) -> Column:
+def decimals_text(value: Column | str, places: int = 4) -> Column:
     """A coefficient as text such as '-0.1230', independent of the locale; null stays null."""
-    return F.round(value, 4).cast("decimal(18, 4)").cast("string")
+    return F.round(value, places).cast(f"decimal(18, {places})").cast("string")

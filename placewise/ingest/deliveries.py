@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from placewise.stores.landing import LandingStore
 from placewise.stores.tables import TableStore
 from placewise.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 MALFORMED_LINES_TABLE = "malformed_lines"
 AUDITED_LINES_TABLE = "last_audit_malformed_lines"
 
@@ -69,3 +72,13 @@ def load_landed(landing: LandingStore, stores: Stores) -> None:
         concurrently(files.sparkSession, appends)
         malformed = _malformed(file_lines(with_headers(files)))
         stores.quarantine.append(MALFORMED_LINES_TABLE, malformed, batch)
+
+
+def land_and_load(files: DataFrame, store_dir: str) -> DataFrame:
+    """Land the files whose names are new, load their records, and list what is stored."""
+    landing = LandingStore(files.sparkSession, f"{store_dir}/landing")
+    stores = Stores.at(files.sparkSession, store_dir)
+    for action, count in sorted(landing.receive(files).groupBy("action").count().collect()):
+        logger.info("deliveries: %d %s", count, action)
+    load_landed(landing, stores)
+    return stores.inventory()

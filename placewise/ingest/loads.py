@@ -15,6 +15,7 @@ from placewise.session import concurrently, small_table
 from placewise.sources import disability, education, health, income
 from placewise.sources.csv_files import read_csv
 from placewise.sources.education import EDUCATION_COLLECTION, EDUCATION_TABLE
+from placewise.sources.inbox import read_replies
 from placewise.sources.study import FeedStudy
 from placewise.stores import INVENTORY_SCHEMA, Stores
 from placewise.stores.documents import is_json_object
@@ -40,7 +41,7 @@ LOADED_SCHEMA = "table_name string, action string, row_count bigint"
 
 @dataclass(frozen=True)
 class SourceLocations:
-    """Three CSV sources, and the landed replies of the education API as Parquet.
+    """Three CSV sources, and the saved replies of the education API.
 
     ``local_health`` is an optional fourth CSV source: the local areas' figures in long layout.
     """
@@ -133,7 +134,7 @@ def append_replies(stores: Stores, payloads: DataFrame) -> None:
 def load_education(stores: Stores, payloads: DataFrame) -> list[Loaded]:
     """Turn API replies into documents, and those into a table. Without figures, write neither."""
     append_replies(stores, payloads)
-    if EDUCATION_COLLECTION not in stores.documents.collections():
+    if not stores.documents.exists(EDUCATION_COLLECTION):
         logger.warning("education: no figure was accepted, so nothing is stored")
         return []
     figures = education.typed_documents(stores.documents.read(EDUCATION_COLLECTION))
@@ -156,7 +157,7 @@ def load_missing(stores: Stores, sources: SourceLocations, in_turn: bool = False
         lambda: load_disability(tables, sources.disability, sources.multiline),
         lambda: load_income(tables, sources.income, sources.multiline),
         lambda: load_health(tables, sources.health, sources.multiline),
-        lambda: load_education(stores, tables.spark.read.parquet(sources.education)),
+        lambda: load_education(stores, read_replies(tables.spark, sources.education)),
     ]
     if sources.local_health:
         loads.append(lambda: load_local_health(tables, sources.local_health, sources.multiline))
@@ -180,6 +181,5 @@ def refresh(stores: Stores, sources: SourceLocations) -> DataFrame:
     """Empty the stores, load all sources, and list each table and collection with its size."""
     stores.clear()
     sizes = [("tables", name, rows) for name, _, rows in load_missing(stores, sources)]
-    for name in stores.documents.collections():
-        sizes.append(("documents", name, stores.documents.read(name).count()))
+    sizes += [("documents", *size) for size in stores.documents.sizes().collect()]
     return small_table(stores.tables.spark, sizes, INVENTORY_SCHEMA)

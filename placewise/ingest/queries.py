@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.ingest import loads, updates
-from placewise.ingest.deliveries import audit_files, load_landed
-from placewise.operators.versions import earliest_per_key
+from placewise.ingest.deliveries import audit_files, land_and_load
 from placewise.plans import quality
 from placewise.plans.mart import MartParts, build_mart
 from placewise.plans.prevalence import YEAR, prevalence_by
@@ -134,15 +133,9 @@ def csv_health_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(HEALTH_TABLE, deliveries.delivered_health_cells(files))
 
 
-def load_new_deliveries(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
-    """Land the files with new names, load their records, and give the size of every table."""
-    store_dir = store_dir or scratch_folder(spark)
-    landing, stores = LandingStore(spark, f"{store_dir}/landing"), Stores.at(spark, store_dir)
-    landing.receive(read_feed(spark, data_dir, "landed_files"))
-    load_landed(landing, stores)
-    return stores.inventory()
+def load_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each table once the files with new names are landed and their records loaded."""
+    return land_and_load(read_feed(spark, data_dir, "landed_files"), scratch_folder(spark))
 
 
 def database_round_trip(
@@ -239,12 +232,15 @@ def collection_lifecycle(
     documents = DocumentStore(spark, scratch_folder(spark))
 
     def listing(stage: str) -> DataFrame:
-        firsts = earliest_per_key(documents.read_all(), ["collection_name"], ["doc_id"])
-        described = education.typed_documents(firsts, keep=["collection_name"]).select(
-            "collection_name", F.col("doc_id").alias("first_doc_id"), F.col("_id").alias("first_id")
+        firsts = education.typed_documents(documents.overview(), ["collection_name", "doc_count"])
+        listed = firsts.select(
+            F.lit(stage).alias("stage"),
+            "collection_name",
+            "doc_count",
+            F.col("doc_id").alias("first_doc_id"),
+            F.col("_id").alias("first_id"),
         )
-        listed = documents.sizes().join(described, "collection_name")
-        return materialize(listed.select(F.lit(stage).alias("stage"), "*"))
+        return materialize(listed)
 
     documents.restore(read_feed(spark, data_dir, "education_docs"))
     loaded = listing("loaded")

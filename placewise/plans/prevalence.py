@@ -85,7 +85,8 @@ def top_listed_states(
 ) -> DataFrame:
     """Each year's states with the highest prevalence; other places and misspellings stay out."""
     states = state_list.where(F.col("kind") == "state").select(*PLACE)
-    place_years = place_years_of(facts.join(states, PLACE, "left_semi"))
+    # Spark moves the join ahead of the aggregate if, and only if, it can broadcast the list.
+    place_years = place_years_of(facts).join(states, PLACE, "left_semi")
     known = place_years.dropna(subset=["year", PREVALENCE])
     ranked = top_ranked(known, PREVALENCE, ["state_name", "state"], count, by=YEAR)
     return ranked.select("year", "place_rank", *PLACE, PREVALENCE)

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.functions.numbers import four_decimals_text
+from placewise.functions.numbers import decimals_text
 from placewise.operators.correlation import correlate, correlation_matrix
 from placewise.plans import education, health, income, mart
 from placewise.plans.prevalence import PLACE, PREVALENCE, YEAR, highest_first, roll_up
@@ -70,7 +70,7 @@ def write_report(study: Study, output_dir: str) -> DataFrame:
 
     summaries = (
         correlate(stored[f"{name}_prevalence"], measure, PREVALENCE).select(
-            F.lit(name).alias("driver"), "*", four_decimals_text("correlation").alias("label")
+            F.lit(name).alias("driver"), "*", decimals_text("correlation").alias("label")
         )
         for name, measure in _SUMMARIZED.items()
     )

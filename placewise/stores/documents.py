@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote_plus
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from placewise.functions.json_text import strict_json
 from placewise.session import small_table
 from placewise.stores.names import DROPPED, EMPTY, MISSING
-from placewise.stores.tables import BATCH, TableStore
+from placewise.stores.tables import BATCH, Partition, TableStore
 
 _TABLE = "documents"
-_PARTITIONS = ["collection", BATCH]
-_KEY_PREFIX = "c_"
+
+# Names come from data and may be long or unsafe in a path, so their digests name the partitions.
+_DIGEST = "collection_digest"
+_SCHEMA = f"collection_name string, doc_id bigint, doc string, {_DIGEST} string, {BATCH} string"
 
 
 def is_json_object(text: Column | str) -> Column:
@@ -22,13 +24,8 @@ def is_json_object(text: Column | str) -> Column:
     return strict_json(text, "struct<_id: string>").isNotNull()
 
 
-def _key_of(collection_name: Column) -> Column:
-    # Names come from data; encoded, any of them is safe in a path and none passes for null.
-    return F.concat(F.lit(_KEY_PREFIX), F.url_encode(collection_name))
-
-
-def _name_of(partition: dict) -> str:
-    return unquote_plus(partition["collection"].removeprefix(_KEY_PREFIX))
+def _digest(collection: str) -> str:
+    return hashlib.sha256(collection.encode()).hexdigest()
 
 
 class DocumentStore:
@@ -40,12 +37,14 @@ class DocumentStore:
 
     def collections(self) -> list[str]:
         """The names of the collections, sorted."""
-        return sorted({_name_of(partition) for partition in self._batches()})
+        return sorted(row.collection_name for row in self.sizes().collect())
+
+    def exists(self, collection: str) -> bool:
+        return bool(self._partitions_of(collection))
 
     def read_all(self) -> DataFrame:
         """The documents of all collections: ``collection_name``, ``doc_id`` and ``doc``."""
-        encoded = F.substr("collection", F.lit(len(_KEY_PREFIX) + 1))
-        return self._rows().select(F.url_decode(encoded).alias("collection_name"), "doc_id", "doc")
+        return self._rows().drop(_DIGEST, BATCH)
 
     def sizes(self) -> DataFrame:
         """The ``doc_count`` of each ``collection_name``."""
@@ -53,19 +52,25 @@ class DocumentStore:
 
     def read(self, collection: str) -> DataFrame:
         """The documents of one collection; none if it is missing."""
-        rows = self._rows().where(F.col("collection") == _key_of(F.lit(collection)))
-        return rows.select("doc_id", "doc")
+        return self._rows().where(F.col(_DIGEST) == _digest(collection)).select("doc_id", "doc")
 
     def first(self, collection: str) -> DataFrame:
         """The document that was inserted first."""
         return self.read(collection).orderBy("doc_id").limit(1)
 
+    def overview(self) -> DataFrame:
+        """:meth:`sizes` with the ``doc_id`` and ``doc`` of each collection's first document."""
+        collections = self.read_all().groupBy("collection_name")
+        first = F.min(F.struct("doc_id", "doc")).alias("first")
+        return collections.agg(F.count("*").alias("doc_count"), first).select(
+            "collection_name", "doc_count", "first.*"
+        )
+
     def restore(self, export: DataFrame) -> None:
         """Fill an empty store from rows like those of :meth:`read_all`, less invalid documents."""
-        if self._batches():
+        if self._partitions():
             raise ValueError("only an empty document store can be restored from an export")
-        valid = export.where(is_json_object("doc"))
-        self._write(valid, F.col("collection_name"), "restored")
+        self._write(export.where(is_json_object("doc")), "restored")
 
     def append(self, collection: str, records: DataFrame, batch: str) -> None:
         """Add one document per record, with the record's columns as its fields.
@@ -73,40 +78,43 @@ class DocumentStore:
         Existing documents never change. Neither an empty batch nor one whose name the collection
         knows already has any effect, so a load can be repeated.
         """
-        batches = [partition[BATCH] for partition in self._batches(collection)]
+        batches = [partition[BATCH] for partition in self._partitions_of(collection)]
         if batch in batches:
             return
         last_id = self.read(collection).agg(F.max("doc_id")).first()[0] if batches else 0
         documents = records.select(
+            F.lit(collection).alias("collection_name"),
             (F.monotonically_increasing_id() + (last_id + 1)).alias("doc_id"),
             F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("doc"),
         )
-        self._write(documents, F.lit(collection), batch)
+        self._write(documents, batch)
 
     def drop(self, collection: str) -> str:
         """Drop one collection. Returns 'dropped', or 'missing' if there is none of that name."""
-        batches = self._batches(collection)
-        for partition in batches:
+        partitions = self._partitions_of(collection)
+        for partition in partitions:
             self.tables.drop_partition(_TABLE, partition)
-        return DROPPED if batches else MISSING
+        return DROPPED if partitions else MISSING
 
     def drop_all(self) -> str:
         """Drop all collections. Returns 'dropped' or 'empty'."""
-        outcome = DROPPED if self._batches() else EMPTY
+        outcome = DROPPED if self._partitions() else EMPTY
         self.tables.drop_all()
         return outcome
 
-    def _batches(self, collection: str | None = None) -> list[dict]:
-        partitions = self.tables.partitions(_TABLE) if self.tables.exists(_TABLE) else []
-        return [partition for partition in partitions if collection in (None, _name_of(partition))]
+    def _partitions(self) -> list[Partition]:
+        return self.tables.partitions(_TABLE) if self.tables.exists(_TABLE) else []
+
+    def _partitions_of(self, collection: str) -> list[Partition]:
+        digest = _digest(collection)
+        return [partition for partition in self._partitions() if partition[_DIGEST] == digest]
 
     def _rows(self) -> DataFrame:
         if self.tables.exists(_TABLE):
             return self.tables.read(_TABLE)
-        return small_table(self.spark, [], "doc_id bigint, doc string, collection string")
+        return small_table(self.spark, [], _SCHEMA)
 
-    def _write(self, documents: DataFrame, collection_name: Column, batch: str) -> None:
-        placed = documents.select(
-            "doc_id", "doc", _key_of(collection_name).alias("collection"), F.lit(batch).alias(BATCH)
-        )
-        self.tables.replace_partitions(_TABLE, placed, _PARTITIONS)
+    def _write(self, documents: DataFrame, batch: str) -> None:
+        partition = {_DIGEST: F.sha2("collection_name", 256), BATCH: F.lit(batch)}
+        placed = documents.select("collection_name", "doc_id", "doc").withColumns(partition)
+        self.tables.replace_partitions(_TABLE, placed, list(partition))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from threading import Lock
 from urllib.parse import unquote
 
@@ -177,24 +177,35 @@ class TableStore:
         outcomes = [self.drop(name) for name in self._catalog_names()]
         return DROPPED if outcomes else EMPTY
 
-    def unused_folders(self, name: str | None = None) -> list[str]:
-        """The folders that stopped, replaced and dropped tables left, for a retention policy."""
-        if name is None:
-            tables = [folder.rsplit("/", 1)[1] for folder in subfolders(self.spark, self.location)]
-            return [folder for table in tables for folder in self.unused_folders(table)]
-        files = self.read(name).inputFiles() if self.exists(name) else []
-        in_use = {part for file in files for part in file.split("/")}
-        folders = subfolders(self.spark, f"{self.location}/{name}")
-        return [folder for folder in folders if folder.rsplit("/", 1)[1] not in in_use]
+    def unused_folders(self) -> list[str]:
+        """The folders that stopped, replaced and dropped writes left, for a retention policy."""
+        names = [folder.rsplit("/", 1)[1] for folder in subfolders(self.spark, self.location)]
+        return [folder for name in names for folder in self._unused_folders(name)]
 
     def reclaim(self, name: str) -> None:
         """Remove those unused folders of a table that this very object wrote."""
-        if not self._own_folders[name]:
-            return
-        for folder in self._own_folders[name].intersection(self.unused_folders(name)):
-            file_system, path = hadoop_path(self.spark, folder)
-            file_system.delete(path, True)
-            self._own_folders[name].remove(folder)
+        own = self._own_folders[name]
+        for folder in self._unused_folders(name) if own else []:
+            if folder.startswith(tuple(own)):
+                file_system, path = hadoop_path(self.spark, folder)
+                file_system.delete(path, True)
+                own.discard(folder)
+
+    def _unused_folders(self, name: str) -> list[str]:
+        files = self.read(name).inputFiles() if self.exists(name) else []
+        leaves = {unquote(file).rsplit("/", 1)[0] for file in files}
+        in_use = [f"{hadoop_path(self.spark, leaf)[1].toString()}/" for leaf in leaves]
+
+        def unused_within(parent: str) -> Iterator[str]:
+            for folder in subfolders(self.spark, parent):
+                if not any(leaf.startswith(f"{folder}/") for leaf in in_use):
+                    yield folder
+                elif f"{folder}/" not in in_use:
+                    yield from unused_within(folder)
+
+        if not all(leaf.startswith(f"{self.location}/{name}/") for leaf in in_use):
+            raise ValueError(f"table {name} has files outside {self.location}")
+        return list(unused_within(f"{self.location}/{name}"))
 
     def _qualified(self, name: str) -> str:
         return f"{quoted(self.database)}.{quoted(checked(name))}"

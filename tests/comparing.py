@@ -9,9 +9,13 @@ from functools import partial
 from pathlib import Path
 
 import duckdb
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from placewise.session import concurrently
 
+JOB_FAILURE = (PySparkException, Py4JJavaError)
+
 FEEDS = [
     "disability_raw",
     "income_raw",

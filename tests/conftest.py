@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 from placewise.session import TUNING
 from tests import feeds
 
-JVM_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
+# Tests run many different plans on few rows, where the optimising compiler only costs time.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -19,8 +20,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config(map=TUNING)
         .config("spark.sql.shuffle.partitions", "8")
-        # Tests run many different plans on few rows, where the optimising compiler only costs time.
-        .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

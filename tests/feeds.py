@@ -102,16 +102,20 @@ def write_feeds(folder, **rows):
     return str(folder)
 
 
+def write_csv_feed(folder, data_dir, feed):
+    """Render a feed as a CSV file in ``folder``, and return its path."""
+    table, path = pq.read_table(f"{data_dir}/{feed}.parquet"), f"{folder}/{feed}.csv"
+    with open(path, "w", newline="", encoding="utf-8") as file:
+        writer = csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_ALL)
+        writer.writerow(table.column_names)
+        writer.writerows(row.values() for row in table.to_pylist())
+    return path
+
+
 def write_csv_sources(folder, data_dir):
     """Render three feeds as CSV files in ``folder``, and return where all four sources are."""
     feeds = {"disability": "disability_raw", "income": "income_raw", "health": "health_wide"}
-    paths = {source: f"{folder}/{source}.csv" for source in feeds}
-    for source, feed in feeds.items():
-        table = pq.read_table(f"{data_dir}/{feed}.parquet")
-        with open(paths[source], "w", newline="", encoding="utf-8") as file:
-            writer = csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_ALL)
-            writer.writerow(table.column_names)
-            writer.writerows(row.values() for row in table.to_pylist())
+    paths = {source: write_csv_feed(folder, data_dir, feed) for source, feed in feeds.items()}
     return {**paths, "education": f"{data_dir}/education_payloads.parquet"}
 
 
@@ -207,7 +211,8 @@ def _odd_health(chance):
 
     metrics = [NO_DOCTOR, f"{NO_DOCTOR} by Sex", f"{NO_DOCTOR} by Race/Ethnicity", "Smokers"]
     keys = [(year, metric, "All") for year in range(2016, 2024) for metric in metrics]
-    keys += [(None, NO_DOCTOR, ""), (2019, None, None), (2019, "", " "), (2019, NO_DOCTOR.lower(), "x")]
+    keys += [(None, NO_DOCTOR, ""), (2019, None, None), (2019, "", " ")]
+    keys.append((2019, NO_DOCTOR.lower(), "x"))
     wide = [(*key, percent(), percent(), str(percent()), 20.0, None) for key in keys]
     wide += [
         wide[0],
@@ -222,13 +227,20 @@ def _odd_health(chance):
 
 
 def _odd_payloads(chance):
-    bodies = [
-        (year, 200, reply(*([name, f"{chance.uniform(10, 50):.1f}", code] for code, name in PLACES)))
-        for year in (2014, 2017, 2018, 2019, 2020, 2020, 2021, 2022, 2023)
-    ]
+    def page():
+        return reply(*([name, f"{chance.uniform(10, 50):.1f}", code] for code, name in PLACES))
+
+    years = (2014, 2017, 2018, 2019, 2020, 2020, 2021, 2022, 2023)
+    bodies = [(year, 200, page()) for year in years]
     sound = reply(["Alder", "99", "02"])
     broken = [None, "", "null", "{}", "[1]", "[null]", '[["h"],null]', '[["h"],"x"]', "<html>"]
-    broken += [sound[:-1], sound + "]", sound + " oops", f"{sound},{sound}", sound.replace('"', "'")]
+    broken += [
+        sound[:-1],
+        sound + "]",
+        sound + " oops",
+        f"{sound},{sound}",
+        sound.replace('"', "'"),
+    ]
     bodies += [(2019, 200, body) for body in [*broken, "[]", "[[]]", reply(), f" {reply()}\n"]]
     bodies += [(2019, status, sound) for status in (None, 503)]
     bodies += [
@@ -254,14 +266,21 @@ def _odd_documents():
         *(document(**{percent: value}) for value in ("pending", " 7.5 ", True, [1], 1e-7, 23)),
         *(document(year=value) for value in ("2015", 2014.9, 3e9, None, {"year": 2016})),
         document(state=None),
-        document(year=2018, state_code="02", review={"state": "Nested"}),
+        document(year=2018, state_code="02", notes={"state": "Nested"}),
         document(state="a,b", state_code="a,b", **{percent: 1}),
         document(year=2021, state="ALDER", state_code=7, **{percent: None}),
         json.dumps({"Year": 2016, "STATE": "Alder"}, indent=2),
         "{}",
     ]
     rows = [("education_data", text) for text in texts]
-    names = ["education_staging", "Education_Data", "", "a/../b c+%41", "Île", "x'; DROP TABLE y; --"]
+    names = [
+        "education_staging",
+        "Education_Data",
+        "",
+        "a/../b c+%41",
+        "Île",
+        "x'; DROP TABLE y; --",
+    ]
     rows += [(name, document(_id=name)) for name in [*names, "__HIVE_DEFAULT_PARTITION__"] * 2]
     rows.append(("only_broken", "{"))
     return [(doc_id, *row) for doc_id, row in enumerate(rows)]
@@ -271,14 +290,23 @@ def _odd_files():
     income = "Year,Stratification ,Median Income.,Population_Thousands"
     health = 'Metric,"St. Anne, ""North""", YEAR ,Demographic,Ka`i,ÎLE'
     files = [
-        *(("income", content) for content in (None, "", "\n\r\n", BYTE_ORDER_MARK, "\r", ",", "a,")),
-        *(("income", content) for content in (income, 'a,"b\n1,2', "No.,no\n1,2", "<html>\n<p>")),
-        ("income", f'{BYTE_ORDER_MARK}\r\n\n{income}\r\n2019,"a ""b"", c","41,960",12.7\r\n\r\n,"",,'),
-        ("income", f'{income}\n{income}\n1,2,3\n1,2,3,4,5\n1,a"b,3,4\n1,"a"b,3,4\n1,"a,3,4\n1,2,3,4\r'),
+        *(("income", text) for text in (None, "", "\n\r\n", BYTE_ORDER_MARK, "\r", ",", "a,")),
+        *(("income", text) for text in (income, 'a,"b\n1,2', "No.,no\n1,2", "<html>\n<p>")),
+        (
+            "income",
+            f'{BYTE_ORDER_MARK}\r\n\n{income}\r\n2019,"a ""b"", c","41,960",12.7\r\n\r\n,"",,',
+        ),
+        (
+            "income",
+            f'{income}\n{income}\n1,2,3\n1,2,3,4,5\n1,a"b,3,4\n1,"a"b,3,4\n1,"a,3,4\n1,2,3,4\r',
+        ),
         ("income", "i,l,d,e,s,p\n-2147483648,2147483648,9223372036854775808,,1, 1\n+7,1,1,,N/A,2"),
         ("income", "Year,Characteristic\n2019,\"" + 'long, "" ' * 20000 + '"'),
         ("Income", f"{income}\n2019,Region,1,1"),
-        ("disability", 'Data_Value,Extra,LocationDesc,Year\n4.5,x," A,b ",2019\n,x,B,1\n"",x,B,1\n*,,,z'),
+        (
+            "disability",
+            'Data_Value,Extra,LocationDesc,Year\n4.5,x," A,b ",2019\n,x,B,1\n"",x,B,1\n*,,,z',
+        ),
         ("disability", "Year,LocationDesc\n2019,No values"),
         ("health", f'{health}\nSmokers,1.5,2019,All,N/A,\n,"2",x,"",3,4\nshort'),
         ("health", "Year,Metric,Alder\n2019,Smokers,1"),

@@ -83,7 +83,9 @@ def test_each_stored_result_of_the_report_equals_its_statement(spark, odd_dir, t
     folders = list(tmp_path.iterdir())
     assert len(folders) == 10
     for folder in folders:
-        assert_matches_sql(spark.read.parquet(str(folder)), getattr(sql, folder.name.upper()), odd_dir)
+        assert_matches_sql(
+            spark.read.parquet(str(folder)), getattr(sql, folder.name.upper()), odd_dir
+        )
 
 
 def test_the_report_writes_nothing_if_a_table_or_column_is_missing(spark, one_place, tmp_path):
@@ -111,7 +113,10 @@ def test_distinct_estimates_are_close(spark, data_dir):
 
 def test_sending_rows_again_changes_no_estimate(spark):
     rows = spark.range(200000).selectExpr(
-        "2019 AS year", "id AS row_id", "string(id % 70000) AS state_name", "string(NULL) AS indicator"
+        "2019 AS year",
+        "id AS row_id",
+        "string(id % 70000) AS state_name",
+        "string(NULL) AS indicator",
     )
     once = facts.distinct_estimates(rows.coalesce(1)).first()
     again = facts.distinct_estimates(rows.union(rows).repartition(5)).first()
@@ -144,11 +149,39 @@ def test_the_mart_scans_each_feed_once_and_only_the_columns_it_needs(spark, sett
     assert "Cartesian" not in plan and "NestedLoop" not in plan and "SinglePartition" not in plan
 
 
+def test_joins_do_not_make_the_year_be_parsed_again(spark, sample_dir):
+    plan = plan_of(mart.build_mart(mart.MartParts.of(FeedStudy(spark, sample_dir))))
+    assert plan.count("RLIKE(year#") == 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.top_states_by_year,
+        queries.indicator_education_trends,
+        queries.approx_value_quantiles,
+    ],
+)
+def test_the_stratum_condition_reaches_the_scan(spark, settings, sample_dir, query):
+    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "EqualTo(stratification1,Any Disability)" in plan_of(query(spark, sample_dir))
+
+
+def test_a_year_without_named_places_is_still_covered(spark, tmp_path):
+    nameless = write_feeds(tmp_path, disability_raw=[figure(locationdesc=None)])
+    assert_same_rows(queries.mart_coverage(spark, nameless), [(2019, 0, 0, 0, False, 0, 0)])
+
+
 @pytest.mark.parametrize(
     "query, statement",
-    [(queries.facts_with_drivers, sql.FACTS_WITH_DRIVERS), (queries.fact_zscores, sql.FACT_Z_SCORES)],
+    [
+        (queries.facts_with_drivers, sql.FACTS_WITH_DRIVERS),
+        (queries.fact_zscores, sql.FACT_Z_SCORES),
+    ],
     ids=["drivers", "z-scores"],
 )
-def test_row_level_results_hold_when_nothing_may_be_broadcast(spark, settings, odd_dir, query, statement):
+def test_row_level_results_hold_when_nothing_may_be_broadcast(
+    spark, settings, odd_dir, query, statement
+):
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches_sql(query(spark, odd_dir), statement, odd_dir)

@@ -7,69 +7,166 @@ import pandas as pd
 import pytest
 
 import placewise
-from placewise.cli import main
+from placewise.cli import BATCH_QUERIES, STREAM_QUERIES, main
+from placewise.ingest.sql import LATEST_EDUCATION, LATEST_FACT_VERSIONS, LOADED_DELIVERY_SIZES
 from placewise.plans.sql import ANALYSIS_MART, TOP_STATES
 from placewise.sources.sql import FACTS
+from placewise.stores import Stores
 from placewise.stores.database import Database
 from placewise.streaming.sql import CURRENT_PREVALENCE
-from tests.comparing import assert_matches_sql, run_sql
-from tests.feeds import odd_rows, write_csv_sources, write_feeds
+from tests.comparing import JOB_FAILURE, assert_matches_sql, assert_same_rows, run_sql
+from tests.conftest import JVM_OPTIONS
+from tests.feeds import reply, write_csv_feed, write_csv_sources
+
+PROJECT = Path(placewise.__file__).parents[1]
 
 
 @pytest.fixture
-def feeds_dir(tmp_path):
-    """The awkward feeds without the long health feed, which no CSV source stands for."""
-    return write_feeds(tmp_path, **odd_rows() | {"health_local": []})
+def run(spark, tmp_path_factory):
+    """Runs a job and returns the result that it wrote."""
+
+    def job(*arguments):
+        output = tmp_path_factory.mktemp("job") / "output"
+        main([*arguments, f"--output={output}"], spark)
+        return spark.read.parquet(str(output))
+
+    return job
 
 
 @pytest.fixture
-def source_options(tmp_path, feeds_dir):
-    return [f"--{name}={path}" for name, path in write_csv_sources(tmp_path, feeds_dir).items()]
+def store(tmp_path):
+    return f"--store={tmp_path}/store"
+
+
+@pytest.fixture
+def sources(tmp_path, odd_dir):
+    paths = write_csv_sources(tmp_path, odd_dir)
+    paths["local-health"] = write_csv_feed(tmp_path, odd_dir, "health_local")
+    return [f"--{name}={path}" for name, path in paths.items()]
 
 
 def test_loaded_tables_can_be_analysed_profiled_and_published(
-    spark, settings, tmp_path, feeds_dir, source_options, capsys
+    spark, run, settings, store, sources, tmp_path, odd_dir, capsys
 ):
-    store = f"--store={tmp_path}/store"
-    main(["refresh", store, *source_options], spark)
-    main(["reload-year", "2021", store, source_options[0]], spark)
-    main(["report", store, f"--results={tmp_path}/report"], spark)
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/report/analysis_mart"), ANALYSIS_MART, feeds_dir)
+    run("refresh", store, *sources)
+    run("reload-year", "2021", store, sources[0])
+    run("report", store, f"--results={tmp_path}/report")
+    mart = spark.read.parquet(f"{tmp_path}/report/analysis_mart")
+    assert_matches_sql(mart, ANALYSIS_MART, odd_dir)
 
     main(["profile", store], spark)
     assert capsys.readouterr().out.count('{"_id":') == 5
 
     with pytest.raises(ValueError, match="jdbc.url"):
-        main(["publish", store], spark)
+        run("publish", store)
     database = Database.embedded(spark)
+    database.create("categories", spark.range(1))
     with settings({"spark.placewise.jdbc.url": database.options["url"]}):
-        main(["publish", store], spark)
-    assert len(database.names()) == 7
+        assert {row.action for row in run("publish", store, "--replace").collect()} == {"written"}
+        assert {row.action for row in run("publish", store).collect()} == {"skipped"}
+    assert len(database.names()) == 8
+
+
+def test_updates_work_on_a_new_store(run, store, odd_dir):
+    feeds, replies = f"--feeds={odd_dir}", f"--education={odd_dir}/education_payloads.parquet"
+    loaded = run("load-deliveries", store, f"--deliveries={odd_dir}/landed_files.parquet")
+    assert_matches_sql(loaded, LOADED_DELIVERY_SIZES, odd_dir)
+    run("merge-revisions", store, feeds)
+    winners = run("sql", store, "SELECT row_id FROM disability_stats")
+    assert_matches_sql(winners, f"SELECT row_id FROM ({LATEST_FACT_VERSIONS})", odd_dir)
+    figures = len(run_sql(LATEST_EDUCATION, odd_dir)[1])
+    assert_same_rows(run("merge-education", store, replies), [("inserted", figures)])
+    assert_same_rows(run("merge-education", store, replies), [("unchanged", figures)])
+
+
+def save(path, text):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(text, encoding="utf-8")
+
+
+def test_files_in_an_inbox_are_loaded_once(run, store, tmp_path):
+    inbox = tmp_path / "inbox"
+    save(inbox / "income" / "a.csv", "Characteristic,YEAR\nÎle,2019\ncut\n")
+    save(inbox / "health" / "a.csv", "Year,Metric,Demographic,Alder,Birch\n2019,m,All,1,2\n")
+    run("load-deliveries", store, f"--deliveries={inbox}")
+    save(inbox / "income" / "a.csv", "Year\n1999\n")
+    save(inbox / "income" / "b.csv", "Year\n2020\n")
+    sizes = run("load-deliveries", store, f"--deliveries={inbox}").select("name", "row_count")
+    assert dict(sizes.collect()) == {
+        "delivered_facts": 0,
+        "delivered_health": 2,
+        "delivered_income": 2,
+        "malformed_lines": 1,
+    }
+    income = run("sql", store, "SELECT year, characteristic FROM delivered_income")
+    assert_same_rows(income, [(2019, "Île"), (2020, None)])
+
+
+def test_saved_replies_take_their_year_from_their_folder(run, store, tmp_path):
+    save(tmp_path / "replies" / "2019" / "states.json", reply(["Alder", "31.5", "02"]))
+    save(tmp_path / "replies" / "2020" / "states.json", "<html>An error page, made up</html>")
+    run("merge-education", store, f"--education={tmp_path}/replies")
+    figures = run("sql", store, "SELECT * EXCEPT (arrival) FROM education_current")
+    assert_same_rows(figures, [(2019, "Alder", "02", 31.5, "inserted")])
+
+    save(tmp_path / "replies" / "stray.json", reply())
+    with pytest.raises(JOB_FAILURE, match="outside a year's folder"):
+        run("merge-education", store, f"--education={tmp_path}/replies")
+
+
+def test_dropped_tables_leave_the_inventory_and_their_folders_are_listed(
+    spark, run, store, tmp_path
+):
+    stores = Stores.at(spark, tmp_path / "store")
+    stores.tables.create("numbers", spark.range(2))
+    stores.documents.append("notes", spark.range(3), "batch")
+    table, collection = ("tables", "numbers", 2), ("documents", "notes", 3)
+    assert_same_rows(run("inventory", store), [table, collection])
+    assert run("unused", store).isEmpty()
+    assert_same_rows(run("drop", store, "--table=absent"), [table, collection])
+    assert_same_rows(run("drop", store, "--collection=notes"), [table])
+    assert run("drop", store, "--all").isEmpty()
+    assert run("unused", store).count() == 2
+
+
+def test_a_new_source_is_explored_with_inferred_types(run, tmp_path):
+    (tmp_path / "new.csv").write_text("Year, Median Income ,No.\n2019,1.5,1\n2020,,N/A\n")
+    columns = run("explore", f"--csv={tmp_path}/new.csv").drop("table_name")
+    expected = [("year", "int", 2, 0), ("median_income", "double", 2, 1), ("no", "string", 2, 0)]
+    assert_same_rows(columns, expected)
+
+
+def test_the_model_job_stores_its_reports_and_the_model(run, tmp_path, small_dir):
+    comparison = run("models", f"--feeds={small_dir}", f"--results={tmp_path}")
+    assert len(list(tmp_path.glob("*/_SUCCESS"))) == 8
+    assert comparison.where("is_best").count() == 1
 
 
-def test_the_model_job_stores_its_reports_and_the_model(spark, tmp_path, small_dir):
-    main(["models", f"--feeds={small_dir}", f"--results={tmp_path}"], spark)
-    assert len(list(tmp_path.glob("*/_SUCCESS"))) == 8
-    assert spark.read.parquet(f"{tmp_path}/model_comparison").where("is_best").count() == 1
+def test_queries_and_streams_run_by_name(run, store, odd_dir):
+    feeds = f"--feeds={odd_dir}"
+    assert_matches_sql(run("query", "top_states", feeds), TOP_STATES, odd_dir)
+    streamed = run("stream", "stream_prevalence", feeds, store, "--files-per-batch=1")
+    assert_matches_sql(streamed, CURRENT_PREVALENCE, odd_dir)
 
 
-def test_queries_and_streams_run_by_name(spark, tmp_path, feeds_dir):
-    feeds = f"--feeds={feeds_dir}"
-    main(["query", "top_states", feeds, f"--output={tmp_path}/top"], spark)
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/top"), TOP_STATES, feeds_dir)
-    main(["stream", "stream_prevalence", feeds, f"--store={tmp_path}/s", f"--output={tmp_path}/now"], spark)
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/now"), CURRENT_PREVALENCE, feeds_dir)
+def test_the_guide_lists_every_query():
+    guide = (PROJECT / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in [*BATCH_QUERIES, *STREAM_QUERIES] if f"`{name}`" not in guide] == []
 
 
-def test_a_later_process_finds_the_stored_tables(tmp_path, feeds_dir, source_options):
-    def run(*arguments):
-        environment = os.environ | {"PYTHONPATH": str(Path(placewise.__file__).parents[1])}
-        command = [sys.executable, "-m", "placewise", *arguments, "--store=store", *source_options]
-        ended = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, timeout=300)
+def test_a_later_process_finds_the_stored_tables(tmp_path, odd_dir, sources):
+    def run_process(*arguments):
+        ended = subprocess.run(
+            [sys.executable, "-m", "placewise", *arguments, "--store=store", *sources],
+            cwd=tmp_path,
+            env=os.environ | {"PYTHONPATH": str(PROJECT), "SPARK_SUBMIT_OPTS": JVM_OPTIONS},
+            capture_output=True,
+            timeout=300,
+        )
         assert ended.returncode == 0, ended.stderr.decode()[-3000:]
 
-    run("refresh")
-    run("resume", "--output=resumed")
+    run_process("refresh")
+    run_process("resume", "--output=resumed")
     resumed = pd.read_parquet(tmp_path / "resumed").set_index("table_name")
-    assert list(resumed.action) == ["skipped"] * 7
-    assert resumed.row_count["disability_stats"] == len(run_sql(FACTS, feeds_dir)[1])
+    assert list(resumed.action) == ["skipped"] * 8
+    assert resumed.row_count["disability_stats"] == len(run_sql(FACTS, odd_dir)[1])

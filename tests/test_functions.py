@@ -1,5 +1,7 @@
 import csv
 import io
+import itertools
+import re
 
 import hypothesis
 import pytest
@@ -8,7 +10,14 @@ from pyspark.sql import functions as F
 
 from placewise.functions import csv_text
 from placewise.functions.json_text import strict_json
-from placewise.functions.numbers import finite, four_decimals_text, read_double, read_int, two_decimals
+from placewise.functions.numbers import (
+    decimals_text,
+    finite,
+    is_number,
+    read_double,
+    read_int,
+    two_decimals,
+)
 from placewise.functions.text import clean_header, clean_name, clean_name_of, empty_as_null
 from placewise.session import small_table
 from tests.feeds import BYTE_ORDER_MARK, INFINITY, NAN
@@ -39,6 +48,14 @@ def test_integers_are_truncated_and_held_to_32_bits(spark, settings, ansi):
         assert_maps(spark, read_int("x"), expected)
 
 
+def test_every_short_text_is_a_number_exactly_if_it_is_a_decimal(spark):
+    decimal = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)? *")
+    texts = ["".join(letters) for letters in itertools.product(["", *"01.-e xpd\x01"], repeat=5)]
+    expected = {text: float(text) if decimal.fullmatch(text) else None for text in texts}
+    assert_maps(spark, read_double("x"), expected)
+    assert_maps(spark, is_number("x"), {text: expected[text] is not None for text in expected})
+
+
 def test_nan_and_infinities_are_not_finite(spark):
     values = [1.5, NAN, INFINITY, -INFINITY, None]
     assert evaluate(spark, finite("x"), values, "double") == [1.5, None, None, None, None]
@@ -51,7 +68,8 @@ def test_two_decimals_take_halves_away_from_zero(spark):
 
 def test_labels_have_four_decimals_and_a_leading_digit(spark):
     expected = {-0.123: "-0.1230", 1.0: "1.0000", 0.00004: "0.0000", 0.00005: "0.0001", None: None}
-    assert_maps(spark, four_decimals_text("x"), expected, "double")
+    assert_maps(spark, decimals_text("x"), expected, "double")
+    assert_maps(spark, decimals_text("x", 2), {0.125: "0.13", -1.0: "-1.00"}, "double")
 
 
 def test_only_empty_text_becomes_null(spark):
@@ -65,7 +83,12 @@ def test_column_names_may_hold_dots_quotes_and_backticks(spark):
 
 
 def test_names_are_cleaned_alike_in_headers_and_in_data(spark):
-    expected = {" Median Income ": "median_income", "No.": "no", "\tÎLE  A\r": "île__a", ". a": "_a"}
+    expected = {
+        " Median Income ": "median_income",
+        "No.": "no",
+        "\tÎLE  A\r": "île__a",
+        ". a": "_a",
+    }
     assert {raw: clean_name(raw) for raw in expected} == expected
     assert_maps(spark, clean_name_of(F.col("x")), expected)
 

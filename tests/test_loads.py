@@ -13,9 +13,9 @@ from placewise.sources.disability import FACT_COLUMNS
 from placewise.sources.feeds import read_feed
 from placewise.sources.study import FeedStudy
 from placewise.stores import Stores
-from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
+from placewise.stores.landing import LandingStore
+from tests.comparing import JOB_FAILURE, assert_matches_sql, assert_same_rows, run_sql
 from tests.feeds import AWKWARD_TEXTS, BYTE_ORDER_MARK, write_csv_sources
-from tests.test_stores import JOB_FAILURE
 
 INCOME_HEADER = "Year,Stratification, Characteristic ,Population Thousands,Median Income."
 
@@ -38,7 +38,8 @@ def csv_file(folder, text, name="source.csv"):
 def test_text_survives_csv_files(spark, tmp_path):
     rows = [(str(number), text or None) for number, text in enumerate(AWKWARD_TEXTS)]
     with open(tmp_path / "in.csv", "w", newline="", encoding="utf-8") as file:
-        csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_ALL).writerows([("id", "text"), *rows])
+        writer = csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_ALL)
+        writer.writerows([("id", "text"), *rows])
     read = read_csv(spark, str(tmp_path / "in.csv"))
     assert_same_rows(read, rows)
     write_csv(read, str(tmp_path / "out"))
@@ -47,7 +48,9 @@ def test_text_survives_csv_files(spark, tmp_path):
 
 def test_income_headers_are_cleaned_and_unknown_columns_kept(stores, tmp_path):
     text = f"{BYTE_ORDER_MARK}{INCOME_HEADER},No.\r\n2019,Region ,,12,NaN,007\r\n"
-    assert loads.load_income(stores.tables, csv_file(tmp_path, text)) == [("income_data", "written", 1)]
+    assert loads.load_income(stores.tables, csv_file(tmp_path, text)) == [
+        ("income_data", "written", 1)
+    ]
     assert stores.tables.read("income_data").first().asDict() == {
         "year": 2019,
         "stratification": "Region ",
@@ -111,7 +114,8 @@ def test_failed_requests_are_reported_and_write_nothing(spark, stores, odd_dir,
 def test_unreadable_documents_and_malformed_lines_are_quarantined(spark, stores, odd_dir):
     documents = read_feed(spark, odd_dir, "education_docs")
     copied = loads.copy_documents(stores, documents)
-    assert copied.row_count + stores.quarantine.read("unreadable_documents").count() == documents.count()
+    unreadable = stores.quarantine.read("unreadable_documents")
+    assert copied.row_count + unreadable.count() == documents.count()
     assert loads.copy_documents(stores, documents.limit(1)) == copied._replace(action="skipped")
 
     report = deliveries.audit_files(read_feed(spark, odd_dir, "landed_files"), stores.quarantine)
@@ -121,6 +125,29 @@ def test_unreadable_documents_and_malformed_lines_are_quarantined(spark, stores,
     assert lines.where("line = 'short'").first().line_no == 4
 
 
+def test_deliveries_are_loaded_once_even_if_a_load_stops(spark, stores, odd_dir, tmp_path):
+    def stop(*arguments):
+        raise InterruptedError
+
+    files, landing = read_feed(spark, odd_dir, "landed_files"), LandingStore(spark, tmp_path / "in")
+    files = files.withColumn("file_name", files.file_id.cast("string"))
+    landing.receive(files.where("file_id < 13"))
+    stopping = Stores.at(spark, tmp_path / "store")
+    stopping.quarantine.append = stop
+    with pytest.raises(InterruptedError):
+        deliveries.load_landed(landing, stopping)
+
+    landing.receive(files)
+    deliveries.load_landed(landing, stores)
+    deliveries.load_landed(landing, stopping)
+    for name, statement in [
+        ("delivered_facts", ingest_sql.DELIVERED_FACTS),
+        ("delivered_income", ingest_sql.DELIVERED_INCOME),
+        ("delivered_health", ingest_sql.DELIVERED_HEALTH_CELLS),
+    ]:
+        assert_matches_sql(stores.tables.read(name).drop("batch"), statement, odd_dir)
+
+
 def test_a_refresh_leaves_nothing_of_before(spark, stores, sources):
     first = loads.refresh(stores, sources).collect()
     stores.tables.create("stale", spark.range(1))
@@ -138,10 +165,13 @@ def test_a_resumed_load_neither_loses_nor_doubles_rows(spark, stores, sources, t
     fact_files = stores.tables.read("disability_stats").inputFiles()
 
     resumed = loads.load_missing(stores, replace(sources, disability="no longer there"))
-    assert {name for name, action, _ in resumed if action == "written"} == {"income_data", "education_data"}
+    written = {name for name, action, _ in resumed if action == "written"}
+    assert written == {"income_data", "education_data"}
     assert stores.tables.read("disability_stats").inputFiles() == fact_files
     uninterrupted = loads.load_missing(Stores.at(spark, tmp_path / "other"), sources)
-    assert [loaded.row_count for loaded in resumed] == [loaded.row_count for loaded in uninterrupted]
+    assert [loaded.row_count for loaded in resumed] == [
+        loaded.row_count for loaded in uninterrupted
+    ]
 
 
 def test_a_preview_shows_real_facts(spark, data_dir):
@@ -173,10 +203,14 @@ def test_revisions_merge_alike_in_any_order_and_twice(spark, stores, odd_dir):
 
 
 def test_education_merges_alike_in_any_order_and_twice(spark, stores, odd_dir):
-    documents = read_feed(spark, odd_dir, "education_docs").where("collection_name = 'education_data'")
+    documents = read_feed(spark, odd_dir, "education_docs").where(
+        "collection_name = 'education_data'"
+    )
     payloads = read_feed(spark, odd_dir, "education_payloads")
     for batch in ("fetch_id > 4", "fetch_id <= 4", "fetch_id = 5", "fetch_id = 4"):
         updates.start_current_education(stores.tables, documents)
         updates.merge_education(stores.tables, payloads.where(batch))
     figures = stores.tables.read("education_current").drop("action", "arrival")
-    assert_matches_sql(figures, f"SELECT * EXCLUDE (action) FROM ({ingest_sql.MERGED_EDUCATION})", odd_dir)
+    assert_matches_sql(
+        figures, f"SELECT * EXCLUDE (action) FROM ({ingest_sql.MERGED_EDUCATION})", odd_dir
+    )

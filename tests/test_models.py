@@ -85,7 +85,9 @@ def test_features_are_scaled_by_the_training_rows_alone(spark, filled_dir):
     rows = queries.standardize_features(spark, filled_dir).toPandas()
     training = rows.loc[~rows.is_test, DRIVERS]
     expected = (rows[DRIVERS] - training.mean()) / training.std(ddof=0)
-    np.testing.assert_allclose(rows[["no_doctor_z", "income_z", "education_z"]], expected, atol=1e-9)
+    np.testing.assert_allclose(
+        rows[["no_doctor_z", "income_z", "education_z"]], expected, atol=1e-9
+    )
 
 
 def test_linear_predictions_are_least_squares_on_the_training_rows(spark, filled_dir):
@@ -147,7 +149,8 @@ def test_constant_and_dependent_features_still_give_least_squares(spark):
 @pytest.mark.parametrize("name", [FOREST, BOOSTING])
 def test_trees_beat_the_line_and_hold_up_on_test_rows(predictions, name):
     rows = predictions[name]
-    (on_training, on_test), (line_on_training, line_on_test) = errors(rows), errors(predictions[LINEAR])
+    on_training, on_test = errors(rows)
+    line_on_training, line_on_test = errors(predictions[LINEAR])
     assert on_training < line_on_training and on_test < line_on_test
     assert rows.groupby(DRIVERS).prediction.nunique().max() == 1
 
@@ -159,7 +162,9 @@ def test_the_comparison_reports_the_errors_of_the_predictions(experiment, predic
         test, on_test = rows[rows.is_test], errors(rows)[1]
         r2 = 1 - on_test / test[PREVALENCE].var(ddof=0)
         spread = (folds.mean()[name], folds.std(ddof=0)[name])
-        expected.append((name, len(rows) - len(test), len(test), on_test, r2, *spread, name == best))
+        expected.append(
+            (name, len(rows) - len(test), len(test), on_test, r2, *spread, name == best)
+        )
     assert_same_rows(reports.comparison(experiment), expected)
 
 
@@ -186,7 +191,9 @@ def test_the_best_model_is_explained_and_set_against_the_truth(experiment, predi
 
     test = predictions[best.model].query("is_test")
     ends = (test[PREVALENCE].min(), test[PREVALENCE].max())
-    expected = [(best.model, *row, *ends) for row in tuples(test[["year", PREVALENCE, "prediction"]])]
+    expected = [
+        (best.model, *row, *ends) for row in tuples(test[["year", PREVALENCE, "prediction"]])
+    ]
     assert_same_rows(reports.actual_vs_predicted(experiment, ["year"]), expected)
 
 
@@ -204,7 +211,8 @@ def test_each_boosted_tree_corrects_a_tenth_of_its_leaves_mean_residual(experime
     (first, second, *_), weights = model.ensemble.trees, model.ensemble.treeWeights
     training = model.grid.locate(experiment.split().where("NOT is_test"))
     started = first.transform(training).withColumnRenamed("prediction", "start")
-    leaves = second.transform(started).groupBy("prediction").agg(F.avg(F.col(PREVALENCE) - F.col("start")))
+    mean_residual = F.avg(F.col(PREVALENCE) - F.col("start"))
+    leaves = second.transform(started).groupBy("prediction").agg(mean_residual)
     for step, residual in leaves.collect():
         assert step * weights[1] == pytest.approx(residual / 10, abs=1e-8)
 
@@ -218,7 +226,9 @@ def test_trees_depend_neither_on_layout_nor_on_test_targets(spark):
     for each in (first, second):
         each.trials([FOREST, BOOSTING], [each.test_fold])
     for name in (FOREST, BOOSTING):
-        assert_same_rows(*(each.predictions(name).select("id", "prediction") for each in (first, second)))
+        assert_same_rows(
+            *(each.predictions(name).select("id", "prediction") for each in (first, second))
+        )
 
 
 def test_a_linear_truth_is_explained_by_signed_coefficients(spark):
@@ -232,10 +242,11 @@ def test_ten_equal_training_rows_give_models_without_r2(spark):
     rows = pd.DataFrame({"a": [1.0] * 13, "b": 2.0, "y": 0.1})
     flat = experiment_on(spark, rows)
     assert_same_rows(
-        reports.comparison(flat), [(name, 10, 3, 0.0, None, None, None, name == LINEAR) for name in MODELS]
+        reports.comparison(flat),
+        [(name, 10, 3, 0.0, None, None, None, name == LINEAR) for name in MODELS],
     )
     assert {row.prediction for row in flat.predictions(FOREST).collect()} == {0.1}
-    assert experiment_on(spark, rows[:12]).comparison().isEmpty()
+    assert reports.comparison(experiment_on(spark, rows[:12])).isEmpty()
 
 
 def test_fact_models_are_tested_on_the_latest_year(spark, sample_dir):

@@ -1,11 +1,17 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from placewise.functions.statistics import pair_moments
-from placewise.operators.bootstrap import mean_bands, resampled, trend_band
-from placewise.operators.correlation import correlation_matrix, merge_moments, trend, wide_correlations
+from placewise.operators.bootstrap import BUNDLES, mean_bands, resampled, trend_band
+from placewise.operators.correlation import (
+    correlation_matrix,
+    merge_moments,
+    trend,
+    wide_correlations,
+)
 from placewise.operators.lookup import Lookup
 from placewise.operators.ranking import near_maximum, top_ranked
 from placewise.operators.shuffling import shuffled
@@ -27,7 +33,9 @@ def test_lookup_gives_each_row_its_match(spark, settings, limit, null_safe):
     values = {"hot": 1, None: 2, "a": 3, "b": 4, "unused": 5}
     rows = small_table(spark, zip(keys), "key string").repartition(6)
     with settings({"spark.sql.autoBroadcastJoinThreshold": limit}):
-        lookup = Lookup(small_table(spark, values.items(), "key string, value int"), ["key"], null_safe)
+        lookup = Lookup(
+            small_table(spark, values.items(), "key string, value int"), ["key"], null_safe
+        )
         expected = [(key, values.get(key) if null_safe or key else None) for key in keys]
         assert_same_rows(lookup.attach(rows), expected)
 
@@ -51,7 +59,13 @@ def test_lookup_spreads_the_copies_of_a_hot_row(spark, settings):
 
 
 def test_versions_are_chosen_by_all_order_columns(spark):
-    rows = [(None, 1, 9, "a"), (None, 2, 1, "b"), (None, 2, 2, None), ("k", 0, 0, "c"), ("k", 0, 0, "c")]
+    rows = [
+        (None, 1, 9, "a"),
+        (None, 2, 1, "b"),
+        (None, 2, 2, None),
+        ("k", 0, 0, "c"),
+        ("k", 0, 0, "c"),
+    ]
     table = small_table(spark, rows, "key string, day int, id int, value string")
     assert_same_rows(latest_per_key(table, ["key"], ["day", "id"]), [rows[2], rows[3]])
     assert_same_rows(earliest_per_key(table, ["key"], ["day", "id"]), [rows[0], rows[3]])
@@ -111,10 +125,16 @@ def test_ranks_ignore_noise_and_put_null_last(spark):
 
 @pytest.mark.parametrize(
     "values, expected",
-    [([50.0, 50.0, 49.01, 49.0, None], [50.0, 50.0, 49.01]), ([3.5, 3.43], [3.5]), ([0.0, -1.0], [])],
+    [
+        ([50.0, 50.0, 49.01, 49.0, None], [50.0, 50.0, 49.01]),
+        ([3.5, 3.43], [3.5]),
+        ([0.0, -1.0], []),
+    ],
 )
 def test_values_exactly_at_the_threshold_are_not_near_the_maximum(spark, values, expected):
-    assert_same_rows(near_maximum(small_table(spark, zip(values), "x double"), "x", 98), zip(expected))
+    assert_same_rows(
+        near_maximum(small_table(spark, zip(values), "x double"), "x", 98), zip(expected)
+    )
 
 
 def test_shuffled_positions_are_gapless_and_independent_of_layout(spark, settings):
@@ -151,7 +171,9 @@ def test_mean_bands_agree_with_drawing_rows_with_replacement(spark):
     assert bands["flat"][2:] == [0.1, 0.1]
     for name, values in groups.items():
         assert bands[name][:2] == pytest.approx([len(values), values.mean()])
-        assert_like_ideal_band(*bands[name][2:], chance.choice(values, (20000, len(values))).mean(1))
+        assert_like_ideal_band(
+            *bands[name][2:], chance.choice(values, (20000, len(values))).mean(1)
+        )
     relaid = mean_bands(table.repartition(5), "x", ["name"], ["id"])
     assert_same_rows(relaid, [(name, *rest) for name, rest in bands.items()])
 
@@ -162,7 +184,9 @@ def test_trend_band_agrees_with_drawing_points_with_replacement(spark):
     y = 60 - x / 2 + chance.normal(0, 5, 40)
     table = small_table(spark, zip(range(40), x, y), "id int, x double, y double")
     band = sorted(trend_band(table, "x", "y", ["id"]).collect())
-    lines = np.array([np.polyfit(x[pick], y[pick], 1) for pick in chance.integers(40, size=(20000, 40))])
+    lines = np.array(
+        [np.polyfit(x[pick], y[pick], 1) for pick in chance.integers(40, size=(20000, 40))]
+    )
 
     assert [row.grid_no for row in band] == list(range(100))
     assert [row.x for row in band] == pytest.approx(np.linspace(x.min(), x.max(), 100))
@@ -171,8 +195,28 @@ def test_trend_band_agrees_with_drawing_points_with_replacement(spark):
         assert_like_ideal_band(row.lower, row.upper, lines @ [row.x, 1])
 
 
+def test_bands_of_many_rows_per_bundle_agree_with_the_standard_error(spark):
+    chance, size = np.random.default_rng(6), 10 * BUNDLES
+    x = chance.uniform(10, 50, size)
+    y = 60 - x / 2 + chance.normal(0, 5, size)
+    table = spark.createDataFrame(pa.table({"all": [0] * size, "id": range(size), "x": x, "y": y}))
+
+    mean = mean_bands(table, "y", ["all"], ["id"]).first()
+    assert (mean.value_count, mean.mean_value) == pytest.approx((size, y.mean()))
+    ideal_means = chance.normal(y.mean(), y.std() / np.sqrt(size), 20000)
+    assert_like_ideal_band(mean.lower, mean.upper, ideal_means)
+
+    line, covariance = np.polyfit(x, y, 1, cov=True)
+    ideal_lines = chance.multivariate_normal(line, covariance, 20000)
+    for row in trend_band(table, "x", "y", ["id"]).collect():
+        assert row.fitted == pytest.approx(np.polyval(line, row.x))
+        assert_like_ideal_band(row.lower, row.upper, ideal_lines @ [row.x, 1])
+
+
 def test_trend_band_needs_two_distinct_x(spark):
-    table = small_table(spark, [(1, 2.0, 1.0), (2, 2.0, 5.0), (3, 4.0, 9.0)], "id int, x double, y double")
+    table = small_table(
+        spark, [(1, 2.0, 1.0), (2, 2.0, 5.0), (3, 4.0, 9.0)], "id int, x double, y double"
+    )
     assert trend_band(table.where("id < 3"), "x", "y", ["id"]).isEmpty()
     band = trend_band(table.where("id > 1"), "x", "y", ["id"]).collect()
     assert len(band) == 100

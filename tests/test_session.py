@@ -6,7 +6,9 @@ from placewise import workspace
 from placewise.session import broadcast_limit, concurrently
 
 
-@pytest.mark.parametrize("setting, size", [("10MB", 10 << 20), ("2k", 2048), ("77b", 77), ("-1", -1)])
+@pytest.mark.parametrize(
+    "setting, size", [("10MB", 10 << 20), ("2k", 2048), ("77b", 77), ("-1", -1)]
+)
 def test_the_broadcast_limit_is_read_in_any_unit(spark, settings, setting, size):
     with settings({"spark.sql.autoBroadcastJoinThreshold": setting}):
         assert broadcast_limit(spark) == size

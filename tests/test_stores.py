@@ -1,8 +1,7 @@
 import json
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from placewise.session import small_table
@@ -10,11 +9,9 @@ from placewise.stores.database import Database
 from placewise.stores.documents import DocumentStore
 from placewise.stores.landing import LandingStore
 from placewise.stores.tables import TableStore
-from tests.comparing import assert_same_rows
+from tests.comparing import JOB_FAILURE, assert_same_rows
 from tests.feeds import moment
 
-JOB_FAILURE = (PySparkException, Py4JJavaError)
-
 
 @pytest.fixture
 def tables(spark, tmp_path):
@@ -58,8 +55,13 @@ def test_a_table_can_be_replaced_by_rows_derived_from_it(spark, tables):
 def test_replacing_partitions_keeps_the_files_of_the_others(spark, tables):
     tables.create("facts", by_year(spark, ("a", 2020), ("b", 2021), ("c", None)), ["year"])
     kept = {file for file in tables.read("facts").inputFiles() if "year=2020" in file}
-    tables.replace_partitions("facts", by_year(spark, ("B", 2021), ("C", None), ("D", -1)), ["year"])
+    tables.replace_partitions(
+        "facts", by_year(spark, ("B", 2021), ("C", None), ("D", -1)), ["year"]
+    )
+    replaced = [folder.rsplit("/", 1)[1] for folder in tables.unused_folders()]
+    assert replaced == ["year=2021", "year=__HIVE_DEFAULT_PARTITION__"]
     tables.reclaim("facts")
+    assert tables.unused_folders() == []
     assert_same_rows(tables.read("facts"), [("a", 2020), ("B", 2021), ("C", None), ("D", -1)])
     assert kept and kept <= set(tables.read("facts").inputFiles())
 
@@ -75,6 +77,7 @@ def test_a_batch_is_appended_once(spark, tables):
 
 def test_names_are_never_taken_as_sql_or_paths(spark, tables):
     tables.create("kept", spark.range(1))
+    # Hostile names, made up for the test.
     for name in ["kept; DROP TABLE kept", "`kept`", "../kept", "default.kept", ""]:
         assert tables.drop(name) == "missing"
         with pytest.raises(ValueError, match="table name"):
@@ -148,11 +151,12 @@ def test_a_landed_name_is_never_stored_again(spark, tmp_path):
     assert landing.receive(first).where("action = 'stored'").isEmpty()
     later = landing.receive(deliveries((0, "a", "other"), (6, "b", "now")))
     assert_same_rows(later, [(0, "a", "skipped", None), (6, "b", "stored", 3)])
-    assert dict(landing.files().select("file_name", "content").collect()) == {"a": "é", "b": "now", "c": ""}
+    contents = dict(landing.files().select("file_name", "content").collect())
+    assert contents == {"a": "é", "b": "now", "c": ""}
 
 
 def test_a_database_table_appears_whole_or_not_at_all(spark):
-    database = Database.embedded(spark)
+    database = Database(spark, Database.embedded(spark).options, connections=8)
     with pytest.raises(JOB_FAILURE):
         database.create("numbers", failing_rows(spark))
     assert database.names() == []
@@ -167,6 +171,30 @@ def test_a_database_table_appears_whole_or_not_at_all(spark):
     assert [database.drop("numbers"), database.drop("numbers")] == ["dropped", "missing"]
 
 
+def test_rows_that_were_committed_twice_are_written_afresh(spark, monkeypatch):
+    database, surplus = Database.embedded(spark), iter([7, 0, 1, 1, 1])
+    write = database._write
+
+    def write_some_twice(table, rows):
+        return write(table, rows.union(rows.limit(next(surplus))))
+
+    monkeypatch.setattr(database, "_write", write_some_twice)
+    assert database.create("numbers", spark.range(20)) == "written"
+    assert_same_rows(database.read("numbers"), spark.range(20))
+    with pytest.raises(RuntimeError, match="did not arrive whole"):
+        database.create("others", spark.range(20))
+    assert database.names() == ["numbers"]
+
+
+def test_dropping_all_spares_the_tables_of_others(spark):
+    database = Database.embedded(spark)
+    spark.range(3).write.jdbc(database.options["url"], "theirs")
+    database.create("ours", spark.range(1))
+    assert [database.drop_all(), database.drop_all()] == ["dropped", "empty"]
+    assert database.names() == ["theirs"]
+    assert_same_rows(database.read("theirs"), spark.range(3))
+
+
 def test_the_database_comes_from_the_session_settings(spark, settings):
     assert Database.from_settings(spark) is None
     existing = Database.embedded(spark)

@@ -61,8 +61,16 @@ def run_with_a_crash(spark, tmp_path, query, streamed):
         (queries.stream_ingest_disability, sql.DISTINCT_FACTS, ["disability_raw"]),
         (queries.stream_prevalence, sql.CURRENT_PREVALENCE, ["disability_raw"]),
         (queries.stream_daily_load_counts, sql.DAILY_LOAD_COUNTS, ["disability_raw"]),
-        (queries.stream_education_correlation, sql.EDUCATION_CORRELATION_BY_YEAR, ["disability_raw"]),
-        (queries.stream_no_doctor_rates, sql.CURRENT_NO_DOCTOR_RATES, ["health_wide", "health_local"]),
+        (
+            queries.stream_education_correlation,
+            sql.EDUCATION_CORRELATION_BY_YEAR,
+            ["disability_raw"],
+        ),
+        (
+            queries.stream_no_doctor_rates,
+            sql.CURRENT_NO_DOCTOR_RATES,
+            ["health_wide", "health_local"],
+        ),
     ],
     ids=["facts", "prevalence", "load counts", "correlation", "no doctor"],
 )
@@ -71,7 +79,9 @@ def test_a_replayed_batch_counts_once(spark, tmp_path, odd_dir, query, statement
 
 
 def test_late_replies_never_replace_newer_ones_and_rejects_are_kept_once(spark, tmp_path, odd_dir):
-    latest = run_with_a_crash(spark, tmp_path, queries.stream_education_latest, ["education_payloads"])
+    latest = run_with_a_crash(
+        spark, tmp_path, queries.stream_education_latest, ["education_payloads"]
+    )
     assert_matches_sql(latest, sql.CURRENT_EDUCATION, odd_dir)
     rejects = StreamTarget.at(spark, tmp_path / "store").stores.quarantine.read("education_rejects")
     assert_matches_sql(rejects.drop("raw_text", "batch"), EDUCATION_REJECTS, odd_dir)
@@ -80,7 +90,9 @@ def test_late_replies_never_replace_newer_ones_and_rejects_are_kept_once(spark,
 def test_every_figure_is_scored_once_and_by_one_model(spark, tmp_path, odd_dir):
     scores = run_with_a_crash(spark, tmp_path, queries.stream_fact_scoring, ["disability_raw"])
     in_one_go = queries.stream_fact_scoring(spark, odd_dir)
-    assert_same_rows(scores.select("row_id", "data_value"), in_one_go.select("row_id", "data_value"))
+    assert_same_rows(
+        scores.select("row_id", "data_value"), in_one_go.select("row_id", "data_value")
+    )
     places = scores.select("year", "state_name", "prediction").distinct()
     assert places.count() == places.drop("prediction").distinct().count()
 
@@ -99,7 +111,8 @@ def test_a_running_stream_follows_the_feed_and_clears_up_behind_itself(spark, tm
     tables = target.stores.tables
     current = tables.sql(f"SELECT year, * EXCEPT (year) FROM {jobs.PREVALENCE_TABLE}")
     assert_matches_sql(current, sql.CURRENT_PREVALENCE, odd_dir)
-    assert len(tables.unused_folders()) == 1
+    superseded_writes = {folder.split("/year=")[0] for folder in tables.unused_folders()}
+    assert len(superseded_writes) == 1
 
 
 def test_a_stream_refuses_to_go_on_without_its_table(spark, tmp_path):
