@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placewise.operators.versions import latest_per_key
+from placewise.operators.versions import latest_per_key, merge_latest
 from placewise.sources import education
 from placewise.sources.disability import FACT_TABLE, FIGURE_KEY
 from placewise.sources.education import ARRIVAL_ORDER, PERCENT
@@ -19,13 +21,15 @@ CURRENT_EDUCATION_TABLE = "education_current"
 EDUCATION_KEY = ["year", "state"]
 
 
-def stored_in_years_of(tables: TableStore, name: str, changes: DataFrame) -> DataFrame:
-    """The rows of a table that is partitioned by year, for just the years that ``changes`` has."""
-    years = {row.year for row in changes.select("year").distinct().collect()}
-    touched = F.col("year").isin(years - {None})
-    if None in years:
-        touched |= F.col("year").isNull()
-    return tables.read(name).where(touched)
+def rows_by_year(rows: DataFrame) -> dict[int | None, int]:
+    """The number of rows that go to each partition of a table that is partitioned by year."""
+    return dict(rows.groupBy("year").count().collect())
+
+
+def in_years(years: Collection[int | None]) -> Column:
+    """Whether a row is in one of ``years``, as a condition that prunes partitions."""
+    is_listed = F.col("year").isin([year for year in years if year is not None])
+    return is_listed | F.col("year").isNull() if None in years else is_listed
 
 
 def replace_year(tables: TableStore, facts: DataFrame, year: int) -> None:
@@ -44,9 +48,12 @@ def merge_revisions(tables: TableStore, facts: DataFrame) -> None:
     come in any order, or twice. Only the years that the batch touches are rewritten.
     """
     if tables.exists(FACT_TABLE):
-        require_columns(tables.read(FACT_TABLE), REVISION_ORDER, FACT_TABLE)
-        facts = facts.unionByName(stored_in_years_of(tables, FACT_TABLE, facts))
-    latest = latest_per_key(facts, FIGURE_KEY, REVISION_ORDER)
+        sizes = rows_by_year(facts)
+        stored = tables.read(FACT_TABLE).where(in_years(sizes))
+        require_columns(stored, REVISION_ORDER, FACT_TABLE)
+        latest = merge_latest(stored, facts, sum(sizes.values()), FIGURE_KEY, REVISION_ORDER)
+    else:
+        latest = latest_per_key(facts, FIGURE_KEY, REVISION_ORDER)
     tables.replace_partitions(FACT_TABLE, latest, ["year"])
 
 

@@ -12,7 +12,7 @@ from placewise.session import broadcast_limit, shuffle_partitions
 from placewise.workspace import materialize
 
 # Generous room for a field's slot, a small struct and its share of the hash table.
-_BYTES_PER_FIELD = 32
+BYTES_PER_FIELD = 32
 
 
 def join_on(
@@ -27,7 +27,7 @@ def join_on(
 
 def _row_bytes(table: DataFrame) -> Column:
     texts = [name for name, kind in table.dtypes if kind == "string"]
-    return F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(table.columns)
+    return F.octet_length(F.concat_ws("", *texts)) + BYTES_PER_FIELD * len(table.columns)
 
 
 class Lookup:
@@ -46,7 +46,7 @@ class Lookup:
         self.null_safe = null_safe
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """``rows`` with the table's other columns, by a 'left' or an 'inner' join."""
+        """``rows`` with the table's other columns, by a 'left' or 'inner' join, or 'left_semi'."""
         if self.size_bytes <= broadcast_limit(rows.sparkSession):
             return join_on(rows, F.broadcast(self.table), self.keys, how, self.null_safe)
 

@@ -11,6 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placewise.operators.lookup import BYTES_PER_FIELD
+from placewise.session import broadcast_limit
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes last by the ``order`` columns, in which null is lowest."""
@@ -22,6 +25,27 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return _one_per_key(rows, keys, order, F.min)
 
 
+def merge_latest(
+    stored: DataFrame,
+    changes: DataFrame,
+    change_count: int,
+    keys: Sequence[str],
+    order: Sequence[str],
+) -> DataFrame:
+    """:func:`latest_per_key` of both tables together, where ``stored`` has one row per key.
+
+    If the key hashes of ``change_count`` rows fit a broadcast, the stored rows that no change
+    touches are not shuffled. A row whose hash matches by chance merely takes the long way.
+    """
+    if change_count * BYTES_PER_FIELD > broadcast_limit(stored.sparkSession):
+        return latest_per_key(stored.unionByName(changes), keys, order)
+    changed = F.broadcast(changes.select(F.xxhash64(*keys).alias("_changed")))
+    is_changed = F.xxhash64(*keys) == F.col("_changed")
+    contested = stored.join(changed, is_changed, "left_semi").unionByName(changes)
+    untouched = stored.join(changed, is_changed, "left_anti")
+    return untouched.unionByName(latest_per_key(contested, keys, order))
+
+
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:

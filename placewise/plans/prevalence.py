@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.functions.statistics import weighted_mean
+from placewise.operators.lookup import Lookup
 from placewise.operators.ranking import top_ranked
 from placewise.sources.disability import in_prevalence_stratum
 
@@ -84,9 +85,8 @@ def top_listed_states(
     facts: DataFrame, state_list: DataFrame, count: int = TOP_PLACES
 ) -> DataFrame:
     """Each year's states with the highest prevalence; other places and misspellings stay out."""
-    states = state_list.where(F.col("kind") == "state").select(*PLACE)
-    # Spark moves the join ahead of the aggregate if, and only if, it can broadcast the list.
-    place_years = place_years_of(facts).join(states, PLACE, "left_semi")
+    states = Lookup(state_list.where(F.col("kind") == "state").select(*PLACE), PLACE)
+    place_years = place_years_of(states.attach(facts, "left_semi"))
     known = place_years.dropna(subset=["year", PREVALENCE])
     ranked = top_ranked(known, PREVALENCE, ["state_name", "state"], count, by=YEAR)
     return ranked.select("year", "place_rank", *PLACE, PREVALENCE)

@@ -8,7 +8,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 from placewise.functions.text import clean_header
 
 # RFC 4180: quotes are escaped by doubling them, and white space belongs to the field.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+# With column pruning, the parser would overlook a record that has too few or too many fields.
+_STRICT = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
 
 
 def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
@@ -26,9 +34,7 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     header = [name or "" for name in first_record]
     clean_header(header)
     schema = StructType([StructField(name, StringType()) for name in header])
-    return spark.read.options(**options).csv(
-        path, schema=schema, header=True, enforceSchema=False, mode="FAILFAST"
-    )
+    return spark.read.options(**options, **_STRICT).csv(path, schema=schema)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
@@ -36,9 +42,10 @@ def read_csv_inferred(spark: SparkSession, path: str, multiline: bool = True) ->
 
     Inference costs a further pass over the data, and a single stray value makes a column text.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline)
     header = read_csv(spark, path, multiline).columns
-    rows = reader.csv(path, header=True, inferSchema=True, enforceSchema=False, mode="FAILFAST")
+    rows = spark.read.options(**_DIALECT, **_STRICT, multiLine=multiline).csv(
+        path, inferSchema=True
+    )
     return rows.toDF(*clean_header(header))
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from placewise.ingest.updates import stored_in_years_of
+from placewise.ingest.updates import in_years, rows_by_year
 from placewise.operators.lookup import join_on
 from placewise.sources.feeds import stream_feed
 from placewise.stores import Stores
@@ -102,7 +102,7 @@ class StreamTarget:
             # What the last batch replaced goes only now, when its readers have had time to end.
             tables.reclaim(table)
             with staged(tables.spark, batch) as changed:
-                stored = stored_in_years_of(tables, table, changed)
+                stored = tables.read(table).where(in_years(rows_by_year(changed)))
                 unchanged = join_on(stored, changed.select(*keys), keys, "left_anti")
                 tables.replace_partitions(table, unchanged.unionByName(changed), ["year"])
 

@@ -72,6 +72,7 @@ AWKWARD_NUMBERS = [
 BORDER_INTEGERS = ["2147483647.9", "2147483648", "-2147483648.9", "-2147483649", "3000000000"]
 AWKWARD_TEXTS = [
     *(None, "", " ", " padded ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', "#note"),
+    'nul\0"quote',
     *("two\nlines", "two\r\nlines", "cr\ronly", "\n", "null", "Île", "île", "😀", "long " * 9000),
 ]
 PLACES = [

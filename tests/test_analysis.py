@@ -177,8 +177,9 @@ def test_a_year_without_named_places_is_still_covered(spark, tmp_path):
     [
         (queries.facts_with_drivers, sql.FACTS_WITH_DRIVERS),
         (queries.fact_zscores, sql.FACT_Z_SCORES),
+        (queries.top_states_by_year, sql.TOP_STATES_BY_YEAR),
     ],
-    ids=["drivers", "z-scores"],
+    ids=["drivers", "z-scores", "listed states"],
 )
 def test_row_level_results_hold_when_nothing_may_be_broadcast(
     spark, settings, odd_dir, query, statement

@@ -78,6 +78,12 @@ def test_a_faulty_source_stops_the_load(stores, tmp_path, text, error):
     assert stores.tables.names() == []
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_cut_record_is_noticed_even_if_its_lost_fields_are_not_read(spark, tmp_path, multiline):
+    with pytest.raises(JOB_FAILURE):
+        read_csv(spark, csv_file(tmp_path, "a,b,c\n1,2,3\n4,5"), multiline).select("a").collect()
+
+
 def test_files_with_another_header_are_not_mixed_in(spark, tmp_path):
     csv_file(tmp_path, "a,b\n1,2\n", "one.csv")
     csv_file(tmp_path, "b,a\n2,1\n", "two.csv")
@@ -193,11 +199,13 @@ def test_reloading_a_year_is_repeatable_and_can_empty_it(spark, stores, odd_dir)
     assert_same_rows(tables.read("disability_stats").select(*FACT_COLUMNS), others)
 
 
-def test_revisions_merge_alike_in_any_order_and_twice(spark, stores, odd_dir):
+@pytest.mark.parametrize("limit", ["10MB", "-1"])
+def test_revisions_merge_alike_in_any_order_and_twice(spark, settings, stores, odd_dir, limit):
     facts = FeedStudy(spark, odd_dir).facts("published_at", "row_id")
     late, early = "year(published_at) >= 2022", "year(published_at) < 2022"
-    for batch in (late, f"{early} AND year IS NULL", early, "false", late):
-        updates.merge_revisions(stores.tables, facts.where(batch))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": limit}):
+        for batch in (late, f"{early} AND year IS NULL", early, "false", late):
+            updates.merge_revisions(stores.tables, facts.where(batch))
     merged = stores.tables.read("disability_stats").select("row_id", *FACT_COLUMNS)
     assert_matches_sql(merged, ingest_sql.LATEST_FACT_VERSIONS, odd_dir)
 
