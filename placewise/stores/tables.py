@@ -64,13 +64,7 @@ class TableStore:
         digest = hashlib.sha256(self.location.encode()).hexdigest()[:16]
         self.database = database or f"placewise_{digest}"
         self._own_folders: dict[str, set[str]] = defaultdict(set)
-        spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :location",
-            {"database": quoted(self.database), "location": self.location},
-        )
-        found = spark.catalog.getDatabase(quoted(self.database)).locationUri
-        if self.location not in (found, unquote(found)):
-            raise ValueError(f"database {self.database} lies at {found}, not at {self.location}")
+        self._open_database()
 
     def names(self) -> list[str]:
         """The finished tables, sorted."""
@@ -191,6 +185,21 @@ class TableStore:
                 file_system.delete(path, True)
                 own.discard(folder)
 
+    def _open_database(self) -> None:
+        database = quoted(self.database)
+        if self.spark.catalog.databaseExists(database):
+            found = self.spark.catalog.getDatabase(database).locationUri
+            if self.location not in (found, unquote(found)):
+                raise ValueError(f"database {database} lies at {found}, not at {self.location}")
+        elif subfolders(self.spark, self.location):
+            # With the wrong metastore, every table would seem missing and every folder unused.
+            raise ValueError(f"{self.location} holds tables that this catalog does not know")
+        else:
+            self.spark.sql(
+                "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :location",
+                {"database": database, "location": self.location},
+            )
+
     def _unused_folders(self, name: str) -> list[str]:
         files = self.read(name).inputFiles() if self.exists(name) else []
         leaves = {unquote(file).rsplit("/", 1)[0] for file in files}

@@ -14,7 +14,7 @@ from placewise.sources.feeds import stream_feed
 from placewise.stores import Stores
 from placewise.stores.names import WRITTEN
 from placewise.stores.tables import TableStore
-from placewise.workspace import staged
+from placewise.workspace import staged, subfolders
 
 
 def batch_name(batch_id: int) -> str:
@@ -58,8 +58,14 @@ class StreamTarget:
         output_mode: str = "append",
         store: TableStore | None = None,
     ) -> StreamingQuery:
-        """Start the stream that feeds ``table``. ``write`` must bear seeing a batch twice."""
-        store = store or self.stores.tables
+        """Start the stream that feeds ``table``. ``write`` must bear seeing a batch twice.
+
+        A table and its progress belong together. With only one of them, rows would be lost or
+        counted twice, so that is an error.
+        """
+        store, progress = store or self.stores.tables, f"{self.progress_dir}/{table}"
+        if store.exists(table) and not subfolders(store.spark, progress):
+            raise RuntimeError(f"table {table} has no progress in {progress}; drop it first")
 
         def guarded(batch: DataFrame, batch_id: int) -> None:
             if batch_id > 0 and not store.exists(table):
@@ -71,7 +77,7 @@ class StreamTarget:
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(guarded)
             .trigger(**trigger)
-            .start(checkpointLocation=f"{self.progress_dir}/{table}")
+            .start(checkpointLocation=progress)
         )
 
     def append(

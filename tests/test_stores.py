@@ -95,6 +95,12 @@ def test_dropping_all_stays_within_the_store(spark, tables, tmp_path):
         TableStore(spark, tmp_path / "elsewhere", database=neighbour.database)
 
 
+def test_a_store_that_the_catalog_does_not_know_is_refused(spark, tables):
+    tables.create("numbers", spark.range(1))
+    with pytest.raises(ValueError, match="does not know"):
+        TableStore(spark, tables.location, database="stranger")
+
+
 def test_only_folders_of_the_same_run_are_removed(spark, tmp_path):
     TableStore(spark, tmp_path).create("earlier", spark.range(1))
     tables = TableStore(spark, tmp_path)

@@ -125,3 +125,11 @@ def test_a_stream_refuses_to_go_on_without_its_table(spark, tmp_path):
         await_all(jobs.track_prevalence(raw, target))
     await_all(jobs.track_prevalence(raw, replace(target, progress_dir=str(tmp_path / "new"))))
     assert target.stores.tables.names() == [jobs.PREVALENCE_TABLE]
+
+
+def test_a_stream_refuses_to_start_afresh_on_a_filled_table(spark, tmp_path, odd_dir):
+    target = StreamTarget.at(spark, tmp_path / "store")
+    queries.stream_ingest_disability(spark, odd_dir, target)
+    without_progress = replace(target, progress_dir=str(tmp_path / "new"))
+    with pytest.raises(RuntimeError, match="has no progress"):
+        queries.stream_ingest_disability(spark, odd_dir, without_progress)
