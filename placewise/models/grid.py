@@ -12,7 +12,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placewise.functions.statistics import weighted_mean
@@ -39,12 +39,17 @@ _MOST_TASKS = 64
 
 
 def _quantile_bins(scored: DataFrame, scores: Sequence[str]) -> Bucketizer:
-    """Bins of about equal size for each of the whole-numbered ``scores``."""
+    """Bins for each of the whole-numbered ``scores``, narrow where the rows are dense.
+
+    A value counts by the square root of its rows, so that a hot one does not use up the bins.
+    """
+    values = scored.unpivot([], list(scores), "score", "value").groupBy("score", "value").count()
     shares = [number / BINS for number in range(1, BINS)]
-    quantiles = scored.agg(*(F.percentile(score, shares) for score in scores)).first()
+    quantiles = F.percentile("value", shares, frequency=F.ceil(F.sqrt("count")))
+    edges = dict(values.groupBy("score").agg(quantiles).collect())
     splits = [
-        [-math.inf, *sorted({math.floor(edge) + 0.5 for edge in edges}), math.inf]
-        for edges in quantiles
+        [-math.inf, *sorted({math.floor(edge) + 0.5 for edge in edges[score]}), math.inf]
+        for score in scores
     ]
     bins = [f"{score}_bin" for score in scores]
     return Bucketizer(splitsArray=splits, inputCols=list(scores), outputCols=bins)
@@ -93,16 +98,31 @@ class Grid:
 
     def cell_examples(self, folds: Collection[int]) -> DataFrame:
         """A training set with one weighted example per cell."""
-        return self._examples(folds, self._cell, _CELLS_PER_TASK)
+        return self._laid_out(self._summed(folds, self._cell), self._cell, _CELLS_PER_TASK)
 
     def bundle_examples(self, folds: Collection[int]) -> DataFrame:
-        """A training set with one weighted example per bundle, for learners that resample."""
-        return self._examples(folds, [*self._cell, "bundle"], _BUNDLES_PER_TASK)
+        """A training set with a weighted example per bundle, for learners that resample.
+
+        All copies of a row share a bundle, and a third of the resamples would miss them however
+        many they are. So a bundle with several shares of its cell is cut into as many parts.
+        """
+        keys = [*self._cell, "bundle"]
+        cell_weight = F.sum("weight").over(Window.partitionBy(*self._cell))
+        shares = F.floor(F.col("weight") * BUNDLES_PER_CELL / cell_weight)
+        parts = (
+            self._summed(folds, keys)
+            .withColumn("parts", F.greatest(F.least(shares, "weight"), F.lit(1)))
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumn("weight", F.expr("(weight + part) DIV parts"))
+        )
+        return self._laid_out(parts, [*keys, "part"], _BUNDLES_PER_TASK)
 
-    def _examples(self, folds: Collection[int], keys: Sequence[str], per_task: int) -> DataFrame:
+    def _summed(self, folds: Collection[int], keys: Sequence[str]) -> DataFrame:
         label = F.round(weighted_mean("label", "weight"), 9)
         groups = self.bundles(folds).groupBy(*keys)
-        examples = groups.agg(F.sum("weight").alias("weight"), label.alias("label"))
+        return groups.agg(F.sum("weight").alias("weight"), label.alias("label"))
+
+    def _laid_out(self, examples: DataFrame, keys: Sequence[str], per_task: int) -> DataFrame:
         # MLlib seeds its resampling by partition and position, so the layout decides the model
         # and must depend on nothing but the examples.
         tasks = min(math.ceil(examples.count() / per_task), _MOST_TASKS)

@@ -231,6 +231,17 @@ def test_trees_depend_neither_on_layout_nor_on_test_targets(spark):
         )
 
 
+def test_copies_of_one_row_reach_every_tree_and_leave_the_bins_to_the_others(spark):
+    rows = pd.DataFrame(np.random.default_rng(6).normal(size=(1000, 3)), columns=["a", "b", "y"])
+    rows = rows.assign(id=rows.index, fold=rows.index % 6)
+    copies = pd.DataFrame({"a": [0.0] * 3000, "b": 0.0, "y": 50.0, "id": -1, "fold": 1})
+    table = spark.createDataFrame(pd.concat([rows, copies]))
+    forest = Experiment(table, ["a", "b"], "y", ["id"]).tested(FOREST).model
+    assert forest.predict(table.where("id = -1")).first().prediction == pytest.approx(50, abs=0.5)
+    bins = {row.features[0] for row in forest.grid.locate(table).collect()}
+    assert len(bins) >= 30
+
+
 def test_a_linear_truth_is_explained_by_signed_coefficients(spark):
     rows = pd.DataFrame(np.random.default_rng(5).normal(size=(60, 2)), columns=["a", "b"])
     experiment = experiment_on(spark, rows.assign(y=rows.b - 5 * rows.a))
