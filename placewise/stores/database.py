@@ -28,6 +28,7 @@ logger = logging.getLogger(__name__)
 # Session settings that start like this are taken as JDBC options: url, user, password and so on.
 SETTINGS_PREFIX = "spark.placewise.jdbc."
 
+CONNECTIONS = 8
 WRITE_ATTEMPTS = 3
 
 _CATALOG_CLASS = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
@@ -35,6 +36,14 @@ _CATALOG_CLASS = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCa
 # Numbers the equal slices in which a table was written, so that it can be read the same way.
 _SLICE = "load_slice"
 
+# Derby's defaults suit small transactions, and flush its log and pages far too often for a load.
+_DERBY_FOR_BULK_LOADS = {
+    "derby.storage.logSwitchInterval": 128_000_000,
+    "derby.storage.checkpointInterval": 128_000_000,
+    "derby.storage.logBufferSize": 4_000_000,
+    "derby.storage.pageCacheSize": 4_000,
+}
+
 
 class Database:
     """A database reached through the caller's JDBC ``options``. Its errors are raised.
@@ -42,7 +51,9 @@ class Database:
     At most ``connections`` tasks talk to it at a time.
     """
 
-    def __init__(self, spark: SparkSession, options: Mapping[str, str], connections: int = 8):
+    def __init__(
+        self, spark: SparkSession, options: Mapping[str, str], connections: int = CONNECTIONS
+    ):
         self.spark = spark
         self.options = {"batchsize": "10000", "fetchsize": "10000", **options}
         self.connections = connections
@@ -59,7 +70,7 @@ class Database:
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        connections = int(options.pop("numPartitions", 8))
+        connections = int(options.pop("numPartitions", CONNECTIONS))
         return cls(spark, options, connections) if options else None
 
     @classmethod
@@ -69,9 +80,10 @@ class Database:
         if not is_single_process(spark) or folder.scheme != "file":
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
         properties = spark.sparkContext._jvm.System.getProperties()
-        properties.putIfAbsent("derby.stream.error.file", f"{folder.path}/derby.log")
-        # Derby's writers wait for each other, and each further reader scans the whole table.
-        return cls(spark, {"url": f"jdbc:derby:{folder.path}/database;create=true"}, connections=2)
+        log_file = {"derby.stream.error.file": f"{folder.path}/derby.log"}
+        for key, value in (_DERBY_FOR_BULK_LOADS | log_file).items():
+            properties.putIfAbsent(key, str(value))
+        return cls(spark, {"url": f"jdbc:derby:{folder.path}/database;create=true"})
 
     def names(self) -> list[str]:
         """The finished user tables, sorted."""
