@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from placewise.ingest import loads, updates
 from placewise.ingest.deliveries import audit_files, land_and_load
 from placewise.plans import quality
-from placewise.plans.mart import MartParts, build_mart
+from placewise.plans.mart import MartParts, compact_mart, published_mart
 from placewise.plans.prevalence import YEAR, prevalence_by
 from placewise.session import small_table
 from placewise.sources import deliveries, education
@@ -180,7 +180,7 @@ def stored_analysis_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     loads.load_feeds(stores, feeds)
     stores.tables.create(EDUCATION_TABLE, _education_table(stores))
     stores.tables.create(LOCAL_HEALTH_TABLE, long_cells(feeds.feed("health_local")))
-    return build_mart(MartParts.of(StoredStudy(stores.tables)))
+    return published_mart(compact_mart(MartParts.of(StoredStudy(stores.tables))))
 
 
 def table_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

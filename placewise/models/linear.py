@@ -125,10 +125,13 @@ class LinearModel:
         return cls.from_table(spark.read.json(path, schema=_SAVED_MODEL, mode="FAILFAST"))
 
 
-def fit_on_all(rows: DataFrame, features: Sequence[str], target: str) -> LinearModel | None:
-    """The model of all rows without nulls; ``None`` if they are too few."""
+def fit_on_all(
+    rows: DataFrame, features: Sequence[str], target: str, copies: str | None = None
+) -> LinearModel | None:
+    """The model of all rows without nulls, each ``copies`` times; ``None`` if they are too few."""
     columns = [*features, target]
-    training = pooled(moments_by(rows.dropna(subset=columns), columns, F.lit(True)).values())
+    complete = rows.dropna(subset=columns)
+    training = pooled(moments_by(complete, columns, F.lit(True), copies).values())
     return LinearModel.fit(features, training) if is_enough(training) else None
 
 
@@ -141,10 +144,12 @@ def coefficient_table(spark: SparkSession, model: LinearModel | None) -> DataFra
     return small_table(spark, terms, "term string, coefficient double, standardized double")
 
 
-def holdout_by_year(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+def holdout_by_year(
+    rows: DataFrame, features: Sequence[str], target: str, copies: str | None = None
+) -> DataFrame:
     """Per year: the errors of the model of all other years; null if that is not well defined."""
     columns = [*features, target]
-    years = moments_by(rows.dropna(subset=columns), columns, "year")
+    years = moments_by(rows.dropna(subset=columns), columns, "year", copies)
     results = []
     for year, test in years.items():
         training = pooled(moments for other, moments in years.items() if other != year)

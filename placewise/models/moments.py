@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -60,19 +61,25 @@ def pooled(parts: Iterable[Moments]) -> Moments | None:
     )
 
 
-def moments_by(rows: DataFrame, columns: Sequence[str], group: Column | str) -> dict[int, Moments]:
-    """The moments of ``columns``, which hold no nulls, for each of a few groups, in one pass."""
+def moments_by(
+    rows: DataFrame, columns: Sequence[str], group: Column | str, copies: str | None = None
+) -> dict[int, Moments]:
+    """The moments of ``columns``, which hold no nulls, for each of a few groups, in one pass.
+
+    The column ``copies``, if given, says how often each row counts, and has few distinct values.
+    """
     names = [quoted(name) for name in columns]
 
     def each(aggregate: str) -> Column:
         return F.expr(f"array({', '.join(f'{aggregate}({name})' for name in names)})")
 
     products = ", ".join(f"covar_pop({min(a, b)}, {max(a, b)})" for a in names for b in names)
-    summary = rows.groupBy(group).agg(
+    summary = rows.groupBy(group, copies or F.lit(1).alias("once")).agg(
         F.count("*"), each("avg"), F.expr(f"array({products})"), each("min"), each("max")
     )
-    square = (len(names), len(names))
-    return {
-        key: Moments(count, np.array(mean), np.reshape(flat, square), np.array(low), np.array(high))
-        for key, count, mean, flat, low, high in sorted(summary.collect())
-    }
+    parts = defaultdict(list)
+    for key, times, count, *arrays in sorted(summary.collect()):
+        mean, covariances, low, high = map(np.array, arrays)
+        covariance = covariances.reshape(len(names), len(names))
+        parts[key].append(Moments(count * times, mean, covariance, low, high))
+    return {key: pooled(moments) for key, moments in parts.items()}

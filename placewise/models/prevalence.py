@@ -9,22 +9,31 @@ from placewise.models import reports
 from placewise.models.experiment import Experiment, deal_folds, scored
 from placewise.models.linear import LinearModel, coefficient_table, fit_on_all, holdout_by_year
 from placewise.plans.facts import DriverLookup
-from placewise.plans.mart import DRIVERS, MEASURES, ROW_KEY, MartParts, keyed_mart
+from placewise.plans.mart import (
+    COPIES,
+    DRIVERS,
+    MEASURES,
+    ROW_KEY,
+    MartParts,
+    compact_mart,
+    keyed_mart,
+)
 from placewise.plans.prevalence import NAME_YEAR, PREVALENCE
 from placewise.plans.report import write_results
 from placewise.sources.study import Study
+from placewise.workspace import materialize
 
 SAVED_MODEL = "linear_model"
 
 
-def mart_folds(study: Study) -> DataFrame:
+def mart_folds(compact: DataFrame) -> DataFrame:
     """The mart rows that have all four measures, dealt into test rows and five training folds."""
-    return deal_folds(keyed_mart(MartParts.of(study)).dropna(subset=MEASURES), ROW_KEY)
+    return deal_folds(keyed_mart(compact.dropna(subset=MEASURES)), ROW_KEY)
 
 
-def mart_experiment(study: Study) -> Experiment:
+def mart_experiment(compact: DataFrame) -> Experiment:
     """Predicting a place's yearly prevalence, tested on a random fifth of the mart."""
-    return Experiment(mart_folds(study), DRIVERS, PREVALENCE, ROW_KEY)
+    return Experiment(mart_folds(compact), DRIVERS, PREVALENCE, ROW_KEY)
 
 
 def fact_experiment(study: Study) -> Experiment:
@@ -34,19 +43,29 @@ def fact_experiment(study: Study) -> Experiment:
     return Experiment(rows, DRIVERS, "data_value", ["row_id"], test_fold=None)
 
 
-def save_mart_model(mart: DataFrame, path: str) -> LinearModel | None:
-    """Fit the linear model on the whole mart, save it, and return it as it loads from ``path``."""
-    model = fit_on_all(mart, DRIVERS, PREVALENCE)
+def mart_model(compact: DataFrame) -> LinearModel | None:
+    """The linear model of all mart rows that have the four measures."""
+    return fit_on_all(compact, DRIVERS, PREVALENCE, COPIES)
+
+
+def mart_holdout(compact: DataFrame) -> DataFrame:
+    """Per year of the mart: the errors of the linear model of all other years."""
+    return holdout_by_year(compact, DRIVERS, PREVALENCE, COPIES)
+
+
+def save_mart_model(compact: DataFrame, path: str) -> LinearModel | None:
+    """Fit :func:`mart_model`, save it, and return it as it loads from ``path``."""
+    model = mart_model(compact)
     if model is None:
         return None
-    model.save(mart.sparkSession, path)
-    return LinearModel.load(mart.sparkSession, path)
+    model.save(compact.sparkSession, path)
+    return LinearModel.load(compact.sparkSession, path)
 
 
-def estimate_missing(mart: DataFrame, model: LinearModel | None) -> DataFrame:
+def estimate_missing(compact: DataFrame, model: LinearModel | None) -> DataFrame:
     """The mart rows that have all drivers but no prevalence, with an estimate of it."""
-    gaps = mart.where(F.col(PREVALENCE).isNull()).dropna(subset=DRIVERS)
-    return scored(gaps.select(*NAME_YEAR, *DRIVERS), model)
+    gaps = compact.where(F.col(PREVALENCE).isNull()).dropna(subset=DRIVERS)
+    return scored(keyed_mart(gaps).select(*NAME_YEAR, *DRIVERS), model)
 
 
 def write_model_report(study: Study, output_dir: str) -> DataFrame:
@@ -54,8 +73,9 @@ def write_model_report(study: Study, output_dir: str) -> DataFrame:
 
     The linear model of the whole mart is saved as well, for scoring.
     """
-    experiment = mart_experiment(study)
-    model = save_mart_model(experiment.rows, f"{output_dir}/{SAVED_MODEL}")
+    compact = materialize(compact_mart(MartParts.of(study)))
+    experiment = mart_experiment(compact)
+    model = save_mart_model(compact, f"{output_dir}/{SAVED_MODEL}")
     stored = write_results(
         experiment.spark,
         output_dir,
@@ -65,6 +85,6 @@ def write_model_report(study: Study, output_dir: str) -> DataFrame:
         actual_vs_predicted=reports.actual_vs_predicted(experiment, NAME_YEAR),
         boosting_loss_curve=reports.loss_curve(experiment),
         linear_coefficients=coefficient_table(experiment.spark, model),
-        year_holdout_validation=holdout_by_year(experiment.rows, DRIVERS, PREVALENCE),
+        year_holdout_validation=mart_holdout(compact),
     )
     return stored["model_comparison"]

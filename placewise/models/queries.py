@@ -7,25 +7,25 @@ from pyspark.sql import functions as F
 
 from placewise.models import linear, prevalence, reports
 from placewise.models.experiment import BOOSTING, FOREST, LINEAR, TEST_FOLD, Experiment
-from placewise.plans.mart import DRIVER_SCORES, DRIVERS, MEASURES, MartParts, build_mart
-from placewise.plans.prevalence import NAME_YEAR, PREVALENCE
+from placewise.plans.mart import DRIVER_SCORES, MEASURES, MartParts, compact_mart
+from placewise.plans.prevalence import NAME_YEAR
 from placewise.sources.study import FeedStudy
 from placewise.workspace import materialize, scratch_folder
 
 _SPLIT_COLUMNS = [*NAME_YEAR, *MEASURES, "is_test"]
 
 
-def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_mart(MartParts.of(FeedStudy(spark, data_dir)))
+def _compact_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compact_mart(MartParts.of(FeedStudy(spark, data_dir)))
 
 
 def _experiment(spark: SparkSession, data_dir: str) -> Experiment:
-    return prevalence.mart_experiment(FeedStudy(spark, data_dir))
+    return prevalence.mart_experiment(_compact_mart(spark, data_dir))
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete mart rows, exactly a fifth of them marked for testing, the same on every run."""
-    folds = prevalence.mart_folds(FeedStudy(spark, data_dir))
+    folds = prevalence.mart_folds(_compact_mart(spark, data_dir))
     return folds.withColumn("is_test", F.col("fold") == TEST_FOLD).select(*_SPLIT_COLUMNS)
 
 
@@ -82,19 +82,19 @@ def fact_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far prevalence moves per unit, and per standard deviation, of each driver."""
-    model = linear.fit_on_all(_mart(spark, data_dir), DRIVERS, PREVALENCE)
+    model = prevalence.mart_model(_compact_mart(spark, data_dir))
     return linear.coefficient_table(spark, model)
 
 
 def year_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the linear model predicts each year when it is trained on the others."""
-    return linear.holdout_by_year(_mart(spark, data_dir), DRIVERS, PREVALENCE)
+    return prevalence.mart_holdout(_compact_mart(spark, data_dir))
 
 
 def score_missing_prevalence(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Estimates for places and years without a published prevalence, by the saved linear model."""
-    mart = materialize(_mart(spark, data_dir))
+    mart = materialize(_compact_mart(spark, data_dir))
     model_dir = model_dir or f"{scratch_folder(spark)}/{prevalence.SAVED_MODEL}"
     return prevalence.estimate_missing(mart, prevalence.save_mart_model(mart, model_dir))

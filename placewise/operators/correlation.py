@@ -44,11 +44,25 @@ def correlate(rows: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFr
     return trend(rows, x, y, by).drop("slope", "intercept")
 
 
-def correlation_matrix(rows: DataFrame, measures: Sequence[str], square: bool = False) -> DataFrame:
+def _correlate_copies(
+    rows: DataFrame, x: str, y: str, by: Sequence[str], copies: str
+) -> DataFrame:
+    """:func:`correlate` as if each row occurred ``copies`` times."""
+    parts = rows.groupBy(*by, copies).agg(pair_moments(x, y).alias("moments"))
+    repeated = F.col("moments")
+    for total in ("pairs", "sxx", "syy", "sxy"):
+        repeated = repeated.withField(total, F.col(f"moments.{total}") * F.col(copies))
+    merged = merge_moments(materialize(parts.withColumn("moments", repeated)), by)
+    return merged.select(*by, "moments.pairs", correlation().alias("correlation"))
+
+
+def correlation_matrix(
+    rows: DataFrame, measures: Sequence[str], square: bool = False, copies: str | None = None
+) -> DataFrame:
     """The correlations of a few columns in one pass: the lower triangle, or the whole square.
 
-    Each cell of the matrix is a group of one small aggregate. An aggregate with the columns of
-    all cells would be too large for the JVM to compile.
+    The column ``copies``, if given, says how often each row counts. Each cell of the matrix is a
+    group of one small aggregate, as one with the columns of all cells is too large to compile.
     """
     cells = [
         F.struct(
@@ -60,10 +74,16 @@ def correlation_matrix(rows: DataFrame, measures: Sequence[str], square: bool =
         for position, x in enumerate(measures)
         for y in (measures if square else measures[:position])
     ]
-    # A row of nulls gives every cell its group, even without data.
-    blank = rows.sparkSession.sql("SELECT " + ", ".join("NULL" for _ in measures))
-    values = rows.select(*measures).union(blank).select(F.inline(F.array(*cells)))
-    return correlate(values, "x", "y", by=["measure_x", "measure_y"])
+    counts = [copies] if copies else []
+    # A row without values gives every cell its group, even if there is no data.
+    blank = rows.sparkSession.range(1, numPartitions=1).select(
+        *(F.lit(None) for _ in measures), *(F.lit(1) for _ in counts)
+    )
+    values = rows.select(*measures, *counts).union(blank).select(*counts, F.inline(F.array(*cells)))
+    by = ["measure_x", "measure_y"]
+    if copies:
+        return _correlate_copies(values, "x", "y", by, copies)
+    return correlate(values, "x", "y", by)
 
 
 def merge_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:

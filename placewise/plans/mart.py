@@ -1,4 +1,9 @@
-"""The mart: prevalence and its three drivers by place and year, and the summaries of it."""
+"""The mart: prevalence and its three drivers by place and year, and the summaries of it.
+
+A place has a row per code and education rate. Health access is matched by name, to each of the
+name's codes, so every row also occurs as often as its name has codes. The *compact* mart holds
+such a row once, with its number of copies; summaries take that as a weight and never make them.
+"""
 
 from __future__ import annotations
 
@@ -9,13 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placewise.functions.numbers import two_decimals
-from placewise.functions.statistics import varies, z_score
+from placewise.functions.statistics import varies, weighted_mean, z_score
+from placewise.operators.correlation import correlation_matrix
 from placewise.operators.ranking import top_ranked
 from placewise.plans.education import EDUCATION_RATE, distinct_rates
 from placewise.plans.health import NO_DOCTOR_RATE, no_doctor_by_name
 from placewise.plans.income import AVERAGE_INCOME, income_by_year
 from placewise.plans.prevalence import NAME_YEAR, PLACE_YEAR, PREVALENCE, TOP_PLACES, place_years_of
-from placewise.session import concurrently
+from placewise.session import concurrently, shuffle_partitions
 from placewise.sources.education import is_requested_year
 from placewise.sources.study import Study
 from placewise.workspace import materialize
@@ -24,6 +30,8 @@ DRIVERS = [NO_DOCTOR_RATE, AVERAGE_INCOME, EDUCATION_RATE]
 DRIVER_SCORES = dict(zip(DRIVERS, ["no_doctor_z", "income_z", "education_z"], strict=True))
 MEASURES = [*DRIVERS, PREVALENCE]
 
+COPIES = "copies"
+
 # Tells the rows of the keyed mart apart. None of these is a sum, whose last bits could vary.
 ROW_KEY = [*PLACE_YEAR, EDUCATION_RATE, "copy_no"]
 
@@ -54,37 +62,48 @@ class MartParts:
         return MartParts(*concurrently(self.place_years.sparkSession, jobs))
 
 
-def keyed_mart(parts: MartParts) -> DataFrame:
-    """The :data:`ROW_KEY` and measures of the requested years' places that all sources have.
-
-    A place has a row per code and education rate. Health access is matched by name, to each of
-    the name's codes, so every row occurs as often as its name has codes. Counting the codes
-    gives those repeats without a second pass over the facts.
-    """
+def compact_mart(parts: MartParts) -> DataFrame:
+    """The measures and ``copies`` of the requested years' places that all sources have."""
+    # The window sees one row per code, and spares a second pass over the facts.
     codes = F.count("*").over(Window.partitionBy(*NAME_YEAR))
     # At most one row per requested year; shuffling by year instead would leave a handful of tasks.
     yearly_income = F.broadcast(parts.yearly_income.where(is_requested_year()))
     return (
-        parts.place_years.withColumn("codes", codes)
+        parts.place_years.withColumns({COPIES: codes, PREVALENCE: two_decimals(PREVALENCE)})
         .join(parts.no_doctor_rates, NAME_YEAR)
         .join(parts.education_rates, NAME_YEAR)
         .join(yearly_income, "year")
-        .withColumn(PREVALENCE, two_decimals(PREVALENCE))
-        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), "codes")))
-        .select(*PLACE_YEAR, "copy_no", *MEASURES)
+        .select(*PLACE_YEAR, *MEASURES, COPIES)
     )
 
 
-def build_mart(parts: MartParts) -> DataFrame:
-    """The mart as it is published; ``state`` and ``state_name`` both hold the full name."""
-    return keyed_mart(parts).withColumn("state", F.col("state_name")).drop("copy_no")
+def keyed_mart(compact: DataFrame) -> DataFrame:
+    """Every copy of every row of the compact mart, under its :data:`ROW_KEY`."""
+    # The joins leave a name's codes in one task. They are spread before they multiply, over a
+    # given number of tasks, as Spark would size the tasks by the rows that go in.
+    tasks = shuffle_partitions(compact.sparkSession)
+    spread = compact.repartition(tasks, *PLACE_YEAR, EDUCATION_RATE)
+    return spread.withColumn("copy_no", F.explode(F.sequence(F.lit(1), COPIES))).drop(COPIES)
+
+
+def published_mart(compact: DataFrame) -> DataFrame:
+    """The mart with all its copies; ``state`` and ``state_name`` both hold the full name."""
+    return keyed_mart(compact).withColumn("state", F.col("state_name")).drop("copy_no")
 
 
 def _means() -> list[Column]:
-    return [F.avg(measure).alias(measure) for measure in MEASURES]
+    return [
+        weighted_mean(name, F.when(F.col(name).isNotNull(), F.col(COPIES))).alias(name)
+        for name in MEASURES
+    ]
+
 
+def correlations(compact: DataFrame) -> DataFrame:
+    """The lower triangle of the correlation matrix of the four measures."""
+    return correlation_matrix(compact, MEASURES, copies=COPIES)
 
-def trends_over_years(mart: DataFrame) -> DataFrame:
+
+def trends_over_years(compact: DataFrame) -> DataFrame:
     """The yearly means, with the drivers also as z-scores; no rows without several years."""
     # The window holds one row per requested year.
     all_years = Window.partitionBy()
@@ -95,7 +114,7 @@ def trends_over_years(mart: DataFrame) -> DataFrame:
         return z_score(F.col(name), mean, deviation, has_spread).alias(DRIVER_SCORES[name])
 
     return (
-        mart.groupBy("year")
+        compact.groupBy("year")
         .agg(*_means())
         .select("*", *map(standardized, DRIVERS), F.count("*").over(all_years).alias("years"))
         .where(F.col("years") > 1)
@@ -103,27 +122,27 @@ def trends_over_years(mart: DataFrame) -> DataFrame:
     )
 
 
-def place_averages(mart: DataFrame) -> DataFrame:
+def place_averages(compact: DataFrame) -> DataFrame:
     """Per place: its rows, its years and the mean of each measure."""
     # The mart has only the requested years, so the set stays tiny and saves a second shuffle.
     years = F.size(F.collect_set("year")).cast("bigint")
-    return mart.groupBy("state_name").agg(
-        F.count("*").alias("mart_rows"), years.alias("year_count"), *_means()
+    return compact.groupBy("state_name").agg(
+        F.sum(COPIES).alias("mart_rows"), years.alias("year_count"), *_means()
     )
 
 
-def top_places(mart: DataFrame, count: int = TOP_PLACES) -> DataFrame:
+def top_places(compact: DataFrame, count: int = TOP_PLACES) -> DataFrame:
     """The places with the highest mean prevalence, with the means of their drivers."""
-    ranked = top_ranked(place_averages(mart), PREVALENCE, ["state_name"], count)
+    ranked = top_ranked(place_averages(compact), PREVALENCE, ["state_name"], count)
     return ranked.select("place_rank", "state_name", *MEASURES)
 
 
-def repeats(parts: MartParts) -> DataFrame:
+def repeats(compact: DataFrame) -> DataFrame:
     """The places and years with several mart rows, which weigh more in every mean and model."""
-    places = keyed_mart(parts).groupBy(*NAME_YEAR)
-    counted = places.agg(F.max("copy_no").alias("codes"), F.count("*").alias("mart_rows"))
-    rates = F.expr("mart_rows DIV (codes * codes)").alias("education_rates")
-    return counted.where(F.col("mart_rows") > 1).select(*NAME_YEAR, "codes", rates, "mart_rows")
+    places = compact.groupBy(*NAME_YEAR, F.col(COPIES).alias("codes")).count().where("count > 1")
+    return places.selectExpr(
+        *NAME_YEAR, "codes", "count DIV codes AS education_rates", "count * codes AS mart_rows"
+    )
 
 
 def _has_values(rows: DataFrame, measure: str, flag: str) -> DataFrame:

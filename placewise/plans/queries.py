@@ -33,8 +33,8 @@ def _with_health(study: Study, keep_unmatched: str = "neither") -> DataFrame:
     return health.beside_prevalence(_place_years(study), rates, keep_unmatched)
 
 
-def _mart(study: Study) -> DataFrame:
-    return mart.build_mart(mart.MartParts.of(study))
+def _compact_mart(study: Study) -> DataFrame:
+    return mart.compact_mart(mart.MartParts.of(study))
 
 
 def prevalence_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,14 +141,14 @@ def weighted_income_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_mart(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Prevalence and its three drivers by place and year, also exported as CSV files."""
-    rows = materialize(_mart(FeedStudy(spark, data_dir)))
+    rows = materialize(mart.published_mart(_compact_mart(FeedStudy(spark, data_dir))))
     write_csv(rows, export_dir or f"{scratch_folder(spark)}/analysis_mart")
     return rows
 
 
 def mart_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six correlations between the four measures of the mart."""
-    return correlation_matrix(_mart(FeedStudy(spark, data_dir)), mart.MEASURES)
+    return mart.correlations(_compact_mart(FeedStudy(spark, data_dir)))
 
 
 def mart_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,22 +158,22 @@ def mart_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places and years that the mart holds more than once, and what multiplies them."""
-    return mart.repeats(mart.MartParts.of(FeedStudy(spark, data_dir)))
+    return mart.repeats(_compact_mart(FeedStudy(spark, data_dir)))
 
 
 def yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's yearly means, with the drivers as z-scores so that they share an axis."""
-    return mart.trends_over_years(_mart(FeedStudy(spark, data_dir)))
+    return mart.trends_over_years(_compact_mart(FeedStudy(spark, data_dir)))
 
 
 def state_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's mean prevalence and drivers over its years in the mart."""
-    return mart.place_averages(_mart(FeedStudy(spark, data_dir)))
+    return mart.place_averages(_compact_mart(FeedStudy(spark, data_dir)))
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten places of the mart with the highest mean prevalence."""
-    return mart.top_places(_mart(FeedStudy(spark, data_dir)))
+    return mart.top_places(_compact_mart(FeedStudy(spark, data_dir)))
 
 
 def top_states_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

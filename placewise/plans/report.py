@@ -14,6 +14,7 @@ from placewise.plans import education, health, income, mart
 from placewise.plans.prevalence import PLACE, PREVALENCE, YEAR, highest_first, roll_up
 from placewise.session import concurrently
 from placewise.sources.study import Study
+from placewise.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -46,24 +47,21 @@ def write_report(study: Study, output_dir: str) -> DataFrame:
     Results of an earlier report in the same place are an error; they are never overwritten.
     """
     parts = mart.MartParts.of(study).materialized()
-    place_years = parts.place_years
-    write = partial(write_results, place_years.sparkSession, output_dir)
-
+    place_years, compact = parts.place_years, materialize(mart.compact_mart(parts))
     with_education = education.beside_prevalence(place_years, parts.education_rates)
     with_health = health.beside_prevalence(place_years, parts.no_doctor_rates)
-    stored = write(
+    top_places = mart.top_places(compact)
+    stored = write_results(
+        study.spark,
+        output_dir,
         prevalence_by_state=highest_first(roll_up(place_years, PLACE)),
         education_prevalence=highest_first(with_education),
         health_prevalence=health.as_reported(with_health),
         health_correlation_by_year=health.correlation_by_year(with_health),
         income_prevalence=income.beside_prevalence(roll_up(place_years, YEAR), parts.yearly_income),
-        analysis_mart=mart.build_mart(parts),
-    )
-    mart_rows = stored["analysis_mart"]
-    top_places = mart.top_places(mart_rows)
-    write(
-        mart_correlations=correlation_matrix(mart_rows, mart.MEASURES),
-        yearly_trends=mart.trends_over_years(mart_rows),
+        analysis_mart=mart.published_mart(compact),
+        mart_correlations=mart.correlations(compact),
+        yearly_trends=mart.trends_over_years(compact),
         top_states=top_places,
         top_states_correlations=correlation_matrix(top_places, mart.MEASURES, square=True),
     )

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placewise.models.linear import LinearModel, fit_on_all
-from placewise.models.prevalence import SAVED_MODEL
+from placewise.models.linear import LinearModel
+from placewise.models.prevalence import SAVED_MODEL, mart_model
 from placewise.plans.facts import DriverLookup
-from placewise.plans.mart import DRIVERS, MartParts, build_mart
-from placewise.plans.prevalence import PREVALENCE
+from placewise.plans.mart import MartParts, compact_mart
 from placewise.sources.disability import FACT_COLUMNS, FACT_TABLE
 from placewise.sources.study import FeedStudy, Study
 from placewise.stores.tables import BATCH, TableStore
@@ -32,7 +31,7 @@ def _year_first(rows: DataFrame) -> DataFrame:
 def _stored_model(tables: TableStore, study: Study) -> LinearModel | None:
     """The linear model in the store. If there is none, it is fitted on the mart and stored."""
     if not tables.exists(SAVED_MODEL):
-        model = fit_on_all(build_mart(MartParts.of(study)), DRIVERS, PREVALENCE)
+        model = mart_model(compact_mart(MartParts.of(study)))
         if model is None:
             return None
         tables.create(SAVED_MODEL, model.as_table(tables.spark))

@@ -4,12 +4,17 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from placewise.plans import facts, mart, queries, sql
 from placewise.sources.sql import ANY_DISABILITY, FACTS, INCOME, MEAN_PREVALENCE, PUBLISHED_FACTS
 from placewise.sources.study import FeedStudy
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, run_sql
-from tests.feeds import NO_DOCTOR, figure, moment, reply, write_feeds
+from tests.feeds import NO_DOCTOR, figure, moment, reply, write_feed, write_feeds
+
+
+def published_mart(spark, data_dir):
+    return mart.published_mart(mart.compact_mart(mart.MartParts.of(FeedStudy(spark, data_dir))))
 
 
 @pytest.fixture
@@ -36,6 +41,18 @@ def test_a_name_with_two_codes_has_four_mart_rows(spark, one_place):
     assert_same_rows(queries.analysis_mart(spark, one_place), [(*place, 2.68), (*place, 10.0)] * 2)
 
 
+def test_the_copies_of_a_name_with_many_codes_are_spread_or_never_made(spark, one_place):
+    codes = [figure(locationabbr=str(code), data_value=str(code)) for code in range(400)]
+    write_feed(f"{one_place}/disability_raw.parquet", "disability_raw", codes)
+    tasks = published_mart(spark, one_place).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 400**2 and max(sizes) < 400**2 / 4
+
+    averages = queries.state_averages(spark, one_place)
+    assert "explode(sequence" not in plan_of(averages)
+    assert_same_rows(averages, [("North Vale", 400**2, 1, 25.0, 150.0, 35.0, 199.5)])
+
+
 def test_a_single_year_has_no_trend(spark, one_place):
     assert queries.yearly_trends(spark, one_place).isEmpty()
 
@@ -142,7 +159,7 @@ def test_quantile_estimates_are_values_of_about_the_right_rank(spark, data_dir):
 
 def test_the_mart_scans_each_feed_once_and_only_the_columns_it_needs(spark, settings, sample_dir):
     with settings({"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = plan_of(mart.build_mart(mart.MartParts.of(FeedStudy(spark, sample_dir))))
+        plan = plan_of(published_mart(spark, sample_dir))
     scans = re.findall(r"/(\w+)\.parquet.*ReadSchema: struct<(.*)>", plan)
     assert len(scans) == len(dict(scans)) == 5
     assert len(dict(scans)["disability_raw"].split(",")) == 6
@@ -150,7 +167,7 @@ def test_the_mart_scans_each_feed_once_and_only_the_columns_it_needs(spark, sett
 
 
 def test_joins_do_not_make_the_year_be_parsed_again(spark, sample_dir):
-    plan = plan_of(mart.build_mart(mart.MartParts.of(FeedStudy(spark, sample_dir))))
+    plan = plan_of(published_mart(spark, sample_dir))
     assert plan.count("RLIKE(year#") == 1
 
 

@@ -1,4 +1,5 @@
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,9 +10,10 @@ from placewise.models import queries, reports
 from placewise.models.experiment import BOOSTING, FOREST, LINEAR, MODELS, Experiment, deal_folds
 from placewise.models.linear import LinearModel, fit_on_all, holdout_by_year
 from placewise.models.prevalence import mart_experiment
-from placewise.plans.mart import DRIVERS
+from placewise.plans.mart import DRIVERS, MartParts, compact_mart
 from placewise.plans.prevalence import PREVALENCE
 from placewise.plans.sql import ANALYSIS_MART, FACTS_WITH_DRIVERS
+from placewise.session import concurrently
 from placewise.sources.sql import ANY_DISABILITY
 from placewise.sources.study import FeedStudy
 from placewise.streaming.queries import stream_fact_scoring
@@ -56,7 +58,7 @@ def mart(filled_dir):
 
 @pytest.fixture(scope="module")
 def experiment(spark, sample_dir):
-    trained = mart_experiment(FeedStudy(spark, sample_dir))
+    trained = mart_experiment(compact_mart(MartParts.of(FeedStudy(spark, sample_dir))))
     reports.comparison(trained)
     return trained
 
@@ -223,8 +225,8 @@ def test_trees_depend_neither_on_layout_nor_on_test_targets(spark):
     first, relaid = experiment_on(spark, rows), experiment_on(spark, rows, partitions=7)
     spoiled = relaid.rows.withColumn("y", F.expr("if(fold = 0, 1e6, y)"))
     second = Experiment(spoiled, ["a", "b"], "y", ["id"])
-    for each in (first, second):
-        each.trials([FOREST, BOOSTING], [each.test_fold])
+    trees = [FOREST, BOOSTING]
+    concurrently(spark, [partial(each.trials, trees, [each.test_fold]) for each in (first, second)])
     for name in (FOREST, BOOSTING):
         assert_same_rows(
             *(each.predictions(name).select("id", "prediction") for each in (first, second))
