@@ -56,6 +56,12 @@ def audit_files(files: DataFrame, quarantine: TableStore) -> DataFrame:
     )
 
 
+def _report_unusable(files: DataFrame) -> None:
+    unusable = with_headers(files).where(F.col("status") != "ok")
+    for status, count in sorted(unusable.groupBy("status").count().collect()):
+        logger.warning("deliveries: %d files not loaded, with status %s", count, status)
+
+
 def load_landed(landing: LandingStore, stores: Stores) -> None:
     """Append the records of the landed files that are not loaded yet to their datasets' tables.
 
@@ -69,7 +75,7 @@ def load_landed(landing: LandingStore, stores: Stores) -> None:
             partial(stores.tables.append, name, read(files), batch)
             for name, read in DELIVERED_TABLES.items()
         ]
-        concurrently(files.sparkSession, appends)
+        concurrently(files.sparkSession, [*appends, partial(_report_unusable, files)])
         malformed = _malformed(file_lines(with_headers(files)))
         stores.quarantine.append(MALFORMED_LINES_TABLE, malformed, batch)
 

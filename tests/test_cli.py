@@ -84,8 +84,10 @@ def save(path, text):
     path.write_text(text, encoding="utf-8")
 
 
-def test_files_in_an_inbox_are_loaded_once(run, store, tmp_path):
+def test_files_in_an_inbox_are_loaded_once(run, store, tmp_path, caplog):
+    # The files, the damaged ones included, are made up for the test.
     inbox = tmp_path / "inbox"
+    save(inbox / "income" / "colliding.csv", "No.,no\n1,2\n")
     save(inbox / "income" / "a.csv", "Characteristic,YEAR\nÎle,2019\ncut\n")
     save(inbox / "health" / "a.csv", "Year,Metric,Demographic,Alder,Birch\n2019,m,All,1,2\n")
     run("load-deliveries", store, f"--deliveries={inbox}")
@@ -100,6 +102,7 @@ def test_files_in_an_inbox_are_loaded_once(run, store, tmp_path):
     }
     income = run("sql", store, "SELECT year, characteristic FROM delivered_income")
     assert_same_rows(income, [(2019, "Île"), (2020, None)])
+    assert caplog.text.count("1 files not loaded, with status bad_header") == 1
 
 
 def test_saved_replies_take_their_year_from_their_folder(run, store, tmp_path):

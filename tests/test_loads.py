@@ -1,3 +1,5 @@
+"""Loads and merges. All input here, the damaged files included, is made up for the tests."""
+
 import csv
 import logging
 from collections import Counter
