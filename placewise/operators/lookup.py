@@ -26,8 +26,13 @@ def join_on(
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    return F.octet_length(F.concat_ws("", *texts)) + BYTES_PER_FIELD * len(table.columns)
+    size = F.lit(BYTES_PER_FIELD * len(table.columns)).cast("long")
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            size += F.zeroifnull(F.octet_length(name))
+        elif kind.startswith("array"):
+            size += F.zeroifnull(F.array_size(name)).cast("long") * BYTES_PER_FIELD
+    return size
 
 
 class Lookup:
@@ -35,15 +40,23 @@ class Lookup:
 
     Within the session's broadcast limit it is broadcast, and the rows are not shuffled at all.
     Beyond it, both sides are shuffled, and each hot key is spread over as many tasks as its
-    share of the rows calls for.
+    share of the rows calls for. If a column of the table already tells how many rows have each
+    key, name it as ``row_counts``; that spares a pass over the rows.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], null_safe: bool = False):
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        null_safe: bool = False,
+        row_counts: str | None = None,
+    ):
         size = Observation()
         self.table = materialize(table.observe(size, F.sum(_row_bytes(table)).alias("bytes")))
         self.size_bytes = size.get["bytes"] or 0
         self.keys = list(keys)
         self.null_safe = null_safe
+        self.row_counts = row_counts
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows`` with the table's other columns, by a 'left' or 'inner' join, or 'left_semi'."""
@@ -64,7 +77,22 @@ class Lookup:
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         """The keys with over one task's share of the rows: fewer than there are tasks."""
-        counts = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
+        if self.row_counts:
+            counts = self.table.select(*self.keys, F.col(self.row_counts).alias("_rows"))
+        else:
+            counts = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
         share = F.try_divide("_rows", counts.agg(F.sum("_rows")).scalar())
         shards = F.ceil(share * shuffle_partitions(rows.sparkSession)).cast("int")
         return materialize(counts.select(*self.keys, shards.alias("_shards")).where("_shards > 1"))
+
+
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], *values: Column, min_rows: int = 1
+) -> DataFrame:
+    """The rows of groups with at least ``min_rows``, each with ``group_rows`` and the aggregates.
+
+    A window would do the same, but needs each group in one task. ``rows`` are read twice.
+    """
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"), *values)
+    wanted = groups.where(F.col("group_rows") >= min_rows)
+    return Lookup(wanted, keys, row_counts="group_rows").attach(rows, "inner")
