@@ -51,17 +51,23 @@ class Lookup:
         null_safe: bool = False,
         row_counts: str | None = None,
     ):
-        size = Observation()
-        self.table = materialize(table.observe(size, F.sum(_row_bytes(table)).alias("bytes")))
-        self.size_bytes = size.get["bytes"] or 0
+        measured, count = Observation(), F.col(row_counts) if row_counts else F.lit(0)
+        figures = {"bytes": F.sum(_row_bytes(table)), "rows": F.sum(count), "most": F.max(count)}
+        figures = (F.zeroifnull(figure).alias(name) for name, figure in figures.items())
+        self.table = materialize(table.observe(measured, *figures))
+        self.size_bytes = measured.get["bytes"]
+        self._all_rows, self._most_rows = measured.get["rows"], measured.get["most"]
         self.keys = list(keys)
         self.null_safe = null_safe
         self.row_counts = row_counts
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """``rows`` with the table's other columns, by a 'left' or 'inner' join, or 'left_semi'."""
+        """``rows`` with the table's other columns, by a left, inner, semi or anti join."""
         if self.size_bytes <= broadcast_limit(rows.sparkSession):
             return join_on(rows, F.broadcast(self.table), self.keys, how, self.null_safe)
+        tasks = shuffle_partitions(rows.sparkSession)
+        if self.row_counts and self._most_rows * tasks <= self._all_rows:
+            return join_on(rows, self.table, self.keys, how, self.null_safe)
 
         hot_keys = F.broadcast(self._hot_keys(rows))
         shards = F.coalesce("_shards", F.lit(1))
@@ -79,9 +85,11 @@ class Lookup:
         """The keys with over one task's share of the rows: fewer than there are tasks."""
         if self.row_counts:
             counts = self.table.select(*self.keys, F.col(self.row_counts).alias("_rows"))
+            total = F.lit(self._all_rows)
         else:
             counts = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
-        share = F.try_divide("_rows", counts.agg(F.sum("_rows")).scalar())
+            total = counts.agg(F.sum("_rows")).scalar()
+        share = F.try_divide("_rows", total)
         shards = F.ceil(share * shuffle_partitions(rows.sparkSession)).cast("int")
         return materialize(counts.select(*self.keys, shards.alias("_shards")).where("_shards > 1"))
 

@@ -56,6 +56,11 @@ def _new_path(spark: SparkSession):
     return hadoop_path(spark, f"{shared_folder(spark)}/placewise-{uuid.uuid4().hex}")
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """The name of a new folder under the shared folder, for results that outlast the job."""
+    return _new_path(spark)[1].toString()
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under the shared folder. It is removed when the application ends."""
     file_system, path = _new_path(spark)
@@ -70,6 +75,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table that stays until the application ends.
+
+    Its readers can skip columns, and the planner sees its true size. A checkpoint inherits the
+    estimate of its plan instead, which every further join multiplies.
+    """
+    spark = rows.sparkSession
+    folder = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the files go when the block ends, which a stream needs."""
