@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewise.operators.lookup import with_group_values
-from placewise.workspace import materialize
+from placewise.workspace import written
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.toDF("one", "other").where("one != other")
     links = ends.select(F.greatest("one", "other"), F.least("one", "other")).toDF("node", "root")
-    links = materialize(links.distinct())
+    links = written(links.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)).distinct())
+        links = written(_small_star(_large_star(links)).distinct())
     return links

@@ -24,16 +24,16 @@ from placewise.llm.list_merging import links_in_tiles
 from placewise.llm.minhash import Resemblance
 from placewise.llm.tiles import map_tiles
 from placewise.operators.lookup import Lookup, join_on, with_group_values
-from placewise.workspace import materialize
+from placewise.workspace import materialize, written
 
 _BLOCK_SHINGLES = 250_000
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    """One document for each set that is not empty. Its row number is the set's ``id``."""
-    first = F.min(F.struct("id", *DOCUMENT_KEY, "signature")).alias("first")
-    sets = sketches.where("n_shingles > 0").groupBy("set_hash").agg(first, F.count("*").alias("copies"))
-    return sets.select("set_hash", "copies", "first.*")
+    """The first document of each set that is not empty. Its row number is the set's ``id``."""
+    first = F.min(F.struct(*document_order(), "id", "signature")).alias("first")
+    sets = sketches.where("n_shingles > 0").groupBy("set_hash")
+    return sets.agg(first, F.count("*").alias("copies")).select("set_hash", "copies", "first.*")
 
 
 def _prefix_postings(sets: DataFrame, least_collisions: int) -> DataFrame:
@@ -73,44 +73,48 @@ def _with_shingles(sets: DataFrame, documents: DataFrame, resemblance: Resemblan
 
 def _homes(candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The candidates with ``settled``, whether they resemble their anchor, and their ``home`` cell."""
-    followers = candidates.groupBy(F.col("anchor").alias("id")).count()
+    followers = candidates.groupBy("anchor").count().toDF("id", "followers")
     anchors = candidates.join(followers, "id").select(
         F.col("id").alias("anchor"),
         F.col("signature").alias("its_signature"),
         F.col("shingles").alias("its_shingles"),
-        "count",
+        "followers",
     )
     collisions = F.size(F.array_intersect("signature", "its_signature"))
     sets = F.array_intersect("shingles", "its_shingles"), "shingles", "its_shingles"
     confirmed = resemblance.holds(*(F.size(shingles).cast("long") for shingles in sets))
     return (
-        Lookup(anchors, ["anchor"], row_counts="count")
+        Lookup(anchors, ["anchor"], row_counts="followers")
         .attach(candidates, "inner")
         .withColumn("settled", (collisions >= resemblance.least_collisions) & confirmed)
         .withColumn("home", 2 * F.col("anchor") + F.col("settled").cast("int"))
-        .drop("its_signature", "its_shingles", "count")
+        .drop("its_signature", "its_shingles")
     )
 
 
 def _visits(members: DataFrame) -> DataFrame:
-    """``id`` and ``cell``: a set visits its own cell if loose, and the larger ones in its lists."""
-    postings = with_group_values(members.select("id", "home", "settled", "prefix"), ["home"])
-    postings = postings.select(
-        "id", "settled", F.struct("group_rows", "home").alias("own"), F.explode("prefix").alias("token")
-    )
-    lists = postings.select("token", F.col("own").alias("other")).distinct()
-    undecided = postings.join(materialize(lists), "token").where("other > own OR other = own AND NOT settled")
+    """``id`` and ``cell``: a set visits its own cell if loose, and the greater ones in its lists.
+
+    Cells are ordered by the followers of their anchor, so that few sets travel to meet many.
+    """
+    own = F.struct("followers", "home").alias("own")
+    postings = members.select("id", "settled", own, F.explode("prefix").alias("token"))
+    lists = written(postings.select("token", F.col("own").alias("other")).distinct())
+    undecided = postings.join(lists, "token").where("other > own OR other = own AND NOT settled")
     return undecided.select("id", F.col("other.home").alias("cell")).distinct()
 
 
-def _links(documents: DataFrame, sets: DataFrame, resemblance: Resemblance, block_shingles: int) -> DataFrame:
-    postings = materialize(_prefix_postings(sets, resemblance.least_collisions))
-    anchored = materialize(_anchored(postings).join(sets.drop("set_hash", "copies"), "id"))
+def _links(
+    documents: DataFrame, sets: DataFrame, resemblance: Resemblance, block_shingles: int
+) -> DataFrame:
+    postings = written(_prefix_postings(sets, resemblance.least_collisions))
+    anchored = _anchored(postings).join(sets.select("id", *DOCUMENT_KEY, "signature"), "id")
+    # Parquet is read by thousands of rows, which the sets of long texts are too large for.
     candidates = materialize(_with_shingles(anchored, documents, resemblance))
     members = materialize(_homes(candidates, resemblance))
     merged = map_tiles(
         members.withColumn("cell", F.col("home")),
-        members.join(materialize(_visits(members)), "id"),
+        materialize(members.join(_visits(members), "id")),
         partial(links_in_tiles, resemblance),
         "id long, other long",
         block_shingles,
@@ -120,20 +124,23 @@ def _links(documents: DataFrame, sets: DataFrame, resemblance: Resemblance, bloc
 
 
 def _grouped(documents: DataFrame, resemblance: Resemblance, block_shingles: int) -> DataFrame:
-    """Each row's key and ``n_shingles``, and as ``first`` the key of its group's first document."""
+    """Each row's key and ``n_shingles``, with the ``first`` document and ``size`` of its group."""
     sketches = keyed(documents).select(*DOCUMENT_KEY, resemblance.sketch("text").alias("sketch"))
-    sketches = sketches.select(F.monotonically_increasing_id().alias("id"), *DOCUMENT_KEY, "sketch.*")
-    sketches = materialize(sketches)
-    sets = materialize(_distinct_sets(sketches))
+    row_number = F.monotonically_increasing_id().alias("id")
+    sketches = written(sketches.select(row_number, *DOCUMENT_KEY, "sketch.*"))
+    sets = written(_distinct_sets(sketches))
     roots = connected_components(_links(documents, sets, resemblance, block_shingles))
 
-    groups = sets.join(roots, F.col("id") == F.col("node"), "left")
-    groups = groups.where("copies > 1 OR root IS NOT NULL")
-    groups = groups.select("set_hash", "copies", F.coalesce("root", "id").alias("root"))
-    rows = Lookup(groups, ["set_hash"], row_counts="copies").attach(sketches.drop("signature"))
-    rows = rows.select(*DOCUMENT_KEY, "n_shingles", F.coalesce("root", "id").alias("root"))
-    first = F.min(F.struct(*document_order())).alias("first")
-    return with_group_values(materialize(rows), ["root"], first)
+    itself = F.struct(*document_order())
+    rooted = sets.join(roots, F.col("id") == F.col("node"), "left").select(
+        "set_hash", "copies", itself.alias("itself"), F.coalesce("root", "id").alias("root")
+    )
+    totals = F.min("itself").alias("first"), F.sum("copies").alias("size")
+    groups = with_group_values(written(rooted), ["root"], *totals).where("size > 1")
+    groups = Lookup(groups.drop("itself", "root", "group_rows"), ["set_hash"], row_counts="copies")
+    return groups.attach(sketches.drop("signature")).withColumns(
+        {"first": F.coalesce("first", itself), "size": F.coalesce("size", F.lit(1))}
+    )
 
 
 def near_duplicate_groups(
@@ -156,7 +163,7 @@ def near_duplicate_groups(
         "doc_id",
         "n_shingles",
         F.col("first.doc_id").alias("component_id"),
-        F.col("group_rows").alias("component_size"),
+        F.col("size").alias("component_size"),
     )
 
 
