@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from placewise.llm.arrays import as_matrix, places_in_runs
 from placewise.llm.tiles import Tiles, map_tiles
 from placewise.llm.vectors import is_finite, ranked, searchable, usual_dimension
-from placewise.workspace import materialize
+from placewise.workspace import written
 
 _STRIP_QUERIES = 32
 _EXACT_DOUBLE_BITS = 53
@@ -112,7 +112,7 @@ def top_inner_products(
     an empty result. Vectors so long that a score could overflow are refused.
     """
     dimension = usual_dimension(vectors)
-    vectors, queries = (materialize(searchable(side, dimension)) for side in (vectors, queries))
+    vectors, queries = (written(searchable(side, dimension)) for side in (vectors, queries))
     bits = _score_bits(vectors, queries)
     dtype = np.float64 if bits <= _EXACT_DOUBLE_BITS else np.int64
 
@@ -125,6 +125,6 @@ def top_inner_products(
     while bits:
         shift = max(bits - bin_bits, 0)
         counts = scan(state, partial(_histograms, dtype, bits, shift), "id long, bin long, n long")
-        state, bits = materialize(_narrowed(state, counts, shift)), shift
+        state, bits = written(_narrowed(state, counts, shift)), shift
     winners = scan(state, partial(_winners, dtype), "query_id long, vec_id long, score long")
     return ranked(winners, k)
