@@ -16,7 +16,7 @@ CHUNK_BYTES = 1 << 20
 _ROW_BYTES = 256
 
 # How many keys a task counts before it hands its counts to the shuffle.
-_KEYS_HELD = 1_500_000
+_KEYS_HELD = 2_000_000
 
 # The increment and the multipliers of the SplitMix64 generator.
 _GAMMA = np.uint64(0x9E3779B97F4A7C15)

@@ -1,93 +1,77 @@
 """Hashed-context bit predictors, counted over a whole corpus.
 
-A predictor of order n tells the odds of the next bit from the n bytes and the bits before it. As in
-the PAQ compressors, a byte is taken as two nibbles, and the 15 binary decisions within a nibble
-share one checked bucket of a hash table. Spark counts all contexts exactly; where several hash to
-one bucket, the most frequent gets it, and the others are predicted from shorter contexts.
+A predictor tells the odds of the next bit from a context: the last few nibbles, or the word so far.
+As in the PAQ compressors, the 15 binary decisions within a nibble share one checked bucket of a
+hash table. Spark counts all contexts exactly; where several hash to one bucket, the most frequent
+gets it, and the other predictors answer for the rest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placewise.llm.arrays import as_lists, chunks, ranges, run_starts, scramble, string_bytes
-from placewise.llm.arrays import summed_by_key
-from placewise.llm.words import split_words
-from placewise.session import shuffle_partitions
+from placewise.llm.arrays import chunks, summed_by_key
+from placewise.llm.nibbles import HISTORY, NibbleStreams, nibble_code
 
-ORDERS = (1, 3, 4, 5)
-HISTORY_BYTES = 7
+# The nibbles that each predictor looks back. One more predictor sees the present word.
+ORDERS = (2, 3, 5)
 
 # Log odds are stored in one byte, in steps of this size.
 LOG_ODDS_STEP = 0.1
+PSEUDO_COUNT = 0.2
 
-_END = "\n"
-_PSEUDO_COUNT = 0.2
 _COUNTED_BYTES = 4 << 20
+_PAST_BITS = 4 * HISTORY
+_CHECK_MASK = 0x7FFF
 
 # For each value of a nibble and each of its bits: the node of that decision, and the bit as a sign.
 _NIBBLES, _DEPTHS = np.ogrid[:16, :4]
-_PATH_NODES = (16 + _NIBBLES >> 4 - _DEPTHS) - 1
-_PATH_SIGNS = (2 * (_NIBBLES >> 3 - _DEPTHS & 1) - 1).astype(np.int8)
+_PATH_NODES = ((16 + _NIBBLES) >> (4 - _DEPTHS)) - 1
+_PATH_SIGNS = (2 * ((_NIBBLES >> (3 - _DEPTHS)) & 1) - 1).astype(np.int8)
 
+# Multiplying by it is Fibonacci hashing, which maps 32 bits to 32 bits one to one.
+_GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
-class ByteStreams:
-    """Texts as the model reads them: A-Z in lower case, single spaces, and one end mark.
-
-    ``windows[p]`` holds the byte at position p in its top eight bits and the seven before it below.
-    Text i has the positions from ``starts[i]`` to ``ends[i]``, and sees only end marks before them.
-    """
-
-    def __init__(self, texts: pa.Array):
-        words = split_words(pc.ascii_lower(texts))
-        spelled = as_lists(words.distinct.cast(pa.string()).take(words.codes), words.offsets)
-        joined = pc.binary_join(spelled, " ")
-        data, bounds = string_bytes(
-            pc.binary_join_element_wise(_END * HISTORY_BYTES, joined, _END, "")
-        )
-        self.windows = np.ndarray(len(data) - HISTORY_BYTES, "<u8", data, strides=1)
-        self.starts, self.ends = bounds[:-1], bounds[1:] - HISTORY_BYTES
 
+def _contexts(windows: np.ndarray) -> Iterator[np.ndarray]:
+    """For each predictor, the earlier nibbles with those that it does not see set to zero."""
+    past = windows & ((1 << _PAST_BITS) - 1)
+    for order in ORDERS:
+        yield past & ((16**order - 1) << 4 * (HISTORY - order))
+    any_bit = past | past >> 2
+    before_word = ~(any_bit | any_bit >> 1) & 0x1111111
+    for reach in (4, 8, 16):
+        before_word |= before_word >> reach
+    yield past & ~(15 * before_word)
 
-def _contexts(windows: np.ndarray, order: int, half: int) -> np.ndarray:
-    """A hash of the ``order`` bytes before each byte and, for its second half, of the first half."""
-    known = (1 << 8 * order) - 1 << 56 - 8 * order | half * 0xF << 60
-    # The bits below the oldest byte are free, and tell the predictors and the halves apart.
-    return scramble(windows & np.uint64(known) | np.uint64(2 * order + half))
 
+def _hashes(contexts: np.ndarray, predictor: int | np.ndarray) -> np.ndarray:
+    return (contexts << 4 | predictor) * _GOLDEN_RATIO
 
-def _nibbles(windows: np.ndarray, half: int) -> np.ndarray:
-    return windows >> 60 - 4 * half & 15
 
+def _count_events(code: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each nibble follows each context in a task's texts."""
 
-def _longest_grams(chunk: pa.RecordBatch) -> pa.Table:
-    streams = ByteStreams(chunk["text"])
-    windows = streams.windows[ranges(streams.starts, streams.ends)]
-    windows &= ~np.uint64((1 << 56 - 8 * max(ORDERS)) - 1)
-    return pa.table(list(np.unique(windows, return_counts=True)), ["window", "n"])
-
+    def counted() -> Iterator[pa.Table]:
+        for chunk in chunks(batches, _COUNTED_BYTES):
+            windows = NibbleStreams(code, chunk["text"]).windows
+            present = windows & (15 << _PAST_BITS)
+            for predictor, contexts in enumerate(_contexts(windows)):
+                events, counts = np.unique(present | contexts, return_counts=True)
+                yield pa.table({"event": events | np.int64(predictor << 32), "n": counts})
 
-def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each nibble follows each context in a task's texts."""
-    for grams in summed_by_key(map(_longest_grams, chunks(batches, _COUNTED_BYTES))):
-        windows, counts = (column.to_numpy() for column in grams.sort_by("window").columns)
-        for order in ORDERS:
-            firsts = np.flatnonzero(run_starts(windows >> 56 - 8 * order))
-            for half in (0, 1):
-                yield pa.record_batch(
-                    {
-                        "context": _contexts(windows[firsts], order, half).view(np.int64),
-                        "nibble": _nibbles(windows[firsts], half).astype(np.int8),
-                        "n": np.add.reduceat(counts, firsts),
-                    }
-                )
+    for table in summed_by_key(counted()):
+        events, predictors = table["event"].to_numpy().view("<u4").reshape(-1, 2).T
+        contexts = _hashes(events, predictors).astype(np.int64)
+        nibbles = (events >> _PAST_BITS).astype(np.int8)
+        yield pa.record_batch({"context": contexts, "nibble": nibbles, "n": table["n"].to_numpy()})
 
 
 def _log_odds(node: int) -> Column:
@@ -97,67 +81,66 @@ def _log_odds(node: int) -> Column:
         sum(F.col(f"n{nibble % 16}") for nibble in range(child * width, (child + 1) * width))
         for child in (2 * node, 2 * node + 1)
     )
-    steps = F.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT)) / LOG_ODDS_STEP
+    steps = F.log((ones + PSEUDO_COUNT) / (zeros + PSEUDO_COUNT)) / LOG_ODDS_STEP
     return F.greatest(F.lit(-127), F.least(F.lit(127), F.rint(steps))).cast("tinyint")
 
 
 @dataclass(frozen=True)
 class BitPredictors:
-    """The hash table. Its last bucket is empty and answers for all unknown contexts.
+    """The nibble code of the corpus, and the hash table.
 
+    A bucket's number and its check together make up the whole hash of its context.
     ``paths[bucket, nibble]`` holds the log odds of each of that nibble's four bits, a byte each.
     """
 
+    code: np.ndarray
     checks: np.ndarray
     paths: np.ndarray
 
     @classmethod
     def count(cls, documents: DataFrame, bucket_bits: int = 20) -> BitPredictors:
         """Learn from every byte of every text. The table takes 66 bytes per bucket."""
-        bucket = F.shiftrightunsigned("context", 64 - bucket_bits).cast("int")
+        if bucket_bits + _CHECK_MASK.bit_length() < 32:
+            raise ValueError("the table needs at least 2 ** 17 buckets")
+        code = nibble_code(documents)
+        bucket = F.shiftright("context", 32 - bucket_bits).cast("int")
         by_nibble = [
             F.sum(F.when(F.col("nibble") == nibble, F.col("n")).otherwise(0)).alias(f"n{nibble}")
             for nibble in range(16)
         ]
-        check = F.col("context").bitwiseAND(0x7FFF).cast("smallint").alias("check")
+        check = F.col("context").bitwiseAND(_CHECK_MASK).cast("smallint").alias("check")
         nodes = F.array(*map(_log_odds, range(1, 16))).alias("nodes")
+        # The tasks have summed their counts already, so one exchange can serve both groupings.
         winners = (
             documents.select("text")
-            .mapInArrow(_count_events, "context long, nibble tinyint, n long")
-            .groupBy("context")
+            .mapInArrow(partial(_count_events, code), "context long, nibble tinyint, n long")
+            .withColumn("bucket", bucket)
+            .repartition("bucket")
+            .groupBy("bucket", "context")
             .agg(F.sum("n").alias("n"), *by_nibble)
-            .groupBy(bucket.alias("bucket"))
+            .groupBy("bucket")
             .agg(F.max(F.struct("n", check, nodes)).alias("winner"))
             .select("bucket", "winner.check", "winner.nodes")
         )
-        checks = np.full((1 << bucket_bits) + 1, -1, np.int16)
+        checks = np.full(1 << bucket_bits, -1, np.int16)
         paths = np.zeros((len(checks), 16, 4), np.int8)
         for batch in winners.toArrow().to_batches():
             buckets = batch["bucket"].to_numpy()
             checks[buckets] = batch["check"].to_numpy()
             log_odds = batch["nodes"].flatten().to_numpy().reshape(-1, 15)
             paths[buckets] = log_odds[:, _PATH_NODES] * _PATH_SIGNS
-        return cls(checks, paths)
+        return cls(code, checks, paths)
 
     def predict(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What the predictors say of the bytes ``windows[text, position]``.
+        """What the predictors say of the nibbles ``windows[text, position]``.
 
         Returns ``[text, predictor, bit]``, the log odds that each gave the bit that came, and
-        ``[text, bit]``, the number of the longest predictor that knew its context, or 0.
+        ``[text, predictor, position]``, whether it knew the context. If not, its log odds are 0.
         """
-        empty = len(self.checks) - 1
-        four_bits = self.paths.view(np.int32).ravel()
-        said = np.empty((len(windows), len(ORDERS), windows.shape[1], 2), np.int32)
-        longest = np.zeros((*windows.shape, 2), np.int8)
-        for half in (0, 1):
-            nibbles = _nibbles(windows, half).view(np.int64)
-            knowing = np.zeros(windows.shape, np.int8)
-            for number, order in enumerate(ORDERS):
-                contexts = _contexts(windows, order, half)
-                buckets = (contexts >> 65 - empty.bit_length()).view(np.int64)
-                known = self.checks.take(buckets) == contexts.astype(np.int16) & 0x7FFF
-                said[:, number, :, half] = four_bits.take(buckets << 4 | nibbles) * known
-                np.maximum(knowing, known * np.int8(number), out=knowing)
-            longest[..., half] = knowing
-        log_odds = said.view(np.int8).reshape(len(windows), len(ORDERS), -1)
-        return log_odds * np.float32(LOG_ODDS_STEP), longest.reshape(len(windows), -1).repeat(4, 1)
+        hashes = np.stack([_hashes(seen, n) for n, seen in enumerate(_contexts(windows))], axis=1)
+        buckets = (hashes >> (33 - len(self.checks).bit_length())).astype(np.intp)
+        known = self.checks.take(buckets, mode="wrap") == hashes.astype(np.int16) & _CHECK_MASK
+        buckets <<= 4
+        buckets |= (windows >> _PAST_BITS).astype(np.intp)[:, None]
+        four_bits = self.paths.view(np.int32).take(buckets, mode="wrap") * known
+        return four_bits.view(np.int8) * np.float32(LOG_ODDS_STEP), known

@@ -1,7 +1,7 @@
 """Language-model scoring by online logistic context mixing, in the manner of the PAQ compressors.
 
 Several hashed-context predictors, primed on the corpus, give log odds for each bit of a text. A
-gate picks one of several weight sets by the longest context that is known, the weighted sum is
+gate picks one of several weight sets by which of the contexts are known, the weighted sum is
 refined by an adaptive probability map, and both weights and map learn from the text while it is
 read. Every text starts from the same state, so its score depends on no other scored text.
 """
@@ -17,21 +17,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.llm.arrays import as_structs, text_function
-from placewise.llm.bit_predictors import ORDERS, BitPredictors, ByteStreams
+from placewise.llm.bit_predictors import BitPredictors
+from placewise.llm.nibbles import NibbleStreams
 from placewise.llm.shared_model import SharedModel
 
 # Weights and map are updated after every block of a text. So many texts are read side by side.
-BLOCK_BYTES = 128
-_LANES = 64
+BLOCK_NIBBLES = 128
+_LANES = 96
 _CHUNK_BYTES = 8 << 20
 
 MIXER_RATE = 0.002
-MAP_RATE = 0.01
+MAP_RATE = 0.005
 MAP_LEVELS = 12
 
-# A weight set starts out trusting its longest known context most, and no longer one.
+# The weight sets at the start of a text, for when the last two predictors know their contexts:
+# neither, only that of the highest order, only that of the word, and both.
 FIRST_WEIGHTS = np.array(
-    [[1.0, 0.0, 0.0, 0.0], [0.3, 0.7, 0.0, 0.0], [0.1, 0.3, 0.6, 0.0], [0.0, 0.1, 0.2, 0.7]],
+    [[0.3, 0.7, 0.0, 0.0], [0.05, 0.35, 0.6, 0.0], [0.1, 0.3, 0.0, 0.7], [0.0, 0.25, 0.5, 0.35]],
     np.float32,
 )
 
@@ -40,7 +42,7 @@ def _miss_chance(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(log_odds))
 
 
-class _Mixers:
+class Mixers:
     """A gated mixer and an adaptive map for each of several texts.
 
     All log odds are those of the bit that really came. Both stages are odd functions of their
@@ -51,18 +53,19 @@ class _Mixers:
         self.weights = np.tile(FIRST_WEIGHTS, (lanes, 1, 1))
         self.map = np.ones((lanes, MAP_LEVELS), np.float32)
 
-    def code(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
+    def code(self, inputs: np.ndarray, known: np.ndarray) -> np.ndarray:
         """The nats that each bit of the next block costs the first texts. Learns from the block."""
         weights, factors = self.weights[: len(inputs)], self.map[: len(inputs)]
-        open_gates = gates[:, None] == np.arange(len(ORDERS), dtype=np.int8)[:, None]
+        gates = (known[:, -2] + np.int8(2) * known[:, -1]).repeat(4, axis=1)
+        open_gates = gates[:, None] == np.arange(len(FIRST_WEIGHTS), dtype=np.int8)[:, None]
         open_gates = open_gates.astype(np.float32)
         mixed = np.einsum("tgb,tgb->tb", weights @ inputs, open_gates)
         mixed.clip(0.5 - MAP_LEVELS, MAP_LEVELS - 0.5, out=mixed)
         levels = np.abs(mixed).astype(np.intp) + MAP_LEVELS * np.arange(len(inputs))[:, None]
-        refined = mixed * factors.take(levels)
+        refined = mixed * factors.take(levels, mode="wrap")
 
         errors = open_gates * _miss_chance(mixed)[:, None]
-        weights += (MIXER_RATE * errors @ inputs.transpose(0, 2, 1)).clip(-0.05, 0.05)
+        weights += (MIXER_RATE * (errors @ inputs.transpose(0, 2, 1))).clip(-0.05, 0.05)
         pulls = np.bincount(levels.ravel(), (_miss_chance(refined) * mixed).ravel(), factors.size)
         factors += (MAP_RATE * pulls.reshape(factors.shape)).clip(-0.1, 0.1)
         factors.clip(0.0, 1.25, out=factors)
@@ -71,20 +74,20 @@ class _Mixers:
 
 def code_lengths(predictors: BitPredictors, texts: pa.Array) -> pa.StructArray:
     """The ``bits`` that each text costs, and the ``bytes`` that it has, with its end mark."""
-    streams = ByteStreams(texts)
+    streams = NibbleStreams(predictors.code, texts)
     lengths = streams.ends - streams.starts
     nats = np.zeros(len(texts))
     for lanes in np.split(np.argsort(-lengths), range(_LANES, len(texts), _LANES)):
-        mixers = _Mixers(len(lanes))
-        for done in range(0, lengths[lanes[0]], BLOCK_BYTES):
+        mixers = Mixers(len(lanes))
+        for done in range(0, lengths[lanes[0]], BLOCK_NIBBLES):
             lanes = lanes[lengths[lanes] > done]
-            positions = streams.starts[lanes, None] + np.arange(done, done + BLOCK_BYTES)
-            windows = streams.windows[np.minimum(positions, len(streams.windows) - 1)]
+            positions = streams.starts[lanes, None] + np.arange(done, done + BLOCK_NIBBLES)
+            windows = streams.windows.take(positions, mode="clip")
             costs = mixers.code(*predictors.predict(windows))
-            for lane in np.flatnonzero(lengths[lanes] < done + BLOCK_BYTES):
-                costs[lane, 8 * (lengths[lanes[lane]] - done) :] = 0
+            for lane in np.flatnonzero(lengths[lanes] < done + BLOCK_NIBBLES):
+                costs[lane, 4 * (lengths[lanes[lane]] - done) :] = 0
             nats[lanes] += costs.sum(axis=1)
-    return as_structs(bits=nats / math.log(2), bytes=lengths)
+    return as_structs(bits=nats / math.log(2), bytes=streams.bytes)
 
 
 def _code_chunk(shared: SharedModel[BitPredictors], texts: pa.Array) -> pa.StructArray:
@@ -102,7 +105,7 @@ def score_by_context_mixing(documents: DataFrame, predictors: BitPredictors) ->
 
     Texts of any length are read whole, and nothing is shuffled. A null, empty or blank text is the
     end mark alone. Repeated rows and rows without an id are scored like any other; other columns
-    are ignored, and an empty table gives an empty result. With nothing learnt, a byte costs 8 bits.
+    are ignored, and an empty table gives an empty result.
     """
     coded = code_length(documents.sparkSession, predictors, "text").alias("coded")
     bits = F.col("coded.bits")

@@ -12,8 +12,8 @@ from placewise.llm.arrays import offsets_of, scramble, string_bytes
 WHITE_SPACE = " \t\n\v\f\r"
 
 # For each byte, whether it belongs to a word.
-NOT_SPACE = np.array([chr(byte) not in WHITE_SPACE for byte in range(256)])
-LETTER_OR_DIGIT = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
+NOT_SPACE = bytes(chr(byte) not in WHITE_SPACE for byte in range(256))
+LETTER_OR_DIGIT = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
 
 class Words(NamedTuple):
@@ -26,16 +26,17 @@ class Words(NamedTuple):
     ends: np.ndarray
 
 
-def split_words(texts: pa.Array, in_word: np.ndarray = NOT_SPACE) -> Words:
+def split_words(texts: pa.Array, in_word: bytes = NOT_SPACE) -> Words:
     """The longest runs of bytes that ``in_word`` admits."""
     data, bounds = string_bytes(texts)
-    inside = in_word.take(data)
+    inside = np.frombuffer(data.tobytes().translate(in_word), bool)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[bounds] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
-    buffers = pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(data[inside])
+    kept = data.tobytes().translate(None, bytes(byte for byte in range(256) if not in_word[byte]))
+    buffers = pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(kept)
     words = pa.LargeStringArray.from_buffers(len(starts), *buffers).dictionary_encode()
     codes = words.indices.to_numpy().astype(np.int64)
     return Words(words.dictionary, codes, np.searchsorted(starts, bounds), starts, ends)
