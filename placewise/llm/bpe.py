@@ -10,12 +10,14 @@ from __future__ import annotations
 import base64
 import json
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.llm.columns import let, text_or_empty
+from placewise.workspace import materialize
 
 # The pattern that cuts a text into words for the common byte-level vocabularies.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -64,23 +66,20 @@ class Vocabulary:
 
     def encode_word(self, word: Column) -> Column:
         """The ids of one word that is not empty."""
-        rank_map, size = self._rank_map(), self.size
+        rank_map, size = self._rank_map, self.size
 
         def merged_id(left: Column, right: Column) -> Column:
             pair = left.cast("long") * size + right
             return F.get(rank_map, (pair % _RANK_BUCKETS).cast("int"))[pair]
 
-        def with_merges(ids: Column) -> Column:
-            merges = F.zip_with(ids, F.slice(ids, 2, F.size(ids)), merged_id)
-            return let(merges, lambda found: _state(ids, found))
-
         def step(state: Column, _: Column) -> Column:
-            return F.when(state["best"].isNull(), state).otherwise(let(_merge(state), with_merges))
+            ids = state["ids"]
+            merges = F.zip_with(ids, F.slice(ids, 2, F.size(ids)), merged_id)
+            return F.when(state["done"], state).otherwise(let(merges, lambda found: _next(ids, found)))
 
         # Each step shortens the word, and a long word needs a step for each rank at most.
         steps = F.array_repeat(F.lit(0), F.least(F.octet_length(word), F.lit(size + _SHORT_WORD)))
-        first = let(self._byte_ids(word), with_merges)
-        return F.aggregate(steps, first, step, lambda state: state["ids"])
+        return F.aggregate(steps, _state(self._byte_ids(word), False), step, lambda last: last["ids"])
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids stands for. An unknown id is an error."""
@@ -96,6 +95,7 @@ class Vocabulary:
         one_character_per_byte = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
         return F.transform(one_character_per_byte, lambda byte: ids[F.ascii(byte)])
 
+    @cached_property
     def _rank_map(self) -> Column:
         """The literal map from a pair of ids to the id, and so the rank, of their merge."""
         buckets, size = [{} for _ in range(_RANK_BUCKETS)], self.size
@@ -107,42 +107,46 @@ class Vocabulary:
         return _literal(buckets, "array<map<string, int>>").cast("array<map<long, int>>")
 
 
-def _state(ids: Column, merges: Column) -> Column:
-    """A word's ids, the lowest-ranked merge of two neighbours, and where it first applies."""
-    best = F.array_min(merges)
-    place = F.array_position(merges, best).cast("int")
-    return F.struct(ids.alias("ids"), best.alias("best"), place.alias("place"))
+def _state(ids: Column, done: bool) -> Column:
+    return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
 
 
-def _merge(state: Column) -> Column:
-    """Apply the best merge: in a short word once, in a long one everywhere from left to right."""
-    ids, best, place = state["ids"], state["best"], state["place"]
-    once = F.concat(F.slice(ids, 1, place - 1), F.array(best), F.slice(ids, place + 2, F.size(ids)))
+def _next(ids: Column, merges: Column) -> Column:
+    """Apply the lowest of the ``merges``: in a short word once, in a long one from left to right."""
 
     def spelled(tokens: Column) -> Column:
         return F.concat(F.lit(" "), F.array_join(tokens.cast("array<string>"), "  "), F.lit(" "))
 
-    replaced = F.replace(spelled(ids), spelled(F.slice(ids, place, 2)), spelled(F.array(best)))
-    everywhere = F.split(F.trim(replaced), "  ").cast("array<int>")
-    return F.when(F.size(ids) <= _SHORT_WORD, once).otherwise(everywhere)
+    def merged_at(place: Column) -> Column:
+        merged = F.slice(merges, place, 1)
+        once = F.concat(F.slice(ids, 1, place - 1), merged, F.slice(ids, place + 2, F.size(ids)))
+        replaced = F.replace(spelled(ids), spelled(F.slice(ids, place, 2)), spelled(merged))
+        everywhere = F.split(F.trim(replaced), "  ").cast("array<int>")
+        shorter = F.when(F.size(ids) <= _SHORT_WORD, once).otherwise(everywhere)
+        return F.when(place.isNull(), _state(ids, True)).otherwise(_state(shorter, False))
+
+    return let(F.array_position(merges, F.array_min(merges)).cast("int"), merged_at)
 
 
-def _word_table(words: DataFrame, ids: Column, max_words: int, buckets: int) -> Column:
+def _word_table(words: DataFrame, vocabulary: Vocabulary, max_words: int) -> Column:
     """The most frequent words with their ids, as one array of small maps."""
-    entries = (
-        words.where(F.octet_length("word") <= _LONGEST_TABLED_WORD)
-        .groupBy("word")
-        .count()
-        .orderBy(F.desc("count"), "word")
-        .limit(max_words)
-        .select("word", F.pmod(F.hash("word"), F.lit(buckets)).alias("bucket"))
-        .repartition(words.sparkSession.sparkContext.defaultParallelism, "bucket")
+    spark = words.sparkSession
+    counts = words.where(F.octet_length("word") <= _LONGEST_TABLED_WORD).groupBy("word").count()
+    frequent = materialize(counts.orderBy(F.desc("count"), "word").limit(max_words))
+    buckets = frequent.count() // _WORDS_PER_BUCKET + 1
+
+    # A row without a word keeps a bucket in its place even if no word falls into it.
+    filed = frequent.select(F.pmod(F.hash("word"), F.lit(buckets)).alias("bucket"), "word")
+    filed = filed.unionByName(spark.range(buckets).toDF("bucket"), allowMissingColumns=True)
+    folded = (
+        filed.repartition(spark.sparkContext.defaultParallelism, "bucket")
         .groupBy("bucket")
-        .agg(F.collect_list(F.struct("word", ids.alias("ids"))).alias("entries"))
+        .agg(F.collect_list("word").alias("words"))
+        .withColumn("ids", F.transform("words", vocabulary.encode_word))
     )
-    every_bucket = words.sparkSession.range(buckets).toDF("bucket").join(entries, "bucket", "left")
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "entries")))["entries"]
-    return every_bucket.agg(F.transform(in_order, F.map_from_entries)).scalar()
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "words", "ids")))
+    maps = F.transform(in_order, lambda bucket: F.map_from_arrays(bucket["words"], bucket["ids"]))
+    return materialize(materialize(folded).agg(maps.alias("maps"))).scalar()
 
 
 def encode(
@@ -159,13 +163,11 @@ def encode(
     an empty table gives an empty result. Letters and digits are those of the JVM's Unicode version.
     """
     words = F.regexp_extract_all(text_or_empty(), F.lit(f"(?U){pattern}"), 0)
-    buckets = tabled_words // _WORDS_PER_BUCKET + 1
-    occurrences = documents.select(F.explode(words).alias("word"))
-    table = _word_table(occurrences, vocabulary.encode_word(F.col("word")), tabled_words, buckets)
+    table = _word_table(documents.select(F.explode(words).alias("word")), vocabulary, tabled_words)
 
     def encoded(known: Column) -> Column:
         def word_ids(word: Column) -> Column:
-            tabled = known[F.pmod(F.hash(word), F.lit(buckets))][word]
+            tabled = known[F.pmod(F.hash(word), F.size(known))][word]
             return F.coalesce(tabled, vocabulary.encode_word(word))
 
         return F.flatten(F.transform(words, word_ids))
