@@ -2,19 +2,21 @@
 
 A positive document holds at least one offending token. The spellings and stems that are far more
 common in positive documents are suspects, and a noisy-or model shares the blame for each document
-among its suspects. A word that only ever keeps company with true cues is thereby explained away.
+among its suspects. That explains away the harmless words of a positive document that was copied
+many times. A suspect that turns up between ever new neighbours is not excused in this way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placewise.llm.arrays import as_lists, chunks, list_items, owners, run_starts
+from placewise.llm.arrays import as_lists, as_structs, chunks, list_items, owners, run_starts
 from placewise.llm.arrays import summed_by_key, text_function
 from placewise.llm.span_tagger import FeatureWeights, Tokens
 
@@ -26,25 +28,24 @@ _MIN_RATIO = 4
 _INNOCENT_DOCUMENTS = 2
 _INNOCENT_SHARE = 0.03
 
+# A suspect stands on its own if it has so many different neighbourhoods, one for every other
+# positive document, and so large a share of its documents is positive.
+_MIN_NEIGHBOURHOODS = 10
+_MIN_PRECISION = 0.8
+
 _UNEXPLAINED_CHANCE = 0.02
 _TAGGING_CHANCE = 0.15
 _EM_STEPS = 200
 
 
-def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct features, and the sorted distinct pairs of a row and a feature's index."""
-    tokens = Tokens(texts)
-    own = tokens.own_features()
-    features, places = np.unique(own, return_inverse=True)
-    pairs = np.sort(tokens.rows << 32 | places.reshape(own.shape)[:, tokens.words.codes], axis=None)
-    pairs = pairs[run_starts(pairs)]
-    return features, pairs >> 32, pairs & 0xFFFFFFFF
-
-
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(chunk: pa.RecordBatch) -> pa.Table:
-        features, rows, places = _occurrences(chunk["text"])
-        cells = 2 * places + chunk["label"].to_numpy()[rows]
+        tokens = Tokens(chunk["text"])
+        own = tokens.own_features()
+        features, places = np.unique(own, return_inverse=True)
+        pairs = np.sort(tokens.rows << 32 | places.reshape(own.shape)[:, tokens.words.codes], None)
+        pairs = pairs[run_starts(pairs)]
+        cells = 2 * (pairs & 0xFFFFFFFF) + chunk["label"].to_numpy()[pairs >> 32]
         negative, positive = np.bincount(cells, minlength=2 * len(features)).reshape(-1, 2).T
         return pa.table({"feature": features, "positive": positive, "negative": negative})
 
@@ -66,29 +67,43 @@ def _suspects(sample: DataFrame, max_suspects: int) -> pa.Table:
     )
 
 
-def _hazards(sample: DataFrame, suspects: pa.Table) -> FeatureWeights:
-    """For each suspect, minus the log of the chance that it leaves a document innocent."""
-    features = suspects["feature"].to_numpy()
-    numbers = FeatureWeights(features, np.arange(len(features)) + 1.0)
+def _sightings(features: np.ndarray, texts: pa.Array) -> pa.StructArray:
+    """For each text, the numbers of its suspects, and a hash of the neighbours of each."""
+    tokens = Tokens(texts)
+    own, codes = tokens.own_features(), tokens.words.codes
+    numbers = FeatureWeights(features, np.arange(len(features)) + 1).of(own).astype(np.int64) - 1
+    kinds, places = np.nonzero((numbers >= 0)[:, codes])
+    pairs = tokens.rows[places] << 32 | numbers[kinds, codes[places]]
+    pairs, firsts = np.unique(pairs, return_index=True)
+    spelled = own[0][codes]
+    neighbours = 3 * np.roll(spelled, 1) * ~tokens.first + np.roll(spelled * ~tokens.first, -1)
+    offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
+    return as_structs(
+        suspects=as_lists(pairs & 0xFFFFFFFF, offsets),
+        neighbours=as_lists(neighbours[places[firsts]] & 0xFFFFFFFF, offsets),
+    )
 
-    def suspects_in(texts: pa.Array) -> pa.Array:
-        found, rows, places = _occurrences(texts)
-        present = numbers.of(found).astype(np.int32)[places] - 1
-        offsets = np.searchsorted(rows[present >= 0], np.arange(len(texts) + 1))
-        return as_lists(present[present >= 0], offsets)
 
-    listed = text_function(suspects_in, "array<int>")("text").alias("suspects")
-    cases = sample.where("label = 1").select("doc_id", listed).toArrow().sort_by("doc_id")
+def _hazards(sample: DataFrame, suspects: pa.Table) -> FeatureWeights:
+    """For each suspect, minus the log of the chance that it leaves a document innocent."""
+    features, positive, negative = (column.to_numpy() for column in suspects.columns)
+    find = text_function(partial(_sightings, features), "suspects array<long>, neighbours array<long>")
+    cases = sample.where("label = 1").select("doc_id", find("text").alias("found"))
+    cases = cases.select("doc_id", "found.*").toArrow().sort_by("doc_id")
     present, offsets = list_items(cases["suspects"])
     rows = owners(offsets)
 
-    documents = suspects["positive"].to_numpy() + suspects["negative"].to_numpy()
-    exposure = documents * (1 + _INNOCENT_SHARE) + _INNOCENT_DOCUMENTS
-    chances = suspects["positive"].to_numpy() / exposure
+    exposure = (positive + negative) * (1 + _INNOCENT_SHARE) + _INNOCENT_DOCUMENTS
+    chances = precision = positive / exposure
     for _ in range(_EM_STEPS):
         innocent = np.exp(np.bincount(rows, np.log1p(-chances)[present], len(cases)))
         blame = 1 / (1 - (1 - _UNEXPLAINED_CHANCE) * innocent)
         chances = chances * np.bincount(present, blame[rows], len(features)) / exposure
+
+    settings = np.unique(present << 32 | list_items(cases["neighbours"])[0])
+    neighbourhoods = np.bincount(settings >> 32, minlength=len(features))
+    varied = neighbourhoods >= np.maximum(_MIN_NEIGHBOURHOODS, positive / 2)
+    chances = np.where(varied & (precision >= _MIN_PRECISION), precision, chances)
     return FeatureWeights(features, -np.log1p(-chances))
 
 

@@ -24,6 +24,9 @@ _MARKS = "¡«·»¿–—‘’‚“”„…"
 
 _WINDOW_TOKENS = 16
 
+# The log odds that a token lies in a span, before anything is learnt.
+_PRIOR_BIAS = -8.0
+
 
 class Tokens:
     """The runs of letters and digits in some texts, with their hashed features."""
@@ -84,7 +87,7 @@ class Tokens:
 
 @dataclass(frozen=True)
 class FeatureWeights:
-    """A weight for each of some features, which are sorted. All others weigh nothing."""
+    """A weight for each of some features. All others weigh nothing."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -156,7 +159,7 @@ def _fit(tokens: Tokens, tags: np.ndarray, penalty: float, steps: int) -> SpanTa
     weights, bias, transitions = parameters[:-5], parameters[-5:-4], parameters[-4:].reshape(2, 2)
     strides, last_signs = np.full_like(parameters, 0.1), np.zeros_like(parameters)
     for _ in range(steps):
-        chain = _chain(tokens, weights[places], bias[0], transitions)
+        chain = _chain(tokens, weights[places], _PRIOR_BIAS + bias[0], transitions)
         errors = tags - chain.marginals()[1]
         gradient = [
             np.bincount(places.ravel(), tokens.feature_sums(errors).ravel(), len(features)),
@@ -168,4 +171,4 @@ def _fit(tokens: Tokens, tags: np.ndarray, penalty: float, steps: int) -> SpanTa
         strides *= np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1.0)
         last_signs = signs * (agreement >= 0)
         parameters += last_signs * strides
-    return SpanTagger(FeatureWeights(features, weights), bias[0], transitions)
+    return SpanTagger(FeatureWeights(features, weights), _PRIOR_BIAS + bias[0], transitions)
