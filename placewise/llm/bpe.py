@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import json
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -75,11 +75,12 @@ class Vocabulary:
         def step(state: Column, _: Column) -> Column:
             ids = state["ids"]
             merges = F.zip_with(ids, F.slice(ids, 2, F.size(ids)), merged_id)
-            return F.when(state["done"], state).otherwise(let(merges, lambda found: _next(ids, found)))
+            return F.when(state["done"], state).otherwise(let(merges, partial(_next, ids)))
 
         # Each step shortens the word, and a long word needs a step for each rank at most.
         steps = F.array_repeat(F.lit(0), F.least(F.octet_length(word), F.lit(size + _SHORT_WORD)))
-        return F.aggregate(steps, _state(self._byte_ids(word), False), step, lambda last: last["ids"])
+        unmerged = _state(self._byte_ids(word), False)
+        return F.aggregate(steps, unmerged, step, lambda last: last["ids"])
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids stands for. An unknown id is an error."""
@@ -112,7 +113,7 @@ def _state(ids: Column, done: bool) -> Column:
 
 
 def _next(ids: Column, merges: Column) -> Column:
-    """Apply the lowest of the ``merges``: in a short word once, in a long one from left to right."""
+    """Apply the lowest of the ``merges``: once in a short word, everywhere in a long one."""
 
     def spelled(tokens: Column) -> Column:
         return F.concat(F.lit(" "), F.array_join(tokens.cast("array<string>"), "  "), F.lit(" "))

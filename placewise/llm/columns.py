@@ -36,4 +36,4 @@ def document_order() -> list[Column]:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often a lambda in the body uses it."""
-    return F.transform(F.array(value), body)[0]
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -16,8 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placewise.llm.arrays import as_lists, as_structs, chunks, list_items, owners, run_starts
-from placewise.llm.arrays import summed_by_key, text_function
+from placewise.llm.arrays import (
+    as_lists,
+    as_structs,
+    chunks,
+    list_items,
+    owners,
+    run_starts,
+    summed_by_key,
+    text_function,
+)
 from placewise.llm.span_tagger import FeatureWeights, Tokens
 
 # A suspect occurs in so many positive documents, and so many times as often as in negative ones.
@@ -87,7 +95,9 @@ def _sightings(features: np.ndarray, texts: pa.Array) -> pa.StructArray:
 def _hazards(sample: DataFrame, suspects: pa.Table) -> FeatureWeights:
     """For each suspect, minus the log of the chance that it leaves a document innocent."""
     features, positive, negative = (column.to_numpy() for column in suspects.columns)
-    find = text_function(partial(_sightings, features), "suspects array<long>, neighbours array<long>")
+    find = text_function(
+        partial(_sightings, features), "suspects array<long>, neighbours array<long>"
+    )
     cases = sample.where("label = 1").select("doc_id", find("text").alias("found"))
     cases = cases.select("doc_id", "found.*").toArrow().sort_by("doc_id")
     present, offsets = list_items(cases["suspects"])

@@ -32,7 +32,9 @@ class _Residents:
         self.shingles, self.codes = np.unique(shingles, return_inverse=True)
         self.groups = np.arange(len(rows)) * (not rows["settled"][0].as_py())
 
-    def candidates(self, prefix: np.ndarray, signature: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    def candidates(
+        self, prefix: np.ndarray, signature: np.ndarray, allowed: np.ndarray
+    ) -> np.ndarray:
         """The ``allowed`` residents with enough collisions, those with the most first."""
         lists = ranges(*(np.searchsorted(self.tokens, prefix, side) for side in ("left", "right")))
         merged = np.flatnonzero(np.bincount(self.posted[lists], minlength=len(self.ids)) * allowed)

@@ -11,8 +11,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from placewise.llm.arrays import as_lists, as_structs, offsets_of, ranges, run_starts, scramble
-from placewise.llm.arrays import text_function
+from placewise.llm.arrays import (
+    as_lists,
+    as_structs,
+    offsets_of,
+    ranges,
+    run_starts,
+    scramble,
+    text_function,
+)
 from placewise.llm.words import split_words, string_hashes
 
 _CHUNK_BYTES = 256 << 10
@@ -63,7 +70,8 @@ class Resemblance:
         words_left = np.repeat(words.offsets[1:], counts) - firsts
         shingles = np.zeros(len(firsts), np.uint64)
         for step in range(self.shingle_words):
-            shingles = scramble(shingles) + hashes.take(firsts + step, mode="clip") * (step < words_left)
+            next_words = hashes.take(firsts + step, mode="clip") * (step < words_left)
+            shingles = scramble(shingles) + next_words
 
         offsets = offsets_of(counts)
         for start, end in pairwise(offsets.tolist()):

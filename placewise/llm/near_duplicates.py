@@ -72,7 +72,7 @@ def _with_shingles(sets: DataFrame, documents: DataFrame, resemblance: Resemblan
 
 
 def _homes(candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The candidates with ``settled``, whether they resemble their anchor, and their ``home`` cell."""
+    """The candidates with their ``home`` cell. They are ``settled`` if they resemble the anchor."""
     followers = candidates.groupBy("anchor").count().toDF("id", "followers")
     anchors = candidates.join(followers, "id").select(
         F.col("id").alias("anchor"),
@@ -167,7 +167,9 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, resemblance: Resemblance = Resemblance()
+) -> DataFrame:
     """The first document of each group, with all its columns. A repeated row stays only once."""
     grouped = _grouped(documents, resemblance, _BLOCK_SHINGLES)
     firsts = grouped.where(F.col("first") == F.struct(*document_order())).select(*DOCUMENT_KEY)

@@ -95,7 +95,9 @@ def _rerank_tiles(k: int, tiles: Tiles) -> Iterator[pa.RecordBatch]:
 
 def _rerank(rows: DataFrame, queries: DataFrame, k: int, cells: Column) -> DataFrame:
     """Each query's ``k`` nearest among the rows with which it shares one of the ``cells``."""
-    sides = (side.select("id", "vector", F.explode(cells).alias("cell")) for side in (rows, queries))
+    sides = (
+        side.select("id", "vector", F.explode(cells).alias("cell")) for side in (rows, queries)
+    )
     schema = "query_id long, vec_id long, score double"
     return ranked(map_tiles(*sides, partial(_rerank_tiles, k), schema, _BLOCK_ROWS).distinct(), k)
 

@@ -47,7 +47,7 @@ def _byte_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def nibble_code(documents: DataFrame) -> np.ndarray:
-    """The nibbles of each byte, as ``[byte, place]``: the fewer, the more often the texts have it."""
+    """The nibbles of each byte, as ``[byte, place]``: the fewer, the more frequent it is."""
     partial_counts = documents.select("text").mapInArrow(_byte_counts, "byte long, n long")
     counts = dict(partial_counts.groupBy("byte").sum("n").collect())
     spelled = sorted({*_FOLDED, _END} - {_SPACE}, key=lambda byte: (-counts.get(byte, 0), byte))

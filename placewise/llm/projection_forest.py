@@ -41,7 +41,8 @@ class Forest:
                 heights = points @ directions[tree, node]
                 lower, upper = np.array_split(np.argsort(heights, kind="stable"), 2)
                 thresholds[tree, node] = (heights[lower[-1]] + heights[upper[0]]) / 2
-                members[2 * node], members[2 * node + 1] = rows[np.sort(lower)], rows[np.sort(upper)]
+                members[2 * node] = rows[np.sort(lower)]
+                members[2 * node + 1] = rows[np.sort(upper)]
         return cls(directions, thresholds)
 
     def leaves(self, units: np.ndarray) -> np.ndarray:

@@ -16,8 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.llm.arrays import as_lists, as_matrix, chunks, offsets_of, owners, places_in_runs
-from placewise.llm.arrays import run_starts, scramble, string_bytes, text_function
+from placewise.llm.arrays import (
+    as_lists,
+    as_matrix,
+    chunks,
+    offsets_of,
+    owners,
+    places_in_runs,
+    run_starts,
+    scramble,
+    string_bytes,
+    text_function,
+)
 from placewise.llm.labels import labelled_sample
 from placewise.llm.shared_model import SharedModel
 from placewise.llm.words import ByteHasher, split_words, string_hashes
@@ -66,7 +76,9 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _inverse_frequencies(documents: DataFrame) -> np.ndarray:
-    partial_counts = documents.select("text").mapInArrow(_document_counts, "term long, documents long")
+    partial_counts = documents.select("text").mapInArrow(
+        _document_counts, "term long, documents long"
+    )
     found = partial_counts.groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
     counts = np.zeros(1 << _TERM_BITS)
     counts[found["term"].to_numpy()] = found["documents"].to_numpy()
@@ -165,6 +177,8 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     return documents.select("doc_id", _score(documents.sparkSession, model).alias("score"))
 
 
-def drop_low_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
+def drop_low_quality(
+    documents: DataFrame, model: QualityModel, threshold: float = 0.5
+) -> DataFrame:
     """The rows that score at least ``threshold``, with all their columns."""
     return documents.where(_score(documents.sparkSession, model) >= threshold)

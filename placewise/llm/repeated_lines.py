@@ -38,8 +38,9 @@ def _lines(documents: DataFrame) -> DataFrame:
 def _fingerprints(lines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """The lines that are the minimum of a window, with these windows as ``extensions``."""
     in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("line")
+    described = F.struct("line", "words", "hash", "check")
     near = {
-        f"near{step + min_lines}": F.lead(F.struct("line", "words", "hash", "check"), step).over(in_order)
+        f"near{step + min_lines}": F.lead(described, step).over(in_order)
         for step in range(1 - min_lines, min_lines)
     }
 
@@ -60,7 +61,9 @@ def _fingerprints(lines: DataFrame, min_lines: int, min_words: int) -> DataFrame
             ),
         )
 
-    ways = [extension(back, ahead) for back in range(min_lines) for ahead in range(min_lines - back)]
+    ways = [
+        extension(back, ahead) for back in range(min_lines) for ahead in range(min_lines - back)
+    ]
     return (
         lines.withColumns({"rank": F.row_number().over(in_order), **near})
         .select(*DOCUMENT_KEY, "hash", F.array_compact(F.array(*ways)).alias("extensions"))
@@ -73,7 +76,9 @@ def _later_windows(fingerprints: DataFrame) -> DataFrame:
     matches = with_group_values(fingerprints, ["hash"], min_rows=2)
     windows = materialize(matches.select(*DOCUMENT_KEY, "hash", F.inline("extensions")))
     place = F.struct(*document_order(), "first_line")
-    repeated = with_group_values(windows, ["hash", "content"], F.min(place).alias("source"), min_rows=2)
+    repeated = with_group_values(
+        windows, ["hash", "content"], F.min(place).alias("source"), min_rows=2
+    )
     return repeated.where(place != F.col("source"))
 
 
@@ -101,7 +106,9 @@ def _without(text: Column, runs: Column) -> Column:
     def remaining(lines: Column) -> Column:
         after = F.concat(F.array(F.lit(-1)), runs["last_line"])
         before = F.concat(runs["first_line"], F.array(F.size(lines)))
-        between = F.zip_with(after, before, lambda low, high: F.slice(lines, low + 2, high - low - 1))
+        between = F.zip_with(
+            after, before, lambda low, high: F.slice(lines, low + 2, high - low - 1)
+        )
         return F.array_join(F.flatten(between), "\n")
 
     return F.when(runs.isNull(), text).otherwise(let(F.split(text, "\n"), remaining))
@@ -122,8 +129,8 @@ def find_repeated_lines(documents: DataFrame, min_lines: int = 3, min_words: int
     A run counts if it has ``min_lines`` lines or ``min_words`` words between spaces. Its lines are
     deleted if the same lines follow each other from an earlier place: in a document with a smaller
     id, or higher up in the same one. Lines are compared without the white space around them. Blank
-    lines are skipped, and go only inside a deleted run. A run has ``first_line`` and ``last_line``,
-    counted from 0, and the ``source_id`` of the earliest document that it repeats.
+    lines are skipped, and go only between two deleted lines. Each of the ``runs`` has its
+    ``first_line`` and ``last_line``, from 0, and the earliest ``source_id`` that it repeats.
 
     Null and empty texts stay as they are, and long ones are searched whole. Rows equal in id and
     text are one document and get the same result. Equal ids with different texts are ordered by a
@@ -131,7 +138,9 @@ def find_repeated_lines(documents: DataFrame, min_lines: int = 3, min_words: int
     empty result.
     """
     runs = F.coalesce("runs", F.array())
-    removed = F.aggregate(runs, F.lit(0), lambda n, run: n + run["last_line"] - run["first_line"] + 1)
+    removed = F.aggregate(
+        runs, F.lit(0), lambda n, run: n + run["last_line"] - run["first_line"] + 1
+    )
     return _cleaned(documents, min_lines, min_words).select(
         "doc_id", "text", removed.alias("removed_lines"), runs.alias("runs")
     )

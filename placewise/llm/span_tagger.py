@@ -11,8 +11,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placewise.llm.arrays import as_lists, as_structs, chunks, list_items, owners
-from placewise.llm.arrays import places_in_runs, run_starts, scramble, string_bytes
+from placewise.llm.arrays import (
+    as_lists,
+    as_structs,
+    chunks,
+    list_items,
+    owners,
+    places_in_runs,
+    run_starts,
+    scramble,
+    string_bytes,
+)
 from placewise.llm.crf import Chain
 from placewise.llm.words import LETTER_OR_DIGIT, ByteHasher, split_words
 
@@ -147,7 +156,8 @@ def train_tagger(
         for tag in (1, 0)
     )
     sample = with_span.unionAll(without).toArrow()
-    return _fit(Tokens(sample["text"].combine_chunks()), list_items(sample["tags"])[0], penalty, steps)
+    tags, _ = list_items(sample["tags"])
+    return _fit(Tokens(sample["text"].combine_chunks()), tags, penalty, steps)
 
 
 def _fit(tokens: Tokens, tags: np.ndarray, penalty: float, steps: int) -> SpanTagger:

@@ -1,7 +1,9 @@
 """Independent statements, in DuckDB's SQL, of the results that SQL can express."""
 
-_LOWER_CASE = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-_WORDS = rf"SELECT doc_id, regexp_extract_all({_LOWER_CASE}, '[^\x20\x09-\x0D]+') AS w FROM documents"
+from string import ascii_lowercase, ascii_uppercase
+
+_FOLDED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+_WORDS = rf"SELECT doc_id, regexp_extract_all({_FOLDED}, '[^\x20\x09-\x0D]+') AS w FROM documents"
 
 TOP_INNER_PRODUCTS = """
 WITH rounded AS (
@@ -46,7 +48,8 @@ GROUP BY doc_id
 # Expects a table ``folds`` of doc_id and held_out. A space, which no word is, stands for the end.
 UNIGRAM_SCORES = f"""
 WITH words AS ({_WORDS}), tokens AS (
-    SELECT doc_id, held_out, unnest(list_append(w, ' ')) AS token FROM words JOIN folds USING (doc_id)
+    SELECT doc_id, held_out, unnest(list_append(w, ' ')) AS token
+    FROM words JOIN folds USING (doc_id)
 ), counts AS (
     SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
 )

@@ -29,7 +29,9 @@ _OWN_SCORE = -(1 << _MOST_SCORE_BITS)
 
 def quantized(vector: Column | str, scale: int) -> Column:
     """``floor(scale * x)`` for each component; null for a vector that is not finite."""
-    return F.when(is_finite(vector), F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+    return F.when(
+        is_finite(vector), F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
+    )
 
 
 def _score_bits(vectors: DataFrame, queries: DataFrame) -> int:
@@ -42,7 +44,9 @@ def _score_bits(vectors: DataFrame, queries: DataFrame) -> int:
     return bits
 
 
-def _score_strips(tiles: Tiles, dtype: type) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def _score_strips(
+    tiles: Tiles, dtype: type
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """A few queries at a time, the sorted ids of their tile's candidates, and their scores."""
     for candidates, queries in tiles:
         candidates = candidates.sort_by("id")
@@ -55,7 +59,7 @@ def _score_strips(tiles: Tiles, dtype: type) -> Iterator[tuple[pa.RecordBatch, n
 
 
 def _histograms(dtype: type, range_bits: int, shift: int, tiles: Tiles) -> Iterator[pa.RecordBatch]:
-    """Counts by bin. Bins below a tile's own kth score cannot hold the global one, and are left out."""
+    """Counts by bin, down to the tile's own kth score. The global one cannot lie below that."""
     bins = 1 << range_bits - shift
     for strip, _, scores in _score_strips(tiles, dtype):
         scores -= strip["low"].to_numpy()[:, None]

@@ -70,7 +70,7 @@ def train_toxicity(
     """Learn from at most ``max_documents`` whose ``labels`` hold 0 or 1 in ``column``.
 
     Token labels are derived from the document labels. If you have marked tokens yourself, use
-    ``ToxicityModel(train_tagger(tagged))`` instead. Without toxic examples, the model finds nothing.
+    ``ToxicityModel(train_tagger(tagged))`` instead. Without toxic examples, nothing is found.
     """
     spark = documents.sparkSession
     with staged(spark, labelled_sample(documents, labels, column, max_documents)) as sample:

@@ -24,7 +24,8 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, vocabulary, ids_of):
     chance = random.Random(0)
     parts = [*"aab Z09'\n\t\r.=-éß世界я🙂 　\x85\x1ć²", "'s", "'LL", "<|endoftext|>"]
     rows = [(n, "".join(chance.choices(parts, k=60))) for n in range(150)]
-    long_words = ["a" * 50_001, " " * 999 + "x", "=-" * 5000, "".join(chance.choices("etaél", k=900))]
+    long_words = ["a" * 50_001, " " * 999 + "x", "=-" * 5000]
+    long_words.append("".join(chance.choices("etaél", k=900)))
     rows += [*enumerate(long_words, 200), *AWKWARD]
 
     encoded = bpe.encode(corpus(spark, rows), vocabulary, tabled_words=500)
@@ -50,6 +51,8 @@ def test_digests_of_the_sample_corpus(spark, small_dir, ids_of):
     expected = []
     for row in spark.read.parquet(f"{small_dir}/documents.parquet").collect():
         ids = ids_of(row.text)
-        digests = (sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), row.text))
+        digests = (
+            sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), row.text)
+        )
         expected.append((row.doc_id, len(ids), *digests))
     assert bag(queries.byte_pair_round_trip(spark, small_dir)) == bag(expected)

@@ -40,7 +40,9 @@ def test_predictors_give_the_odds_that_counting_bit_by_bit_gives(spark):
     contexts = [lambda past, order=order: past[-order:] for order in ORDERS]
     contexts.append(lambda past: past.split("0")[-1])
     for context_of, log_odds in zip(contexts, said[0], strict=True):
-        counts = Counter(made for row in rows for made in decisions(predictors.code, row[1], context_of))
+        counts = Counter(
+            made for row in rows for made in decisions(predictors.code, row[1], context_of)
+        )
         expected = [
             math.log((counts[seen, bit] + PSEUDO_COUNT) / (counts[seen, 1 - bit] + PSEUDO_COUNT))
             for seen, bit in decisions(predictors.code, text, context_of)
@@ -85,7 +87,9 @@ def test_with_nothing_learnt_a_nibble_costs_four_bits(spark):
 def test_unigram_scores_equal_counting_in_python(spark, last_learnt):
     rows = TRAINING[:5] + AWKWARD
     tokens = [[*words_of(text), None] for _, text in rows]
-    learnt = (t for (n, _), ts in zip(rows, tokens) if n is not None and n < last_learnt for t in ts)
+    learnt = (
+        t for (n, _), ts in zip(rows, tokens) if n is not None and n < last_learnt for t in ts
+    )
     counts = Counter(learnt)
     scale = counts.total() + len(counts) + 1
     expected = [

@@ -19,7 +19,9 @@ def shard_sizes(rows) -> dict[int, int]:
 
 
 def test_a_hot_text_is_divided_and_small_groups_stay_whole(spark):
-    rows = [(n, "one hot text" if n % 3 == 0 else prose(n // 6, 2) + str(n // 6)) for n in range(9000)]
+    rows = [
+        (n, "one hot text" if n % 3 == 0 else prose(n // 6, 2) + str(n // 6)) for n in range(9000)
+    ]
     placed = shard_by_bytes(corpus(spark, rows), 8, tolerance=0.005, group_slack=0.005).collect()
     sizes, homes = shard_sizes(placed), defaultdict(set)
     assert list(sizes.values()) == pytest.approx([sum(sizes.values()) / 8] * 8, rel=0.01)

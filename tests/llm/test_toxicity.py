@@ -53,7 +53,9 @@ def test_spans_point_at_the_insults_even_at_the_end_of_a_long_text(spark, model)
         2: f"{prose(2, 50_000)} dröxel ba grobnuk",
         3: f"bystander {prose(3, 40)}",
     }
-    found = {row.doc_id: row for row in score_toxicity(corpus(spark, texts.items()), model).collect()}
+    found = {
+        row.doc_id: row for row in score_toxicity(corpus(spark, texts.items()), model).collect()
+    }
     spans = {n: [texts[n][start:end] for start, end in found[n].spans] for n in texts}
     assert spans == {1: ["GROBNIK dröxel", "grobnak"], 2: ["dröxel", "grobnuk"], 3: []}
     assert found[3].score < 0.3 < min(found[1].score, found[2].score)

@@ -111,7 +111,11 @@ def test_recall_on_the_sample_embeddings(spark, sample_dir):
     stored = spark.read.parquet(f"{sample_dir}/embeddings.parquet")
     rows = sorted(stored.select("vec_id", "embedding").collect())
     truth = {(q, n): score for q, _, n, score in brute_force(rows, rows[::50], 5, cosine)}
-    found = {(q, n): score for q, _, n, score in queries.forest_neighbours(spark, sample_dir).collect()}
+    found = {
+        (q, n): score for q, _, n, score in queries.forest_neighbours(spark, sample_dir).collect()
+    }
     hits = found.keys() & truth.keys()
     assert len(hits) >= 0.9 * len(truth)
-    assert [found[pair] for pair in hits] == pytest.approx([truth[pair] for pair in hits], abs=1e-14)
+    assert [found[pair] for pair in hits] == pytest.approx(
+        [truth[pair] for pair in hits], abs=1e-14
+    )
