@@ -21,6 +21,9 @@ STREAM_SCHEMAS = {
     ),
 }
 
+# By default, Spark silently skips a new file that is dated a week before the newest one seen.
+_ANY_AGE = "36500d"
+
 
 def require_columns(rows: DataFrame, needed: Iterable[str], source: str) -> None:
     """Raise ``ValueError`` naming all the ``needed`` columns that ``rows`` lacks."""
@@ -40,7 +43,7 @@ def stream_feed(
 ) -> DataFrame:
     """A feed as a stream of arriving files, optionally only so many per micro-batch."""
     schema = STREAM_SCHEMAS.get(feed) or read_feed(spark, data_dir, feed).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses a plain file, but takes a pattern that matches a file or a folder.

@@ -9,17 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from placewise.functions.numbers import read_double
 from placewise.functions.statistics import correlation
 from placewise.functions.text import empty_as_null
-from placewise.ingest.loads import REJECTS_TABLE
 from placewise.models.experiment import scored
 from placewise.models.linear import LinearModel
 from placewise.operators.correlation import merge_moments
+from placewise.operators.lookup import Lookup
+from placewise.operators.pruning import near_ids
 from placewise.plans.education import EDUCATION_RATE, mean_rates
 from placewise.plans.facts import SCORED_COLUMNS, DriverLookup
 from placewise.plans.health import no_doctor_by_place
 from placewise.plans.prevalence import NAME_YEAR, PLACE_YEAR, YEAR, prevalence_by
 from placewise.sources import education, health
 from placewise.sources.disability import FACT_TABLE, prevalence_facts, typed_facts
-from placewise.streaming.target import StreamTarget
+from placewise.streaming.target import StreamTarget, start_all
 from placewise.workspace import materialize, staged
 
 PREVALENCE_TABLE = "current_prevalence"
@@ -28,6 +29,7 @@ LOAD_COUNTS_TABLE = "daily_load_counts"
 LATEST_EDUCATION_TABLE = "latest_education"
 CORRELATION_TABLE = "education_correlation"
 SCORES_TABLE = "fact_scores"
+STREAMED_REJECTS_TABLE = "streamed_education_rejects"
 
 _SECONDS_PER_DAY = 86400
 
@@ -42,13 +44,14 @@ def store_new_facts(raw: DataFrame, target: StreamTarget) -> list[StreamingQuery
     tables = target.stores.tables
 
     def unseen(facts: DataFrame) -> DataFrame:
-        distinct = facts.distinct()
-        if not tables.exists(FACT_TABLE):
-            return distinct
-        # Row ids mostly rise, so Parquet statistics skip the batches that came long before.
-        first, last = facts.agg(F.min("row_id"), F.max("row_id")).first()
-        stored = tables.read(FACT_TABLE).where(F.col("row_id").between(first, last))
-        return distinct.join(stored.select("row_id"), "row_id", "left_anti")
+        new = facts.distinct()
+        if tables.exists(FACT_TABLE):
+            arrived = Lookup(facts.select("row_id").distinct(), ["row_id"])
+            stored = tables.read(FACT_TABLE).where(near_ids(arrived.table, "row_id"))
+            seen = arrived.attach(stored.select("row_id"), "left_semi")
+            new = new.join(seen, "row_id", "left_anti")
+        # Sorted ids keep the statistics tight by which later batches skip row groups and pages.
+        return new.sortWithinPartitions("row_id")
 
     return [target.append(FACT_TABLE, typed_facts(raw, ["row_id"]), unseen)]
 
@@ -96,10 +99,13 @@ def track_latest_education(payloads: DataFrame, target: StreamTarget) -> list[St
         F.count("*").alias("versions"),
     )
     latest = groups.select(*keys, *(f"newest.{name}" for name in ["fetch_id", *values]), "versions")
-    return [
-        target.keep_current(LATEST_EDUCATION_TABLE, latest, keys),
-        target.append(REJECTS_TABLE, payloads, education.rejected_items, target.stores.quarantine),
-    ]
+    quarantine = target.stores.quarantine
+    return start_all(
+        lambda: target.keep_current(LATEST_EDUCATION_TABLE, latest, keys),
+        lambda: target.append(
+            STREAMED_REJECTS_TABLE, payloads, education.rejected_items, quarantine
+        ),
+    )
 
 
 def _place_moments(facts: DataFrame, rates: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,6 +116,17 @@ class StreamTarget:
         return self.each_batch(table, totals, write, output_mode="update")
 
 
+def start_all(*starts: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
+    """Start streams that belong together. If one cannot start, stop those before it."""
+    started = []
+    with ExitStack() as undo:
+        for start in starts:
+            started.append(start())
+            undo.callback(started[-1].stop)
+        undo.pop_all()
+    return started
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait for the streams to end. If one fails, stop the others and raise its error."""
     running = list(queries)

@@ -1,18 +1,22 @@
 """Streams reach the same tables whatever the batches are, and wherever they are stopped."""
 
+import os
+import time
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from placewise.ingest.loads import load_education
 from placewise.ingest.sql import EDUCATION_REJECTS
-from placewise.sources.feeds import stream_feed
+from placewise.sources.feeds import read_feed, stream_feed
 from placewise.streaming import jobs, queries, sql
 from placewise.streaming.target import StreamTarget, await_all
 from tests import feeds
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 PARTS = 3
+YEAR_SECONDS = 365 * 86400
 
 
 class DyingTarget(StreamTarget):
@@ -27,7 +31,10 @@ class DyingTarget(StreamTarget):
 
 
 class Arrivals:
-    """The awkward feeds, of which the ``streamed`` ones arrive part by part."""
+    """The awkward feeds, of which the ``streamed`` ones arrive part by part.
+
+    Each part is dated a year before the next, so a part that comes out of order is very late.
+    """
 
     def __init__(self, folder, streamed):
         self.folder, self.streamed, self.rows = folder, streamed, feeds.odd_rows()
@@ -43,6 +50,7 @@ class Arrivals:
             for feed in self.streamed:
                 path = self.folder / f"{feed}.parquet" / f"{part}.parquet"
                 feeds.write_feed(path, feed, self.rows[feed][part::PARTS] if part < PARTS else [])
+                os.utime(path, (0, time.time() - (PARTS - part) * YEAR_SECONDS))
         return str(self.folder)
 
 
@@ -74,7 +82,7 @@ def run_with_a_crash(spark, tmp_path, query, streamed):
     ],
     ids=["facts", "prevalence", "load counts", "correlation", "no doctor"],
 )
-def test_a_replayed_batch_counts_once(spark, tmp_path, odd_dir, query, statement, streamed):
+def test_late_files_and_replays_count_once(spark, tmp_path, odd_dir, query, statement, streamed):
     assert_matches_sql(run_with_a_crash(spark, tmp_path, query, streamed), statement, odd_dir)
 
 
@@ -83,7 +91,8 @@ def test_late_replies_never_replace_newer_ones_and_rejects_are_kept_once(spark,
         spark, tmp_path, queries.stream_education_latest, ["education_payloads"]
     )
     assert_matches_sql(latest, sql.CURRENT_EDUCATION, odd_dir)
-    rejects = StreamTarget.at(spark, tmp_path / "store").stores.quarantine.read("education_rejects")
+    quarantine = StreamTarget.at(spark, tmp_path / "store").stores.quarantine
+    rejects = quarantine.read(jobs.STREAMED_REJECTS_TABLE)
     assert_matches_sql(rejects.drop("raw_text", "batch"), EDUCATION_REJECTS, odd_dir)
 
 
@@ -133,3 +142,18 @@ def test_a_stream_refuses_to_start_afresh_on_a_filled_table(spark, tmp_path, odd
     without_progress = replace(target, progress_dir=str(tmp_path / "new"))
     with pytest.raises(RuntimeError, match="has no progress"):
         queries.stream_ingest_disability(spark, odd_dir, without_progress)
+
+
+def test_the_education_stream_starts_on_a_loaded_store(spark, tmp_path, odd_dir):
+    target = StreamTarget.at(spark, tmp_path / "store")
+    load_education(target.stores, read_feed(spark, odd_dir, "education_payloads"))
+    latest = queries.stream_education_latest(spark, odd_dir, target)
+    assert_matches_sql(latest, sql.CURRENT_EDUCATION, odd_dir)
+
+
+def test_a_start_that_fails_leaves_no_stream_running(spark, tmp_path, odd_dir):
+    target = StreamTarget.at(spark, tmp_path / "store", interval="1 second")
+    target.stores.quarantine.create(jobs.STREAMED_REJECTS_TABLE, spark.range(1))
+    with pytest.raises(RuntimeError, match="has no progress"):
+        queries.stream_education_latest(spark, odd_dir, target)
+    assert spark.streams.active == []
