@@ -3,10 +3,7 @@
 Drawing rows with replacement would need all of them in one place. In the Poisson bootstrap
 (Hanley and MacGibbon, 2006) each row decides by itself how often it occurs in each resample, so a
 resample is a weighted sum. The counts are hashed from keys, so a band is the same on every run.
-
-A count per row and resample would make a large table a thousand times larger. The rows are
-therefore summed up in random bundles first, and the bundles are resampled (Chamandy and others,
-2012). Every row takes part, and in a small table nearly every bundle is a single row.
+Each task adds up its rows for every resample as it draws them, so only these sums are shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placewise.functions.statistics import pair_moments, varies, weighted_mean
+from placewise.functions.statistics import varies, weighted_mean
 from placewise.operators.shuffling import draw
 from placewise.session import shuffle_partitions, small_table
 from placewise.workspace import materialize
@@ -28,17 +25,9 @@ SEED = 42
 BAND = [0.025, 0.975]
 GRID_POINTS = 100
 
-# Bundling moves a band's width by 1 / sqrt(2 * BUNDLES), under 1%. Stopping at a thousand
-# resamples moves it by about 3%.
-BUNDLES = 8192
-
 _TREND_BAND = "grid_no int, x double, fitted double, lower double, upper double"
 
 
-def _bundle(keys: Sequence[str], seed: int) -> Column:
-    return F.pmod(draw(keys, seed), F.lit(BUNDLES)).alias("bundle")
-
-
 def _poisson_count(random_long: str) -> Column:
     """A Poisson(1) number, by inverting its distribution over the range of a 64-bit integer."""
     shares = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(15)))
@@ -86,22 +75,13 @@ def mean_bands(
 
     ``keys`` tell the rows of a group apart. Nulls are skipped, and a single value has no band.
     """
-    bundles = (
-        rows.dropna(subset=[value])
-        .groupBy(*by, _bundle([*by, *keys], seed))
-        .agg(
-            F.count("*").alias("size"),
-            F.avg(value).alias("mean"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-        )
-    )
-    drawn = F.col("weight") * F.col("size")
+    values = rows.dropna(subset=[value]).withColumns({"low": F.col(value), "high": F.col(value)})
     value_range = [F.min("low").alias("low"), F.max("high").alias("high")]
+    mean = weighted_mean(value, "weight").alias("mean")
     means = (
-        resampled(bundles, [*by, "bundle"], resamples, seed)
+        resampled(values, [*by, *keys], resamples, seed)
         .groupBy(*by, "resample")
-        .agg(F.sum(drawn).alias("size"), weighted_mean("mean", drawn).alias("mean"), *value_range)
+        .agg(F.sum("weight").alias("size"), mean, *value_range)
     )
     bands = means.groupBy(*by).agg(
         _in_data(F.col("size")).alias("value_count"),
@@ -124,15 +104,14 @@ def mean_bands(
 
 def _lines(drawn: DataFrame) -> DataFrame:
     """The ``slope`` and ``offset`` of ``dy`` against ``dx`` in each resample that has a line."""
-    points = F.col("weight") * F.col("pairs")
-    is_drawn = F.col("weight") > 0
+    drawn_x = F.when(F.col("weight") > 0, F.col("point_x"))
     means = drawn.groupBy("resample").agg(
-        weighted_mean("dx", points).alias("x"),
-        weighted_mean("dy", points).alias("y"),
-        weighted_mean(F.expr("sxx / pairs + dx * dx"), points).alias("xx"),
-        weighted_mean(F.expr("sxy / pairs + dx * dy"), points).alias("xy"),
-        F.min(F.when(is_drawn, F.col("min_x"))).alias("low"),
-        F.max(F.when(is_drawn, F.col("max_x"))).alias("high"),
+        weighted_mean("dx", "weight").alias("x"),
+        weighted_mean("dy", "weight").alias("y"),
+        weighted_mean(F.expr("dx * dx"), "weight").alias("xx"),
+        weighted_mean(F.expr("dx * dy"), "weight").alias("xy"),
+        F.min(drawn_x).alias("low"),
+        F.max(drawn_x).alias("high"),
     )
     return means.where(varies("low", "high")).selectExpr(
         "resample", "try_divide(xy - x * y, xx - x * x) AS slope", "y - slope * x AS offset"
@@ -152,25 +131,20 @@ def trend_band(
     ``keys`` tell the rows apart. Resamples without a line are skipped, and there are no rows if
     the data itself has none.
     """
-    groups = rows.dropna(subset=[x, y]).groupBy(_bundle(keys, seed))
-    moments = groups.agg(pair_moments(x, y).alias("moments"))
-    bundles = materialize(moments.select("bundle", "moments.*"))
-    mean_x, mean_y, lowest, highest = bundles.agg(
-        weighted_mean("mean_x", "pairs"),
-        weighted_mean("mean_y", "pairs"),
-        F.min("min_x"),
-        F.max("max_x"),
-    ).first()
+    points = materialize(rows.dropna(subset=[x, y]))
+    mean_x, mean_y, lowest, highest = points.agg(F.avg(x), F.avg(y), F.min(x), F.max(x)).first()
     if lowest is None:
         return small_table(rows.sparkSession, [], _TREND_BAND).withColumnRenamed("x", x)
 
     # Measured from the data's means, the sums of squares stay small enough to be subtracted.
-    centred = bundles.withColumns({"dx": F.col("mean_x") - mean_x, "dy": F.col("mean_y") - mean_y})
+    centred = points.withColumns(
+        {"point_x": F.col(x), "dx": F.col(x) - mean_x, "dy": F.col(y) - mean_y}
+    )
     progress = F.col("grid_no") / (GRID_POINTS - 1)
     grid_x = (1 - progress) * lowest + progress * highest
     height = mean_y + F.col("offset") + F.col("slope") * (grid_x - mean_x)
     return (
-        _lines(resampled(centred, ["bundle"], resamples, seed))
+        _lines(resampled(centred, keys, resamples, seed))
         .withColumn("grid_no", F.explode(F.sequence(F.lit(0), F.lit(GRID_POINTS - 1))))
         .groupBy("grid_no")
         .agg(_in_data(height).alias("fitted"), _band_of(height).alias("band"))

@@ -5,14 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from placewise.functions.statistics import pair_moments
-from placewise.operators.bootstrap import BUNDLES, mean_bands, resampled, trend_band
+from placewise.operators.bootstrap import mean_bands, resampled, trend_band
 from placewise.operators.correlation import (
     correlation_matrix,
     merge_moments,
     trend,
     wide_correlations,
 )
-from placewise.operators.lookup import Lookup
+from placewise.operators.lookup import Lookup, with_group_values
+from placewise.operators.pruning import near_ids, with_ids
+from placewise.operators.quantiles import with_running_share
 from placewise.operators.ranking import near_maximum, top_ranked
 from placewise.operators.shuffling import shuffled
 from placewise.operators.versions import earliest_per_key, latest_per_key
@@ -195,8 +197,8 @@ def test_trend_band_agrees_with_drawing_points_with_replacement(spark):
         assert_like_ideal_band(row.lower, row.upper, lines @ [row.x, 1])
 
 
-def test_bands_of_many_rows_per_bundle_agree_with_the_standard_error(spark):
-    chance, size = np.random.default_rng(6), 10 * BUNDLES
+def test_bands_of_many_rows_agree_with_the_standard_error(spark):
+    chance, size = np.random.default_rng(6), 81_920
     x = chance.uniform(10, 50, size)
     y = 60 - x / 2 + chance.normal(0, 5, size)
     table = spark.createDataFrame(pa.table({"all": [0] * size, "id": range(size), "x": x, "y": y}))
@@ -221,3 +223,38 @@ def test_trend_band_needs_two_distinct_x(spark):
     band = trend_band(table.where("id > 1"), "x", "y", ["id"]).collect()
     assert len(band) == 100
     assert all([row.lower, row.upper] == pytest.approx([row.fitted] * 2) for row in band)
+
+
+@pytest.mark.parametrize("limit", ["10MB", "-1"])
+def test_group_values_equal_a_window(spark, settings, limit):
+    rows = spark.range(300).selectExpr("id", "if(id < 200, 0, id DIV 3) AS key")
+    windowed = rows.selectExpr(
+        "*", *(f"{f}(id) OVER (PARTITION BY key) {f}" for f in ("count", "max"))
+    )
+    with settings({"spark.sql.autoBroadcastJoinThreshold": limit}):
+        found = with_group_values(rows, ["key"], F.max("id"), min_rows=2)
+        assert_same_rows(found, windowed.where("count > 1"))
+
+
+def test_running_shares_carry_over_from_range_to_range(spark, settings):
+    rows = spark.range(100).selectExpr("id % 2 AS side", "id AS value", "id + 1 AS weight")
+    order, total = "(PARTITION BY side ORDER BY value)", "sum(weight) OVER (PARTITION BY side)"
+    shares = (f"(sum(weight) OVER {order} - {own}) / {total}" for own in ("weight", "0"))
+    expected = rows.selectExpr("*", f"lead(value) OVER {order}", *shares)
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(with_running_share(rows, "side", "value", "weight"), expected)
+
+
+def test_one_old_id_does_not_widen_the_ranges_to_scan(spark):
+    stored = spark.range(1_000_000)
+    batch = stored.where("id = 17 OR id >= 999000")
+    assert stored.where(near_ids(batch, "id")).count() == 1001
+    assert stored.where(near_ids(stored, "id")).count() == 1_000_000
+    assert stored.where(near_ids(stored.limit(0), "id")).isEmpty()
+
+
+@pytest.mark.parametrize("count", [0, 3, 30_000])
+def test_rows_are_picked_by_few_or_many_ids(spark, count):
+    assert_same_rows(
+        with_ids(spark.range(-5, 40_000), spark.range(count), "id"), spark.range(count)
+    )
