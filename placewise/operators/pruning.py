@@ -1,4 +1,4 @@
-"""Conditions of bounded size by which a scan skips the files that a join would not need."""
+"""Conditions of bounded size that spare reading or shuffling rows which a join would not need."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 _MOST_RANGES = 128
 _MOST_LISTED_IDS = 20_000
+_BITMAP_WORDS = 1 << 20
 
 
 def near_ids(wanted: DataFrame, column: str) -> Column:
@@ -34,3 +35,17 @@ def with_ids(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     if len(ids) > _MOST_LISTED_IDS:
         return rows.join(wanted.select(column), column, "left_semi")
     return rows.where(f"{column} IN ({', '.join(ids)})" if ids else "false")
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """All ``rows`` whose value is ``wanted``, and few others, without shuffling them.
+
+    The values are hashed into a broadcast bitmap of at most 2 ** 26 bits. Far more values than that
+    fill it up, and then it lets every row pass.
+    """
+    hashed = F.xxhash64(column)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")

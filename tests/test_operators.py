@@ -13,7 +13,7 @@ from placewise.operators.correlation import (
     wide_correlations,
 )
 from placewise.operators.lookup import Lookup, with_group_values
-from placewise.operators.pruning import near_ids, with_ids
+from placewise.operators.pruning import near_ids, possibly_among, with_ids
 from placewise.operators.quantiles import with_running_share
 from placewise.operators.ranking import near_maximum, top_ranked
 from placewise.operators.shuffling import shuffled
@@ -258,3 +258,9 @@ def test_rows_are_picked_by_few_or_many_ids(spark, count):
     assert_same_rows(
         with_ids(spark.range(-5, 40_000), spark.range(count), "id"), spark.range(count)
     )
+
+
+def test_a_bitmap_passes_all_wanted_rows_and_few_others(spark):
+    passed = possibly_among(spark.range(100_000), spark.range(5000), "id")
+    assert passed.where("id < 5000").count() == 5000
+    assert passed.count() < 5100
