@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Collection, Sequence
 from functools import partial
 from threading import Lock
@@ -10,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placewise.models.grid import Grid
+from placewise.models.grid import Bins, Grid
 from placewise.models.linear import LinearModel, Scaler, is_enough
 from placewise.models.moments import Moments, moments_by, pooled
 from placewise.models.trees import SEED, Boosting, Forest, TreeModel
@@ -26,6 +27,7 @@ TEST_FOLD = 0
 FOLDS = range(1, 6)
 
 Model = LinearModel | TreeModel
+MODEL_TYPES = {LINEAR: LinearModel, FOREST: Forest, BOOSTING: Boosting}
 
 
 def deal_folds(rows: DataFrame, keys: Sequence[str], seed: int = SEED) -> DataFrame:
@@ -76,14 +78,13 @@ class Experiment:
         self.keys = list(keys)
 
         self.moments = moments_by(self.rows, [*features, target], "fold")
-        self.test_fold = max(self.moments, default=TEST_FOLD) if test_fold is None else test_fold
-        self.training_folds = [fold for fold in self.moments if fold != self.test_fold]
-        self.training = self._pooled(self.training_folds)
-        self.test = self.moments.get(self.test_fold)
+        self._hold_out(max(self.moments, default=TEST_FOLD) if test_fold is None else test_fold)
 
-        self._trials: dict[tuple[str, int], Trial] = {}
-        self._grid: Grid | None = None
-        self._grid_lock = Lock()
+    def testing_on(self, fold: int) -> Experiment:
+        """The same rows with another fold held out, and with scaling and bins of their own."""
+        other = copy.copy(self)
+        other._hold_out(fold)
+        return other
 
     def split(self) -> DataFrame:
         """The rows with ``is_test``."""
@@ -122,27 +123,37 @@ class Experiment:
 
     def mse(self, model: Model, folds: Collection[int]) -> float:
         """A model's mean squared error over the rows of some folds."""
-        return model.mse(self._pooled(folds) if isinstance(model, LinearModel) else folds)
+        is_linear = isinstance(model, LinearModel)
+        return model.mse(self._pooled(folds) if is_linear else self.grid().cells(folds))
 
-    def _pooled(self, folds: Collection[int]) -> Moments | None:
-        return pooled(self.moments[fold] for fold in folds)
-
-    def _shared_grid(self) -> Grid:
+    def grid(self) -> Grid:
+        """The grid that all tree models share. Its bins come from the training rows alone."""
         with self._grid_lock:
             if self._grid is None:
-                scaler = Scaler.fit(self.features, self.training)
-                self._grid = Grid(self.rows, scaler, self.target, self.keys, self.training_folds)
+                training = self.rows.where(F.col("fold") != self.test_fold)
+                bins = Bins.fit(training, Scaler.fit(self.features, self.training))
+                self._grid = Grid(self.rows, bins, self.target, self.keys)
             return self._grid
 
+    def _hold_out(self, test_fold: int) -> None:
+        self.test_fold = test_fold
+        self.training_folds = [fold for fold in self.moments if fold != test_fold]
+        self.training = self._pooled(self.training_folds)
+        self.test = self.moments.get(test_fold)
+
+        self._trials: dict[tuple[str, int], Trial] = {}
+        self._grid: Grid | None = None
+        self._grid_lock = Lock()
+
+    def _pooled(self, folds: Collection[int]) -> Moments | None:
+        return pooled(self.moments[fold] for fold in folds)
+
     def _fit(self, name: str, folds: Collection[int]) -> Model:
-        training = self._pooled(folds)
+        if name not in MODELS:
+            raise ValueError(f"the models are {MODELS}, not {name!r}")
         if name == LINEAR:
-            return LinearModel.fit(self.features, training)
-        if name == FOREST:
-            return Forest.fit(self._shared_grid(), folds, *training.target_range)
-        if name == BOOSTING:
-            return Boosting.fit(self._shared_grid(), folds)
-        raise ValueError(f"the models are {MODELS}, not {name!r}")
+            return LinearModel.fit(self.features, self._pooled(folds))
+        return MODEL_TYPES[name].fit(self.grid(), folds, self._pooled(folds))
 
     def _run_trial(self, name: str, fold: int) -> Trial:
         model = self._fit(name, [other for other in self.training_folds if other != fold])

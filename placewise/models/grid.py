@@ -1,137 +1,145 @@
-"""The rows of an experiment, summed up over a grid of quantile bins.
+"""Rank-based bins for the tree models, and the rows of an experiment summed up over their grid.
 
 A tree that splits between bins treats all rows of a grid cell alike, so under squared error a
-cell's row count and mean target are all it needs. Aggregating once replaces the 300 passes over
-the rows that 100 boosted trees would take, and bounds what MLlib has to hold in memory.
+cell's row count and mean target are all that boosting needs. Aggregating once replaces the 300
+passes over the rows that 100 boosted trees would take, and gives any tree model's exact errors.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.functions.statistics import weighted_mean
 from placewise.models.linear import Scaler
-from placewise.operators.shuffling import draw
+from placewise.operators.quantiles import with_running_share
+from placewise.operators.ranking import top_ranked
 from placewise.workspace import materialize
 
 BINS = 32
 
-# The forest resamples the rows of a cell in this many random bundles. Until cells fill up, a
-# bundle is a single row; beyond that, each row still enters each tree a Poisson number of times.
-BUNDLES_PER_CELL = 64
-_BUNDLE_SEED = 43
+# So many of a feature's widest gaps get an edge too, so that a tree can set far values apart.
+GAP_EDGES = 4
 
-# In thousandths, z-scores have few distinct values. That bounds the memory of an exact percentile,
-# which unlike an approximate one is the same on every run.
-_STEPS_PER_DEVIATION = 1000
+_CELLS_PER_TASK = 16_384
+_MOST_ROWS_PER_TASK = 250_000
+_COPIES_PER_PART = 4096
 
-# Every tree looks at every bundle on each level, so a forest task gets few of them. But every task
-# also sends a histogram of all nodes of all trees, so there are never very many tasks.
-_BUNDLES_PER_TASK = 4000
-_CELLS_PER_TASK = 16384
-_MOST_TASKS = 64
 
+def _without_noise(value: Column | str) -> Column:
+    """A double without its last three digits, which in a mean depend on the order of the rows."""
+    return F.format_string("%.12e", value).cast("double")
 
-def _quantile_bins(scored: DataFrame, scores: Sequence[str]) -> Bucketizer:
-    """Bins for each of the whole-numbered ``scores``, narrow where the rows are dense.
 
-    A value counts by the square root of its rows, so that a hot one does not use up the bins.
-    """
-    values = scored.unpivot([], list(scores), "score", "value").groupBy("score", "value").count()
-    shares = [number / BINS for number in range(1, BINS)]
-    quantiles = F.percentile("value", shares, frequency=F.ceil(F.sqrt("count")))
-    edges = dict(values.groupBy("score").agg(quantiles).collect())
-    splits = [
-        [-math.inf, *sorted({math.floor(edge) + 0.5 for edge in edges[score]}), math.inf]
-        for score in scores
-    ]
-    bins = [f"{score}_bin" for score in scores]
-    return Bucketizer(splitsArray=splits, inputCols=list(scores), outputCols=bins)
+@dataclass(frozen=True)
+class Bins:
+    """The scaling of the features, and for each the z-scores at which a new bin begins."""
+
+    scaler: Scaler
+    edges: Sequence[Sequence[float]]
+
+    @classmethod
+    def fit(cls, training: DataFrame, scaler: Scaler) -> Bins:
+        """Cut halfway between neighbouring values, at exact quantiles of all the rows.
+
+        A value counts by the square root of its rows, so that a hot one does not use up the bins.
+        """
+        cells = training.unpivot([], list(scaler.features), "feature", "value")
+        values = cells.groupBy("feature", "value").count()
+        values = values.groupBy("feature", _without_noise("value").alias("value"))
+        weighted = values.agg(F.ceil(F.sqrt(F.sum("count"))).alias("weight"))
+
+        edge = F.expr("value / 2 + next_value / 2")
+        ends_bin = F.expr(f"floor(share_through * {BINS}) > floor(share_before * {BINS})")
+        gap = _without_noise(F.expr("next_value - value"))
+        ranked = with_running_share(weighted, "feature", "value", "weight").dropna()
+        candidates = ranked.select(
+            "feature", edge.alias("edge"), ends_bin.alias("ends_bin"), gap.alias("gap")
+        )
+        widest = top_ranked(candidates, "gap", ["edge"], GAP_EDGES, by=["feature"])
+        chosen = candidates.where("ends_bin").unionByName(widest.drop("place_rank")).collect()
+        edges = {name: set() for name in scaler.features}
+        for row in chosen:
+            place = scaler.features.index(row.feature)
+            edges[row.feature].add(float((row.edge - scaler.mean[place]) * scaler.factors[place]))
+        return cls(scaler, [sorted(cuts or {0.0}) for cuts in edges.values()])
+
+    @property
+    def names(self) -> list[str]:
+        """The columns that hold a row's bins."""
+        return [f"{feature}_bin" for feature in self.scaler.features]
+
+    def binned(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the number of their bin for each feature."""
+        scores = {f"{feature}_score": score for feature, score in self.scaler.scores().items()}
+        splits = [[-math.inf, *edges, math.inf] for edges in self.edges]
+        bucketizer = Bucketizer(splitsArray=splits, inputCols=list(scores), outputCols=self.names)
+        binned = bucketizer.transform(rows.withColumns(scores)).drop(*scores)
+        return binned.withColumns({name: F.col(name).cast("int") for name in self.names})
+
+    def with_vector(self, binned: DataFrame) -> DataFrame:
+        """Binned rows with their grid cell as the vector ``features``."""
+        return binned.withColumn("features", array_to_vector(F.array(*self.names)))
+
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their grid cell as the vector ``features``."""
+        return self.with_vector(self.binned(rows)).drop(*self.names)
 
 
 class Grid:
-    """Row count, mean and variance of the target by ``fold``, grid cell and bundle.
+    """The training sets of the tree models, from rows with a ``fold`` that ``keys`` tell apart.
 
-    The bins are quantiles of the rows in ``training_folds``; ``keys`` tell the rows apart.
+    MLlib seeds its resampling by partition and position. The layout of a training set thus decides
+    the model, and depends on nothing but the rows.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        scaler: Scaler,
-        target: str,
-        keys: Sequence[str],
-        training_folds: Collection[int],
-    ):
-        self._scores = {
-            f"{feature}_score": F.rint(score * _STEPS_PER_DEVIATION)
-            for feature, score in scaler.scores().items()
-        }
-        training = rows.where(F.col("fold").isin(*training_folds))
-        self._bucketizer = _quantile_bins(training.withColumns(self._scores), list(self._scores))
-        self._cell = self._bucketizer.getOutputCols()
-
-        bundle = F.pmod(draw(keys, _BUNDLE_SEED), F.lit(BUNDLES_PER_CELL)).alias("bundle")
-        self._bundles = materialize(
-            self._binned(rows)
-            .groupBy("fold", *self._cell, bundle)
-            .agg(
+    def __init__(self, rows: DataFrame, bins: Bins, target: str, keys: Sequence[str]):
+        self.bins = bins
+        self._keys = list(keys)
+        self._rows = bins.binned(rows).withColumn("label", F.col(target))
+        self._cells = materialize(
+            self._rows.groupBy("fold", *bins.names).agg(
                 F.count("*").alias("weight"),
-                F.avg(target).alias("label"),
-                F.var_pop(target).alias("variance"),
+                F.var_pop("label").alias("variance"),
+                F.avg("label").alias("label"),
             )
         )
 
-    def locate(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their grid cell as the vector ``features``."""
-        return self._with_vector(self._binned(rows)).drop(*self._cell)
-
-    def bundles(self, folds: Collection[int]) -> DataFrame:
-        """The bundles of some folds: ``features``, ``weight``, mean ``label`` and ``variance``."""
-        return self._with_vector(self._bundles.where(F.col("fold").isin(*folds)))
+    def cells(self, folds: Collection[int]) -> DataFrame:
+        """Each fold's cells: ``features``, rows as ``weight``, mean ``label`` and ``variance``."""
+        return self.bins.with_vector(self._cells.where(F.col("fold").isin(*folds)))
 
-    def cell_examples(self, folds: Collection[int]) -> DataFrame:
-        """A training set with one weighted example per cell."""
-        return self._laid_out(self._summed(folds, self._cell), self._cell, _CELLS_PER_TASK)
+    def cell_examples(self, folds: Collection[int], row_count: int) -> DataFrame:
+        """One weighted example per cell, from the ``row_count`` rows of some folds."""
+        cell, label = self.bins.names, _without_noise(weighted_mean("label", "weight"))
+        groups = self.cells(folds).groupBy(*cell)
+        sums = groups.agg(F.sum("weight").alias("weight"), label.alias("label"))
+        most_cells = min(row_count, math.prod(len(edges) + 1 for edges in self.bins.edges))
+        laid_out = sums.repartition(math.ceil(most_cells / _CELLS_PER_TASK), *cell)
+        return materialize(self.bins.with_vector(laid_out.sortWithinPartitions(*cell)))
 
-    def bundle_examples(self, folds: Collection[int]) -> DataFrame:
-        """A training set with a weighted example per bundle, for learners that resample.
+    def row_examples(self, folds: Collection[int], row_count: int) -> DataFrame:
+        """One example for each of the ``row_count`` rows of some folds, with its own target.
 
-        All copies of a row share a bundle, and a third of the resamples would miss them however
-        many they are. So a bundle with several shares of its cell is cut into as many parts.
+        Full copies of a row travel as counts, in parts, so that they spread like other rows.
         """
-        keys = [*self._cell, "bundle"]
-        cell_weight = F.sum("weight").over(Window.partitionBy(*self._cell))
-        shares = F.floor(F.col("weight") * BUNDLES_PER_CELL / cell_weight)
+        identity = [*self._keys, *self.bins.names, "label"]
         parts = (
-            self._summed(folds, keys)
-            .withColumn("parts", F.greatest(F.least(shares, "weight"), F.lit(1)))
-            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .withColumn("weight", F.expr("(weight + part) DIV parts"))
+            self._rows.where(F.col("fold").isin(*folds))
+            .groupBy(*identity)
+            .count()
+            .withColumn("skipped", F.expr(f"explode(sequence(0, count - 1, {_COPIES_PER_PART}L))"))
+        )
+        # Every task sends a histogram of all nodes of all trees, so tasks grow with their number.
+        tasks = math.ceil(max(math.sqrt(row_count) / BINS, row_count / _MOST_ROWS_PER_TASK))
+        laid_out = parts.repartition(tasks, *self._keys, "skipped")
+        copies = laid_out.sortWithinPartitions(*identity, "skipped").withColumn(
+            "copy", F.expr(f"explode(sequence(1, least(count - skipped, {_COPIES_PER_PART})))")
         )
-        return self._laid_out(parts, [*keys, "part"], _BUNDLES_PER_TASK)
-
-    def _summed(self, folds: Collection[int], keys: Sequence[str]) -> DataFrame:
-        label = F.round(weighted_mean("label", "weight"), 9)
-        groups = self.bundles(folds).groupBy(*keys)
-        return groups.agg(F.sum("weight").alias("weight"), label.alias("label"))
-
-    def _laid_out(self, examples: DataFrame, keys: Sequence[str], per_task: int) -> DataFrame:
-        # MLlib seeds its resampling by partition and position, so the layout decides the model
-        # and must depend on nothing but the examples.
-        tasks = min(math.ceil(examples.count() / per_task), _MOST_TASKS)
-        laid_out = examples.repartition(tasks, *keys).sortWithinPartitions(*keys)
-        return materialize(self._with_vector(laid_out))
-
-    def _binned(self, rows: DataFrame) -> DataFrame:
-        binned = self._bucketizer.transform(rows.withColumns(self._scores)).drop(*self._scores)
-        return binned.withColumns({name: F.col(name).cast("int") for name in self._cell})
-
-    def _with_vector(self, binned: DataFrame) -> DataFrame:
-        return binned.withColumn("features", array_to_vector(F.array(*self._cell)))
+        return materialize(self.bins.with_vector(copies).select("features", "label"))

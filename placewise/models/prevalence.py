@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.models import reports
-from placewise.models.experiment import Experiment, deal_folds, scored
+from placewise.models.experiment import FOLDS, MODEL_TYPES, Experiment, Model, deal_folds, scored
 from placewise.models.linear import LinearModel, coefficient_table, fit_on_all, holdout_by_year
+from placewise.models.trees import SEED
+from placewise.operators.lookup import Lookup
+from placewise.operators.shuffling import shuffled
 from placewise.plans.facts import DriverLookup
 from placewise.plans.mart import (
     COPIES,
@@ -24,6 +29,11 @@ from placewise.sources.study import Study
 from placewise.workspace import materialize
 
 SAVED_MODEL = "linear_model"
+SAVED_WINNER = "best_model"
+SCORED_MART = "scored_mart"
+
+# No model is judged on unseen places unless it could learn from this many.
+MIN_TRAINING_PLACES = 10
 
 
 def mart_folds(compact: DataFrame) -> DataFrame:
@@ -36,6 +46,18 @@ def mart_experiment(compact: DataFrame) -> Experiment:
     return Experiment(mart_folds(compact), DRIVERS, PREVALENCE, ROW_KEY)
 
 
+def place_experiment(compact: DataFrame) -> Experiment:
+    """The complete mart rows in five folds of whole places; none if the places are too few."""
+    complete = materialize(compact.dropna(subset=MEASURES))
+    places = shuffled(complete.select("state_name").distinct(), ["state_name"], SEED)
+    fold = (F.col("position") % len(FOLDS) + FOLDS[0]).cast("int").alias("fold")
+    folds = Lookup(places.select("state_name", fold), ["state_name"])
+    count = folds.table.count()
+    enough = count - math.ceil(count / len(FOLDS)) >= MIN_TRAINING_PLACES
+    rows = keyed_mart(folds.attach(complete, "inner").where(F.lit(enough)))
+    return Experiment(rows, DRIVERS, PREVALENCE, ROW_KEY, test_fold=None)
+
+
 def fact_experiment(study: Study) -> Experiment:
     """Predicting single prevalence figures, tested on the latest year."""
     figures = DriverLookup(study).complete_facts(study.prevalence_facts("row_id"))
@@ -62,29 +84,47 @@ def save_mart_model(compact: DataFrame, path: str) -> LinearModel | None:
     return LinearModel.load(compact.sparkSession, path)
 
 
+def _gaps(compact: DataFrame) -> DataFrame:
+    return keyed_mart(compact.where(F.col(PREVALENCE).isNull()).dropna(subset=DRIVERS))
+
+
 def estimate_missing(compact: DataFrame, model: LinearModel | None) -> DataFrame:
     """The mart rows that have all drivers but no prevalence, with an estimate of it."""
-    gaps = compact.where(F.col(PREVALENCE).isNull()).dropna(subset=DRIVERS)
-    return scored(keyed_mart(gaps).select(*NAME_YEAR, *DRIVERS), model)
+    return scored(_gaps(compact).select(*NAME_YEAR, *DRIVERS), model)
+
 
+def load_winner(spark: SparkSession, report_dir: str) -> tuple[str | None, Model | None]:
+    """The name and the saved model of the winner of a model report; ``None`` if it had none."""
+    best = spark.read.parquet(f"{report_dir}/model_comparison").where("is_best").first()
+    if best is None:
+        return None, None
+    return best.model, MODEL_TYPES[best.model].load(spark, f"{report_dir}/{SAVED_WINNER}")
 
-def write_model_report(study: Study, output_dir: str) -> DataFrame:
-    """Train every model once, store all reports on them, and return the comparison.
 
-    The linear model of the whole mart is saved as well, for scoring.
+def write_model_report(study: Study, output_dir: str) -> dict[str, DataFrame]:
+    """Train every model once, and store and return all reports on them, by name.
+
+    The winner is saved, and the mart is scored with it as it loads back. The linear model of the
+    whole mart is saved as well.
     """
-    compact = materialize(compact_mart(MartParts.of(study)))
+    spark, compact = study.spark, materialize(compact_mart(MartParts.of(study)))
     experiment = mart_experiment(compact)
-    model = save_mart_model(compact, f"{output_dir}/{SAVED_MODEL}")
+    line = save_mart_model(compact, f"{output_dir}/{SAVED_MODEL}")
     stored = write_results(
-        experiment.spark,
+        spark,
         output_dir,
         model_comparison=reports.comparison(experiment),
         cross_validation_folds=reports.cross_validation(experiment),
         best_model_explanation=reports.explanation(experiment),
         actual_vs_predicted=reports.actual_vs_predicted(experiment, NAME_YEAR),
         boosting_loss_curve=reports.loss_curve(experiment),
-        linear_coefficients=coefficient_table(experiment.spark, model),
+        linear_coefficients=coefficient_table(spark, line),
         year_holdout_validation=mart_holdout(compact),
     )
-    return stored["model_comparison"]
+    if best := experiment.best():
+        best.model.save(spark, f"{output_dir}/{SAVED_WINNER}")
+    name, winner = load_winner(spark, output_dir)
+
+    rows = experiment.split().unionByName(_gaps(compact), allowMissingColumns=True)
+    rows = rows.select(*NAME_YEAR, *MEASURES, "is_test", F.lit(name).cast("string").alias("model"))
+    return stored | write_results(spark, output_dir, **{SCORED_MART: scored(rows, winner)})

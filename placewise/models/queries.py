@@ -75,6 +75,19 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.actual_vs_predicted(_experiment(spark, data_dir), NAME_YEAR)
 
 
+def model_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The mart as the saved best model scores it. All reports on the models are stored too."""
+    output_dir = output_dir or scratch_folder(spark)
+    stored = prevalence.write_model_report(FeedStudy(spark, data_dir), output_dir)
+    return stored[prevalence.SCORED_MART]
+
+
+def place_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the three models predict each place when they have seen none of its rows."""
+    experiment = prevalence.place_experiment(_compact_mart(spark, data_dir))
+    return reports.errors_by_group(experiment, "state_name")
+
+
 def fact_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the three models do on single figures of a year later than all they have seen."""
     return reports.train_and_test_errors(prevalence.fact_experiment(FeedStudy(spark, data_dir)))

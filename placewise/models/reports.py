@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 from statistics import fmean, pstdev
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewise.models.experiment import BOOSTING, LINEAR, MODELS, Experiment
+from placewise.models.moments import pooled
 from placewise.session import concurrently, small_table
 
 
@@ -89,7 +90,7 @@ def loss_curve(experiment: Experiment) -> DataFrame:
     rows = []
     if trial := experiment.tested(BOOSTING):
         sides = (experiment.training_folds, [experiment.test_fold])
-        jobs = [partial(trial.model.mse_by_trees, folds) for folds in sides]
+        jobs = [partial(trial.model.mse_by_trees, experiment.grid().cells(side)) for side in sides]
         on_training, on_test = concurrently(experiment.spark, jobs)
         best = on_test.index(min(on_test))
         for index, errors in enumerate(zip(on_training, on_test, strict=True)):
@@ -97,3 +98,44 @@ def loss_curve(experiment: Experiment) -> DataFrame:
     schema = """round_no int, train_rows bigint, test_rows bigint, train_mse double,
         test_mse double, is_best boolean"""
     return small_table(experiment.spark, rows, schema)
+
+
+def errors_by_group(experiment: Experiment, group: str) -> DataFrame:
+    """Per model and ``group``: the errors when the group's fold is predicted from all others.
+
+    Each fold must hold whole groups, and leave enough rows to train on.
+    """
+    spark = experiment.spark
+    if not experiment.moments:
+        errors = "bias double, mse double, overall_mse double, overall_r2 double"
+        return small_table(
+            spark, [], f"model string, {group} string, fold int, test_rows long, {errors}"
+        )
+    jobs = [
+        partial(experiment.testing_on(fold).trials, MODELS, [fold]) for fold in experiment.moments
+    ]
+    everything = pooled(experiment.moments.values())
+    sizes = [fold.count for fold in experiment.moments.values()]
+
+    predictions = []
+    for trials in zip(*concurrently(spark, jobs), strict=True):
+        overall = sum(trial.mse * size for trial, size in zip(trials, sizes)) / everything.count
+        for trial in trials:
+            predicted = trial.model.predict(experiment.rows.where(F.col("fold") == trial.fold))
+            labels = {
+                "model": F.lit(trial.name),
+                "overall_mse": F.lit(overall),
+                "overall_r2": F.lit(everything.r2(overall)).cast("double"),
+            }
+            predictions.append(predicted.withColumns(labels))
+    miss = F.col("prediction") - F.col(experiment.target)
+    return (
+        reduce(DataFrame.unionByName, predictions)
+        .groupBy("model", group, "fold")
+        .agg(
+            F.count("*").alias("test_rows"),
+            F.avg(miss).alias("bias"),
+            F.avg(miss * miss).alias("mse"),
+            *(F.max(name).alias(name) for name in ("overall_mse", "overall_r2")),
+        )
+    )

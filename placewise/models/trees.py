@@ -1,9 +1,10 @@
-"""MLlib's random forest and gradient boosting, trained and judged on the sums of a grid."""
+"""MLlib's random forest and gradient boosting over the bins of a grid."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 from pyspark.ml.regression import (
@@ -12,11 +13,14 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.functions.statistics import weighted_mean
-from placewise.models.grid import BINS, Grid
+from placewise.models.grid import BINS, GAP_EDGES, Bins, Grid
+from placewise.models.linear import Scaler
+from placewise.models.moments import Moments
+from placewise.session import small_table
 
 SEED = 42
 TREES = 100
@@ -24,19 +28,20 @@ FOREST_DEPTH = 8
 BOOSTING_DEPTH = 3
 LEARNING_RATE = 0.1
 
-# The forest learns targets as whole steps of their range. Whole numbers add up exactly, so the
-# order in which tasks finish cannot decide between the equally good splits of a small node.
-_TARGET_STEPS = 2**16
+_SAVED_INPUTS = """features array<string>, mean array<double>, deviation array<double>,
+    edges array<array<double>>, limits array<double>"""
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A trained ensemble together with the grid on which it splits."""
+    """A trained ensemble, the bins on which it splits, and any ``limits`` of its predictions."""
 
-    grid: Grid
+    bins: Bins
     ensemble: RandomForestRegressionModel | GBTRegressionModel
+    limits: tuple[float, float] | None = None
 
     weight_kind = "importance"
+    ensemble_type: ClassVar[type]
 
     @property
     def weights(self) -> np.ndarray:
@@ -45,65 +50,77 @@ class TreeModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """``rows`` with a ``prediction``."""
-        return self._transform(self.grid.locate(rows)).drop("features")
+        return self._transform(self.bins.locate(rows)).drop("features")
 
-    def mse(self, folds: Collection[int]) -> float:
-        """The exact mean squared error over the rows of some folds, from their bundles."""
-        scored = self._transform(self.grid.bundles(folds))
+    def mse(self, cells: DataFrame) -> float:
+        """The exact mean squared error over the rows that some cells of a grid sum up."""
         error = F.expr("variance + pow(label - prediction, 2)")
-        return scored.agg(weighted_mean(error, "weight")).first()[0]
+        return self._transform(cells).agg(weighted_mean(error, "weight")).first()[0]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the trees, with their scaling and bins, to a new folder."""
+        scaler = self.bins.scaler
+        row = (scaler.features, scaler.mean, scaler.deviation, self.bins.edges, self.limits)
+        small_table(spark, [row], _SAVED_INPUTS).write.json(f"{path}/inputs")
+        self.ensemble.save(f"{path}/trees")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TreeModel:
+        """The model that :meth:`save` wrote."""
+        saved = spark.read.json(f"{path}/inputs", schema=_SAVED_INPUTS, mode="FAILFAST").first()
+        scaler = Scaler(saved.features, np.array(saved.mean), np.array(saved.deviation))
+        return cls(Bins(scaler, saved.edges), cls.ensemble_type.load(f"{path}/trees"), saved.limits)
 
     def _transform(self, located: DataFrame) -> DataFrame:
-        return self.ensemble.transform(located)
+        predicted = self.ensemble.transform(located)
+        if self.limits is None:
+            return predicted
+        lowest, highest = map(F.lit, self.limits)
+        return predicted.withColumn(
+            "prediction", F.least(F.greatest("prediction", lowest), highest)
+        )
 
 
-@dataclass(frozen=True)
 class Forest(TreeModel):
     """The mean of 100 trees, each grown on a bootstrap resample with all features open."""
 
-    lowest: float
-    highest: float
+    ensemble_type = RandomForestRegressionModel
 
     @classmethod
-    def fit(cls, grid: Grid, folds: Collection[int], lowest: float, highest: float) -> Forest:
-        """Train on some folds, whose targets range from ``lowest`` to ``highest``."""
+    def fit(cls, grid: Grid, folds: Collection[int], training: Moments) -> Forest:
+        """Train on the rows of some folds, whose moments are ``training``."""
         learner = RandomForestRegressor(
             numTrees=TREES,
             maxDepth=FOREST_DEPTH,
-            maxBins=BINS,
+            maxBins=BINS + GAP_EDGES,
             featureSubsetStrategy="all",
-            weightCol="weight",
             seed=SEED,
         )
-        share = (F.col("label") - lowest) / (highest - lowest) if highest > lowest else F.lit(0.0)
-        examples = grid.bundle_examples(folds).withColumn("label", F.rint(share * _TARGET_STEPS))
-        return cls(grid, learner.fit(examples), lowest, highest)
-
-    def _transform(self, located: DataFrame) -> DataFrame:
-        target = self.lowest + F.col("prediction") / _TARGET_STEPS * (self.highest - self.lowest)
-        in_range = F.least(F.greatest(target, F.lit(self.lowest)), F.lit(self.highest))
-        return self.ensemble.transform(located).withColumn("prediction", in_range)
+        ensemble = learner.fit(grid.row_examples(folds, training.count))
+        # A mean of targets can leave their range only by its last bits.
+        return cls(grid.bins, ensemble, training.target_range)
 
 
 class Boosting(TreeModel):
     """100 trees of depth 3: the first fits the target, each later one a tenth of what is left."""
 
+    ensemble_type = GBTRegressionModel
+
     @classmethod
-    def fit(cls, grid: Grid, folds: Collection[int]) -> Boosting:
-        """Train on some folds."""
+    def fit(cls, grid: Grid, folds: Collection[int], training: Moments) -> Boosting:
+        """Train on the rows of some folds, whose moments are ``training``."""
         learner = GBTRegressor(
             maxIter=TREES,
             maxDepth=BOOSTING_DEPTH,
-            maxBins=BINS,
+            maxBins=BINS + GAP_EDGES,
             # MLlib fits each tree to twice the residual, so its step is half the learning rate.
             stepSize=LEARNING_RATE / 2,
             weightCol="weight",
             seed=SEED,
         )
-        return cls(grid, learner.fit(grid.cell_examples(folds)))
+        return cls(grid.bins, learner.fit(grid.cell_examples(folds, training.count)))
 
-    def mse_by_trees(self, folds: Collection[int]) -> list[float]:
-        """The mean squared error over some folds of the first tree, the first two, and so on."""
-        bundles = self.grid.bundles(folds)
-        within = bundles.agg(weighted_mean("variance", "weight")).first()[0]
-        return [mse + within for mse in self.ensemble.evaluateEachIteration(bundles, "squared")]
+    def mse_by_trees(self, cells: DataFrame) -> list[float]:
+        """:meth:`mse` of the first tree, the first two, and so on."""
+        within = cells.agg(weighted_mean("variance", "weight")).first()[0]
+        return [mse + within for mse in self.ensemble.evaluateEachIteration(cells, "squared")]

@@ -5,12 +5,13 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from placewise.models import queries, reports
+from placewise.models import prevalence, queries, reports
 from placewise.models.experiment import BOOSTING, FOREST, LINEAR, MODELS, Experiment, deal_folds
 from placewise.models.linear import LinearModel, fit_on_all, holdout_by_year
 from placewise.models.prevalence import mart_experiment
-from placewise.plans.mart import DRIVERS, MartParts, compact_mart
+from placewise.plans.mart import DRIVERS, MEASURES, MartParts, compact_mart
 from placewise.plans.prevalence import PREVALENCE
 from placewise.plans.sql import ANALYSIS_MART, FACTS_WITH_DRIVERS
 from placewise.session import concurrently
@@ -64,8 +65,21 @@ def experiment(spark, sample_dir):
 
 
 @pytest.fixture(scope="module")
-def predictions(experiment):
-    return {name: experiment.predictions(name).toPandas() for name in MODELS}
+def answer(spark, sample_dir, experiment):
+    """Runs a query on the sample feeds with the models that are trained already."""
+
+    def run(query):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(prevalence, "mart_experiment", lambda compact: experiment)
+            return query(spark, sample_dir)
+
+    return run
+
+
+@pytest.fixture(scope="module")
+def predictions(answer):
+    by_model = queries.linear_predictions, queries.forest_predictions, queries.boosting_predictions
+    return {name: answer(query).toPandas() for name, query in zip(MODELS, by_model)}
 
 
 def errors(rows):
@@ -157,8 +171,8 @@ def test_trees_beat_the_line_and_hold_up_on_test_rows(predictions, name):
     assert rows.groupby(DRIVERS).prediction.nunique().max() == 1
 
 
-def test_the_comparison_reports_the_errors_of_the_predictions(experiment, predictions):
-    folds = reports.cross_validation(experiment).toPandas().groupby("model").r2
+def test_the_comparison_reports_the_errors_of_the_predictions(answer, predictions):
+    folds = answer(queries.cross_validation_folds).toPandas().groupby("model").r2
     best, expected = min(MODELS, key=lambda name: errors(predictions[name])[1]), []
     for name, rows in predictions.items():
         test, on_test = rows[rows.is_test], errors(rows)[1]
@@ -167,7 +181,7 @@ def test_the_comparison_reports_the_errors_of_the_predictions(experiment, predic
         expected.append(
             (name, len(rows) - len(test), len(test), on_test, r2, *spread, name == best)
         )
-    assert_same_rows(reports.comparison(experiment), expected)
+    assert_same_rows(answer(queries.model_comparison), expected)
 
 
 def test_folds_are_even_and_judged_on_their_own_rows(experiment):
@@ -185,9 +199,9 @@ def test_folds_are_even_and_judged_on_their_own_rows(experiment):
             np.testing.assert_allclose(fold.prediction, others(fold), rtol=1e-9)
 
 
-def test_the_best_model_is_explained_and_set_against_the_truth(experiment, predictions):
-    best = reports.comparison(experiment).where("is_best").first()
-    ranked = reports.explanation(experiment).orderBy("weight_rank").toPandas()
+def test_the_best_model_is_explained_and_set_against_the_truth(answer, predictions):
+    best = answer(queries.model_comparison).where("is_best").first()
+    ranked = answer(queries.best_model_explanation).orderBy("weight_rank").toPandas()
     assert set(ranked.model) == {best.model} and set(ranked.kind) == {"importance"}
     assert ranked.weight.is_monotonic_decreasing and ranked.weight.sum() == pytest.approx(1)
 
@@ -196,11 +210,11 @@ def test_the_best_model_is_explained_and_set_against_the_truth(experiment, predi
     expected = [
         (best.model, *row, *ends) for row in tuples(test[["year", PREVALENCE, "prediction"]])
     ]
-    assert_same_rows(reports.actual_vs_predicted(experiment, ["year"]), expected)
+    assert_same_rows(answer(queries.actual_vs_predicted).drop("state_name"), expected)
 
 
-def test_the_loss_curve_falls_to_the_errors_of_the_predictions(experiment, predictions):
-    curve = reports.loss_curve(experiment).orderBy("round_no").toPandas()
+def test_the_loss_curve_falls_to_the_errors_of_the_predictions(answer, predictions):
+    curve = answer(queries.boosting_loss_curve).orderBy("round_no").toPandas()
     assert list(curve.round_no) == list(range(1, 101))
     assert curve.train_mse.is_monotonic_decreasing
     last = curve.iloc[-1]
@@ -211,7 +225,7 @@ def test_the_loss_curve_falls_to_the_errors_of_the_predictions(experiment, predi
 def test_each_boosted_tree_corrects_a_tenth_of_its_leaves_mean_residual(experiment):
     model = experiment.trials([BOOSTING], [experiment.test_fold])[0].model
     (first, second, *_), weights = model.ensemble.trees, model.ensemble.treeWeights
-    training = model.grid.locate(experiment.split().where("NOT is_test"))
+    training = model.bins.locate(experiment.split().where("NOT is_test"))
     started = first.transform(training).withColumnRenamed("prediction", "start")
     mean_residual = F.avg(F.col(PREVALENCE) - F.col("start"))
     leaves = second.transform(started).groupBy("prediction").agg(mean_residual)
@@ -240,10 +254,107 @@ def test_copies_of_one_row_reach_every_tree_and_leave_the_bins_to_the_others(spa
     table = spark.createDataFrame(pd.concat([rows, copies]))
     forest = Experiment(table, ["a", "b"], "y", ["id"]).tested(FOREST).model
     assert forest.predict(table.where("id = -1")).first().prediction == pytest.approx(50, abs=0.5)
-    bins = {row.features[0] for row in forest.grid.locate(table).collect()}
+    bins = {row.features[0] for row in forest.bins.locate(table).collect()}
     assert len(bins) >= 30
 
 
+SPLIT = f"year int, state_name string, {' double, '.join(MEASURES)} double, is_test boolean"
+SIZES = "train_rows bigint, test_rows bigint"
+SCHEMAS = {
+    queries.forest_predictions: f"{SPLIT}, prediction double",
+    queries.boosting_predictions: f"{SPLIT}, prediction double",
+    queries.boosting_loss_curve: f"""round_no int, {SIZES}, train_mse double, test_mse double,
+        is_best boolean""",
+    queries.cross_validation_folds: """model string, fold int, fold_rows bigint,
+        target_variance double, mse double, r2 double""",
+    queries.model_comparison: f"""model string, {SIZES}, mse double, r2 double, cv_r2_mean double,
+        cv_r2_std double, is_best boolean""",
+    queries.best_model_explanation: """feature string, model string, kind string, weight double,
+        weight_rank int""",
+    queries.actual_vs_predicted: """model string, year int, state_name string, actual double,
+        predicted double, line_min double, line_max double""",
+}
+
+
+def dtypes_of(ddl):
+    return [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(ddl)]
+
+
+@pytest.mark.parametrize("query", SCHEMAS)
+def test_tree_queries_have_their_columns_and_types(answer, query):
+    assert answer(query).dtypes == dtypes_of(SCHEMAS[query])
+
+
+@pytest.mark.parametrize("name", MODELS)
+def test_a_saved_model_predicts_as_before(spark, experiment, tmp_path, name):
+    model, path = experiment.tested(name).model, str(tmp_path / "model")
+    model.save(spark, path)
+    loaded = type(model).load(spark, path)
+    assert_same_rows(loaded.predict(experiment.split()), experiment.predictions(name))
+
+
+def test_the_report_scores_the_mart_with_the_winner(answer, experiment, predictions, sample_dir):
+    report = answer(queries.model_report)
+    assert report.dtypes == dtypes_of(f"{SPLIT}, model string, prediction double")
+    rows, best = report.toPandas(), experiment.best().name
+    assert set(rows.model) == {best}
+    assert len(rows) == len(sql_frame(ANALYSIS_MART, sample_dir).dropna(subset=DRIVERS))
+    assert rows.is_test.isna().equals(rows[PREVALENCE].isna()) and rows.prediction.notna().all()
+    assert_same_rows(tuples(rows.dropna().drop(columns="model")), tuples(predictions[best]))
+
+
+def test_each_place_is_judged_by_models_that_never_saw_it(spark, sample_dir):
+    found = queries.place_holdout_validation(spark, sample_dir).toPandas()
+    folds = found.groupby("state_name").fold
+    assert set(folds.nunique()) == {1} and np.ptp(folds.min().value_counts()) <= 1
+
+    rows = sql_frame(ANALYSIS_MART, sample_dir).dropna().join(folds.min(), on="state_name")
+    for fold, test in rows.groupby("fold"):
+        line = least_squares(rows[rows.fold != fold])
+        rows.loc[test.index, "miss"] = line(test) - test[PREVALENCE]
+    overall = mse(rows.miss, 0), 1 - mse(rows.miss, 0) / rows[PREVALENCE].var(ddof=0)
+    expected = [
+        (LINEAR, name, int(fold), len(place), place.miss.mean(), mse(place.miss, 0), *overall)
+        for (name, fold), place in rows.groupby(["state_name", "fold"])
+    ]
+    assert_same_rows(tuples(found[found.model == LINEAR]), expected)
+    for name in (FOREST, BOOSTING):
+        places = found[found.model == name]
+        weighted = np.average(places.mse, weights=places.test_rows)
+        assert list(places.overall_mse) == pytest.approx([weighted] * len(expected))
+        assert weighted <= 1.5 * overall[0]
+
+
+def curved_rows():
+    chance = np.random.default_rng(7)
+    rows = pd.DataFrame(chance.uniform(-5, 5, (2000, 2)), columns=["a", "b"])
+    rows["y"] = 3 * rows.a + rows.b**2 / 4 + chance.normal(size=2000)
+    return rows.assign(id=rows.index, fold=(rows.index + 1) % 5)
+
+
+def test_one_far_point_on_the_trend_leaves_the_bins_and_the_fit(spark):
+    rows = curved_rows()
+    rows.loc[0, ["a", "y"]] = [3e5, 9e5]
+    rows.loc[1, "b"] = 3e9
+    experiment = Experiment(spark.createDataFrame(rows), ["a", "b"], "y", ["id"])
+    line, forest, boosting = experiment.trials(MODELS, [0])
+    cells = np.array([row.features for row in forest.model.bins.locate(experiment.rows).collect()])
+    assert min(len(set(feature)) for feature in cells.T) >= 30
+    assert max(forest.mse, boosting.mse) < line.mse
+    on_training = partial(experiment.mse, folds=experiment.training_folds)
+    assert on_training(boosting.model) < on_training(line.model)
+
+
+def test_one_huge_target_leaves_the_other_targets_to_the_forest(spark):
+    rows = curved_rows()
+    rows.loc[0, "y"] = 3e9
+    experiment = Experiment(spark.createDataFrame(rows), ["a", "b"], "y", ["id"])
+    examples = experiment.grid().row_examples(experiment.training_folds, experiment.training.count)
+    assert sorted(row.label for row in examples.collect()) == sorted(rows.y[rows.fold != 0])
+    predicted = experiment.predictions(FOREST).toPandas()
+    assert (predicted.prediction - predicted.y).abs().median() < 1.5
+
+
 def test_a_linear_truth_is_explained_by_signed_coefficients(spark):
     rows = pd.DataFrame(np.random.default_rng(5).normal(size=(60, 2)), columns=["a", "b"])
     experiment = experiment_on(spark, rows.assign(y=rows.b - 5 * rows.a))
@@ -289,6 +400,8 @@ def test_fact_models_are_tested_on_the_latest_year(spark, sample_dir):
         queries.best_model_explanation,
         queries.actual_vs_predicted,
         queries.fact_model_comparison,
+        queries.model_report,
+        queries.place_holdout_validation,
         queries.linear_coefficients,
         queries.year_holdout_validation,
         queries.score_missing_prevalence,
