@@ -1,11 +1,23 @@
-"""CSV files that share one header, on any file system that Spark can reach."""
+"""CSV files that share one header, on any file system that Spark can reach.
+
+Spark's own reader gives a whole file to one task as soon as fields may hold line breaks. Here the
+files are scanned as plain lines, which splits them freely. A record that goes on over a line break
+begins and ends in a line with an odd number of quotes, so these lines pair up in order, and only
+the lines from one to its partner are brought together.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
 
-from placewise.functions.text import clean_header
+from placewise.functions.csv_text import is_well_formed
+from placewise.functions.text import clean_header, quoted
+from placewise.operators.lookup import Lookup
+from placewise.session import small_table
+from placewise.workspace import written
 
 # RFC 4180: quotes are escaped by doubling them, and white space belongs to the field.
 _DIALECT = {
@@ -15,43 +27,123 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# With column pruning, the parser would overlook a record that has too few or too many fields.
-_STRICT = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
+# From the narrowest on. A column gets the first type that all its values can be read as.
+_INFERRED_TYPES = ("int", "bigint", "double", "boolean", "timestamp", "string")
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """The files at ``path`` as text columns named by their header.
-
-    The schema comes from the header line alone, so the data is scanned once and never for type
-    inference. Colliding names, a file with another header and a malformed record are errors.
-    Fields may hold line breaks, which gives each file to a single task; pass
-    ``multiline=False`` for sources without them, and Spark splits large files.
-    """
-    options = {**_DIALECT, "multiLine": multiline}
-    first_record = spark.read.options(**options).csv(path).first()
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the first file at ``path``. Colliding names are an error."""
+    first_record = spark.read.options(**_DIALECT, multiLine=True).csv(path).first()
     if first_record is None:
         raise ValueError(f"no CSV header found at {path}")
     header = [name or "" for name in first_record]
     clean_header(header)
-    schema = StructType([StructField(name, StringType()) for name in header])
-    return spark.read.options(**options, **_STRICT).csv(path, schema=schema)
+    return header
 
 
-def read_csv_inferred(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """The files at ``path`` under clean names and with inferred types, to explore a new source.
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    """All lines, numbered within their splits. They are stored, as another scan may split anew."""
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS id",
+        "(octet_length(value) - octet_length(replace(value, '\"'))) % 2 = 1 AS is_odd",
+        "value AS text",
+    )
+    return written(lines)
 
-    Inference costs a further pass over the data, and a single stray value makes a column text.
+
+def _splits(lines: DataFrame) -> list[Row]:
+    """One summary for each split of the scan, in the order of the files."""
+    summaries = lines.groupBy("file", "block").agg(
+        F.min("id").alias("first_id"),
+        F.count("*").alias("lines"),
+        F.count_if("is_odd").alias("odd_lines"),
+    )
+    return sorted(summaries.collect())
+
+
+def _numbered(lines: DataFrame, splits: list[Row]) -> DataFrame:
+    """The lines with a ``number`` through all files, and with the odd lines before their split."""
+    offsets, number, odd_lines = [], 0, 0
+    for file, parts in groupby(splits, lambda split: split.file):
+        header_number = number
+        for split in parts:
+            offsets.append((file, split.block, number - split.first_id, odd_lines, header_number))
+            number, odd_lines = number + split.lines, odd_lines + split.odd_lines
+        if odd_lines % 2:
+            raise ValueError(f"a quote is never closed in {file}")
+    schema = "file string, block long, shift long, odd_before long, header_number long"
+    offsets = F.broadcast(small_table(lines.sparkSession, offsets, schema))
+    return lines.join(offsets, ["file", "block"]).withColumn("number", F.expr("id + shift"))
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """The lines, with those of a broken record joined under the ``number`` of its first."""
+    rank = F.row_number().over(Window.partitionBy("file", "block").orderBy("number"))
+    pairs = lines.where("is_odd").select(
+        "number", F.shiftright(F.col("odd_before") + rank - 1, 1).alias("pair")
+    )
+    spans = pairs.groupBy("pair").agg(F.sequence(F.min("number"), F.max("number")).alias("span"))
+    broken = Lookup(spans.select("pair", F.explode("span").alias("number")), ["number"])
+
+    lines = lines.select("number", "header_number", "text")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("number", "text")))["text"], "\n")
+    is_record = is_well_formed(F.regexp_replace("text", r"\r\z", ""))
+    stray_quote = F.raise_error(F.expr("'a stray quote in the CSV line ' || left(text, 200)"))
+    mended = (
+        broken.attach(lines, "inner")
+        .groupBy("pair", "header_number")
+        .agg(F.min("number").alias("number"), text.alias("text"))
+        .select("number", "header_number", F.when(is_record, F.col("text")).otherwise(stray_quote))
+    )
+    return broken.attach(lines, "left_anti").union(mended)
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The files at ``path`` as text columns named by their header, in many tasks per large file.
+
+    Records end in LF or CRLF, and quoted fields keep either as it is. Colliding names, a file whose
+    first line is another header, a record with too few or too many fields and an unpaired quote are
+    errors.
     """
-    header = read_csv(spark, path, multiline).columns
-    rows = spark.read.options(**_DIALECT, **_STRICT, multiLine=multiline).csv(
-        path, inferSchema=True
+    header = read_header(spark, path)
+    lines = _scan(spark, path)
+    splits = _splits(lines)
+    records = _numbered(lines, splits)
+    if any(split.odd_lines for split in splits):
+        records = _records(records)
+
+    unterminated = F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
+    schema = ", ".join(f"field{position} string" for position in range(len(header)))
+    fields = F.from_csv(unterminated, schema, {**_DIALECT, "mode": "FAILFAST"})
+    expected = F.struct(*(F.lit(name or None).cast("string") for name in header))
+    is_data = (
+        F.when(F.col("number") != F.col("header_number"), ~F.col("text").isin("", "\r"))
+        .when(fields == expected, False)
+        .otherwise(F.raise_error(F.concat(F.lit("a CSV file has another header: "), "text")))
     )
-    return rows.toDF(*clean_header(header))
+    # A generator parses each record once and, unlike a filter, never meets an unmended line.
+    return records.select(F.inline(F.when(is_data, F.array(fields)))).toDF(*header)
 
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
-    """Write ``rows`` to a new folder of CSV files with a header, keeping all text as it is.
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """The files at ``path`` under clean names and with inferred types, to explore a new source.
 
-    Each task writes one file, or starts another after every ``rows_per_file`` rows.
+    Inference costs a further pass over the data, and a single stray value makes a column text.
     """
-    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path, header=True)
+    rows = read_csv(spark, path)
+    columns = [F.col(quoted(name)) for name in rows.columns]
+
+    def narrowest(column: Column) -> Column:
+        fits = {kind: F.count(column.try_cast(kind)) == F.count(column) for kind in _INFERRED_TYPES}
+        return F.coalesce(*(F.when(fit, kind) for kind, fit in fits.items()))
+
+    kinds = rows.agg(*map(narrowest, columns)).first()
+    typed = (column.cast(kind) for column, kind in zip(columns, kinds, strict=True))
+    return rows.select(*typed).toDF(*clean_header(rows.columns))
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` to a new folder of CSV files with a header, keeping all text as it is."""
+    rows.write.options(**_DIALECT).csv(path, header=True)
