@@ -4,23 +4,14 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.functions.text import quoted
-from placewise.stores.names import (
-    DROPPED,
-    EMPTY,
-    MISSING,
-    SKIPPED,
-    UNFINISHED,
-    WRITTEN,
-    checked,
-    is_table_name,
-)
+from placewise.stores.names import DROPPED, EMPTY, MISSING, SKIPPED, UNFINISHED, WRITTEN, checked
 from placewise.workspace import is_single_process, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -33,9 +24,6 @@ WRITE_ATTEMPTS = 3
 
 _CATALOG_CLASS = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
-# Numbers the equal slices in which a table was written, so that it can be read the same way.
-_SLICE = "load_slice"
-
 # Derby's defaults suit small transactions, and flush its log and pages far too often for a load.
 _DERBY_FOR_BULK_LOADS = {
     "derby.storage.logSwitchInterval": 128_000_000,
@@ -103,11 +91,12 @@ class Database:
         """
         if self.exists(name):
             return SKIPPED
-        expected = rows.count()
         for _ in range(WRITE_ATTEMPTS):
             staged = f"{self._catalog}.{UNFINISHED}{uuid.uuid4().hex[:16]}"
+            sent = Observation()
             try:
-                found = self._write(staged, rows)
+                found = self._write(staged, rows.observe(sent, F.count("*").alias("rows")))
+                expected = sent.get["rows"]
                 if found == expected:
                     self.spark.sql(f"ALTER TABLE {staged} RENAME TO {quoted(name)}")
                     return WRITTEN
@@ -116,18 +105,19 @@ class Database:
             logger.warning("%d rows of %s reached the database, not %d", found, name, expected)
         raise RuntimeError(f"table {name} did not arrive whole in {WRITE_ATTEMPTS} attempts")
 
-    def read(self, name: str) -> DataFrame:
-        """A table with its types, over several connections if :meth:`create` wrote it."""
-        if not self._is_own(name):
-            return self._reader().load(dbtable=name)
-        sliced = self._reader().load(
-            dbtable=name,
-            partitionColumn=_SLICE,
-            lowerBound=0,
-            upperBound=self.connections,
-            numPartitions=self.connections,
-        )
-        return sliced.drop(_SLICE)
+    def read(self, name: str, split_by: str | None = None) -> DataFrame:
+        """A table with its types, over several connections if ``split_by`` names a number column.
+
+        Each connection asks for a range of that column, so an index or partitioning on it pays.
+        """
+        whole = self._reader().load(dbtable=checked(name))
+        if split_by is None:
+            return whole
+        low, high = self.spark.table(self._find(name)).agg(F.min(split_by), F.max(split_by)).first()
+        if low is None:
+            return whole
+        ranges = {"lowerBound": low, "upperBound": high + 1, "numPartitions": self.connections}
+        return self._reader().load(dbtable=name, partitionColumn=split_by, **ranges)
 
     def query(self, statement: str) -> DataFrame:
         """The typed result of a SELECT statement that the database itself runs."""
@@ -141,20 +131,14 @@ class Database:
         self.spark.sql(f"DROP TABLE {table}")
         return DROPPED
 
-    def drop_all(self) -> str:
-        """Drop the tables that :meth:`create` wrote, and no others: 'dropped' or 'empty'."""
-        reachable = [name for name in self.names() if is_table_name(name) and self.exists(name)]
-        outcomes = [self.drop(name) for name in reachable if self._is_own(name)]
-        return DROPPED if outcomes else EMPTY
+    def drop_all(self, names: Iterable[str]) -> str:
+        """Drop those of the named tables that exist, and no others: 'dropped' or 'empty'."""
+        return DROPPED if DROPPED in [self.drop(name) for name in names] else EMPTY
 
     def _write(self, table: str, rows: DataFrame) -> int:
-        sliced = rows.repartition(self.connections).withColumn(_SLICE, F.spark_partition_id())
-        sliced.writeTo(table).create()
+        rows.coalesce(self.connections).writeTo(table).create()
         return self.spark.table(table).count()
 
-    def _is_own(self, name: str) -> bool:
-        return _SLICE in self._reader().load(dbtable=checked(name)).columns
-
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self.options)
 

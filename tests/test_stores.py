@@ -170,7 +170,9 @@ def test_a_database_table_appears_whole_or_not_at_all(spark):
     assert database.create("numbers", spark.range(5)) == "skipped"
     assert database.names() == ["numbers"]
     assert_same_rows(database.read("numbers"), spark.range(100))
-    assert database.read("numbers").select(F.spark_partition_id()).distinct().count() == 8
+    in_ranges = database.read("numbers", split_by="id")
+    assert_same_rows(in_ranges, spark.range(100))
+    assert in_ranges.select(F.spark_partition_id()).distinct().count() == 8
     assert database.query('SELECT max("id") AS top FROM numbers').first()[0] == 99
     with pytest.raises(JOB_FAILURE):
         database.query("SELECT * FROM absent")
@@ -196,7 +198,7 @@ def test_dropping_all_spares_the_tables_of_others(spark):
     database = Database.embedded(spark)
     spark.range(3).write.jdbc(database.options["url"], "theirs")
     database.create("ours", spark.range(1))
-    assert [database.drop_all(), database.drop_all()] == ["dropped", "empty"]
+    assert [database.drop_all(["ours"]) for _ in range(2)] == ["dropped", "empty"]
     assert database.names() == ["theirs"]
     assert_same_rows(database.read("theirs"), spark.range(3))
 
