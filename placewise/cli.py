@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +58,7 @@ def _sources(options: Options) -> loads.SourceLocations:
         options.health,
         options.education,
         options.local_health,
-        multiline=not options.single_line,
+        options.health_layout,
     )
 
 
@@ -91,7 +92,7 @@ def load_deliveries(spark: SparkSession, options: Options) -> DataFrame:
 def reload_year(spark: SparkSession, options: Options) -> DataFrame:
     """Replace one year of the stored facts with that year of the disability source."""
     stores = Stores.at(spark, options.store)
-    raw = read_csv(spark, options.disability, multiline=not options.single_line)
+    raw = read_csv(spark, options.disability)
     updates.replace_year(stores.tables, typed_facts(raw), options.year)
     return stores.inventory()
 
@@ -112,6 +113,13 @@ def merge_education(spark: SparkSession, options: Options) -> DataFrame:
     return stores.tables.read(updates.CURRENT_EDUCATION_TABLE).groupBy("action").count()
 
 
+def update_mart(spark: SparkSession, options: Options) -> DataFrame:
+    """Update the stored mart where figures or replies have arrived, and replace its CSV export."""
+    locations = options.feeds, options.export, options.store
+    mart = ingest_queries.update_published_mart(spark, *locations, options.since)
+    return mart.groupBy("action").count()
+
+
 def inventory(spark: SparkSession, options: Options) -> DataFrame:
     """List the stored tables, collections and quarantined input with their sizes."""
     return Stores.at(spark, options.store).inventory()
@@ -138,7 +146,7 @@ def unused(spark: SparkSession, options: Options) -> DataFrame:
 
 def explore(spark: SparkSession, options: Options) -> DataFrame:
     """Show sample rows, inferred types and null counts of CSV files that are not loaded yet."""
-    return _profiled({options.csv: read_csv_inferred(spark, options.csv, not options.single_line)})
+    return _profiled({options.csv: read_csv_inferred(spark, options.csv)})
 
 
 def profile(spark: SparkSession, options: Options) -> DataFrame:
@@ -161,7 +169,7 @@ def publish(spark: SparkSession, options: Options) -> DataFrame:
     if database is None:
         raise ValueError(f"name the database in the setting {SETTINGS_PREFIX}url")
     if options.replace:
-        database.drop_all()
+        database.drop_all(tables.names())
     actions = [(name, database.create(name, tables.read(name))) for name in tables.names()]
     return small_table(spark, actions, "table_name string, action string")
 
@@ -172,8 +180,8 @@ def report(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def models(spark: SparkSession, options: Options) -> DataFrame:
-    """Train and compare the three models, and write all reports on them."""
-    return write_model_report(_study(spark, options), options.results)
+    """Train and compare the three models, write all reports on them and save the best."""
+    return write_model_report(_study(spark, options), options.results)["model_comparison"]
 
 
 def query(spark: SparkSession, options: Options) -> DataFrame:
@@ -191,6 +199,7 @@ _LOCATIONS = {
     "store": "folder of the table and document stores",
     "feeds": "folder of the raw Parquet feeds",
     "results": "new folder for the results",
+    "export": "folder of the CSV export, with a numbered subfolder for each version",
     "csv": "CSV file, folder or pattern",
     "disability": "disability CSV file, folder or pattern",
     "income": "income CSV file, folder or pattern",
@@ -210,9 +219,6 @@ def build_parser() -> argparse.ArgumentParser:
         command = subparsers.add_parser(name, help=job.__doc__, description=job.__doc__)
         for location in locations:
             command.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
-        if "disability" in locations or "csv" in locations:
-            hint = "no CSV field holds a line break, so large files may be split"
-            command.add_argument("--single-line", action="store_true", help=hint)
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.set_defaults(job=job, store=None)
         return command
@@ -220,10 +226,16 @@ def build_parser() -> argparse.ArgumentParser:
     for job in (refresh, resume):
         command = add(job, "store", "disability", "income", "health", "education")
         command.add_argument("--local-health", help="health CSV of the local areas, a row per area")
+        hint = "a column per state, or one table with a row per place, which replaces a wide one"
+        layouts = loads.HEALTH_LAYOUTS
+        command.add_argument("--health-layout", choices=layouts, default=layouts[0], help=hint)
     add(load_deliveries, "store", "deliveries")
     add(reload_year, "store", "disability").add_argument("year", type=int)
     add(merge_revisions, "store", "feeds")
     add(merge_education, "store", "education")
+    hint = "the stored mart has all that arrived before this time, such as 2024-10-01T00:00+00:00"
+    command = add(update_mart, "store", "feeds", "export")
+    command.add_argument("--since", required=True, type=datetime.fromisoformat, help=hint)
 
     for job in (inventory, unused, profile):
         add(job, "store")
@@ -234,7 +246,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(explore, "csv")
     add(sql, "store").add_argument("statement")
     command = add(publish, "store")
-    command.add_argument("--replace", action="store_true", help="first drop what was published")
+    command.add_argument("--replace", action="store_true", help="first drop this store's tables")
 
     for job in (report, models):
         source = add(job, "results").add_mutually_exclusive_group(required=True)

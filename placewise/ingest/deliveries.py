@@ -57,7 +57,9 @@ def audit_files(files: DataFrame, quarantine: TableStore) -> DataFrame:
 
 
 def _report_unusable(files: DataFrame) -> None:
-    unusable = with_headers(files).where(F.col("status") != "ok")
+    is_known = F.col("dataset").isin(*deliveries.DATASETS)
+    status = F.when(is_known, F.col("status")).otherwise("unknown_dataset")
+    unusable = with_headers(files).select(status.alias("status")).where(F.col("status") != "ok")
     for status, count in sorted(unusable.groupBy("status").count().collect()):
         logger.warning("deliveries: %d files not loaded, with status %s", count, status)
 

@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placewise.operators.lookup import Lookup
 from placewise.session import concurrently, small_table
 from placewise.sources import disability, education, health, income
-from placewise.sources.csv_files import read_csv
+from placewise.sources.csv_files import read_csv, read_header
 from placewise.sources.education import EDUCATION_COLLECTION, EDUCATION_TABLE
 from placewise.sources.inbox import read_replies
 from placewise.sources.study import FeedStudy
 from placewise.stores import INVENTORY_SCHEMA, Stores
 from placewise.stores.documents import is_json_object
-from placewise.stores.names import SKIPPED
+from placewise.stores.names import SKIPPED, WRITTEN
 from placewise.stores.tables import BATCH, TableStore
 
 logger = logging.getLogger(__name__)
@@ -27,6 +29,13 @@ logger = logging.getLogger(__name__)
 REJECTS_TABLE = "education_rejects"
 UNREADABLE_DOCUMENTS_TABLE = "unreadable_documents"
 
+# Beside the documents: the batch to which each education reply belongs.
+REPLY_BATCHES_TABLE = "reply_batches"
+
+HEALTH_LAYOUTS = ("wide", "long")
+
+Source = Callable[[], DataFrame]
+
 
 class Loaded(NamedTuple):
     """What a load did about a table ('written' or 'skipped'), and the rows that it now has."""
@@ -44,6 +53,7 @@ class SourceLocations:
     """Three CSV sources, and the saved replies of the education API.
 
     ``local_health`` is an optional fourth CSV source: the local areas' figures in long layout.
+    ``health_layout`` says how the health figures are stored; see :func:`store_health`.
     """
 
     disability: str
@@ -51,17 +61,21 @@ class SourceLocations:
     health: str
     education: str
     local_health: str | None = None
-    multiline: bool = True
+    health_layout: str = "wide"
+
+
+def _reported(tables: TableStore, name: str, action: str) -> Loaded:
+    loaded = Loaded(name, action, tables.read(name).count())
+    logger.info("table %s %s: %d rows", *loaded)
+    return loaded
 
 
 def store_table(
-    tables: TableStore, name: str, source: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+    tables: TableStore, name: str, source: Source, partition_by: Sequence[str] = ()
 ) -> Loaded:
     """Write a table unless it exists, in which case its ``source`` is not even opened."""
     action = SKIPPED if tables.exists(name) else tables.create(name, source(), partition_by)
-    loaded = Loaded(name, action, tables.read(name).count())
-    logger.info("table %s %s: %d rows", *loaded)
-    return loaded
+    return _reported(tables, name, action)
 
 
 def store_lookups(tables: TableStore, facts: DataFrame) -> list[Loaded]:
@@ -73,62 +87,95 @@ def store_lookups(tables: TableStore, facts: DataFrame) -> list[Loaded]:
     return concurrently(tables.spark, lookups)
 
 
-def store_facts(tables: TableStore, source: Callable[[], DataFrame]) -> list[Loaded]:
+def store_facts(tables: TableStore, source: Source) -> list[Loaded]:
     """Write the fact table by year, then the lookup tables from it, so the source is read once."""
     fact_table = store_table(tables, disability.FACT_TABLE, source, ["year"])
     return [fact_table, *store_lookups(tables, tables.read(disability.FACT_TABLE))]
 
 
-def load_disability(tables: TableStore, csv_path: str, multiline: bool = True) -> list[Loaded]:
+def store_health(
+    tables: TableStore, wide: Source, local: Source | None = None, layout: str = "wide"
+) -> list[Loaded]:
+    """Write the health figures of the states, and those of any ``local`` areas.
+
+    In the 'wide' layout the states have a column each, and the local areas a table of their own.
+    In the 'long' layout all places share one table, which replaces a wide one that is stored.
+    """
+    if layout not in HEALTH_LAYOUTS:
+        raise ValueError(f"the health layout is one of {HEALTH_LAYOUTS}, not {layout!r}")
+    name, local_name = health.HEALTH_TABLE, health.LOCAL_HEALTH_TABLE
+    if layout == "wide":
+        loaded = [store_table(tables, name, lambda: health.typed_wide(wide()))]
+        if local:
+            loaded.append(store_table(tables, local_name, lambda: health.long_cells(local())))
+        return loaded
+
+    if local is None and tables.exists(local_name):
+        local = partial(tables.read, local_name)
+
+    def cells() -> DataFrame:
+        return health.all_cells(wide(), local()) if local else health.wide_cells(wide())
+
+    if tables.exists(name) and not health.is_long(tables.read(name)):
+        tables.recreate(name, cells())
+        return [_reported(tables, name, WRITTEN)]
+    return [store_table(tables, name, cells)]
+
+
+def load_disability(tables: TableStore, csv_path: str) -> list[Loaded]:
     """Load the disability CSV files into the fact table and its three lookup tables."""
-    read = partial(read_csv, tables.spark, csv_path, multiline)
-    return store_facts(tables, lambda: disability.typed_facts(read()))
+    return store_facts(tables, lambda: disability.typed_facts(read_csv(tables.spark, csv_path)))
 
 
-def load_income(tables: TableStore, csv_path: str, multiline: bool = True) -> list[Loaded]:
+def load_income(tables: TableStore, csv_path: str) -> list[Loaded]:
     """Load the income CSV files under clean column names."""
-    read = partial(read_csv, tables.spark, csv_path, multiline)
+    read = partial(read_csv, tables.spark, csv_path)
     return [store_table(tables, income.INCOME_TABLE, lambda: income.typed_income(read()))]
 
 
 def load_health(
-    tables: TableStore, csv_path: str, multiline: bool = True, layout: str = "wide"
+    tables: TableStore, csv_path: str, local_csv_path: str | None = None, layout: str = "wide"
 ) -> list[Loaded]:
-    """Load the health CSV files with a column per place ('wide') or a row per place ('long')."""
-    arrange = {"wide": health.typed_wide, "long": health.wide_cells}[layout]
-    read = partial(read_csv, tables.spark, csv_path, multiline)
-    return [store_table(tables, health.HEALTH_TABLE, lambda: arrange(read()))]
+    """Load the health CSV files by :func:`store_health`."""
+    local = partial(read_csv, tables.spark, local_csv_path) if local_csv_path else None
+    return store_health(tables, partial(read_csv, tables.spark, csv_path), local, layout)
 
 
-def load_local_health(tables: TableStore, csv_path: str, multiline: bool = True) -> list[Loaded]:
-    """Load the health CSV files of the local areas, which have a row per place already."""
-    read = partial(read_csv, tables.spark, csv_path, multiline)
-    return [store_table(tables, health.LOCAL_HEALTH_TABLE, lambda: health.long_cells(read()))]
+def _append_batch(stores: Stores, payloads: DataFrame, batch: str) -> None:
+    identifier = F.concat_ws("-", "fetch_id", "item_no").alias("_id")
+    documents = education.accepted_figures(payloads).select(identifier, *education.FIGURE_COLUMNS)
 
+    def set_aside() -> None:
+        rejected = education.rejected_items(payloads)
+        if stores.quarantine.append(REJECTS_TABLE, rejected, batch) == WRITTEN:
+            rejects = stores.quarantine.read(REJECTS_TABLE).where(F.col(BATCH) == batch)
+            for reason, count in sorted(rejects.groupBy("reason").count().collect()):
+                logger.warning("education: %d set aside as %s", count, reason)
 
-def _batch_name(payloads: DataFrame) -> str:
-    """A name that depends only on which requests ``payloads`` holds."""
-    digest = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("fetch_id", "year", "fetched_at")))
-    return payloads.agg(F.lower(F.lpad(F.hex(digest), 16, "0"))).first()[0]
+    append = partial(stores.documents.append, EDUCATION_COLLECTION, documents, batch)
+    concurrently(payloads.sparkSession, [append, set_aside])
 
 
 def append_replies(stores: Stores, payloads: DataFrame) -> None:
     """Append the accepted figures as documents; quarantine and report what is rejected.
 
-    The same replies are appended only once, so a load that stopped afterwards doubles nothing.
+    Each reply is entered in a batch before anything of it is written, and each batch is appended
+    once. A load that stopped is thus completed, whatever replies have come since.
     """
-    batch = _batch_name(payloads)
-    identifier = F.concat_ws("-", F.lit(batch), "fetch_id", "item_no").alias("_id")
-    documents = education.accepted_figures(payloads).select(identifier, *education.FIGURE_COLUMNS)
-
-    def set_aside() -> None:
-        stores.quarantine.append(REJECTS_TABLE, education.rejected_items(payloads), batch)
-        rejects = stores.quarantine.read(REJECTS_TABLE).where(F.col(BATCH) == batch)
-        for reason, count in sorted(rejects.groupBy("reason").count().collect()):
-            logger.warning("education: %d set aside as %s", count, reason)
-
-    append = partial(stores.documents.append, EDUCATION_COLLECTION, documents, batch)
-    concurrently(payloads.sparkSession, [append, set_aside])
+    ledger, new = stores.documents.tables, payloads
+    if ledger.exists(REPLY_BATCHES_TABLE):
+        entered = ledger.read(REPLY_BATCHES_TABLE)
+        appended = stores.documents.batches(EDUCATION_COLLECTION)
+        done = appended & stores.quarantine.batches(REJECTS_TABLE)
+        for batch in sorted(ledger.batches(REPLY_BATCHES_TABLE) - done):
+            members = Lookup(entered.where(F.col(BATCH) == batch), ["fetch_id"])
+            _append_batch(stores, members.attach(payloads, "left_semi"), batch)
+        new = Lookup(entered.drop(BATCH), ["fetch_id"]).attach(payloads, "left_anti")
+        if new.isEmpty():
+            return
+    batch = uuid.uuid4().hex
+    ledger.append(REPLY_BATCHES_TABLE, new.select("fetch_id"), batch)
+    _append_batch(stores, new, batch)
 
 
 def load_education(stores: Stores, payloads: DataFrame) -> list[Loaded]:
@@ -154,13 +201,11 @@ def load_missing(stores: Stores, sources: SourceLocations, in_turn: bool = False
     """
     tables = stores.tables
     loads = [
-        lambda: load_disability(tables, sources.disability, sources.multiline),
-        lambda: load_income(tables, sources.income, sources.multiline),
-        lambda: load_health(tables, sources.health, sources.multiline),
+        lambda: load_disability(tables, sources.disability),
+        lambda: load_income(tables, sources.income),
+        lambda: load_health(tables, sources.health, sources.local_health, sources.health_layout),
         lambda: load_education(stores, read_replies(tables.spark, sources.education)),
     ]
-    if sources.local_health:
-        loads.append(lambda: load_local_health(tables, sources.local_health, sources.multiline))
     reports = [load() for load in loads] if in_turn else concurrently(tables.spark, loads)
     return [loaded for report in reports for loaded in report]
 
@@ -177,8 +222,30 @@ def load_feeds(stores: Stores, feeds: FeedStudy) -> None:
     concurrently(feeds.spark, loads)
 
 
+def check_sources(spark: SparkSession, sources: SourceLocations) -> None:
+    """Raise unless every source is there and has the columns that its load needs."""
+
+    def check(path: str, typed: Callable[[DataFrame], DataFrame]) -> None:
+        header = read_header(spark, path)
+        typed(spark.range(0).select(*[F.lit("")] * len(header)).toDF(*header))
+
+    files = [
+        (sources.disability, disability.typed_facts),
+        (sources.income, income.typed_income),
+        (sources.health, health.typed_wide),
+        (sources.local_health, health.long_cells),
+    ]
+    checks = [partial(check, path, typed) for path, typed in files if path is not None]
+    checks.append(lambda: education.accepted_figures(read_replies(spark, sources.education)))
+    concurrently(spark, checks)
+
+
 def refresh(stores: Stores, sources: SourceLocations) -> DataFrame:
-    """Empty the stores, load all sources, and list each table and collection with its size."""
+    """Empty the stores, load all sources, and list each table and collection with its size.
+
+    The stores are left as they are if a source is missing or lacks a column.
+    """
+    check_sources(stores.tables.spark, sources)
     stores.clear()
     sizes = [("tables", name, rows) for name, _, rows in load_missing(stores, sources)]
     sizes += [("documents", *size) for size in stores.documents.sizes().collect()]

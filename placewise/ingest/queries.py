@@ -8,14 +8,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import datetime, timezone
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.ingest import loads, updates
 from placewise.ingest.deliveries import audit_files, land_and_load
-from placewise.plans import quality
+from placewise.ingest.published_mart import PublishedMart
+from placewise.plans import health, quality
 from placewise.plans.mart import MartParts, compact_mart, published_mart
 from placewise.plans.prevalence import YEAR, prevalence_by
 from placewise.session import small_table
@@ -25,13 +26,14 @@ from placewise.sources.education import EDUCATION_COLLECTION, EDUCATION_TABLE
 from placewise.sources.feeds import read_feed
 from placewise.sources.health import HEALTH_TABLE, LOCAL_HEALTH_TABLE, long_cells
 from placewise.sources.income import INCOME_TABLE
-from placewise.sources.study import FeedStudy, StoredStudy
+from placewise.sources.study import FeedPeriod, FeedStudy, StoredStudy
 from placewise.stores import Stores
 from placewise.stores.database import Database
 from placewise.stores.documents import DocumentStore
+from placewise.stores.exports import CsvExport
 from placewise.stores.landing import LandingStore
 from placewise.stores.tables import TableStore
-from placewise.workspace import materialize, scratch_folder
+from placewise.workspace import lasting_folder, materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -133,9 +135,18 @@ def csv_health_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(HEALTH_TABLE, deliveries.delivered_health_cells(files))
 
 
-def load_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each table once the files with new names are landed and their records loaded."""
-    return land_and_load(read_feed(spark, data_dir, "landed_files"), scratch_folder(spark))
+def load_new_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    loaded_until: datetime = datetime(2024, 10, 1, tzinfo=timezone.utc),
+) -> DataFrame:
+    """The size of each table after loading the files as of ``loaded_until``, and then all files.
+
+    The second load lands and reads only the files whose names are new.
+    """
+    files, store_dir = read_feed(spark, data_dir, "landed_files"), scratch_folder(spark)
+    land_and_load(files.where(F.col("landed_at") < loaded_until), store_dir)
+    return land_and_load(files, store_dir)
 
 
 def database_round_trip(
@@ -146,7 +157,7 @@ def database_round_trip(
     facts = FeedStudy(spark, data_dir).facts()
     for attempt in ("first", "second"):
         logger.info("%s write of %s: %s", attempt, FACT_TABLE, database.create(FACT_TABLE, facts))
-    return database.read(FACT_TABLE)
+    return database.read(FACT_TABLE, split_by="year")
 
 
 def dimension_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,3 +295,32 @@ def upsert_education(spark: SparkSession, data_dir: str) -> DataFrame:
     updates.start_current_education(tables, _exported_education(spark, data_dir))
     updates.merge_education(tables, read_feed(spark, data_dir, "education_payloads"))
     return tables.read(updates.CURRENT_EDUCATION_TABLE).drop("arrival")
+
+
+def switch_health_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells and lack of a doctor per place and year, once the wide health table is made long."""
+    tables, feed = _new_tables(spark), partial(read_feed, spark, data_dir)
+    wide, local = partial(feed, "health_wide"), partial(feed, "health_local")
+    loads.store_health(tables, wide)
+    loads.store_health(tables, wide, local, layout="long")
+    return health.cells_by_place(StoredStudy(tables).health_cells())
+
+
+def update_published_mart(
+    spark: SparkSession,
+    data_dir: str,
+    export_dir: str | None = None,
+    store_dir: str | None = None,
+    loaded_until: datetime = datetime(2024, 10, 1, tzinfo=timezone.utc),
+) -> DataFrame:
+    """The exported mart as of ``loaded_until``, updated by what came later, with each row's action.
+
+    The export outlasts the job. Without ``export_dir`` it goes to a new folder in the shared one.
+    """
+    tables = Stores.at(spark, store_dir).tables if store_dir else _new_tables(spark)
+    mart = PublishedMart(tables, CsvExport(spark, export_dir or lasting_folder(spark)))
+    mart.start(FeedPeriod(spark, data_dir, lambda arrival: arrival < loaded_until))
+    later = FeedPeriod(spark, data_dir, lambda arrival: arrival >= loaded_until)
+    mart.update(FeedStudy(spark, data_dir), later)
+    logger.info("the mart is exported to %s", mart.export.folder())
+    return mart.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from placewise.plans.sql import ANALYSIS_MART, NO_DOCTOR_RATES
 from placewise.sources.sql import (
     DELIVERED_FILES,
     DELIVERED_LINES,
@@ -11,6 +12,7 @@ from placewise.sources.sql import (
     EDUCATION_ITEMS,
     EDUCATION_REPLIES,
     FACTS,
+    HEALTH_CELLS,
     HEALTH_WIDE,
     INCOME,
     MEAN_PREVALENCE,
@@ -189,3 +191,33 @@ MERGED_EDUCATION = f"""
         SELECT * FROM ({COPIED_DOCUMENTS}) WHERE year IS NOT NULL AND state IS NOT NULL
         QUALIFY doc_id = max(doc_id) OVER (PARTITION BY year, state)
     ) stored FULL JOIN ({LATEST_EDUCATION}) fetched USING (year, state)"""
+
+LONG_HEALTH_SUMMARY = f"""
+    SELECT year, state, cell_rows, filled_rows, no_doctor_rate
+    FROM (
+        SELECT year, state, count(*) AS cell_rows, count(value) AS filled_rows
+        FROM ({HEALTH_CELLS}) GROUP BY year, state)
+    LEFT JOIN ({NO_DOCTOR_RATES}) USING (year, state)"""
+
+_MART_LOADED_UNTIL = "epoch(TIMESTAMP '2024-10-01')"
+
+UPDATED_MART = f"""
+    WITH starting AS (
+        WITH disability_raw AS (
+            FROM main.disability_raw WHERE epoch(published_at) < {_MART_LOADED_UNTIL}
+        ), education_payloads AS (
+            FROM main.education_payloads WHERE epoch(fetched_at) < {_MART_LOADED_UNTIL}
+        )
+        SELECT DISTINCT year, state_name, true AS was_there FROM ({ANALYSIS_MART})
+    ), later AS (
+        SELECT year, state_name, true AS has_news
+        FROM ({PUBLISHED_FACTS}) WHERE epoch(published_at) >= {_MART_LOADED_UNTIL}
+        UNION
+        SELECT year, state, true FROM ({EDUCATION}) WHERE epoch(fetched_at) >= {_MART_LOADED_UNTIL}
+    )
+    SELECT * EXCLUDE (was_there, has_news),
+           CASE WHEN was_there IS NULL THEN 'inserted'
+                WHEN has_news THEN 'refreshed' ELSE 'kept' END AS action
+    FROM ({ANALYSIS_MART})
+    LEFT JOIN starting USING (year, state_name)
+    LEFT JOIN later USING (year, state_name)"""

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.operators.versions import latest_per_key, merge_latest
+from placewise.session import concurrently
 from placewise.sources import education
-from placewise.sources.disability import FACT_TABLE, FIGURE_KEY
+from placewise.sources.disability import FACT_TABLE, FIGURE_KEY, LOOKUP_COLUMNS, lookup_table
 from placewise.sources.education import ARRIVAL_ORDER, PERCENT
 from placewise.sources.feeds import require_columns
 from placewise.stores.tables import TableStore
@@ -33,12 +35,18 @@ def in_years(years: Collection[int | None]) -> Column:
 
 
 def replace_year(tables: TableStore, facts: DataFrame, year: int) -> None:
-    """Make the stored facts of ``year`` those that ``facts`` has for it; other years stay put."""
+    """Make the stored facts of ``year`` those that ``facts`` has for it; other years stay put.
+
+    The lookup tables, where the store has them, follow the facts.
+    """
     delivered = facts.where(F.col("year") == year)
     if delivered.isEmpty():
         tables.drop_partition(FACT_TABLE, {"year": year})
     else:
         tables.replace_partitions(FACT_TABLE, delivered, ["year"])
+    stored, lookups = tables.read(FACT_TABLE), filter(tables.exists, LOOKUP_COLUMNS)
+    jobs = [partial(tables.replace, name, lookup_table(stored, name)) for name in lookups]
+    concurrently(tables.spark, jobs)
 
 
 def merge_revisions(tables: TableStore, facts: DataFrame) -> None:
@@ -71,15 +79,16 @@ def merge_education(tables: TableStore, payloads: DataFrame) -> None:
 
     A row's ``action`` tells what the merge did: 'inserted', 'updated', 'unchanged', or 'kept' if
     nothing came for it, or only something older than the ``arrival`` that it has already.
+    The very figure that a row came from leaves its action as it is.
     """
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
+    def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
         values = F.struct("state_code", PERCENT).alias("values")
-        return rows.select(*EDUCATION_KEY, F.struct(values, "arrival").alias(name))
+        return rows.select(*EDUCATION_KEY, F.struct(values, "arrival").alias(name), *more)
 
     figures = education.accepted_figures(payloads).dropna(subset=EDUCATION_KEY)
     newest = latest_per_key(figures, EDUCATION_KEY, ARRIVAL_ORDER)
-    both = side(tables.read(CURRENT_EDUCATION_TABLE), "old").join(
+    both = side(tables.read(CURRENT_EDUCATION_TABLE), "old", "action").join(
         side(newest.withColumn("arrival", F.struct(*ARRIVAL_ORDER)), "new"), EDUCATION_KEY, "full"
     )
     old, new = F.col("old"), F.col("new")
@@ -87,6 +96,7 @@ def merge_education(tables: TableStore, payloads: DataFrame) -> None:
     action = (
         F.when(old.isNull(), "inserted")
         .when(old_stays, "kept")
+        .when(new == old, F.col("action"))
         .when(new["values"] == old["values"], "unchanged")
         .otherwise("updated")
     )

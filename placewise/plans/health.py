@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.functions.statistics import is_notable
@@ -20,17 +20,31 @@ EXCLUDED_BREAKDOWN = "by Race/Ethnicity"
 _JOIN_KEEPING = {"neither": "inner", "health": "left", "disability": "right", "both": "full"}
 
 
+def _is_about_doctors() -> Column:
+    metric = F.col("metric")
+    return metric.contains(NO_DOCTOR_METRIC) & ~metric.contains(EXCLUDED_BREAKDOWN)
+
+
 def no_doctor_by_place(cells: DataFrame) -> DataFrame:
     """Per year and ``state``: the ``cell_count`` and mean share of adults without a doctor."""
-    metric = F.col("metric")
-    relevant = cells.where(metric.contains(NO_DOCTOR_METRIC) & ~metric.contains(EXCLUDED_BREAKDOWN))
     return (
-        relevant.dropna(subset=["year", "state", "value"])
+        cells.where(_is_about_doctors())
+        .dropna(subset=["year", "state", "value"])
         .groupBy("year", "state")
         .agg(F.count("*").alias("cell_count"), F.avg("value").alias(NO_DOCTOR_RATE))
     )
 
 
+def cells_by_place(cells: DataFrame) -> DataFrame:
+    """Per year and ``state``, null ones too: all cells, the filled ones, and the rate if any."""
+    counts = _is_about_doctors() & F.col("year").isNotNull() & F.col("state").isNotNull()
+    return cells.groupBy("year", "state").agg(
+        F.count("*").alias("cell_rows"),
+        F.count("value").alias("filled_rows"),
+        F.avg(F.when(counts, F.col("value"))).alias(NO_DOCTOR_RATE),
+    )
+
+
 def no_doctor_by_name(cells: DataFrame) -> DataFrame:
     """The rates of :func:`no_doctor_by_place` under the columns on which sources meet."""
     return no_doctor_by_place(cells).drop("cell_count").withColumnRenamed("state", "state_name")

@@ -13,11 +13,14 @@ from placewise.operators.correlation import correlate, correlation_matrix
 from placewise.plans import education, health, income, mart
 from placewise.plans.prevalence import PLACE, PREVALENCE, YEAR, highest_first, roll_up
 from placewise.session import concurrently
+from placewise.sources.csv_files import write_csv
 from placewise.sources.study import Study
 from placewise.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+MART_EXPORT = "analysis_mart_csv"
+
 # Each driver's name in the summary, and its column in the result ``<name>_prevalence``.
 _SUMMARIZED = {
     "education": education.EDUCATION_RATE,
@@ -44,6 +47,7 @@ def write_report(study: Study, output_dir: str) -> DataFrame:
     """Store ten results under ``output_dir`` and return each driver's correlation with prevalence.
 
     Every source is opened, and so checked, before anything is written, and is scanned once.
+    The mart is also left there as CSV.
     Results of an earlier report in the same place are an error; they are never overwritten.
     """
     parts = mart.MartParts.of(study).materialized()
@@ -65,6 +69,7 @@ def write_report(study: Study, output_dir: str) -> DataFrame:
         top_states=top_places,
         top_states_correlations=correlation_matrix(top_places, mart.MEASURES, square=True),
     )
+    write_csv(stored["analysis_mart"], f"{output_dir}/{MART_EXPORT}")
 
     summaries = (
         correlate(stored[f"{name}_prevalence"], measure, PREVALENCE).select(

@@ -18,6 +18,7 @@ from placewise.sources.disability import FACT_LAYOUT, typed_facts
 from placewise.sources.income import INCOME_LAYOUT
 from placewise.sources.layout import Field, conform
 
+DATASETS = ("disability", "income", "health")
 LINE_KEY = ["file_id", "line_no"]
 
 

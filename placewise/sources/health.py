@@ -20,6 +20,11 @@ KEY_COLUMNS = [field.name for field in KEY_LAYOUT]
 CELL_COLUMNS = [*KEY_COLUMNS, "state", "value"]
 
 
+def is_long(table: DataFrame) -> bool:
+    """Whether a health table has a row for each place."""
+    return set(CELL_COLUMNS) <= set(table.columns)
+
+
 def place_columns(wide: DataFrame) -> list[str]:
     """The columns of a wide table that stand for places."""
     return [name for name in wide.columns if name not in KEY_COLUMNS]

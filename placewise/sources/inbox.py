@@ -8,14 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placewise.workspace import hadoop_path
+
 
 def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Each matching file's ``subfolder``, its ``name`` from there on, ``saved_at`` and ``text``."""
+    """Each matching file's ``name`` within ``folder``, its ``saved_at`` and its ``text``.
+
+    The name comes from the listing alone, so a condition on it spares opening the other files.
+    """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    name = F.substring_index("path", "/", -2)
+    depth = hadoop_path(spark, folder)[1].depth()
+    within = F.regexp_replace("_metadata.file_path", rf"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
     return files.select(
-        F.substring_index(name, "/", 1).alias("subfolder"),
-        name.alias("name"),
+        F.url_decode(F.replace(within, F.lit("+"), F.lit("%2B"))).alias("name"),
         F.col("modificationTime").alias("saved_at"),
         F.col("content").cast("string").alias("text"),
     )
@@ -26,12 +31,12 @@ def _is_feed(location: str) -> bool:
 
 
 def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
-    """Delivered CSV files: a ``.parquet`` feed of them, or a folder of ``<dataset>/*.csv``."""
+    """Delivered CSV files: a ``.parquet`` feed of them, or a folder of ``<dataset>/**/*.csv``."""
     if _is_feed(location):
         return spark.read.parquet(location)
     return _whole_files(spark, location, "*.csv").select(
         F.xxhash64("name").alias("file_id"),
-        F.col("subfolder").alias("dataset"),
+        F.substring_index("name", "/", 1).alias("dataset"),
         F.col("name").alias("file_name"),
         F.col("saved_at").alias("landed_at"),
         F.col("text").alias("content"),
@@ -39,14 +44,17 @@ def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_replies(spark: SparkSession, location: str) -> DataFrame:
-    """Replies of the education API: a ``.parquet`` feed, or bodies saved as ``<year>/*.json``."""
+    """Replies of the education API: a ``.parquet`` feed, or bodies saved as ``<year>/*.json``.
+
+    A file that is saved again is a new reply only if its body has changed.
+    """
     if _is_feed(location):
         return spark.read.parquet(location)
     bodies = _whole_files(spark, location, "*.json")
-    year = F.col("subfolder").try_cast("int")
+    year = F.substring_index("name", "/", 1).try_cast("int")
     misplaced = F.raise_error(F.concat(F.lit("reply outside a year's folder: "), F.col("name")))
     return bodies.select(
-        F.xxhash64("name").alias("fetch_id"),
+        F.xxhash64("name", "text").alias("fetch_id"),
         F.coalesce(year, misplaced).alias("year"),
         F.col("saved_at").alias("fetched_at"),
         F.lit(200).alias("http_status"),

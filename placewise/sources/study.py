@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from placewise.sources import disability, education, health, income
 from placewise.sources.feeds import read_feed, require_columns
@@ -64,10 +65,24 @@ class FeedStudy(Study):
         return education.accepted_figures(self.feed("education_payloads"))
 
 
+class FeedPeriod(FeedStudy):
+    """The feeds with only those figures and replies whose time of arrival meets a condition."""
+
+    _ARRIVAL_TIMES = {"disability_raw": "published_at", "education_payloads": "fetched_at"}
+
+    def __init__(self, spark: SparkSession, data_dir: str, is_within: Callable[[Column], Column]):
+        super().__init__(spark, data_dir)
+        self.is_within = is_within
+
+    def feed(self, name: str) -> DataFrame:
+        rows, time = super().feed(name), self._ARRIVAL_TIMES.get(name)
+        return rows.where(self.is_within(rows[time])) if time else rows
+
+
 class StoredStudy(Study):
     """Reads the tables that a load has written.
 
-    The health table may be wide or long, and that of the local areas is optional.
+    A long health table holds all places. Beside a wide one, that of the local areas is optional.
     """
 
     def __init__(self, tables: TableStore):
@@ -85,8 +100,9 @@ class StoredStudy(Study):
 
     def health_cells(self) -> DataFrame:
         stored = self.tables.read(health.HEALTH_TABLE)
-        is_long = set(health.CELL_COLUMNS) <= set(stored.columns)
-        cells = health.long_cells(stored) if is_long else health.wide_cells(stored)
+        if health.is_long(stored):
+            return health.long_cells(stored)
+        cells = health.wide_cells(stored)
         if not self.tables.exists(health.LOCAL_HEALTH_TABLE):
             return cells
         return cells.unionByName(self._columns(health.LOCAL_HEALTH_TABLE, health.CELL_COLUMNS))

@@ -42,6 +42,10 @@ class DocumentStore:
     def exists(self, collection: str) -> bool:
         return bool(self._partitions_of(collection))
 
+    def batches(self, collection: str) -> set[str]:
+        """The names of the batches whose documents a collection holds."""
+        return {partition[BATCH] for partition in self._partitions_of(collection)}
+
     def read_all(self) -> DataFrame:
         """The documents of all collections: ``collection_name``, ``doc_id`` and ``doc``."""
         return self._rows().drop(_DIGEST, BATCH)
@@ -78,7 +82,7 @@ class DocumentStore:
         Existing documents never change. Neither an empty batch nor one whose name the collection
         knows already has any effect, so a load can be repeated.
         """
-        batches = [partition[BATCH] for partition in self._partitions_of(collection)]
+        batches = self.batches(collection)
         if batch in batches:
             return
         last_id = self.read(collection).agg(F.max("doc_id")).first()[0] if batches else 0

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.operators.lookup import Lookup
+from placewise.operators.pruning import with_ids
 from placewise.operators.versions import earliest_per_key
 from placewise.stores.tables import BATCH, TableStore
 
@@ -38,14 +39,18 @@ class LandingStore:
         """Store the names that are missing, and report the ``action`` taken on each delivery.
 
         It is 'stored', 'skipped' because the name was there, or 'failed' for lack of content.
+        New names are found from the names alone, and only their content is read.
         """
-        batch = uuid.uuid4().hex
-        complete = deliveries.where(F.col("content").isNotNull())
-        missing = earliest_per_key(complete, ["file_name"], _ARRIVAL_ORDER)
-        if self.tables.exists(_TABLE):
-            missing = missing.join(self.files().select("file_name"), "file_name", "left_anti")
-        size = F.octet_length("content").cast("bigint")
-        self.tables.append(_TABLE, missing.withColumn("stored_bytes", size), batch)
+        batch, is_first = uuid.uuid4().hex, not self.tables.exists(_TABLE)
+        new = deliveries
+        if not is_first:
+            unknown = deliveries.drop("content").join(self.files(), "file_name", "left_anti")
+            new = with_ids(deliveries, unknown, "file_id")
+        complete = new.where(F.col("content").isNotNull())
+        if is_first or not complete.isEmpty():
+            missing = earliest_per_key(complete, ["file_name"], _ARRIVAL_ORDER)
+            size = F.octet_length("content").cast("bigint")
+            self.tables.append(_TABLE, missing.withColumn("stored_bytes", size), batch)
         return self._report(deliveries, batch)
 
     def _report(self, deliveries: DataFrame, batch: str) -> DataFrame:

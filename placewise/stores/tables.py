@@ -110,6 +110,12 @@ class TableStore:
         if self.create(name, rows) == SKIPPED:
             self._alter(name, "SET LOCATION :folder", folder=self._write_more(name, rows))
 
+    def recreate(self, name: str, rows: DataFrame) -> None:
+        """Replace a table by one of other columns. The old one goes once the new one is written."""
+        staged = self._stage(name, rows, ())
+        self._run("DROP TABLE IF EXISTS IDENTIFIER(:table)", name)
+        self.publish(staged, name)
+
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Add or replace the partitions that occur in ``rows``; the others are not touched.
 

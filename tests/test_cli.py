@@ -10,6 +10,7 @@ import placewise
 from placewise.cli import BATCH_QUERIES, STREAM_QUERIES, main
 from placewise.ingest.sql import LATEST_EDUCATION, LATEST_FACT_VERSIONS, LOADED_DELIVERY_SIZES
 from placewise.plans.sql import ANALYSIS_MART, TOP_STATES
+from placewise.sources.csv_files import read_csv
 from placewise.sources.sql import FACTS
 from placewise.stores import Stores
 from placewise.stores.database import Database
@@ -17,6 +18,7 @@ from placewise.streaming.sql import CURRENT_PREVALENCE
 from tests.comparing import JOB_FAILURE, assert_matches_sql, assert_same_rows, run_sql
 from tests.conftest import JVM_OPTIONS
 from tests.feeds import reply, write_csv_feed, write_csv_sources
+from tests.test_loads import save
 
 PROJECT = Path(placewise.__file__).parents[1]
 
@@ -50,9 +52,12 @@ def test_loaded_tables_can_be_analysed_profiled_and_published(
 ):
     run("refresh", store, *sources)
     run("reload-year", "2021", store, sources[0])
+    switched = run("resume", store, *sources, "--health-layout=long").where("action = 'written'")
+    assert [row.table_name for row in switched.collect()] == ["health_data"]
     run("report", store, f"--results={tmp_path}/report")
     mart = spark.read.parquet(f"{tmp_path}/report/analysis_mart")
     assert_matches_sql(mart, ANALYSIS_MART, odd_dir)
+    assert read_csv(spark, f"{tmp_path}/report/analysis_mart_csv").count() == mart.count()
 
     main(["profile", store], spark)
     assert capsys.readouterr().out.count('{"_id":') == 5
@@ -60,14 +65,16 @@ def test_loaded_tables_can_be_analysed_profiled_and_published(
     with pytest.raises(ValueError, match="jdbc.url"):
         run("publish", store)
     database = Database.embedded(spark)
-    database.create("categories", spark.range(1))
+    for name in ("categories", "of_another_store"):
+        database.create(name, spark.range(1))
     with settings({"spark.placewise.jdbc.url": database.options["url"]}):
         assert {row.action for row in run("publish", store, "--replace").collect()} == {"written"}
         assert {row.action for row in run("publish", store).collect()} == {"skipped"}
-    assert len(database.names()) == 8
+    assert len(database.names()) == 9 and "of_another_store" in database.names()
+    assert len(database.query("SELECT * FROM disability_stats").columns) == 14
 
 
-def test_updates_work_on_a_new_store(run, store, odd_dir):
+def test_updates_work_on_a_new_store(run, store, odd_dir, tmp_path):
     feeds, replies = f"--feeds={odd_dir}", f"--education={odd_dir}/education_payloads.parquet"
     loaded = run("load-deliveries", store, f"--deliveries={odd_dir}/landed_files.parquet")
     assert_matches_sql(loaded, LOADED_DELIVERY_SIZES, odd_dir)
@@ -75,13 +82,11 @@ def test_updates_work_on_a_new_store(run, store, odd_dir):
     winners = run("sql", store, "SELECT row_id FROM disability_stats")
     assert_matches_sql(winners, f"SELECT row_id FROM ({LATEST_FACT_VERSIONS})", odd_dir)
     figures = len(run_sql(LATEST_EDUCATION, odd_dir)[1])
-    assert_same_rows(run("merge-education", store, replies), [("inserted", figures)])
-    assert_same_rows(run("merge-education", store, replies), [("unchanged", figures)])
-
-
-def save(path, text):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text(text, encoding="utf-8")
+    for _ in range(2):
+        assert_same_rows(run("merge-education", store, replies), [("inserted", figures)])
+    since, export = "--since=2030-01-01T00:00+00:00", f"--export={tmp_path}/export"
+    mart_rows = len(run_sql(ANALYSIS_MART, odd_dir)[1])
+    assert_same_rows(run("update-mart", store, feeds, export, since), [("kept", mart_rows)])
 
 
 def test_files_in_an_inbox_are_loaded_once(run, store, tmp_path, caplog):
@@ -141,7 +146,7 @@ def test_a_new_source_is_explored_with_inferred_types(run, tmp_path):
 
 def test_the_model_job_stores_its_reports_and_the_model(run, tmp_path, small_dir):
     comparison = run("models", f"--feeds={small_dir}", f"--results={tmp_path}")
-    assert len(list(tmp_path.glob("*/_SUCCESS"))) == 8
+    assert len(list(tmp_path.glob("*/_SUCCESS"))) >= 9 and (tmp_path / "best_model").is_dir()
     assert comparison.where("is_best").count() == 1
 
 

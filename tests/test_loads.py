@@ -1,7 +1,7 @@
 """Loads and merges. All input here, the damaged files included, is made up for the tests."""
 
-import csv
 import logging
+import os
 from collections import Counter
 from dataclasses import replace
 
@@ -9,15 +9,18 @@ import pytest
 
 from placewise.ingest import deliveries, loads, queries, updates
 from placewise.ingest import sql as ingest_sql
+from placewise.plans.sql import ANALYSIS_MART
 from placewise.sources import sql as source_sql
-from placewise.sources.csv_files import read_csv, write_csv
 from placewise.sources.disability import FACT_COLUMNS
 from placewise.sources.feeds import read_feed
-from placewise.sources.study import FeedStudy
+from placewise.sources.inbox import read_deliveries, read_replies
+from placewise.sources.study import FeedStudy, StoredStudy
 from placewise.stores import Stores
+from placewise.stores.exports import CsvExport
 from placewise.stores.landing import LandingStore
 from tests.comparing import JOB_FAILURE, assert_matches_sql, assert_same_rows, run_sql
-from tests.feeds import AWKWARD_TEXTS, BYTE_ORDER_MARK, write_csv_sources
+from tests.feeds import BYTE_ORDER_MARK, moment, reply, write_csv_feed, write_csv_sources
+from tests.test_csv_files import csv_file
 
 INCOME_HEADER = "Year,Stratification, Characteristic ,Population Thousands,Median Income."
 
@@ -32,20 +35,13 @@ def sources(tmp_path, odd_dir):
     return loads.SourceLocations(**write_csv_sources(tmp_path, odd_dir))
 
 
-def csv_file(folder, text, name="source.csv"):
-    (folder / name).write_bytes(text.encode())
-    return str(folder / name)
+def save(path, text):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(text, encoding="utf-8")
 
 
-def test_text_survives_csv_files(spark, tmp_path):
-    rows = [(str(number), text or None) for number, text in enumerate(AWKWARD_TEXTS)]
-    with open(tmp_path / "in.csv", "w", newline="", encoding="utf-8") as file:
-        writer = csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_ALL)
-        writer.writerows([("id", "text"), *rows])
-    read = read_csv(spark, str(tmp_path / "in.csv"))
-    assert_same_rows(read, rows)
-    write_csv(read, str(tmp_path / "out"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "out")), rows)
+def stop(*arguments):
+    raise InterruptedError
 
 
 def test_income_headers_are_cleaned_and_unknown_columns_kept(stores, tmp_path):
@@ -80,23 +76,9 @@ def test_a_faulty_source_stops_the_load(stores, tmp_path, text, error):
     assert stores.tables.names() == []
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_a_cut_record_is_noticed_even_if_its_lost_fields_are_not_read(spark, tmp_path, multiline):
-    with pytest.raises(JOB_FAILURE):
-        read_csv(spark, csv_file(tmp_path, "a,b,c\n1,2,3\n4,5"), multiline).select("a").collect()
-
-
-def test_files_with_another_header_are_not_mixed_in(spark, tmp_path):
-    csv_file(tmp_path, "a,b\n1,2\n", "one.csv")
-    csv_file(tmp_path, "b,a\n2,1\n", "two.csv")
-    with pytest.raises(JOB_FAILURE):
-        read_csv(spark, str(tmp_path)).collect()
-
-
-@pytest.mark.parametrize("multiline", [True, False])
-def test_place_headers_become_place_names(stores, tmp_path, multiline):
+def test_place_headers_become_place_names(stores, tmp_path):
     text = 'Year,METRIC,Demographic,north_vale,Isle of Ash,"St. O\'Ka`i, East"\n2019,m,,1,N/A,3\n'
-    loads.load_health(stores.tables, csv_file(tmp_path, text), multiline, layout="long")
+    loads.load_health(stores.tables, csv_file(tmp_path, text), layout="long")
     cells = {"North Vale": 1.0, "Isle of Ash": None, "St. O'Ka`i, East": 3.0}
     expected = [(2019, "m", None, *cell) for cell in cells.items()]
     assert_same_rows(stores.tables.read("health_data"), expected)
@@ -134,9 +116,6 @@ def test_unreadable_documents_and_malformed_lines_are_quarantined(spark, stores,
 
 
 def test_deliveries_are_loaded_once_even_if_a_load_stops(spark, stores, odd_dir, tmp_path):
-    def stop(*arguments):
-        raise InterruptedError
-
     files, landing = read_feed(spark, odd_dir, "landed_files"), LandingStore(spark, tmp_path / "in")
     files = files.withColumn("file_name", files.file_id.cast("string"))
     landing.receive(files.where("file_id < 13"))
@@ -224,3 +203,119 @@ def test_education_merges_alike_in_any_order_and_twice(spark, stores, odd_dir):
     assert_matches_sql(
         figures, f"SELECT * EXCLUDE (action) FROM ({ingest_sql.MERGED_EDUCATION})", odd_dir
     )
+
+
+def test_repeating_an_education_merge_leaves_the_actions(spark, stores, odd_dir):
+    documents = read_feed(spark, odd_dir, "education_docs")
+    updates.start_current_education(
+        stores.tables, documents.where("collection_name = 'education_data'")
+    )
+    for _ in range(2):
+        updates.merge_education(stores.tables, read_feed(spark, odd_dir, "education_payloads"))
+    figures = stores.tables.read("education_current").drop("arrival")
+    assert_matches_sql(figures, ingest_sql.MERGED_EDUCATION, odd_dir)
+
+
+def test_reloading_a_year_refreshes_the_lookup_tables(spark, stores, odd_dir):
+    facts = FeedStudy(spark, odd_dir).facts().where("year = 2021")
+    loads.store_facts(stores.tables, lambda: facts)
+    renamed = facts.withColumn("category", facts.year.cast("string"))
+    updates.replace_year(stores.tables, renamed, 2021)
+    assert_same_rows(stores.tables.read("categories"), [("2021",)])
+
+
+def test_a_refresh_from_a_faulty_source_leaves_the_stores_alone(spark, stores, sources, tmp_path):
+    stores.tables.create("kept", spark.range(1))
+    missing = str(tmp_path / "mistyped")
+    for fault in ({"income": missing}, {"education": missing}, {"disability": sources.income}):
+        with pytest.raises((*JOB_FAILURE, ValueError)):
+            loads.refresh(stores, replace(sources, **fault))
+    assert stores.tables.names() == ["kept"]
+
+
+@pytest.mark.parametrize("failing_store", ["documents", "quarantine"])
+def test_each_reply_is_appended_once_though_the_inbox_changes(
+    spark, stores, tmp_path, failing_store
+):
+    inbox = tmp_path / "replies"
+    save(inbox / "2019" / "a.json", reply(["Alder", "1", "01"], ["Birch", "2", "02"], ["cut"]))
+    stopping = Stores.at(spark, tmp_path / "store")
+    getattr(stopping, failing_store).append = stop
+    with pytest.raises(InterruptedError):
+        loads.load_education(stopping, read_replies(spark, str(inbox)))
+
+    save(inbox / "2020" / "b.json", reply(["Alder", "3", "01"], ["Birch", "many", "02"]))
+    os.utime(inbox / "2019" / "a.json", (0, 0))
+    fresh = Stores.at(spark, tmp_path / "fresh")
+    for target in (stores, stores, fresh):
+        assert loads.load_education(target, read_replies(spark, str(inbox)))[0].row_count == 3
+    for contents in (
+        lambda each: each.tables.read("education_data"),
+        lambda each: each.documents.read("education_data").drop("doc_id"),
+        lambda each: each.quarantine.read("education_rejects").drop("batch"),
+    ):
+        assert_same_rows(contents(stores), contents(fresh))
+
+
+def test_a_rerun_opens_no_landed_file_and_adds_no_empty_batch(spark, settings, tmp_path):
+    inbox, landing = tmp_path / "in box", LandingStore(spark, tmp_path / "landing")
+    save(inbox / "income" / "old.csv", "Year\n" + "2019\n" * 100)
+    landing.receive(read_deliveries(spark, str(inbox)))
+    save(inbox / "income" / "new + 5%.csv", "Year\n2020\n")
+    with settings({"spark.sql.sources.binaryFile.maxLength": "100"}):
+        for action in ("stored", "skipped"):
+            report = landing.receive(read_deliveries(spark, str(inbox)))
+            expected = [("income/old.csv", "skipped"), ("income/new + 5%.csv", action)]
+            assert_same_rows(report.select("file_name", "action"), expected)
+    assert len(landing.batches()) == 2
+
+
+def test_nested_deliveries_are_loaded_and_unknown_ones_reported(spark, tmp_path, caplog):
+    for name in ("income/2024/a.csv", "income/late/2024/a.csv", "weather/a.csv", "a.csv"):
+        save(tmp_path / "inbox" / name, "Year\n2019\n")
+    files = read_deliveries(spark, str(tmp_path / "inbox"))
+    sizes = deliveries.land_and_load(files, str(tmp_path / "store"))
+    assert sizes.where("name = 'delivered_income'").first().row_count == 2
+    assert "2 files not loaded, with status unknown_dataset" in caplog.text
+
+
+def test_the_long_health_layout_replaces_the_wide_one_alone(stores, sources, tmp_path, odd_dir):
+    tables, local = stores.tables, write_csv_feed(tmp_path, odd_dir, "health_local")
+    loads.load_health(tables, sources.health, local)
+    cells = StoredStudy(tables).health_cells().collect()
+    local_files = tables.read("local_health_data").inputFiles()
+    for action in ("written", "skipped"):
+        loaded = loads.load_health(tables, sources.health, layout="long")
+        assert loaded == [("health_data", action, len(cells))]
+        assert_same_rows(StoredStudy(tables).health_cells(), cells)
+    assert tables.read("local_health_data").inputFiles() == local_files
+
+
+def test_a_mart_update_can_be_stopped_and_repeated(spark, tmp_path, odd_dir, monkeypatch):
+    def update():
+        folders = str(tmp_path / "export"), str(tmp_path / "store")
+        return queries.update_published_mart(spark, odd_dir, *folders, moment(2024, hour=2))
+
+    write = CsvExport.replace
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(
+            CsvExport, "replace", lambda to, rows: stop() if to.folder() else write(to, rows)
+        )
+        update()
+    resumed = update().collect()
+    assert {row.action for row in resumed} == {"inserted", "refreshed", "kept"}
+    repeated = update()
+    assert_same_rows(repeated, resumed)
+    assert_matches_sql(repeated.drop("action"), ANALYSIS_MART, odd_dir)
+    assert CsvExport(spark, tmp_path / "export").read().columns == repeated.columns[:-1]
+
+
+def test_an_export_removes_only_the_versions_that_it_wrote(spark, tmp_path):
+    CsvExport(spark, tmp_path).replace(spark.range(1))
+    save(tmp_path / "version-000002" / "unfinished.csv", "id\n7\n")
+    export = CsvExport(spark, tmp_path)
+    assert_same_rows(export.read(), [("0",)])
+    for size in (2, 3):
+        export.replace(spark.range(size))
+    assert export.read().count() == 3
+    assert sorted(int(folder.name[-6:]) for folder in tmp_path.iterdir()) == [1, 2, 4]

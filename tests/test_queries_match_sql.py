@@ -28,6 +28,8 @@ STATEMENTS = {
     ingest.reload_year: ingest_sql.YEARS_AFTER_RELOAD,
     ingest.upsert_fact_revisions: ingest_sql.LATEST_FACT_VERSIONS,
     ingest.upsert_education: ingest_sql.MERGED_EDUCATION,
+    ingest.switch_health_layout: ingest_sql.LONG_HEALTH_SUMMARY,
+    ingest.update_published_mart: ingest_sql.UPDATED_MART,
     ingest.load_new_deliveries: ingest_sql.LOADED_DELIVERY_SIZES,
     ingest.stored_analysis_mart: plans_sql.ANALYSIS_MART,
     plans.prevalence_by_state: plans_sql.PREVALENCE_BY_STATE,
