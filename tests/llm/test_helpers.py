@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from placewise.llm import arrays
 from placewise.llm.components import connected_components
+from placewise.llm.frequent import most_frequent
 from placewise.llm.labels import labelled_sample
 from placewise.llm.tiles import map_tiles
 from placewise.llm.words import split_words, string_hashes
@@ -67,3 +68,9 @@ def test_only_clear_labels_of_present_documents_are_sampled(spark):
     labels = small_table(spark, marks, "doc_id long, good int")
     assert bag(labelled_sample(documents, labels, "good", 9)) == bag([(1, 1, "b"), (2, 0, "")])
     assert labelled_sample(documents, labels, "good", 1).count() == 1
+
+
+def test_the_most_frequent_rows_never_exceed_the_limit(spark):
+    counts = small_table(spark, [(n,) for n in (900, 40, 40, 7, 1, 1, 1)], "n long")
+    heads = [most_frequent(counts, "n", limit).collect() for limit in (0, 2, 6, 7)]
+    assert [sum(row.n for row in head) for head in heads] == [0, 900, 987, 990]
