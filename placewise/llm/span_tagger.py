@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.llm.arrays import (
@@ -21,6 +21,7 @@ from placewise.llm.arrays import (
     run_starts,
     scramble,
     string_bytes,
+    text_function,
 )
 from placewise.llm.crf import Chain
 from placewise.llm.words import LETTER_OR_DIGIT, ByteHasher, split_words
@@ -125,6 +126,12 @@ class SpanTagger:
         weights = self.emissions.of(tokens.features())
         return _chain(tokens, weights, self.bias, self.transitions).marginals()[1]
 
+    def finds_spans(self, texts: pa.Array) -> pa.Array:
+        """For each text, whether any of its tokens is more likely inside a span than not."""
+        tokens = Tokens(texts)
+        rows = tokens.rows[self.marginals(tokens) >= 0.5]
+        return pa.array(np.bincount(rows, minlength=len(texts)) > 0)
+
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
@@ -145,22 +152,25 @@ def train_tagger(
 
     The texts are cut into windows of 16 tokens. Of the distinct windows with a span, and of those
     without, at most ``max_windows`` each are chosen by hash. Their likelihood, less an L2
-    ``penalty``, is maximised by resilient propagation.
+    ``penalty``, is maximised by resilient propagation. As many windows in which that first field
+    raises a false alarm are then added, and it is fitted again. ``tagged`` is read three times.
     """
     rows = tagged.select("text", F.col("tags").cast("array<tinyint>")).dropna()
-    windows = rows.mapInArrow(_windows, "text string, tags array<tinyint>").distinct()
-    with_span, without = (
-        windows.where(F.array_max("tags") == tag)
-        .orderBy(F.xxhash64("text", "tags"))
-        .limit(max_windows)
-        for tag in (1, 0)
-    )
-    sample = with_span.unionAll(without).toArrow()
-    tags, _ = list_items(sample["tags"])
-    return _fit(Tokens(sample["text"].combine_chunks()), tags, penalty, steps)
-
-
-def _fit(tokens: Tokens, tags: np.ndarray, penalty: float, steps: int) -> SpanTagger:
+    has_span = F.array_max("tags") == 1
+
+    def windows(source: DataFrame, wanted: Column) -> pa.Table:
+        cut = source.mapInArrow(_windows, "text string, tags array<tinyint>").where(wanted)
+        return cut.distinct().orderBy(F.xxhash64("text", "tags")).limit(max_windows).toArrow()
+
+    sample = pa.concat_tables([windows(rows.where(has_span), has_span), windows(rows, ~has_span)])
+    first = _fit(sample, penalty, steps)
+    is_alarming = text_function(first.finds_spans, "boolean")("text")
+    false_alarms = windows(rows.where(is_alarming), ~has_span & is_alarming)
+    return _fit(pa.concat_tables([sample, false_alarms]), penalty, steps) if false_alarms else first
+
+
+def _fit(windows: pa.Table, penalty: float, steps: int) -> SpanTagger:
+    tokens, (tags, _) = Tokens(windows["text"].combine_chunks()), list_items(windows["tags"])
     features, places = np.unique(tokens.features(), return_inverse=True)
     places = places.reshape(tokens.features().shape)
     seen_transitions = np.bincount((2 * tags[:-1] + tags[1:])[~tokens.first[1:]], minlength=4)
