@@ -50,20 +50,25 @@ def _shape_hashes(words: pa.Array) -> np.ndarray:
     shapes = _SHAPES[data]
     kept = run_starts(shapes)
     kept[offsets[:-1]] = True
-    return scramble(ByteHasher(shapes[kept], offsets_of(kept)[offsets]).hashes())
+    return ByteHasher(shapes[kept], offsets_of(kept)[offsets]).hashes()
+
+
+def _terms(hashes: np.ndarray, is_form: bool) -> np.ndarray:
+    """Term numbers: odd for forms and even for words, so that no word can pass for a form."""
+    return (hashes >> (65 - _TERM_BITS)).view(np.int64) * 2 + is_form
 
 
 def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, hashed terms and counts. Terms are words, their shapes and their direct repeats."""
+    """Rows, terms and counts. Terms are words, and their forms: shapes and direct repeats."""
     words = split_words(texts)
     rows = owners(words.offsets)
     repeats = np.minimum(places_in_runs(rows << 32 | words.codes), 3)
     kinds = [
-        (rows, string_hashes(pc.ascii_lower(words.distinct))[words.codes]),
-        (rows, _shape_hashes(words.distinct)[words.codes]),
-        (rows[repeats > 0], scramble(repeats[repeats > 0])),
+        (rows, _terms(string_hashes(pc.ascii_lower(words.distinct)), False)[words.codes]),
+        (rows, _terms(_shape_hashes(words.distinct), True)[words.codes]),
+        (rows[repeats > 0], _terms(scramble(repeats[repeats > 0]), True)),
     ]
-    cells = [row << _TERM_BITS | (term >> 64 - _TERM_BITS).view(np.int64) for row, term in kinds]
+    cells = [row << _TERM_BITS | term for row, term in kinds]
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     return cells >> _TERM_BITS, cells % (1 << _TERM_BITS), counts
 
