@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -51,16 +52,14 @@ class Resemblance:
         """Whether sets of these sizes with ``shared`` shingles in common are near duplicates."""
         return 100 * shared >= self.percent * (size + other_size - shared)
 
-    def shingles(self, text: Column | str) -> Column:
-        """The distinct shingles of a text, each as a 64-bit hash."""
-        return text_function(self._shingle_lists, "array<long>", _CHUNK_BYTES)(text)
-
-    def sketch(self, text: Column | str) -> Column:
+    def sketch(self, text: Column | str, with_shingles: bool = False) -> Column:
         """A struct of ``n_shingles``, a 128-bit ``set_hash`` and the ``signature``.
 
         Each number of the signature is a hash of both its coordinate and the least value there.
+        If asked for, the distinct ``shingles`` follow, each as a 64-bit hash.
         """
-        return text_function(self._sketches, _SKETCH, _CHUNK_BYTES)(text)
+        fields = f"{_SKETCH}, shingles array<long>" if with_shingles else _SKETCH
+        return text_function(partial(self._sketches, with_shingles), fields, _CHUNK_BYTES)(text)
 
     def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(pc.ascii_lower(texts))
@@ -80,11 +79,7 @@ class Resemblance:
         distinct[offsets[:-1][counts > 0]] = True
         return shingles[distinct], offsets_of(distinct)[offsets]
 
-    def _shingle_lists(self, texts: pa.Array) -> pa.Array:
-        shingles, offsets = self._sets(texts)
-        return as_lists(shingles.view(np.int64), offsets)
-
-    def _sketches(self, texts: pa.Array) -> pa.StructArray:
+    def _sketches(self, with_shingles: bool, texts: pa.Array) -> pa.StructArray:
         shingles, offsets = self._sets(texts)
         filled = np.diff(offsets) > 0
         starts = offsets[:-1][filled]
@@ -94,8 +89,10 @@ class Resemblance:
         signatures = np.zeros((len(texts), self.coordinates), np.uint64)
         for coordinate, factor in enumerate(scramble(np.arange(self.coordinates)) | 1):
             signatures[filled, coordinate] = np.minimum.reduceat(shingles * factor, starts) ^ factor
+        whole = {"shingles": as_lists(shingles.view(np.int64), offsets)} if with_shingles else {}
         return as_structs(
             n_shingles=np.diff(offsets),
             set_hash=as_lists(set_hashes.view(np.int64)),
             signature=as_lists(signatures.view(np.int64)),
+            **whole,
         )

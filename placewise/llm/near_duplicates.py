@@ -24,6 +24,7 @@ from placewise.llm.list_merging import links_in_tiles
 from placewise.llm.minhash import Resemblance
 from placewise.llm.tiles import map_tiles
 from placewise.operators.lookup import Lookup, join_on, with_group_values
+from placewise.operators.pruning import possibly_among
 from placewise.workspace import materialize, written
 
 _BLOCK_SHINGLES = 250_000
@@ -54,27 +55,30 @@ def _prefix_postings(sets: DataFrame, least_collisions: int) -> DataFrame:
     )
 
 
-def _anchored(postings: DataFrame) -> DataFrame:
-    """``id``, ``prefix`` and ``anchor`` of each set that shares a prefix list with another."""
+def _anchored(postings: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each set that shares a prefix list: its ``prefix``, ``anchor`` and own ``followers``."""
     leader = F.max(F.struct("typicality", "id")).alias("leader")
-    return (
+    anchored = written(
         with_group_values(postings, ["token"], leader, min_rows=2)
         .groupBy("id")
         .agg(F.collect_list("token").alias("prefix"), F.max("leader")["id"].alias("anchor"))
+        .join(sets.select("id", *DOCUMENT_KEY), "id")
     )
+    return anchored.join(anchored.groupBy("anchor").count().toDF("id", "followers"), "id", "left")
 
 
 def _with_shingles(sets: DataFrame, documents: DataFrame, resemblance: Resemblance) -> DataFrame:
-    texts = keyed(documents).select(*DOCUMENT_KEY, "text")
+    texts = possibly_among(keyed(documents).select(*DOCUMENT_KEY, "text"), sets, "digest")
     found = join_on(texts, sets, DOCUMENT_KEY, "inner").dropDuplicates(DOCUMENT_KEY)
-    shingles = resemblance.shingles("text").alias("shingles")
-    return found.select("id", "anchor", "prefix", "signature", shingles)
+    sketched = found.withColumn("sketch", resemblance.sketch("text", with_shingles=True))
+    return sketched.select(
+        "id", "anchor", "followers", "prefix", "sketch.signature", "sketch.shingles"
+    )
 
 
 def _homes(candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The candidates with their ``home`` cell. They are ``settled`` if they resemble the anchor."""
-    followers = candidates.groupBy("anchor").count().toDF("id", "followers")
-    anchors = candidates.join(followers, "id").select(
+    anchors = candidates.where("followers > 0").select(
         F.col("id").alias("anchor"),
         F.col("signature").alias("its_signature"),
         F.col("shingles").alias("its_shingles"),
@@ -85,7 +89,7 @@ def _homes(candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
     confirmed = resemblance.holds(*(F.size(shingles).cast("long") for shingles in sets))
     return (
         Lookup(anchors, ["anchor"], row_counts="followers")
-        .attach(candidates, "inner")
+        .attach(candidates.drop("followers"), "inner")
         .withColumn("settled", (collisions >= resemblance.least_collisions) & confirmed)
         .withColumn("home", 2 * F.col("anchor") + F.col("settled").cast("int"))
         .drop("its_signature", "its_shingles")
@@ -108,9 +112,8 @@ def _links(
     documents: DataFrame, sets: DataFrame, resemblance: Resemblance, block_shingles: int
 ) -> DataFrame:
     postings = written(_prefix_postings(sets, resemblance.least_collisions))
-    anchored = _anchored(postings).join(sets.select("id", *DOCUMENT_KEY, "signature"), "id")
     # Parquet is read by thousands of rows, which the sets of long texts are too large for.
-    candidates = materialize(_with_shingles(anchored, documents, resemblance))
+    candidates = materialize(_with_shingles(_anchored(postings, sets), documents, resemblance))
     members = materialize(_homes(candidates, resemblance))
     merged = map_tiles(
         members.withColumn("cell", F.col("home")),
