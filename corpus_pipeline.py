@@ -2,9 +2,12 @@
 
 A stage takes a session, the documents that the stage before it kept, and the folder of tables. The
 two classifiers learn from ``documents`` and ``labels`` in that folder, since the labels describe
-the texts as they were first delivered. Null and empty texts pass every filter and are packed as an
-end token; repeated rows leave the fourth stage once; other columns pass through the first four
-stages unchanged; and no documents in give none out.
+the texts as they were first delivered.
+
+Null and empty texts are packed as an end token, unless most labelled documents are bad, in which
+case the first stage drops them. Long texts are read whole. Of copies, the smallest id stays, a null
+id counting as the greatest, and a repeated row leaves the fourth stage once. Other columns pass
+through the first four stages, and no documents in give none out.
 """
 
 from __future__ import annotations

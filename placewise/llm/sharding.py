@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from placewise.llm.columns import text_or_empty
-from placewise.session import shuffle_partitions, small_table
+from placewise.session import shuffle_partitions
 from placewise.workspace import materialize
 
 # Each round cuts a range at 255 probes, by fixing eight more bits of the 128 in a key.
@@ -49,7 +49,8 @@ def _prefix(bits: int) -> list[Column]:
 
 def _histograms(keys: DataFrame, prefixes: set[Key], bits: int) -> dict[Key, list[Row]]:
     """For each prefix, its filled cells in order, with their bytes and their outer text keys."""
-    wanted = small_table(keys.sparkSession, prefixes, "high long, low long")
+    listed = ", ".join(f"({high}L, {low}L)" for high, low in prefixes)
+    wanted = keys.sparkSession.sql(f"VALUES {listed} AS prefixes(high, low)")
     high, low = _prefix(bits)
     cells = (
         keys.withColumns({"high": high, "low": low})
