@@ -8,6 +8,7 @@ the lines from one to its partner are brought together.
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from placewise.functions.csv_text import is_well_formed
 from placewise.functions.text import clean_header, quoted
 from placewise.operators.lookup import Lookup
-from placewise.session import small_table
+from placewise.session import concurrently, small_table
 from placewise.workspace import written
 
 # RFC 4180: quotes are escaped by doubling them, and white space belongs to the field.
@@ -107,8 +108,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     first line is another header, a record with too few or too many fields and an unpaired quote are
     errors.
     """
-    header = read_header(spark, path)
-    lines = _scan(spark, path)
+    header, lines = concurrently(spark, [partial(job, spark, path) for job in (read_header, _scan)])
     splits = _splits(lines)
     records = _numbered(lines, splits)
     if any(split.odd_lines for split in splits):
