@@ -34,6 +34,16 @@ def document_order() -> list[Column]:
     return [F.isnull("doc_id").alias("nameless"), F.col("doc_id"), F.col("digest")]
 
 
+def once_each(rows: DataFrame, wanted: DataFrame, how: str = "inner") -> DataFrame:
+    """Keyed ``rows`` joined with the ``wanted`` documents, a repeated row only once.
+
+    A hash stands in for the id, which may be null, so that one shuffle serves both steps.
+    """
+    key, id_hash = ["id_hash", "digest"], F.xxhash64("doc_id")
+    wanted = wanted.withColumn("id_hash", id_hash).drop("doc_id")
+    return rows.withColumn("id_hash", id_hash).join(wanted, key, how).dropDuplicates(key)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often a lambda in the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -18,12 +18,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placewise.llm.columns import DOCUMENT_KEY, document_order, keyed
+from placewise.llm.columns import DOCUMENT_KEY, document_order, keyed, once_each
 from placewise.llm.components import connected_components
 from placewise.llm.list_merging import links_in_tiles
 from placewise.llm.minhash import Resemblance
 from placewise.llm.tiles import map_tiles
-from placewise.operators.lookup import Lookup, join_on, with_group_values
+from placewise.operators.lookup import Lookup, with_group_values
 from placewise.operators.pruning import possibly_among
 from placewise.workspace import materialize, written
 
@@ -69,7 +69,7 @@ def _anchored(postings: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _with_shingles(sets: DataFrame, documents: DataFrame, resemblance: Resemblance) -> DataFrame:
     texts = possibly_among(keyed(documents).select(*DOCUMENT_KEY, "text"), sets, "digest")
-    found = join_on(texts, sets, DOCUMENT_KEY, "inner").dropDuplicates(DOCUMENT_KEY)
+    found = once_each(texts, sets)
     sketched = found.withColumn("sketch", resemblance.sketch("text", with_shingles=True))
     return sketched.select(
         "id", "anchor", "followers", "prefix", "sketch.signature", "sketch.shingles"
@@ -176,5 +176,4 @@ def drop_near_duplicates(
     """The first document of each group, with all its columns. A repeated row stays only once."""
     grouped = _grouped(documents, resemblance, _BLOCK_SHINGLES)
     firsts = grouped.where(F.col("first") == F.struct(*document_order())).select(*DOCUMENT_KEY)
-    kept = join_on(keyed(documents).drop("text"), firsts, DOCUMENT_KEY, "left_semi")
-    return kept.dropDuplicates(DOCUMENT_KEY).select("row.*")
+    return once_each(keyed(documents).drop("text"), firsts, "left_semi").select("row.*")
