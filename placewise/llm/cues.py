@@ -22,6 +22,7 @@ from placewise.llm.arrays import (
     chunks,
     list_items,
     owners,
+    places_in_runs,
     run_starts,
     summed_by_key,
     text_function,
@@ -41,6 +42,9 @@ _INNOCENT_SHARE = 0.03
 _MIN_NEIGHBOURHOODS = 10
 _MIN_PRECISION = 0.8
 
+# The blame for a document is shared among so many of its strongest suspects.
+_SUSPECTS_PER_DOCUMENT = 256
+
 _UNEXPLAINED_CHANCE = 0.02
 _TAGGING_CHANCE = 0.15
 _EM_STEPS = 200
@@ -76,13 +80,15 @@ def _suspects(sample: DataFrame, max_suspects: int) -> pa.Table:
 
 
 def _sightings(features: np.ndarray, texts: pa.Array) -> pa.StructArray:
-    """For each text, the numbers of its suspects, and a hash of the neighbours of each."""
+    """For each text, the ranks of its suspects, and a hash of the neighbours of each."""
     tokens = Tokens(texts)
     own, codes = tokens.own_features(), tokens.words.codes
     numbers = FeatureWeights(features, np.arange(len(features)) + 1).of(own).astype(np.int64) - 1
     kinds, places = np.nonzero((numbers >= 0)[:, codes])
     pairs = tokens.rows[places] << 32 | numbers[kinds, codes[places]]
     pairs, firsts = np.unique(pairs, return_index=True)
+    strongest = places_in_runs(pairs >> 32) < _SUSPECTS_PER_DOCUMENT
+    pairs, firsts = pairs[strongest], firsts[strongest]
     spelled = own[0][codes]
     neighbours = 3 * np.roll(spelled, 1) * ~tokens.first + np.roll(spelled * ~tokens.first, -1)
     offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from placewise.llm.arrays import as_structs, text_function
 from placewise.llm.cues import tag_by_cues
 from placewise.llm.labels import labelled_sample
+from placewise.llm.minhash import Resemblance
 from placewise.llm.span_tagger import SpanTagger, Tokens, train_tagger
+from placewise.operators.versions import earliest_per_key
 from placewise.workspace import staged
 
 _FINDINGS = "score double, evidence double, spans array<struct<start: long, end: long>>"
@@ -64,6 +66,13 @@ def _calibrate(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return tuple(curve)
 
 
+def _without_most_copies(sample: DataFrame) -> DataFrame:
+    """One document for each label and least shingle, so that no text outweighs all the others."""
+    least_shingle = Resemblance(coordinates=1).sketch("text")["signature"][0]
+    marked = sample.withColumn("least_shingle", least_shingle)
+    return earliest_per_key(marked, ["label", "least_shingle"], ["doc_id"]).drop("least_shingle")
+
+
 def train_toxicity(
     documents: DataFrame, labels: DataFrame, column: str = "toxic", max_documents: int = 30_000
 ) -> ToxicityModel:
@@ -73,7 +82,8 @@ def train_toxicity(
     ``ToxicityModel(train_tagger(tagged))`` instead. Without toxic examples, nothing is found.
     """
     spark = documents.sparkSession
-    with staged(spark, labelled_sample(documents, labels, column, max_documents)) as sample:
+    chosen = labelled_sample(documents, labels, column, max_documents)
+    with staged(spark, _without_most_copies(chosen)) as sample:
         with staged(spark, tag_by_cues(sample)) as tagged:
             tagger = train_tagger(tagged)
         evidence = ToxicityModel(tagger).findings("text")["evidence"].alias("evidence")
