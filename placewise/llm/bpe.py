@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import json
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
@@ -17,15 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.llm.columns import let, text_or_empty
+from placewise.llm.frequent import most_frequent
 from placewise.workspace import materialize
 
 # The pattern that cuts a text into words for the common byte-level vocabularies.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Spark searches a map entry by entry, so a large map is kept as an array of small ones.
-_RANK_BUCKETS = 4093
 _WORDS_PER_BUCKET = 2
 
+# A pair's bucket is its right id XOR its shifted left id. Within it, the left id tells the pair.
+_LEFT_SHIFT = 7
+
 _LONGEST_TABLED_WORD = 32
 _SHORT_WORD = 32
 
@@ -66,15 +70,14 @@ class Vocabulary:
 
     def encode_word(self, word: Column) -> Column:
         """The ids of one word that is not empty."""
-        rank_map, size = self._rank_map, self.size
+        rank_map, size, mask = self._rank_map, self.size, self._bucket_mask
 
         def merged_id(left: Column, right: Column) -> Column:
-            pair = left.cast("long") * size + right
-            return F.get(rank_map, (pair % _RANK_BUCKETS).cast("int"))[pair]
+            return rank_map[F.shiftleft(left, _LEFT_SHIFT).bitwiseXOR(right).bitwiseAND(mask)][left]
 
         def step(state: Column, _: Column) -> Column:
             ids = state["ids"]
-            merges = F.zip_with(ids, F.slice(ids, 2, F.size(ids)), merged_id)
+            merges = F.transform(ids, lambda left, index: merged_id(left, F.get(ids, index + 1)))
             return F.when(state["done"], state).otherwise(let(merges, partial(_next, ids)))
 
         # Each step shortens the word, and a long word needs a step for each rank at most.
@@ -96,16 +99,20 @@ class Vocabulary:
         one_character_per_byte = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
         return F.transform(one_character_per_byte, lambda byte: ids[F.ascii(byte)])
 
+    @property
+    def _bucket_mask(self) -> int:
+        return (1 << self.size.bit_length()) - 1
+
     @cached_property
     def _rank_map(self) -> Column:
         """The literal map from a pair of ids to the id, and so the rank, of their merge."""
-        buckets, size = [{} for _ in range(_RANK_BUCKETS)], self.size
+        buckets, mask = defaultdict(dict), self._bucket_mask
         for piece, rank in self.ranks.items():
             if len(piece) > 1:
                 left, right = _last_merge(piece, self.ranks)
-                pair = left * size + right
-                buckets[pair % _RANK_BUCKETS][pair] = rank
-        return _literal(buckets, "array<map<string, int>>").cast("array<map<long, int>>")
+                buckets[((left << _LEFT_SHIFT) ^ right) & mask][left] = rank
+        in_order = [buckets.get(bucket) for bucket in range(mask + 1)]
+        return _literal(in_order, "array<map<string, int>>").cast("array<map<int, int>>")
 
 
 def _state(ids: Column, done: bool) -> Column:
@@ -119,9 +126,13 @@ def _next(ids: Column, merges: Column) -> Column:
         return F.concat(F.lit(" "), F.array_join(tokens.cast("array<string>"), "  "), F.lit(" "))
 
     def merged_at(place: Column) -> Column:
-        merged = F.slice(merges, place, 1)
-        once = F.concat(F.slice(ids, 1, place - 1), merged, F.slice(ids, place + 2, F.size(ids)))
-        replaced = F.replace(spelled(ids), spelled(F.slice(ids, place, 2)), spelled(merged))
+        def afterwards(token: Column, index: Column) -> Column:
+            untouched = F.when((index > place) | (index < place - 1), token)
+            return untouched.when(index < place, merges[index]).otherwise(-1)
+
+        once = F.array_remove(F.transform(ids, afterwards), -1)
+        pair, merged = F.slice(ids, place, 2), F.slice(merges, place, 1)
+        replaced = F.replace(spelled(ids), spelled(pair), spelled(merged))
         everywhere = F.split(F.trim(replaced), "  ").cast("array<int>")
         shorter = F.when(F.size(ids) <= _SHORT_WORD, once).otherwise(everywhere)
         return F.when(place.isNull(), _state(ids, True)).otherwise(_state(shorter, False))
@@ -133,7 +144,7 @@ def _word_table(words: DataFrame, vocabulary: Vocabulary, max_words: int) -> Col
     """The most frequent words with their ids, as one array of small maps."""
     spark = words.sparkSession
     counts = words.where(F.octet_length("word") <= _LONGEST_TABLED_WORD).groupBy("word").count()
-    frequent = materialize(counts.orderBy(F.desc("count"), "word").limit(max_words))
+    frequent = most_frequent(materialize(counts), "count", max_words)
     buckets = frequent.count() // _WORDS_PER_BUCKET + 1
 
     # A row without a word keeps a bucket in its place even if no word falls into it.
@@ -154,7 +165,7 @@ def encode(
     documents: DataFrame,
     vocabulary: Vocabulary,
     pattern: str = SPLIT_PATTERN,
-    tabled_words: int = 1 << 18,
+    tabled_words: int = 1 << 19,
 ) -> DataFrame:
     """``doc_id`` and the array ``ids`` for every row; each match of ``pattern`` is a word.
 
