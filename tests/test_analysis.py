@@ -97,7 +97,9 @@ def test_the_exported_mart_reads_back_unchanged(spark, odd_dir, tmp_path):
 
 def test_each_stored_result_of_the_report_equals_its_statement(spark, odd_dir, tmp_path):
     queries.analysis_report(spark, odd_dir, str(tmp_path))
-    folders = list(tmp_path.iterdir())
+    mart, export = spark.read.parquet(f"{tmp_path}/analysis_mart"), tmp_path / "analysis_mart_csv"
+    assert_same_rows(spark.read.csv(str(export), mart.schema, header=True), mart)
+    folders = set(tmp_path.iterdir()) - {export}
     assert len(folders) == 10
     for folder in folders:
         assert_matches_sql(
