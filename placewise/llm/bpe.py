@@ -25,7 +25,7 @@ from placewise.workspace import materialize
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Spark searches a map entry by entry, so a large map is kept as an array of small ones.
-_WORDS_PER_BUCKET = 2
+_WORDS_PER_BUCKET = 8
 
 # A pair's bucket is its right id XOR its shifted left id. Within it, the left id tells the pair.
 _LEFT_SHIFT = 7
@@ -148,12 +148,14 @@ def _word_table(words: DataFrame, vocabulary: Vocabulary, max_words: int) -> Col
     buckets = frequent.count() // _WORDS_PER_BUCKET + 1
 
     # A row without a word keeps a bucket in its place even if no word falls into it.
-    filed = frequent.select(F.pmod(F.hash("word"), F.lit(buckets)).alias("bucket"), "word")
+    filed = frequent.withColumn("bucket", F.pmod(F.hash("word"), F.lit(buckets)))
     filed = filed.unionByName(spark.range(buckets).toDF("bucket"), allowMissingColumns=True)
+    entries = F.collect_list(F.when(F.col("word").isNotNull(), F.struct("count", "word")))
+    most_frequent_first = F.sort_array(entries, asc=False)["word"]
     folded = (
         filed.repartition(spark.sparkContext.defaultParallelism, "bucket")
         .groupBy("bucket")
-        .agg(F.collect_list("word").alias("words"))
+        .agg(most_frequent_first.alias("words"))
         .withColumn("ids", F.transform("words", vocabulary.encode_word))
     )
     in_order = F.sort_array(F.collect_list(F.struct("bucket", "words", "ids")))
@@ -165,7 +167,7 @@ def encode(
     documents: DataFrame,
     vocabulary: Vocabulary,
     pattern: str = SPLIT_PATTERN,
-    tabled_words: int = 1 << 19,
+    tabled_words: int = 320_000,
 ) -> DataFrame:
     """``doc_id`` and the array ``ids`` for every row; each match of ``pattern`` is a word.
 
