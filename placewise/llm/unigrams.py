@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.llm.arrays import as_lists, as_structs, chunks, owners, summed_by_key, text_function
+from placewise.llm.frequent import most_frequent
 from placewise.llm.words import split_words
 from placewise.workspace import materialize
 
@@ -78,7 +79,7 @@ def score_by_unigrams(
     tokens, kinds = (words or 0) + ends, kinds + (ends > 0)
 
     short = vocabulary.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
-    common = short.orderBy(F.desc("seen"), "word").limit(common_words).drop("seen").toArrow()
+    common = most_frequent(short, "seen", common_words).drop("seen").toArrow()
     common = documents.sparkSession.sparkContext.broadcast(common.combine_chunks())
     tallies = materialize(
         documents.select(
