@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import json
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
@@ -25,11 +26,16 @@ from placewise.workspace import materialize
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Spark searches a map entry by entry, so a large map is kept as an array of small ones.
-_WORDS_PER_BUCKET = 8
+_WORDS_PER_BUCKET = 3
 
 # A pair's bucket is its right id XOR its shifted left id. Within it, the left id tells the pair.
 _LEFT_SHIFT = 7
 
+# The most frequent fifth of the tabled words is kept in maps. The others are kept as text,
+# between two bytes that UTF-8 never uses.
+_MAPPED_SHARE = 5
+_ENTRY_MARK, _IDS_MARK = b"\xff", b"\xfe"
+
 _LONGEST_TABLED_WORD = 32
 _SHORT_WORD = 32
 
@@ -140,34 +146,63 @@ def _next(ids: Column, merges: Column) -> Column:
     return let(F.array_position(merges, F.array_min(merges)).cast("int"), merged_at)
 
 
-def _word_table(words: DataFrame, vocabulary: Vocabulary, max_words: int) -> Column:
-    """The most frequent words with their ids, as one array of small maps."""
-    spark = words.sparkSession
+def _folded_words(words: DataFrame, vocabulary: Vocabulary, max_words: int) -> DataFrame:
+    """``word``, ``count`` and ``ids`` of the most frequent distinct words."""
     counts = words.where(F.octet_length("word") <= _LONGEST_TABLED_WORD).groupBy("word").count()
     frequent = most_frequent(materialize(counts), "count", max_words)
-    buckets = frequent.count() // _WORDS_PER_BUCKET + 1
-
-    # A row without a word keeps a bucket in its place even if no word falls into it.
-    filed = frequent.withColumn("bucket", F.pmod(F.hash("word"), F.lit(buckets)))
-    filed = filed.unionByName(spark.range(buckets).toDF("bucket"), allowMissingColumns=True)
-    entries = F.collect_list(F.when(F.col("word").isNotNull(), F.struct("count", "word")))
-    most_frequent_first = F.sort_array(entries, asc=False)["word"]
-    folded = (
-        filed.repartition(spark.sparkContext.defaultParallelism, "bucket")
+    spread = frequent.repartition(words.sparkSession.sparkContext.defaultParallelism)
+    return materialize(spread.withColumn("ids", vocabulary.encode_word(F.col("word"))))
+
+
+def _hash_table(folded: DataFrame, pack: Callable[[Column], Column]) -> Column:
+    """Folded words as one array of buckets, each packed from its entries, most frequent first."""
+    size = folded.count() // _WORDS_PER_BUCKET + 1
+    entry = F.struct("count", "word", "ids").alias("entry")
+    filed = folded.select(F.pmod(F.hash("word"), F.lit(size)).alias("bucket"), entry)
+    # A row without an entry keeps a bucket in its place even if no word falls into it.
+    buckets = (
+        filed.unionByName(folded.sparkSession.range(size).toDF("bucket"), allowMissingColumns=True)
         .groupBy("bucket")
-        .agg(most_frequent_first.alias("words"))
-        .withColumn("ids", F.transform("words", vocabulary.encode_word))
+        .agg(F.sort_array(F.collect_list("entry"), asc=False).alias("entries"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "words", "ids")))
-    maps = F.transform(in_order, lambda bucket: F.map_from_arrays(bucket["words"], bucket["ids"]))
-    return materialize(materialize(folded).agg(maps.alias("maps"))).scalar()
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "entries")))["entries"]
+    return materialize(buckets.agg(F.transform(in_order, pack).alias("table"))).scalar()
+
+
+def _bucket_of(table: Column, word: Column) -> Column:
+    return table[F.pmod(F.hash(word), F.size(table))]
+
+
+def _as_map(entries: Column) -> Column:
+    return F.map_from_arrays(entries["word"], entries["ids"])
+
+
+def _heading(word: Column) -> Column:
+    return F.concat(F.lit(_ENTRY_MARK).cast("string"), word, F.lit(_IDS_MARK).cast("string"))
+
+
+def _as_text(entries: Column) -> Column:
+    """A bucket in under half the bytes of a map, at the price of parsing the ids of each hit."""
+
+    def spelled(entry: Column) -> Column:
+        ids = F.array_join(entry["ids"].cast("array<string>"), ",")
+        return F.concat(_heading(entry["word"]), ids)
+
+    # The text is searched from its end.
+    return F.array_join(F.transform(F.reverse(entries), spelled), "")
+
+
+def _find_in_text(bucket: Column, word: Column) -> Column:
+    rest = F.call_function("substring_index", bucket, _heading(word), F.lit(-1))
+    listed = F.call_function("substring_index", rest, F.lit(_ENTRY_MARK).cast("string"), F.lit(1))
+    return let(listed, lambda ids: F.when(ids != "", F.split(ids, ",").cast("array<int>")))
 
 
 def encode(
     documents: DataFrame,
     vocabulary: Vocabulary,
     pattern: str = SPLIT_PATTERN,
-    tabled_words: int = 320_000,
+    tabled_words: int = 650_000,
 ) -> DataFrame:
     """``doc_id`` and the array ``ids`` for every row; each match of ``pattern`` is a word.
 
@@ -177,14 +212,22 @@ def encode(
     an empty table gives an empty result. Letters and digits are those of the JVM's Unicode version.
     """
     words = F.regexp_extract_all(text_or_empty(), F.lit(f"(?U){pattern}"), 0)
-    table = _word_table(documents.select(F.explode(words).alias("word")), vocabulary, tabled_words)
+    occurrences = documents.select(F.explode(words).alias("word"))
+    folded = _folded_words(occurrences, vocabulary, tabled_words)
+    common = most_frequent(folded, "count", tabled_words // _MAPPED_SHARE)
+    others = folded.join(common, "word", "left_anti")
+    tables = {"maps": _hash_table(common, _as_map), "texts": _hash_table(others, _as_text)}
 
-    def encoded(known: Column) -> Column:
+    def encoded(maps: Column, texts: Column) -> Column:
         def word_ids(word: Column) -> Column:
-            tabled = known[F.pmod(F.hash(word), F.size(known))][word]
-            return F.coalesce(tabled, vocabulary.encode_word(word))
+            return F.coalesce(
+                _bucket_of(maps, word)[word],
+                _find_in_text(_bucket_of(texts, word), word),
+                vocabulary.encode_word(word),
+            )
 
         return F.flatten(F.transform(words, word_ids))
 
-    with_table = documents.select("doc_id", "text", table.alias("table"))
-    return with_table.select("doc_id", let(F.col("table"), encoded).alias("ids"))
+    # A lambda may not name a subquery, so the tables enter as columns, which Spark then inlines.
+    ids = let(F.col("maps"), lambda maps: let(F.col("texts"), partial(encoded, maps)))
+    return documents.select("doc_id", "text").withColumns(tables).select("doc_id", ids.alias("ids"))

@@ -115,7 +115,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-pair ids, and of the bytes that they decode to."""
     vocabulary = bpe.Vocabulary.from_rank_file(tokenizer_file(BYTE_RANKS))
-    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    listed = F.btrim(F.to_json("ids"), F.lit("[]"))
     return bpe.encode(read_feed(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

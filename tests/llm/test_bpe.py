@@ -8,6 +8,8 @@ from placewise.llm import bpe, queries
 from placewise.llm.queries import BYTE_RANKS, tokenizer_file
 from tests.llm.corpora import AWKWARD, bag, corpus
 
+BYTES_ONLY = bpe.Vocabulary({bytes([byte]): byte for byte in range(256)})
+
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -34,15 +36,18 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, vocabulary, ids_of):
     assert bag([(n, tuple(ids), bytes(decoded)) for n, ids, decoded in found]) == bag(expected)
 
 
-def test_no_rows_and_no_python(spark):
-    bytes_only = bpe.Vocabulary({bytes([byte]): byte for byte in range(256)})
-    encoded = bpe.encode(corpus(spark, []), bytes_only, tabled_words=4)
-    assert encoded.collect() == []
-    assert "Python" not in encoded._jdf.queryExecution().analyzed().toString()
+def test_no_rows(spark):
+    assert bpe.encode(corpus(spark, []), BYTES_ONLY).collect() == []
+
+
+def test_texts_are_encoded_in_one_projection_that_never_copies_the_tables(spark, small_dir):
+    encoded = bpe.encode(spark.read.parquet(f"{small_dir}/documents.parquet"), BYTES_ONLY)
+    plan = encoded._jdf.queryExecution().optimizedPlan()
+    assert (plan.nodeName(), plan.child().nodeName()) == ("Project", "LogicalRelation")
 
 
 def test_ranks_that_no_merges_explain_are_refused(spark):
-    ranks = {bytes([byte]): byte for byte in range(256)} | {b"abc": 256}
+    ranks = BYTES_ONLY.ranks | {b"abc": 256}
     with pytest.raises(ValueError, match="abc"):
         bpe.encode(corpus(spark, []), bpe.Vocabulary(ranks))
 
