@@ -91,6 +91,12 @@ def as_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def release_memory() -> None:
+    """Give freed memory back. Spark keeps idle workers, whose allocators would all hoard theirs."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def chunk_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
     """Slices of whole texts that hold about ``size`` bytes each."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
@@ -103,6 +109,7 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
     for batch in batches:
         for rows in chunk_slices(batch["text"], size):
             yield batch[rows]
+        release_memory()
 
 
 def text_function(
@@ -112,7 +119,9 @@ def text_function(
 
     def chunked(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
-        return pa.concat_arrays([work(texts[rows]) for rows in chunk_slices(texts, size)])
+        results = pa.concat_arrays([work(texts[rows]) for rows in chunk_slices(texts, size)])
+        release_memory()
+        return results
 
     return F.arrow_udf(chunked, result_type)
 
@@ -137,3 +146,5 @@ def summed_by_key(parts: Iterable[pa.Table]) -> Iterator[pa.Table]:
                 yield held.pop()
     if held:
         yield total(held)
+    held.clear()
+    release_memory()

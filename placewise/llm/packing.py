@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from placewise.llm.arrays import chunks
+from placewise.llm.arrays import chunks, release_memory
 from placewise.llm.columns import text_or_empty
 from placewise.llm.tokenizing import TextEncoder
 
@@ -155,6 +155,8 @@ def pack(
         encoder = TextEncoder(shared_tokenizer.value)
         for chunk in chunks(batches, _CHUNK_BYTES):
             yield _cut(chunk, encoder, end_id, packer.capacity, id_type)
+        del encoder
+        release_memory()
 
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty())
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1

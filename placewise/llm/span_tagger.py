@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewise.llm.arrays import (
@@ -21,7 +22,6 @@ from placewise.llm.arrays import (
     run_starts,
     scramble,
     string_bytes,
-    text_function,
 )
 from placewise.llm.crf import Chain
 from placewise.llm.words import LETTER_OR_DIGIT, ByteHasher, split_words
@@ -133,7 +133,10 @@ class SpanTagger:
         return pa.array(np.bincount(rows, minlength=len(texts)) > 0)
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _windows(
+    alarmed: SpanTagger | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The windows of tagged texts: all, or those in which the tagger ``alarmed`` finds a span."""
     for chunk in chunks(batches):
         words = split_words(chunk["text"], LETTER_OR_DIGIT)
         tags, offsets = list_items(chunk["tags"])
@@ -142,7 +145,8 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.flatnonzero(places_in_runs(owners(offsets)) % _WINDOW_TOKENS == 0)
         cuts = np.append(cuts, len(tags))
         spelled = as_lists(words.distinct.cast(pa.string()).take(words.codes), cuts)
-        yield pa.record_batch({"text": pc.binary_join(spelled, " "), "tags": as_lists(tags, cuts)})
+        cut = pa.record_batch({"text": pc.binary_join(spelled, " "), "tags": as_lists(tags, cuts)})
+        yield cut.filter(alarmed.finds_spans(cut["text"])) if alarmed else cut
 
 
 def train_tagger(
@@ -156,16 +160,15 @@ def train_tagger(
     raises a false alarm are then added, and it is fitted again. ``tagged`` is read three times.
     """
     rows = tagged.select("text", F.col("tags").cast("array<tinyint>")).dropna()
-    has_span = F.array_max("tags") == 1
 
-    def windows(source: DataFrame, wanted: Column) -> pa.Table:
-        cut = source.mapInArrow(_windows, "text string, tags array<tinyint>").where(wanted)
-        return cut.distinct().orderBy(F.xxhash64("text", "tags")).limit(max_windows).toArrow()
+    def windows(source: DataFrame, tag: int, alarmed: SpanTagger | None = None) -> pa.Table:
+        cut = source.mapInArrow(partial(_windows, alarmed), "text string, tags array<tinyint>")
+        wanted = cut.where(F.array_max("tags") == tag).distinct()
+        return wanted.orderBy(F.xxhash64("text", "tags")).limit(max_windows).toArrow()
 
-    sample = pa.concat_tables([windows(rows.where(has_span), has_span), windows(rows, ~has_span)])
+    sample = pa.concat_tables([windows(rows.where(F.array_max("tags") == 1), 1), windows(rows, 0)])
     first = _fit(sample, penalty, steps)
-    is_alarming = text_function(first.finds_spans, "boolean")("text")
-    false_alarms = windows(rows.where(is_alarming), ~has_span & is_alarming)
+    false_alarms = windows(rows, 0, first)
     return _fit(pa.concat_tables([sample, false_alarms]), penalty, steps) if false_alarms else first
 
 
