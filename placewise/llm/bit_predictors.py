@@ -3,7 +3,7 @@
 A predictor tells the odds of the next bit from a context: the last few nibbles, or the word so far.
 As in the PAQ compressors, the 15 binary decisions within a nibble share one checked bucket of a
 hash table. Spark counts all contexts exactly; where several hash to one bucket, the most frequent
-gets it, and the other predictors answer for the rest.
+gets it, and the others stay in a distributed table, from which texts fetch those that they use.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placewise.llm.arrays import chunks, summed_by_key
+from placewise.llm.arrays import chunks, list_items, run_starts, summed_by_key
 from placewise.llm.nibbles import HISTORY, NibbleStreams, nibble_code
+from placewise.workspace import materialize
 
 # The nibbles that each predictor looks back. One more predictor sees the present word.
 ORDERS = (2, 3, 5)
@@ -56,15 +57,24 @@ def _hashes(contexts: np.ndarray, predictor: int | np.ndarray) -> np.ndarray:
     return (contexts << 4 | predictor) * _GOLDEN_RATIO
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values, None)
+    return values[run_starts(values)]
+
+
 def _count_events(code: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each nibble follows each context in a task's texts."""
 
     def counted() -> Iterator[pa.Table]:
         for chunk in chunks(batches, _COUNTED_BYTES):
             windows = NibbleStreams(code, chunk["text"]).windows
+            windows, repeats = np.unique(windows, return_counts=True)
             present = windows & (15 << _PAST_BITS)
             for predictor, contexts in enumerate(_contexts(windows)):
-                events, counts = np.unique(present | contexts, return_counts=True)
+                # An event is the top of its window, so sorted windows give sorted events.
+                events = present | contexts
+                firsts = np.flatnonzero(run_starts(events))
+                events, counts = events[firsts], np.add.reduceat(repeats, firsts)
                 yield pa.table({"event": events | np.int64(predictor << 32), "n": counts})
 
     for table in summed_by_key(counted()):
@@ -85,21 +95,104 @@ def _log_odds(node: int) -> Column:
     return F.greatest(F.lit(-127), F.least(F.lit(127), F.rint(steps))).cast("tinyint")
 
 
+def _nodes(rows: pa.Table) -> np.ndarray:
+    return list_items(rows["nodes"])[0].reshape(-1, 15)
+
+
+def _paths(nodes: np.ndarray) -> np.ndarray:
+    paths = nodes.take(_PATH_NODES, axis=1)
+    paths *= _PATH_SIGNS
+    return paths
+
+
+def _find(checks: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each hash, and whether it holds that context."""
+    buckets = (hashes >> (33 - len(checks).bit_length())).astype(np.intp)
+    return buckets, checks.take(buckets, mode="wrap") == hashes.astype(np.int16) & _CHECK_MASK
+
+
 @dataclass(frozen=True)
-class BitPredictors:
-    """The nibble code of the corpus, and the hash table.
+class Buckets:
+    """The nibble code of the corpus and the hash table, in the compact form that is broadcast.
 
-    A bucket's number and its check together make up the whole hash of its context.
-    ``paths[bucket, nibble]`` holds the log odds of each of that nibble's four bits, a byte each.
+    A bucket's number and its check together make up the whole hash of its context; an empty bucket
+    has the check -1. ``nodes`` holds the 15 log odds of each bucket that is not empty, in order.
     """
 
     code: np.ndarray
+    checks: np.ndarray
+    nodes: np.ndarray
+
+    def missing(self, windows: np.ndarray) -> np.ndarray:
+        """The hashes of those contexts of the windows that hold no bucket, each once."""
+        pasts = _distinct(windows & ((1 << _PAST_BITS) - 1))
+        hashes = np.concatenate(
+            [_hashes(_distinct(seen), n) for n, seen in enumerate(_contexts(pasts))]
+        )
+        return hashes[~_find(self.checks, hashes)[1]].astype(np.int64)
+
+    def including(self, overflow: pa.Table) -> ContextTable:
+        """The buckets and these rows of the overflow, laid out for predicting."""
+        paths = np.zeros((len(self.checks), 16, 4), np.int8)
+        paths[self.checks >= 0] = _paths(self.nodes)
+        rows = overflow.sort_by("context")
+        fetched = rows["context"].to_numpy().astype(np.uint32)
+        return ContextTable(self.checks, paths, fetched, _paths(_nodes(rows)))
+
+
+@dataclass(frozen=True)
+class ContextTable:
+    """The hash table, and the overflow that some texts need.
+
+    ``paths[bucket, nibble]`` holds the log odds of each of that nibble's four bits, a byte each.
+    ``fetched_paths`` holds the same for the sorted hashes in ``fetched``, which have no bucket.
+    """
+
     checks: np.ndarray
     paths: np.ndarray
+    fetched: np.ndarray
+    fetched_paths: np.ndarray
+
+    def predict(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the predictors say of the nibbles ``windows[text, position]``.
+
+        Returns ``[text, predictor, bit]``, the log odds that each gave the bit that came, and
+        ``[text, predictor, position]``, whether it knew the context. If not, its log odds are 0.
+        """
+        hashes = np.stack([_hashes(seen, n) for n, seen in enumerate(_contexts(windows))], axis=1)
+        cells, known = _find(self.checks, hashes)
+        cells <<= 4
+        cells |= (windows >> _PAST_BITS).astype(np.intp)[:, None]
+        four_bits = self.paths.view(np.int32).take(cells, mode="wrap") * known
+        if len(self.fetched):
+            places = np.flatnonzero(~known)
+            wanted = hashes.take(places)
+            rows = self.fetched.searchsorted(wanted)
+            found = self.fetched.take(rows, mode="clip") == wanted
+            places, rows = places[found], rows[found]
+            cells = rows << 4 | cells.take(places) & 15
+            four_bits.put(places, self.fetched_paths.view(np.int32).take(cells))
+            known.put(places, True)
+        return four_bits.view(np.int8) * np.float32(LOG_ODDS_STEP), known
+
+
+@dataclass(frozen=True)
+class BitPredictors:
+    """Every context of a corpus: in one of the ``buckets``, or in the distributed ``overflow``.
+
+    A row of the overflow has the hash of a ``context`` and the log odds at its 15 ``nodes``.
+    """
+
+    buckets: Buckets
+    overflow: DataFrame
 
     @classmethod
     def count(cls, documents: DataFrame, bucket_bits: int = 20) -> BitPredictors:
-        """Learn from every byte of every text. The table takes 66 bytes per bucket."""
+        """Learn from every byte of every text.
+
+        ``bucket_bits`` changes no prediction. It bounds the broadcast, at 17 bytes per bucket, and
+        a task that scores takes 64 more.
+        """
         if bucket_bits + _CHECK_MASK.bit_length() < 32:
             raise ValueError("the table needs at least 2 ** 17 buckets")
         code = nibble_code(documents)
@@ -110,37 +203,35 @@ class BitPredictors:
         ]
         check = F.col("context").bitwiseAND(_CHECK_MASK).cast("smallint").alias("check")
         nodes = F.array(*map(_log_odds, range(1, 16))).alias("nodes")
-        # The tasks have summed their counts already, so one exchange can serve both groupings.
-        winners = (
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("n"), "context"))
+        # The tasks have summed their counts already, so one exchange can serve sums and ranks.
+        contexts = materialize(
             documents.select("text")
             .mapInArrow(partial(_count_events, code), "context long, nibble tinyint, n long")
             .withColumn("bucket", bucket)
             .repartition("bucket")
             .groupBy("bucket", "context")
             .agg(F.sum("n").alias("n"), *by_nibble)
-            .groupBy("bucket")
-            .agg(F.max(F.struct("n", check, nodes)).alias("winner"))
-            .select("bucket", "winner.check", "winner.nodes")
+            .select("bucket", "context", "n", nodes)
+            .select("context", "nodes", (rank == 1).alias("wins"))
         )
+        winners = contexts.where("wins").select(bucket.alias("bucket"), check, "nodes")
+        winners = winners.toArrow().sort_by("bucket")
         checks = np.full(1 << bucket_bits, -1, np.int16)
-        paths = np.zeros((len(checks), 16, 4), np.int8)
-        for batch in winners.toArrow().to_batches():
-            buckets = batch["bucket"].to_numpy()
-            checks[buckets] = batch["check"].to_numpy()
-            log_odds = batch["nodes"].flatten().to_numpy().reshape(-1, 15)
-            paths[buckets] = log_odds[:, _PATH_NODES] * _PATH_SIGNS
-        return cls(code, checks, paths)
+        checks[winners["bucket"].to_numpy()] = winners["check"].to_numpy()
+        return cls(Buckets(code, checks, _nodes(winners)), contexts.where("NOT wins").drop("wins"))
 
-    def predict(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What the predictors say of the nibbles ``windows[text, position]``.
+    @property
+    def code(self) -> np.ndarray:
+        """The nibble code of the corpus."""
+        return self.buckets.code
 
-        Returns ``[text, predictor, bit]``, the log odds that each gave the bit that came, and
-        ``[text, predictor, position]``, whether it knew the context. If not, its log odds are 0.
-        """
-        hashes = np.stack([_hashes(seen, n) for n, seen in enumerate(_contexts(windows))], axis=1)
-        buckets = (hashes >> (33 - len(self.checks).bit_length())).astype(np.intp)
-        known = self.checks.take(buckets, mode="wrap") == hashes.astype(np.int16) & _CHECK_MASK
-        buckets <<= 4
-        buckets |= (windows >> _PAST_BITS).astype(np.intp)[:, None]
-        four_bits = self.paths.view(np.int32).take(buckets, mode="wrap") * known
-        return four_bits.view(np.int8) * np.float32(LOG_ODDS_STEP), known
+    def table_for(self, windows: np.ndarray) -> ContextTable:
+        """The table with all the overflow that these windows use, which takes a Spark job."""
+        wanted = pa.table({"context": self.buckets.missing(windows)})
+        wanted = self.overflow.sparkSession.createDataFrame(wanted)
+        return self.buckets.including(self.overflow.join(wanted, "context", "left_semi").toArrow())
+
+    def predict(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`ContextTable.predict` from all counted contexts, for windows held in memory."""
+        return self.table_for(windows).predict(windows)

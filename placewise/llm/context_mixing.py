@@ -9,23 +9,29 @@ read. Every text starts from the same state, so its score depends on no other sc
 from __future__ import annotations
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placewise.llm.arrays import as_structs, text_function
-from placewise.llm.bit_predictors import BitPredictors
+from placewise.llm.arrays import as_structs, chunks
+from placewise.llm.bit_predictors import BitPredictors, Buckets, ContextTable
+from placewise.llm.columns import DOCUMENT_KEY, keyed, text_or_empty
 from placewise.llm.nibbles import NibbleStreams
 from placewise.llm.shared_model import SharedModel
+from placewise.operators.lookup import join_on
+from placewise.session import shuffle_partitions
 
 # Weights and map are updated after every block of a text. So many texts are read side by side.
 BLOCK_NIBBLES = 128
 _LANES = 96
 _CHUNK_BYTES = 8 << 20
 
+# How much text fetches its overflow contexts together, and what a row counts besides its text.
+_POOL_BYTES = 32 << 20
+_ROW_BYTES = 64
+
 MIXER_RATE = 0.002
 MAP_RATE = 0.005
 MAP_LEVELS = 12
@@ -72,44 +78,84 @@ class Mixers:
         return np.log(1 + np.exp(-refined))
 
 
-def code_lengths(predictors: BitPredictors, texts: pa.Array) -> pa.StructArray:
-    """The ``bits`` that each text costs, and the ``bytes`` that it has, with its end mark."""
-    streams = NibbleStreams(predictors.code, texts)
+def _code_streams(table: ContextTable, streams: NibbleStreams) -> pa.StructArray:
     lengths = streams.ends - streams.starts
-    nats = np.zeros(len(texts))
-    for lanes in np.split(np.argsort(-lengths), range(_LANES, len(texts), _LANES)):
+    nats = np.zeros(len(lengths))
+    for lanes in np.split(np.argsort(-lengths), range(_LANES, len(lengths), _LANES)):
         mixers = Mixers(len(lanes))
         for done in range(0, lengths[lanes[0]], BLOCK_NIBBLES):
             lanes = lanes[lengths[lanes] > done]
             positions = streams.starts[lanes, None] + np.arange(done, done + BLOCK_NIBBLES)
             windows = streams.windows.take(positions, mode="clip")
-            costs = mixers.code(*predictors.predict(windows))
+            costs = mixers.code(*table.predict(windows))
             for lane in np.flatnonzero(lengths[lanes] < done + BLOCK_NIBBLES):
                 costs[lane, 4 * (lengths[lanes[lane]] - done) :] = 0
             nats[lanes] += costs.sum(axis=1)
     return as_structs(bits=nats / math.log(2), bytes=streams.bytes)
 
 
-def _code_chunk(shared: SharedModel[BitPredictors], texts: pa.Array) -> pa.StructArray:
-    return code_lengths(shared.value, texts)
+def code_lengths(predictors: BitPredictors, texts: pa.Array) -> pa.StructArray:
+    """The ``bits`` that each text in memory costs, and its ``bytes``, with its end mark."""
+    streams = NibbleStreams(predictors.code, texts)
+    return _code_streams(predictors.table_for(streams.windows), streams)
+
+
+def _missing_in_pool(shared: SharedModel[Buckets], pool: pa.Table) -> pa.Table:
+    buckets = shared.value
+    missing = [
+        buckets.missing(NibbleStreams(buckets.code, chunk["text"]).windows)
+        for chunk in chunks(pool.to_batches())
+    ]
+    contexts = pa.chunked_array(missing).unique()
+    return pa.table({"pool": pa.repeat(pool["pool"][0], len(contexts)), "context": contexts})
 
 
-def code_length(spark: SparkSession, predictors: BitPredictors, text: Column | str) -> Column:
-    """A struct of the ``bits`` and ``bytes`` of a whole text."""
-    work = partial(_code_chunk, SharedModel(spark, predictors))
-    return text_function(work, "bits double, bytes long", _CHUNK_BYTES)(text)
+def _code_pool(shared: SharedModel[Buckets], pool: pa.Table, overflow: pa.Table) -> pa.Table:
+    buckets = shared.value
+    table = buckets.including(overflow)
+    coded = [
+        _code_streams(table, NibbleStreams(buckets.code, chunk["text"]))
+        for chunk in chunks(pool.to_batches(), _CHUNK_BYTES)
+    ]
+    return pool.select(DOCUMENT_KEY).append_column("coded", pa.chunked_array(coded))
+
+
+def coded_documents(documents: DataFrame, predictors: BitPredictors) -> DataFrame:
+    """Each ``DOCUMENT_KEY`` once, with a struct ``coded`` of its text's ``bits`` and ``bytes``.
+
+    The texts are dealt into pools of bounded size. A pool asks for each context outside the hash
+    table once, however many of its texts use it, so the join with the overflow has no hot key.
+    """
+    spark = documents.sparkSession
+    shared = SharedModel(spark, predictors.buckets)
+    texts = keyed(documents).select(*DOCUMENT_KEY, text_or_empty())
+    size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+    pools = max(shuffle_partitions(spark), math.ceil(size / _POOL_BYTES))
+    pooled = (
+        texts.withColumn("pool", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(pools)).cast("int"))
+        .repartitionById(pools, "pool")
+        .dropDuplicates(["pool", *DOCUMENT_KEY])
+        .groupBy("pool")
+    )
+    wanted = pooled.applyInArrow(
+        lambda pool: _missing_in_pool(shared, pool), "pool int, context long"
+    )
+    fetched = wanted.join(predictors.overflow.hint("merge"), "context")
+    return pooled.cogroup(fetched.repartitionById(pools, "pool").groupBy("pool")).applyInArrow(
+        lambda pool, overflow: _code_pool(shared, pool, overflow),
+        "doc_id long, digest long, coded struct<bits: double, bytes: long>",
+    )
 
 
 def score_by_context_mixing(documents: DataFrame, predictors: BitPredictors) -> DataFrame:
     """``doc_id``, ``bytes``, ``bits_per_byte`` and ``log10_probability`` for every row.
 
-    Texts of any length are read whole, and nothing is shuffled. A null, empty or blank text is the
-    end mark alone. Repeated rows and rows without an id are scored like any other; other columns
-    are ignored, and an empty table gives an empty result.
+    Texts of any length are read whole, with every context that was counted. A null, empty or blank
+    text is the end mark alone. Repeated rows and rows without an id are scored like any other;
+    other columns are ignored, and an empty table gives an empty result.
     """
-    coded = code_length(documents.sparkSession, predictors, "text").alias("coded")
-    bits = F.col("coded.bits")
-    return documents.select("doc_id", coded).select(
+    coded, bits = coded_documents(documents, predictors), F.col("coded.bits")
+    return join_on(keyed(documents).select(*DOCUMENT_KEY), coded, DOCUMENT_KEY, "left").select(
         "doc_id",
         "coded.bytes",
         (bits / F.col("coded.bytes")).alias("bits_per_byte"),

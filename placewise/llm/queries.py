@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from placewise.llm import bpe
 from placewise.llm.bit_predictors import BitPredictors
-from placewise.llm.context_mixing import code_length
+from placewise.llm.columns import DOCUMENT_KEY, keyed
+from placewise.llm.context_mixing import coded_documents
 from placewise.llm.minhash import Resemblance
 from placewise.llm.near_duplicates import near_duplicate_groups
 from placewise.llm.neighbours import ForestIndex
@@ -25,6 +26,7 @@ from placewise.llm.sharding import shard_by_bytes
 from placewise.llm.top_k import quantized, top_inner_products
 from placewise.llm.toxicity import score_toxicity, train_toxicity
 from placewise.llm.unigrams import score_by_unigrams
+from placewise.operators.lookup import join_on
 from placewise.sources.feeds import read_feed
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -67,8 +69,9 @@ def forest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def context_mixing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability, beside a unigram model's. A seventh is held out."""
     documents, held_out = read_feed(spark, data_dir, "documents"), in_fold(2, 7)
-    coded = code_length(spark, BitPredictors.count(documents.where(~held_out)), "text")
-    return score_by_unigrams(documents, ~held_out, "doc_id", coded.alias("coded")).select(
+    coded = coded_documents(documents, BitPredictors.count(documents.where(~held_out)))
+    unigrams = score_by_unigrams(keyed(documents), ~held_out, *DOCUMENT_KEY)
+    return join_on(unigrams, coded, DOCUMENT_KEY, "left").select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

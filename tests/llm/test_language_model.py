@@ -1,5 +1,6 @@
 import lzma
 import math
+import random
 from collections import Counter
 
 import duckdb
@@ -50,6 +51,30 @@ def test_predictors_give_the_odds_that_counting_bit_by_bit_gives(spark):
         assert log_odds == pytest.approx(expected, abs=0.51 * LOG_ODDS_STEP)
 
 
+def crowded(seed) -> str:
+    """Made-up words of random letters, with so many contexts that some share a bucket."""
+    return "".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz    ", k=2000))
+
+
+def test_every_counted_context_is_known(spark):
+    texts = [crowded(n) for n in range(20)]
+    predictors = BitPredictors.count(corpus(spark, enumerate(texts)), bucket_bits=17)
+    _, known = predictors.predict(NibbleStreams(predictors.code, pa.array(texts)).windows[None])
+    assert known.all()
+
+
+def test_the_number_of_buckets_has_no_effect_on_the_scores(spark):
+    rows = [(n, crowded(n)) for n in range(30)]
+    scores = []
+    for bucket_bits in (17, 20):
+        predictors = BitPredictors.count(corpus(spark, rows[:20]), bucket_bits)
+        scored = sorted(score_by_context_mixing(corpus(spark, rows), predictors).collect())
+        scores.append([row.bits_per_byte * row.bytes for row in scored])
+    assert scores[0] == scores[1]
+    in_memory = code_lengths(predictors, pa.array([text for _, text in rows]))
+    assert scores[0] == pytest.approx(in_memory.field("bits").to_pylist(), rel=1e-6)
+
+
 def test_the_chances_of_all_next_nibbles_sum_to_one_after_learning(predictors):
     windows = NibbleStreams(predictors.code, pa.array([prose("read", 40)])).windows
     mixers = Mixers(16)
