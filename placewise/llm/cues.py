@@ -8,6 +8,7 @@ many times. A suspect that turns up between ever new neighbours is not excused i
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from functools import partial
 
@@ -29,6 +30,8 @@ from placewise.llm.arrays import (
 )
 from placewise.llm.span_tagger import FeatureWeights, Tokens
 
+logger = logging.getLogger(__name__)
+
 # A suspect occurs in so many positive documents, and so many times as often as in negative ones.
 _MIN_DOCUMENTS = 3
 _MIN_RATIO = 4
@@ -42,9 +45,6 @@ _INNOCENT_SHARE = 0.03
 _MIN_NEIGHBOURHOODS = 10
 _MIN_PRECISION = 0.8
 
-# The blame for a document is shared among so many of its strongest suspects.
-_SUSPECTS_PER_DOCUMENT = 256
-
 _UNEXPLAINED_CHANCE = 0.02
 _TAGGING_CHANCE = 0.15
 _EM_STEPS = 200
@@ -65,29 +65,34 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from table.to_batches()
 
 
-def _suspects(sample: DataFrame, max_suspects: int) -> pa.Table:
+def _suspects(sample: DataFrame, max_suspects: int | None) -> pa.Table:
     positives, negatives = sample.agg(*(F.count_if(F.col("label") == y) for y in (1, 0))).first()
     ratio = (F.col("positive") / (positives + 1)) / ((F.col("negative") + 0.5) / (negatives + 1))
-    return (
+    suspects = (
         sample.mapInArrow(_class_counts, "feature long, positive long, negative long")
         .groupBy("feature")
         .agg(F.sum("positive").alias("positive"), F.sum("negative").alias("negative"))
         .where((F.col("positive") >= _MIN_DOCUMENTS) & (ratio >= _MIN_RATIO))
-        .orderBy((F.col("positive") * F.log(ratio)).desc(), "feature")
-        .limit(max_suspects)
-        .toArrow()
+        .withColumn("strength", F.col("positive") * F.log(ratio))
     )
+    if max_suspects is not None:
+        suspects = suspects.orderBy(F.desc("strength"), "feature").limit(max_suspects + 1)
+    ranked = suspects.toArrow().sort_by([("strength", "descending"), ("feature", "ascending")])
+    if max_suspects is not None and len(ranked) > max_suspects:
+        logger.warning("max_suspects=%d leaves out weaker suspects, taught as clean", max_suspects)
+    return ranked[:max_suspects].drop_columns("strength")
 
 
-def _sightings(features: np.ndarray, texts: pa.Array) -> pa.StructArray:
-    """For each text, the ranks of its suspects, and a hash of the neighbours of each."""
+def _sightings(features: np.ndarray, limit: int | None, texts: pa.Array) -> pa.StructArray:
+    """For each text, its suspects' ranks, hashes of their neighbours, and how many are left out."""
     tokens = Tokens(texts)
     own, codes = tokens.own_features(), tokens.words.codes
     numbers = FeatureWeights(features, np.arange(len(features)) + 1).of(own).astype(np.int64) - 1
     kinds, places = np.nonzero((numbers >= 0)[:, codes])
     pairs = tokens.rows[places] << 32 | numbers[kinds, codes[places]]
     pairs, firsts = np.unique(pairs, return_index=True)
-    strongest = places_in_runs(pairs >> 32) < _SUSPECTS_PER_DOCUMENT
+    strongest = places_in_runs(pairs >> 32) < (len(features) if limit is None else limit)
+    left_out = np.bincount(pairs[~strongest] >> 32, minlength=len(texts))
     pairs, firsts = pairs[strongest], firsts[strongest]
     spelled = own[0][codes]
     neighbours = 3 * np.roll(spelled, 1) * ~tokens.first + np.roll(spelled * ~tokens.first, -1)
@@ -95,17 +100,23 @@ def _sightings(features: np.ndarray, texts: pa.Array) -> pa.StructArray:
     return as_structs(
         suspects=as_lists(pairs & 0xFFFFFFFF, offsets),
         neighbours=as_lists(neighbours[places[firsts]] & 0xFFFFFFFF, offsets),
+        left_out=left_out,
     )
 
 
-def _hazards(sample: DataFrame, suspects: pa.Table) -> FeatureWeights:
+def _hazards(sample: DataFrame, suspects: pa.Table, per_document: int | None) -> FeatureWeights:
     """For each suspect, minus the log of the chance that it leaves a document innocent."""
     features, positive, negative = (column.to_numpy() for column in suspects.columns)
     find = text_function(
-        partial(_sightings, features), "suspects array<long>, neighbours array<long>"
+        partial(_sightings, features, per_document),
+        "suspects array<long>, neighbours array<long>, left_out long",
     )
     cases = sample.where("label = 1").select("doc_id", find("text").alias("found"))
     cases = cases.select("doc_id", "found.*").toArrow().sort_by("doc_id")
+    if cut := np.count_nonzero(cases["left_out"].to_numpy()):
+        logger.warning(
+            "max_suspects_per_document=%d leaves out suspects of %d documents", per_document, cut
+        )
     present, offsets = list_items(cases["suspects"])
     rows = owners(offsets)
 
@@ -123,12 +134,15 @@ def _hazards(sample: DataFrame, suspects: pa.Table) -> FeatureWeights:
     return FeatureWeights(features, -np.log1p(-chances))
 
 
-def tag_by_cues(sample: DataFrame, max_suspects: int = 8192) -> DataFrame:
+def tag_by_cues(
+    sample: DataFrame, max_suspects: int | None = None, max_suspects_per_document: int | None = None
+) -> DataFrame:
     """A bounded sample of ``doc_id``, ``label`` and ``text``, with ``tags`` for its tokens.
 
-    Only tokens of positive documents are tagged 1. The sample is read several times.
+    Only tokens of positive documents are tagged 1. The sample is read several times. All suspects
+    count, unless a bound keeps only the strongest; one that leaves any out logs a warning.
     """
-    hazards = _hazards(sample, _suspects(sample, max_suspects))
+    hazards = _hazards(sample, _suspects(sample, max_suspects), max_suspects_per_document)
 
     def cues_in(texts: pa.Array) -> pa.Array:
         tokens = Tokens(texts)

@@ -74,17 +74,26 @@ def _without_most_copies(sample: DataFrame) -> DataFrame:
 
 
 def train_toxicity(
-    documents: DataFrame, labels: DataFrame, column: str = "toxic", max_documents: int = 30_000
+    documents: DataFrame,
+    labels: DataFrame,
+    column: str = "toxic",
+    max_documents: int = 30_000,
+    max_suspects: int | None = None,
+    max_suspects_per_document: int | None = None,
 ) -> ToxicityModel:
     """Learn from at most ``max_documents`` whose ``labels`` hold 0 or 1 in ``column``.
 
     Token labels are derived from the document labels. If you have marked tokens yourself, use
     ``ToxicityModel(train_tagger(tagged))`` instead. Without toxic examples, nothing is found.
+
+    Every spelling or stem that is far more common in toxic documents is a suspect. To save memory,
+    ``max_suspects`` keeps only the strongest in all, and ``max_suspects_per_document`` those of
+    each document. Words left out may be taught as clean, so a bound that cuts logs a warning.
     """
     spark = documents.sparkSession
     chosen = labelled_sample(documents, labels, column, max_documents)
     with staged(spark, _without_most_copies(chosen)) as sample:
-        with staged(spark, tag_by_cues(sample)) as tagged:
+        with staged(spark, tag_by_cues(sample, max_suspects, max_suspects_per_document)) as tagged:
             tagger = train_tagger(tagged)
         evidence = ToxicityModel(tagger).findings("text")["evidence"].alias("evidence")
         seen = sample.select("doc_id", "label", evidence).toArrow().sort_by("doc_id")

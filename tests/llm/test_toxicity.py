@@ -6,6 +6,7 @@ import pytest
 
 from placewise.llm import queries
 from placewise.llm.crf import Chain
+from placewise.llm.cues import tag_by_cues
 from placewise.llm.span_tagger import train_tagger
 from placewise.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 from placewise.session import small_table
@@ -79,6 +80,28 @@ def test_marked_tokens_teach_the_field_their_context(spark):
     assert found.spans == [(9, 15)]
 
 
+@pytest.mark.parametrize(("vocabulary", "per_text"), [(2000, 10), (100, 100)])
+def test_every_word_of_a_large_toxic_vocabulary_is_tagged(spark, caplog, vocabulary, per_text):
+    # Made-up insults. Each is five suspects: its spelling and four stems.
+    chance, words, texts = random.Random(0), [f"{n:04}" for n in range(vocabulary)], []
+    for _ in range(20):
+        chance.shuffle(words)
+        texts += [" ".join(words[at : at + per_text]) for at in range(0, vocabulary, per_text)]
+    rows = [(n, 1, text) for n, text in enumerate(texts)]
+    rows += [(-1 - n, 0, prose(n, 5)) for n in range(len(texts))]
+    tagged = tag_by_cues(small_table(spark, rows, "doc_id long, label int, text string"))
+    assert {(row.label, tag) for row in tagged.collect() for tag in row.tags} == {(0, 0), (1, 1)}
+    assert "leaves out" not in caplog.text
+
+
+def test_bounds_on_the_suspects_warn_when_they_leave_some_out(spark, caplog):
+    rows = [(n, insulting(n) if n % 2 else prose(n, 60)) for n in range(40)]
+    labels = small_table(spark, [(n, n % 2) for n, _ in rows], "doc_id long, toxic int")
+    train_toxicity(corpus(spark, rows), labels, max_suspects=6, max_suspects_per_document=2)
+    assert "max_suspects=6 leaves out" in caplog.text
+    assert "max_suspects_per_document=2 leaves out" in caplog.text
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = train_toxicity(corpus(spark, []), small_table(spark, [], "doc_id long, toxic int"))
     assert drop_toxic(corpus(spark, AWKWARD), model).count() == len(AWKWARD)
