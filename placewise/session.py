@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,16 +18,22 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 # Settings under which the jobs run faster. No result depends on them.
 TUNING = {
     # A task writes its few years side by side instead of sorting its rows by year first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    _OPEN_FILES: "16",
     # Recording the Python line behind every expression takes a fifth of the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# All threads of a session share its settings, so the last write to end takes the setting back.
+_UNSORTED_WRITES: Counter[SparkSession] = Counter()
+_UNSORTED_WRITES_LOCK = Lock()
+
 
 def start_session(lasting_catalog: bool = True) -> SparkSession:
     """A session for the jobs. With a lasting catalog, stored tables are there for the next job."""
@@ -51,6 +60,29 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task that writes a partitioned table keeps a file open per partition.
+
+    Spark would otherwise hold, sort and spill all of the task's rows first. It still does so with
+    the rest once a task meets too many partitions. A session that sets that limit keeps its own.
+    """
+    with _UNSORTED_WRITES_LOCK:
+        is_ours = spark in _UNSORTED_WRITES or spark.conf.get(_OPEN_FILES, None) is None
+        if is_ours:
+            spark.conf.set(_OPEN_FILES, TUNING[_OPEN_FILES])
+            _UNSORTED_WRITES[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _UNSORTED_WRITES_LOCK:
+                _UNSORTED_WRITES[spark] -= 1
+                if not _UNSORTED_WRITES[spark]:
+                    del _UNSORTED_WRITES[spark]
+                    spark.conf.unset(_OPEN_FILES)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A handful of computed values as a DataFrame. Arrow spares it a Python worker."""
     schema = StructType.fromDDL(ddl)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from placewise.functions.text import quoted
-from placewise.session import concurrently
+from placewise.session import concurrently, unsorted_writes
 from placewise.stores.names import (
     DROPPED,
     EMPTY,
@@ -243,13 +243,15 @@ class TableStore:
     def _stage(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
         staged = f"{UNFINISHED}{uuid.uuid4().hex}"
         writer = rows.write.format("parquet").option("path", self._new_folder(name))
-        writer.saveAsTable(self._qualified(staged), partitionBy=list(partition_by) or None)
+        with unsorted_writes(rows.sparkSession):
+            writer.saveAsTable(self._qualified(staged), partitionBy=list(partition_by) or None)
         return staged
 
     def _write_more(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         self._require_schema(name, rows.schema)
         folder = self._new_folder(name)
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        with unsorted_writes(rows.sparkSession):
+            rows.write.parquet(folder, partitionBy=list(partition_by) or None)
         return folder
 
     def _require_schema(self, name: str, schema: StructType) -> None:

@@ -4,7 +4,7 @@ import os
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from placewise.session import TUNING
 from tests import feeds
@@ -52,6 +52,26 @@ def settings(spark):
     return changed
 
 
+@pytest.fixture
+def sorts_before_writing(spark, monkeypatch):
+    """In an untuned session: for each partitioned write, whether Spark is set to sort it first."""
+    setting, sorts = "spark.sql.maxConcurrentOutputFileWriters", []
+
+    def watched(write):
+        def watch(writer, *arguments, **options):
+            if options.get("partitionBy"):
+                sorts.append(spark.conf.get(setting) == "0")
+            return write(writer, *arguments, **options)
+
+        return watch
+
+    for name in ("saveAsTable", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+    spark.conf.unset(setting)
+    yield sorts
+    spark.conf.set(setting, TUNING[setting])
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
