@@ -28,6 +28,13 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Whole lines hardly repeat but their parts do, which Zstandard packs far tighter than Snappy. Small
+# row groups let many tasks share the packed lines.
+_STORED_LINES = {"compression": "zstd", "parquet.block.size": 16 << 20}
+
+# A gzip file is read by a single task, so a new one begins after so many records.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE", "maxRecordsPerFile": 100_000}
+
 # From the narrowest on. A column gets the first type that all its values can be read as.
 _INFERRED_TYPES = ("int", "bigint", "double", "boolean", "timestamp", "string")
 
@@ -51,7 +58,7 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
         "(octet_length(value) - octet_length(replace(value, '\"'))) % 2 = 1 AS is_odd",
         "value AS text",
     )
-    return written(lines)
+    return written(lines, **_STORED_LINES)
 
 
 def _splits(lines: DataFrame) -> list[Row]:
@@ -144,6 +151,9 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(*typed).toDF(*clean_header(rows.columns))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` to a new folder of CSV files with a header, keeping all text as it is."""
-    rows.write.options(**_DIALECT).csv(path, header=True)
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
+    """Write ``rows`` to a new folder of CSV files with a header, keeping all text as it is.
+
+    If ``compressed``, they are gzip files, which :func:`read_csv` reads like plain ones.
+    """
+    rows.write.options(**_DIALECT, **(_GZIP if compressed else {})).csv(path, header=True)

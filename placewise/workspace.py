@@ -75,15 +75,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, **options: str | int) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table that stays until the application ends.
 
     Its readers can skip columns, and the planner sees its true size. A checkpoint inherits the
-    estimate of its plan instead, which every further join multiplies.
+    estimate of its plan instead, which every further join multiplies. ``options`` go to the writer.
     """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,10 +1,13 @@
 """Reading CSV in parallel. All input here, the damaged files included, is made up for the tests."""
 
 import csv
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from placewise.session import small_table
 from placewise.sources.csv_files import read_csv, write_csv
 from tests.comparing import JOB_FAILURE, assert_same_rows
 from tests.feeds import AWKWARD_TEXTS
@@ -56,3 +59,15 @@ def test_files_with_another_header_are_not_mixed_in(spark, tmp_path):
     csv_file(tmp_path, "b,a\n2,1\n", "two.csv")
     with pytest.raises(JOB_FAILURE, match="another header"):
         read_csv(spark, str(tmp_path)).collect()
+
+
+def test_compressed_files_and_their_stored_lines_are_small_and_keep_their_text(spark, tmp_path):
+    rows = [(str(number), text or None) for number, text in enumerate(AWKWARD_TEXTS * 20)]
+    write_csv(small_table(spark, rows, "id string, text string"), f"{tmp_path}/in", compressed=True)
+    text_bytes = sum(len(text.encode()) for _, text in rows if text)
+    assert 0 < sum(file.stat().st_size for file in tmp_path.glob("in/part-*")) < text_bytes / 10
+
+    read = read_csv(spark, f"{tmp_path}/in")
+    assert_same_rows(read, rows)
+    stored = [pq.read_metadata(urlparse(file).path) for file in read.inputFiles()]
+    assert {file.row_group(0).column(0).compression for file in stored} == {"ZSTD"}
