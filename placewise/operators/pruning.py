@@ -43,9 +43,18 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame
     The values are hashed into a broadcast bitmap of at most 2 ** 26 bits. Far more values than that
     fill it up, and then it lets every row pass.
     """
+    return _by_bitmap(rows, wanted, column, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Exactly those ``rows`` that :func:`possibly_among` leaves out, likewise without a shuffle."""
+    return _by_bitmap(rows, wanted, column, "left_anti")
+
+
+def _by_bitmap(rows: DataFrame, wanted: DataFrame, column: str, how: str) -> DataFrame:
     hashed = F.xxhash64(column)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, how)

@@ -13,7 +13,7 @@ from placewise.models.experiment import scored
 from placewise.models.linear import LinearModel
 from placewise.operators.correlation import merge_moments
 from placewise.operators.lookup import Lookup
-from placewise.operators.pruning import near_ids
+from placewise.operators.pruning import near_ids, possibly_among, surely_not_among
 from placewise.plans.education import EDUCATION_RATE, mean_rates
 from placewise.plans.facts import SCORED_COLUMNS, DriverLookup
 from placewise.plans.health import no_doctor_by_place
@@ -39,19 +39,23 @@ def store_new_facts(raw: DataFrame, target: StreamTarget) -> list[StreamingQuery
 
     Rows with the same ``row_id`` are full copies. The table itself is the memory of what was
     seen: streaming deduplication would hold every row id in state for ever, and would send all
-    copies of a row to one task.
+    copies of a row to one task. Repeats are found from the ids alone, and the rows that are surely
+    none are stored as they come, without a shuffle.
     """
     tables = target.stores.tables
 
     def unseen(facts: DataFrame) -> DataFrame:
-        new = facts.distinct()
+        doubtful = facts.groupBy("row_id").count().where("count > 1").select("row_id")
+        seen = doubtful.limit(0)
         if tables.exists(FACT_TABLE):
             arrived = Lookup(facts.select("row_id").distinct(), ["row_id"])
             stored = tables.read(FACT_TABLE).where(near_ids(arrived.table, "row_id"))
-            seen = arrived.attach(stored.select("row_id"), "left_semi")
-            new = new.join(seen, "row_id", "left_anti")
+            seen = materialize(arrived.attach(stored.select("row_id"), "left_semi"))
+        doubtful = materialize(doubtful.union(seen))
+        checked = possibly_among(facts, doubtful, "row_id").distinct()
         # Sorted ids keep the statistics tight by which later batches skip row groups and pages.
-        return new.sortWithinPartitions("row_id")
+        checked = checked.join(seen, "row_id", "left_anti").sortWithinPartitions("row_id")
+        return surely_not_among(facts, doubtful, "row_id").unionByName(checked)
 
     return [target.append(FACT_TABLE, typed_facts(raw, ["row_id"]), unseen)]
 

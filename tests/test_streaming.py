@@ -157,3 +157,16 @@ def test_a_start_that_fails_leaves_no_stream_running(spark, tmp_path, odd_dir):
     with pytest.raises(RuntimeError, match="has no progress"):
         queries.stream_education_latest(spark, odd_dir, target)
     assert spark.streams.active == []
+
+
+def test_only_rows_with_a_repeated_id_are_shuffled(spark, tmp_path):
+    single, folder = list(range(300, 100, -1)), tmp_path / "disability_raw.parquet"
+    folder.mkdir()
+    for part, ids in enumerate([[1, 2], [7, None, 1, *single, 7, None, 7]]):
+        rows = [feeds.figure(row_id=row_id) for row_id in ids]
+        feeds.write_feed(folder / f"{part}.parquet", "disability_raw", rows)
+        target = StreamTarget.at(spark, tmp_path / "store")
+        facts = queries.stream_ingest_disability(spark, str(tmp_path), target)
+    stored = [row.row_id for row in facts.collect()]
+    assert sorted(stored, key=str) == sorted([1, 2, 7, None, *single], key=str)
+    assert [row_id for row_id in stored if row_id in single] == single
