@@ -43,6 +43,7 @@ def test_a_limit_that_the_session_sets_stays(spark, settings):
         queries.table_lifecycle,
         queries.table_profiles,
         queries.reload_year,
+        queries.stored_analysis_mart,
     ],
 )
 def test_facts_are_stored_without_a_sort(spark, odd_dir, sorts_before_writing, query):
