@@ -126,13 +126,25 @@ def text_function(
     return F.arrow_udf(chunked, result_type)
 
 
-def summed_by_key(parts: Iterable[pa.Table]) -> Iterator[pa.Table]:
+def _summed_by_number(rows: pa.Table) -> pa.Table:
+    keys, *counts = (column.to_numpy() for column in rows.columns)
+    order = np.argsort(keys, kind="stable")
+    keys = keys.take(order)
+    firsts = np.flatnonzero(run_starts(keys))
+    sums = (np.add.reduceat(count.take(order), firsts) for count in counts)
+    return pa.table([keys.take(firsts), *sums], rows.column_names)
+
+
+def summed_by_key(parts: Iterable[pa.Table], sorted_numbers: bool = False) -> Iterator[pa.Table]:
     """Add up tables of counts by their first column, as far as bounded memory allows.
 
-    A key can still come several times, so this only prepares a ``groupBy``.
+    A key can still come several times, so this only prepares a ``groupBy``. If the keys of each
+    part are ``sorted_numbers`` without nulls, they are merged, which is faster than hashing them.
     """
 
     def total(tables: list[pa.Table]) -> pa.Table:
+        if sorted_numbers:
+            return _summed_by_number(pa.concat_tables(tables))
         key, *counts = names = tables[0].column_names
         groups = pa.concat_tables(tables).group_by(key, use_threads=False)
         return groups.aggregate([(name, "sum") for name in counts]).rename_columns(names)

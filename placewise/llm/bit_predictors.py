@@ -39,18 +39,27 @@ _PATH_SIGNS = (2 * ((_NIBBLES >> (3 - _DEPTHS)) & 1) - 1).astype(np.int8)
 
 # Multiplying by it is Fibonacci hashing, which maps 32 bits to 32 bits one to one.
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
+_GOLDEN_INVERSE = np.uint32(pow(int(_GOLDEN_RATIO), -1, 1 << 32))
 
 
-def _contexts(windows: np.ndarray) -> Iterator[np.ndarray]:
-    """For each predictor, the earlier nibbles with those that it does not see set to zero."""
-    past = windows & ((1 << _PAST_BITS) - 1)
-    for order in ORDERS:
-        yield past & ((16**order - 1) << 4 * (HISTORY - order))
+def _last_nibbles(windows: np.ndarray, order: int) -> np.ndarray:
+    return windows & ((16**order - 1) << 4 * (HISTORY - order))
+
+
+def _word_so_far(windows: np.ndarray) -> np.ndarray:
+    past = _last_nibbles(windows, HISTORY)
     any_bit = past | past >> 2
     before_word = ~(any_bit | any_bit >> 1) & 0x1111111
     for reach in (4, 8, 16):
         before_word |= before_word >> reach
-    yield past & ~(15 * before_word)
+    return past & ~(15 * before_word)
+
+
+def _contexts(windows: np.ndarray) -> Iterator[np.ndarray]:
+    """For each predictor, the earlier nibbles with those that it does not see set to zero."""
+    for order in ORDERS:
+        yield _last_nibbles(windows, order)
+    yield _word_so_far(windows)
 
 
 def _hashes(contexts: np.ndarray, predictor: int | np.ndarray) -> np.ndarray:
@@ -77,7 +86,7 @@ def _count_events(code: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterat
                 events, counts = events[firsts], np.add.reduceat(repeats, firsts)
                 yield pa.table({"event": events | np.int64(predictor << 32), "n": counts})
 
-    for table in summed_by_key(counted()):
+    for table in summed_by_key(counted(), sorted_numbers=True):
         events, predictors = table["event"].to_numpy().view("<u4").reshape(-1, 2).T
         contexts = _hashes(events, predictors).astype(np.int64)
         nibbles = (events >> _PAST_BITS).astype(np.int8)
@@ -95,6 +104,13 @@ def _log_odds(node: int) -> Column:
     return F.greatest(F.lit(-127), F.least(F.lit(127), F.rint(steps))).cast("tinyint")
 
 
+def as_log_odds(steps: np.ndarray) -> np.ndarray:
+    """The log odds that stored bytes stand for."""
+    log_odds = steps.astype(np.float32)
+    log_odds *= np.float32(LOG_ODDS_STEP)
+    return log_odds
+
+
 def _nodes(rows: pa.Table) -> np.ndarray:
     return list_items(rows["nodes"])[0].reshape(-1, 15)
 
@@ -133,25 +149,62 @@ class Buckets:
 
     def including(self, overflow: pa.Table) -> ContextTable:
         """The buckets and these rows of the overflow, laid out for predicting."""
-        paths = np.zeros((len(self.checks), 16, 4), np.int8)
-        paths[self.checks >= 0] = _paths(self.nodes)
-        rows = overflow.sort_by("context")
-        fetched = rows["context"].to_numpy().astype(np.uint32)
-        return ContextTable(self.checks, paths, fetched, _paths(_nodes(rows)))
+        return ContextTable(self, overflow.sort_by("context"))
 
 
-@dataclass(frozen=True)
 class ContextTable:
-    """The hash table, and the overflow that some texts need.
+    """The hash table, and the rows of the overflow that some texts need, sorted by ``context``.
 
-    ``paths[bucket, nibble]`` holds the log odds of each of that nibble's four bits, a byte each.
-    ``fetched_paths`` holds the same for the sorted hashes in ``fetched``, which have no bucket.
+    Each context has a row of 16 cells, and a cell holds the log odds of a nibble's four bits, a
+    byte each. Row 0 is blank and stands for all unknown contexts. The contexts of a fixed order are
+    few enough to list the row of each beforehand, so only words are hashed while texts are read.
     """
 
-    checks: np.ndarray
-    paths: np.ndarray
-    fetched: np.ndarray
-    fetched_paths: np.ndarray
+    def __init__(self, buckets: Buckets, overflow: pa.Table):
+        nodes = np.concatenate([np.zeros((1, 15), np.int8), buckets.nodes, _nodes(overflow)])
+        self._cells = _paths(nodes).view(np.int32).ravel()
+        self._checks = buckets.checks
+        self._bucket_rows = np.cumsum(buckets.checks >= 0, dtype=np.uint32)
+        self._fetched = overflow["context"].to_numpy().astype(np.uint32)
+
+        held = np.flatnonzero(buckets.checks >= 0)
+        hashes = held << (33 - len(buckets.checks).bit_length()) | buckets.checks[held]
+        unhashed = np.concatenate([hashes.astype(np.uint32), self._fetched]) * _GOLDEN_INVERSE
+        self._listed_rows = [np.zeros(16**order, np.uint32) for order in ORDERS]
+        for predictor, (order, listed) in enumerate(zip(ORDERS, self._listed_rows)):
+            own = np.flatnonzero(unhashed & 15 == predictor)
+            listed[unhashed[own] >> 32 - 4 * order] = own + 1
+
+    def _hashed_rows(self, hashes: np.ndarray) -> np.ndarray:
+        buckets, held = _find(self._checks, hashes)
+        rows = self._bucket_rows.take(buckets, mode="wrap")
+        rows *= held
+        if len(self._fetched):
+            places = np.flatnonzero(~held)
+            wanted = hashes.take(places)
+            ranks = self._fetched.searchsorted(wanted)
+            found = self._fetched.take(ranks, mode="clip") == wanted
+            rows.put(places[found], ranks[found] + self._bucket_rows[-1] + 1)
+        return rows
+
+    def _rows(self, windows: np.ndarray) -> Iterator[np.ndarray]:
+        """For each predictor, the row of each window's context."""
+        past = _last_nibbles(windows, HISTORY)
+        for order, listed in zip(ORDERS, self._listed_rows):
+            yield listed.take(past >> 4 * (HISTORY - order), mode="wrap")
+        yield self._hashed_rows(_hashes(_word_so_far(windows), len(ORDERS)))
+
+    def stored(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`predict`, with the log odds still a byte each; see :func:`as_log_odds`."""
+        shape = (len(windows), len(ORDERS) + 1, windows.shape[1])
+        four_bits, known = np.empty(shape, np.int32), np.empty(shape, bool)
+        nibbles = windows >> _PAST_BITS
+        for predictor, rows in enumerate(self._rows(windows)):
+            known[:, predictor] = rows > 0
+            rows <<= 4
+            rows |= nibbles
+            four_bits[:, predictor] = self._cells.take(rows, mode="wrap")
+        return four_bits.view(np.int8), known
 
     def predict(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What the predictors say of the nibbles ``windows[text, position]``.
@@ -159,21 +212,8 @@ class ContextTable:
         Returns ``[text, predictor, bit]``, the log odds that each gave the bit that came, and
         ``[text, predictor, position]``, whether it knew the context. If not, its log odds are 0.
         """
-        hashes = np.stack([_hashes(seen, n) for n, seen in enumerate(_contexts(windows))], axis=1)
-        cells, known = _find(self.checks, hashes)
-        cells <<= 4
-        cells |= (windows >> _PAST_BITS).astype(np.intp)[:, None]
-        four_bits = self.paths.view(np.int32).take(cells, mode="wrap") * known
-        if len(self.fetched):
-            places = np.flatnonzero(~known)
-            wanted = hashes.take(places)
-            rows = self.fetched.searchsorted(wanted)
-            found = self.fetched.take(rows, mode="clip") == wanted
-            places, rows = places[found], rows[found]
-            cells = rows << 4 | cells.take(places) & 15
-            four_bits.put(places, self.fetched_paths.view(np.int32).take(cells))
-            known.put(places, True)
-        return four_bits.view(np.int8) * np.float32(LOG_ODDS_STEP), known
+        steps, known = self.stored(windows)
+        return as_log_odds(steps), known
 
 
 @dataclass(frozen=True)
@@ -191,7 +231,7 @@ class BitPredictors:
         """Learn from every byte of every text.
 
         ``bucket_bits`` changes no prediction. It bounds the broadcast, at 17 bytes per bucket, and
-        a task that scores takes 64 more.
+        a task that scores takes up to 68 more.
         """
         if bucket_bits + _CHECK_MASK.bit_length() < 32:
             raise ValueError("the table needs at least 2 ** 17 buckets")

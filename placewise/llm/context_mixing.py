@@ -9,6 +9,7 @@ read. Every text starts from the same state, so its score depends on no other sc
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +17,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewise.llm.arrays import as_structs, chunks
-from placewise.llm.bit_predictors import BitPredictors, Buckets, ContextTable
+from placewise.llm.bit_predictors import BitPredictors, Buckets, ContextTable, as_log_odds
 from placewise.llm.columns import DOCUMENT_KEY, keyed, text_or_empty
 from placewise.llm.nibbles import NibbleStreams
 from placewise.llm.shared_model import SharedModel
 from placewise.operators.lookup import join_on
 from placewise.session import shuffle_partitions
 
-# Weights and map are updated after every block of a text. So many texts are read side by side.
+# Weights and map are updated after every block of a text. So many texts are read side by side:
+# few enough for their blocks to stay in the processor's cache.
 BLOCK_NIBBLES = 128
-_LANES = 96
+_LANES = 40
 _CHUNK_BYTES = 8 << 20
 
+# The predictors do not learn from a text, so they are asked about several blocks at once.
+_STRETCH_NIBBLES = 8 * BLOCK_NIBBLES
+
 # How much text fetches its overflow contexts together, and what a row counts besides its text.
 _POOL_BYTES = 32 << 20
 _ROW_BYTES = 64
@@ -45,7 +50,9 @@ FIRST_WEIGHTS = np.array(
 
 
 def _miss_chance(log_odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(log_odds))
+    odds = np.exp(log_odds)
+    odds += 1
+    return np.divide(1, odds, out=odds)
 
 
 class Mixers:
@@ -62,20 +69,43 @@ class Mixers:
     def code(self, inputs: np.ndarray, known: np.ndarray) -> np.ndarray:
         """The nats that each bit of the next block costs the first texts. Learns from the block."""
         weights, factors = self.weights[: len(inputs)], self.map[: len(inputs)]
-        gates = (known[:, -2] + np.int8(2) * known[:, -1]).repeat(4, axis=1)
+        gates = known[:, -2] + np.int8(2) * known[:, -1]
+        # A nibble's gate, once in each of four bytes, is the gate of its four bits.
+        gates = (gates * np.int32(0x01010101)).view(np.int8)
         open_gates = gates[:, None] == np.arange(len(FIRST_WEIGHTS), dtype=np.int8)[:, None]
-        open_gates = open_gates.astype(np.float32)
+        open_gates = open_gates.view(np.int8).astype(np.float32)
         mixed = np.einsum("tgb,tgb->tb", weights @ inputs, open_gates)
         mixed.clip(0.5 - MAP_LEVELS, MAP_LEVELS - 0.5, out=mixed)
-        levels = np.abs(mixed).astype(np.intp) + MAP_LEVELS * np.arange(len(inputs))[:, None]
-        refined = mixed * factors.take(levels, mode="wrap")
+        levels = np.abs(mixed).astype(np.int32)
+        levels += MAP_LEVELS * np.arange(len(inputs), dtype=np.int32)[:, None]
+        levels = levels.astype(np.intp)
+        refined = factors.take(levels, mode="wrap")
+        refined *= mixed
 
-        errors = open_gates * _miss_chance(mixed)[:, None]
+        errors = np.multiply(open_gates, _miss_chance(mixed)[:, None], out=open_gates)
         weights += (MIXER_RATE * (errors @ inputs.transpose(0, 2, 1))).clip(-0.05, 0.05)
-        pulls = np.bincount(levels.ravel(), (_miss_chance(refined) * mixed).ravel(), factors.size)
+        mixed *= _miss_chance(refined)
+        pulls = np.bincount(levels.ravel(), mixed.ravel(), factors.size)
         factors += (MAP_RATE * pulls.reshape(factors.shape)).clip(-0.1, 0.1)
         factors.clip(0.0, 1.25, out=factors)
-        return np.log(1 + np.exp(-refined))
+        costs = np.exp(np.negative(refined, out=refined), out=refined)
+        costs += 1
+        return np.log(costs, out=costs)
+
+
+def _blocks(
+    table: ContextTable, windows: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each block's offset, and the predictions for the texts, longest first, that reach it."""
+    for first in range(0, lengths[0], _STRETCH_NIBBLES):
+        offsets = range(0, min(lengths[0] - first, _STRETCH_NIBBLES), BLOCK_NIBBLES)
+        stretch = np.arange(first, first + len(offsets) * BLOCK_NIBBLES)
+        positions = starts[lengths > first, None] + stretch
+        steps, known = table.stored(windows.take(positions, mode="clip"))
+        for low in offsets:
+            texts, high = np.count_nonzero(lengths > first + low), low + BLOCK_NIBBLES
+            inputs = as_log_odds(steps[:texts, :, 4 * low : 4 * high])
+            yield first + low, inputs, known[:texts, :, low:high]
 
 
 def _code_streams(table: ContextTable, streams: NibbleStreams) -> pa.StructArray:
@@ -83,11 +113,10 @@ def _code_streams(table: ContextTable, streams: NibbleStreams) -> pa.StructArray
     nats = np.zeros(len(lengths))
     for lanes in np.split(np.argsort(-lengths), range(_LANES, len(lengths), _LANES)):
         mixers = Mixers(len(lanes))
-        for done in range(0, lengths[lanes[0]], BLOCK_NIBBLES):
-            lanes = lanes[lengths[lanes] > done]
-            positions = streams.starts[lanes, None] + np.arange(done, done + BLOCK_NIBBLES)
-            windows = streams.windows.take(positions, mode="clip")
-            costs = mixers.code(*table.predict(windows))
+        blocks = _blocks(table, streams.windows, streams.starts[lanes], lengths[lanes])
+        for done, inputs, known in blocks:
+            lanes = lanes[: len(inputs)]
+            costs = mixers.code(inputs, known)
             for lane in np.flatnonzero(lengths[lanes] < done + BLOCK_NIBBLES):
                 costs[lane, 4 * (lengths[lanes[lane]] - done) :] = 0
             nats[lanes] += costs.sum(axis=1)

@@ -30,6 +30,9 @@ _LAST_OF_TEXT = 0x10
 
 HISTORY = 7
 
+# So many bytes or nibbles are worked on at once, which keeps them in the processor's cache.
+_PIECE = 1 << 16
+
 
 def _folded(texts: pa.Array) -> np.ndarray:
     """The bytes of the texts, with single spaces between words and an end mark after each text."""
@@ -58,6 +61,27 @@ def nibble_code(documents: DataFrame) -> np.ndarray:
     return code
 
 
+def _spelled(code: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The nibbles of the bytes, one after the other."""
+    padded, starts = code.view(np.uint32).ravel(), range(0, len(data), _PIECE)
+    pieces = (padded.take(data[at : at + _PIECE], mode="wrap") for at in starts)
+    nibbles = b"".join(piece.tobytes().translate(None, bytes([_UNUSED])) for piece in pieces)
+    return np.frombuffer(nibbles, np.uint8)
+
+
+def _windows(nibbles: np.ndarray) -> np.ndarray:
+    """Each nibble with the seven before it, whichever text they belong to."""
+    windows = np.empty(len(nibbles), np.uint32)
+    for at in range(0, len(nibbles), _PIECE):
+        lead = min(at, HISTORY)
+        piece = nibbles[at - lead : at + _PIECE].astype(np.uint32)
+        piece <<= 4 * HISTORY
+        for reach in (1, 2, 4):
+            piece[reach:] |= piece[:-reach] >> 4 * reach
+        windows[at : at + _PIECE] = piece[lead:]
+    return windows
+
+
 class NibbleStreams:
     """Some texts in a :func:`nibble_code`.
 
@@ -68,14 +92,11 @@ class NibbleStreams:
     def __init__(self, code: np.ndarray, texts: pa.Array):
         data = _folded(texts)
         self.bytes = np.diff(np.flatnonzero(data == _END), prepend=-1)
-        padded = pa.array(code.view(np.uint32).ravel()).take(data).to_numpy()
-        nibbles = np.frombuffer(padded.tobytes().translate(None, bytes([_UNUSED])), np.uint8)
+        nibbles = _spelled(code, data)
         self.ends = np.flatnonzero(nibbles >= _LAST_OF_TEXT) + 1
         self.starts = np.append(0, self.ends[:-1])
 
-        self.windows = nibbles.astype(np.uint32) << 4 * HISTORY
-        for reach in (1, 2, 4):
-            self.windows[reach:] |= self.windows[:-reach] >> 4 * reach
+        self.windows = _windows(nibbles)
         for seen in range(HISTORY):
             early = self.starts[self.starts + seen < self.ends] + seen
             self.windows[early] &= ~np.uint32((1 << 4 * (HISTORY - seen)) - 1)

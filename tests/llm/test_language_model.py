@@ -9,9 +9,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from placewise.llm import queries, sql
+from placewise.llm import bit_predictors, queries, sql
 from placewise.llm.bit_predictors import LOG_ODDS_STEP, ORDERS, PSEUDO_COUNT, BitPredictors
-from placewise.llm.context_mixing import Mixers, code_lengths, score_by_context_mixing
+from placewise.llm.context_mixing import (
+    BLOCK_NIBBLES,
+    Mixers,
+    code_lengths,
+    score_by_context_mixing,
+)
 from placewise.llm.nibbles import HISTORY, NibbleStreams
 from placewise.llm.unigrams import score_by_unigrams
 from tests.llm.corpora import AWKWARD, LONG_ID, bag, corpus, prose, words_of
@@ -75,6 +80,33 @@ def test_the_number_of_buckets_has_no_effect_on_the_scores(spark):
     assert scores[0] == pytest.approx(in_memory.field("bits").to_pylist(), rel=1e-6)
 
 
+def test_only_the_word_is_hashed_while_a_text_is_read(predictors, monkeypatch):
+    windows = NibbleStreams(predictors.code, pa.array([prose("read", 40)])).windows
+    table, hashes, hashed = predictors.table_for(windows), bit_predictors._hashes, []
+
+    def counting(contexts, predictor):
+        hashed.append(contexts.size)
+        return hashes(contexts, predictor)
+
+    monkeypatch.setattr(bit_predictors, "_hashes", counting)
+    table.predict(windows[None])
+    assert hashed == [len(windows)]
+
+
+def test_texts_side_by_side_cost_what_each_does_block_by_block(predictors):
+    texts = pa.array([prose(n, 1 + 13 * n) for n in range(50)])
+    streams, expected = NibbleStreams(predictors.code, texts), []
+    table = predictors.table_for(streams.windows)
+    for text, start, end in zip(texts, streams.starts, streams.ends, strict=True):
+        windows, mixers = NibbleStreams(predictors.code, pa.array([text])).windows, Mixers(1)
+        assert np.array_equal(windows, streams.windows[start:end])
+        blocks = np.split(windows, range(BLOCK_NIBBLES, len(windows), BLOCK_NIBBLES))
+        nats = sum(float(mixers.code(*table.predict(block[None])).sum()) for block in blocks)
+        expected.append(nats / math.log(2))
+    bits = code_lengths(predictors, texts).field("bits").to_pylist()
+    assert bits == pytest.approx(expected, rel=1e-6)
+
+
 def test_the_chances_of_all_next_nibbles_sum_to_one_after_learning(predictors):
     windows = NibbleStreams(predictors.code, pa.array([prose("read", 40)])).windows
     mixers = Mixers(16)
