@@ -11,12 +11,11 @@ from __future__ import annotations
 from functools import partial
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.functions.csv_text import is_well_formed
 from placewise.functions.text import clean_header, quoted
-from placewise.operators.lookup import Lookup
 from placewise.session import concurrently, small_table
 from placewise.workspace import written
 
@@ -35,6 +34,9 @@ _STORED_LINES = {"compression": "zstd", "parquet.block.size": 16 << 20}
 # A gzip file is read by a single task, so a new one begins after so many records.
 _GZIP = {"compression": "gzip", "zlib.compress.level": "THREE", "maxRecordsPerFile": 100_000}
 
+# 0, 1, 2 and so on within a task: the lower 33 bits of Spark's increasing ids.
+_RUNNING_COUNT = f"(monotonically_increasing_id() & {2**33 - 1})"
+
 # From the narrowest on. A column gets the first type that all its values can be read as.
 _INFERRED_TYPES = ("int", "bigint", "double", "boolean", "timestamp", "string")
 
@@ -50,21 +52,27 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
-    """All lines, numbered within their splits. They are stored, as another scan may split anew."""
+    """All lines, each with a running ``id`` and with the odd lines before it in its task.
+
+    They are stored, as another scan may split anew.
+    """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS id",
+        f"{_RUNNING_COUNT} AS id",
         "(octet_length(value) - octet_length(replace(value, '\"'))) % 2 = 1 AS is_odd",
         "value AS text",
     )
-    return written(lines, **_STORED_LINES)
+    # Each branch counts only the lines that take it. A window would have to shuffle them all.
+    odd_before = F.expr(f"if(is_odd, {_RUNNING_COUNT}, id - {_RUNNING_COUNT})")
+    return written(lines.withColumn("odd_before", odd_before), **_STORED_LINES)
 
 
 def _splits(lines: DataFrame) -> list[Row]:
     """One summary for each split of the scan, in the order of the files."""
     summaries = lines.groupBy("file", "block").agg(
         F.min("id").alias("first_id"),
+        F.min("odd_before").alias("odd_before"),
         F.count("*").alias("lines"),
         F.count_if("is_odd").alias("odd_lines"),
     )
@@ -72,40 +80,36 @@ def _splits(lines: DataFrame) -> list[Row]:
 
 
 def _numbered(lines: DataFrame, splits: list[Row]) -> DataFrame:
-    """The lines with a ``number`` through all files, and with the odd lines before their split."""
+    """The lines with a ``number`` and an ``odd_before`` that count through all files."""
     offsets, number, odd_lines = [], 0, 0
     for file, parts in groupby(splits, lambda split: split.file):
         header_number = number
         for split in parts:
-            offsets.append((file, split.block, number - split.first_id, odd_lines, header_number))
+            shifts = (number - split.first_id, odd_lines - split.odd_before)
+            offsets.append((file, split.block, *shifts, header_number))
             number, odd_lines = number + split.lines, odd_lines + split.odd_lines
         if odd_lines % 2:
             raise ValueError(f"a quote is never closed in {file}")
-    schema = "file string, block long, shift long, odd_before long, header_number long"
+    schema = "file string, block long, shift long, odd_shift long, header_number long"
     offsets = F.broadcast(small_table(lines.sparkSession, offsets, schema))
-    return lines.join(offsets, ["file", "block"]).withColumn("number", F.expr("id + shift"))
+    counts = {"number": F.expr("id + shift"), "odd_before": F.expr("odd_before + odd_shift")}
+    return lines.join(offsets, ["file", "block"]).withColumns(counts)
 
 
 def _records(lines: DataFrame) -> DataFrame:
     """The lines, with those of a broken record joined under the ``number`` of its first."""
-    rank = F.row_number().over(Window.partitionBy("file", "block").orderBy("number"))
-    pairs = lines.where("is_odd").select(
-        "number", F.shiftright(F.col("odd_before") + rank - 1, 1).alias("pair")
-    )
-    spans = pairs.groupBy("pair").agg(F.sequence(F.min("number"), F.max("number")).alias("span"))
-    broken = Lookup(spans.select("pair", F.explode("span").alias("number")), ["number"])
-
-    lines = lines.select("number", "header_number", "text")
+    is_broken = F.expr("is_odd OR odd_before % 2 = 1")
     text = F.array_join(F.sort_array(F.collect_list(F.struct("number", "text")))["text"], "\n")
     is_record = is_well_formed(F.regexp_replace("text", r"\r\z", ""))
     stray_quote = F.raise_error(F.expr("'a stray quote in the CSV line ' || left(text, 200)"))
     mended = (
-        broken.attach(lines, "inner")
+        lines.where(is_broken)
+        .withColumn("pair", F.shiftright("odd_before", 1))
         .groupBy("pair", "header_number")
         .agg(F.min("number").alias("number"), text.alias("text"))
         .select("number", "header_number", F.when(is_record, F.col("text")).otherwise(stray_quote))
     )
-    return broken.attach(lines, "left_anti").union(mended)
+    return lines.where(~is_broken).select("number", "header_number", "text").union(mended)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:

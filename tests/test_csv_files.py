@@ -1,6 +1,7 @@
 """Reading CSV in parallel. All input here, the damaged files included, is made up for the tests."""
 
 import csv
+import re
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -71,3 +72,28 @@ def test_compressed_files_and_their_stored_lines_are_small_and_keep_their_text(s
     assert_same_rows(read, rows)
     stored = [pq.read_metadata(urlparse(file).path) for file in read.inputFiles()]
     assert {file.row_group(0).column(0).compression for file in stored} == {"ZSTD"}
+
+
+@pytest.mark.parametrize("mode", ["CODEGEN_ONLY", "NO_CODEGEN"])
+def test_only_broken_records_are_shuffled_even_if_too_many_to_broadcast(
+    spark, settings, tmp_path, capsys, mode
+):
+    texts = ["plain", "two\nlines", 'a\n"quoted"\n\n1,2,3\nmiddle', "plain, again"]
+    rows = [(str(number), texts[number % 4], texts[number % 3]) for number in range(900)]
+    for part in range(3):
+        with open(tmp_path / f"{part}.csv", "w", newline="") as file:
+            csv.writer(file).writerows([("id", "a", "b"), *rows[part * 300 : part * 300 + 300]])
+
+    with settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.files.maxPartitionBytes": "1k",
+            "spark.sql.files.openCostInBytes": "0",
+            "spark.sql.files.maxPartitionNum": "4",
+            "spark.sql.codegen.factoryMode": mode,
+        }
+    ):
+        read = read_csv(spark, str(tmp_path))
+        read.explain()
+        assert_same_rows(read, rows)
+    assert re.findall(r"Exchange \w+\((\w+)#", capsys.readouterr().out) == ["pair"]
