@@ -28,6 +28,10 @@ FOREST_DEPTH = 8
 BOOSTING_DEPTH = 3
 LEARNING_RATE = 0.1
 
+# Every row updates a histogram in each tree. The deep levels of a forest have too many for the
+# processor's cache, so a pass over the rows fills only so many MB of them. No split depends on it.
+_HISTOGRAM_MB = 4
+
 _SAVED_INPUTS = """features array<string>, mean array<double>, deviation array<double>,
     edges array<array<double>>, limits array<double>"""
 
@@ -94,6 +98,7 @@ class Forest(TreeModel):
             maxDepth=FOREST_DEPTH,
             maxBins=BINS + GAP_EDGES,
             featureSubsetStrategy="all",
+            maxMemoryInMB=_HISTOGRAM_MB,
             seed=SEED,
         )
         ensemble = learner.fit(grid.row_examples(folds, training.count))

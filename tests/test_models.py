@@ -4,6 +4,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -247,6 +248,23 @@ def test_trees_depend_neither_on_layout_nor_on_test_targets(spark):
         )
 
 
+def test_a_forest_fills_its_deep_levels_in_parts_and_predicts_the_same(spark, monkeypatch):
+    context, fit, fitted, passes = spark.sparkContext, RandomForestRegressor.fit, {}, {}
+
+    def fit_both_ways(learner, examples):
+        for way, settings in {"whole": {learner.maxMemoryInMB: 256}, "in parts": {}}.items():
+            context.setJobGroup(way, "forest levels")
+            fitted[way] = fit(learner, examples, settings)
+            passes[way] = len(context.statusTracker().getJobIdsForGroup(way))
+        return fitted["in parts"]
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", fit_both_ways)
+    experiment = Experiment(spark.createDataFrame(curved_rows()), ["a", "b"], "y", ["id"])
+    rows = experiment.tested(FOREST).model.bins.locate(experiment.rows)
+    assert passes["whole"] < passes["in parts"]
+    assert_same_rows(*(each.transform(rows).select("id", "prediction") for each in fitted.values()))
+
+
 def test_copies_of_one_row_reach_every_tree_and_leave_the_bins_to_the_others(spark):
     rows = pd.DataFrame(np.random.default_rng(6).normal(size=(1000, 3)), columns=["a", "b", "y"])
     rows = rows.assign(id=rows.index, fold=rows.index % 6)
