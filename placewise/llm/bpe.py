@@ -1,7 +1,7 @@
 """Byte-level byte-pair encoding and decoding, written in Spark's higher-order functions.
 
 A word starts as the array of its bytes, and ``aggregate`` folds the merges over it in order of
-rank. The distinct words of the corpus are folded once, as many as fit a table of bounded size that
+rank. The repeated words of the corpus are folded once, as many as fit a table of bounded size that
 every task reads. Rarer words are folded where they stand, so no text or token is ever shuffled.
 """
 
@@ -15,22 +15,31 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.llm.columns import let, text_or_empty
+from placewise.llm.columns import text_or_empty
 from placewise.llm.frequent import most_frequent
 from placewise.workspace import materialize
 
 # The pattern that cuts a text into words for the common byte-level vocabularies.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The same matches with fewer trials. Letters can go first, as no contraction begins like them.
+_QUICK_SPLIT = r" \p{L}+|\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 # Spark searches a map entry by entry, so a large map is kept as an array of small ones.
 _WORDS_PER_BUCKET = 3
 
 # A pair's bucket is its right id XOR its shifted left id. Within it, the left id tells the pair.
 _LEFT_SHIFT = 7
 
+# A cell holds an id in its low bits, and above them the id of its merge with the next one. So the
+# lowest cell of a word is the next to merge, and a merge leaves all but three cells as they are.
+_ID_BITS = 32
+_ID_MASK = (1 << _ID_BITS) - 1
+_NO_MERGE = 1 << 62
+
 # The most frequent fifth of the tabled words is kept in maps. The others are kept as text,
 # between two bytes that UTF-8 never uses.
 _MAPPED_SHARE = 5
@@ -56,6 +65,17 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once. Unlike ``transform``, this copies no result."""
+    no_steps = F.array().cast("array<int>")
+    return F.aggregate(no_steps, value, lambda bound, _: bound, lambda bound: body(bound))
+
+
+def _if(condition: Column, then: Column, otherwise: Column) -> Column:
+    """Within a lambda, which Spark interprets, this takes less time than ``when``."""
+    return F.call_function("if", condition, then, otherwise)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Byte pieces and their ranks, which are also their ids."""
@@ -76,32 +96,37 @@ class Vocabulary:
 
     def encode_word(self, word: Column) -> Column:
         """The ids of one word that is not empty."""
-        rank_map, size, mask = self._rank_map, self.size, self._bucket_mask
-
-        def merged_id(left: Column, right: Column) -> Column:
-            return rank_map[F.shiftleft(left, _LEFT_SHIFT).bitwiseXOR(right).bitwiseAND(mask)][left]
-
-        def step(state: Column, _: Column) -> Column:
-            ids = state["ids"]
-            merges = F.transform(ids, lambda left, index: merged_id(left, F.get(ids, index + 1)))
-            return F.when(state["done"], state).otherwise(let(merges, partial(_next, ids)))
-
-        # Each step shortens the word, and a long word needs a step for each rank at most.
-        steps = F.array_repeat(F.lit(0), F.least(F.octet_length(word), F.lit(size + _SHORT_WORD)))
-        unmerged = _state(self._byte_ids(word), False)
-        return F.aggregate(steps, unmerged, step, lambda last: last["ids"])
+        return _let(self._rank_map, lambda rank_map: self._fold(word, rank_map))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids stands for. An unknown id is an error."""
         pieces = [None] * self.size
         for piece, rank in self.ranks.items():
             pieces[rank] = base64.b64encode(piece).decode()
+        table = _literal(pieces, "array<binary>")
         # Casts between binary and string keep the bytes, and only strings can be joined in one go.
-        table = _literal(pieces, "array<binary>").cast("array<string>")
-        return F.array_join(F.transform(ids, lambda token: table[token]), "").cast("binary")
+        found = F.transform(ids, lambda token: table[token]).cast("array<string>")
+        return F.array_join(found, "").cast("binary")
+
+    def _fold(self, word: Column, rank_map: Column) -> Column:
+        mask = F.lit(self._bucket_mask).cast("long")
+
+        def cell(left: Column, right: Column) -> Column:
+            """The cell of the id ``left`` before ``right``, which is an id, a cell or null."""
+            bucket = F.shiftleft(left, _LEFT_SHIFT).bitwiseXOR(right).bitwiseAND(mask)
+            return F.coalesce(rank_map[bucket][left], left.bitwiseOR(_NO_MERGE))
+
+        # Each step shortens the word, and a long word needs a step for each rank at most.
+        steps = F.least(F.octet_length(word) - _SHORT_WORD, F.lit(self.size))
+        return F.aggregate(
+            F.array_repeat(F.lit(0), steps),
+            _state(self._byte_ids(word), False),
+            lambda state, _: _merge_everywhere(state, cell),
+            lambda state: _merge_one_by_one(state["ids"], cell),
+        )
 
     def _byte_ids(self, word: Column) -> Column:
-        ids = _literal([self.ranks[bytes([byte])] for byte in range(256)], "array<int>")
+        ids = _literal([self.ranks[bytes([byte])] for byte in range(256)], "array<long>")
         one_character_per_byte = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
         return F.transform(one_character_per_byte, lambda byte: ids[F.ascii(byte)])
 
@@ -111,47 +136,106 @@ class Vocabulary:
 
     @cached_property
     def _rank_map(self) -> Column:
-        """The literal map from a pair of ids to the id, and so the rank, of their merge."""
+        """The literal map from a pair of ids that merge to the cell of the left one."""
         buckets, mask = defaultdict(dict), self._bucket_mask
         for piece, rank in self.ranks.items():
             if len(piece) > 1:
                 left, right = _last_merge(piece, self.ranks)
-                buckets[((left << _LEFT_SHIFT) ^ right) & mask][left] = rank
+                buckets[((left << _LEFT_SHIFT) ^ right) & mask][left] = (rank << _ID_BITS) | left
         in_order = [buckets.get(bucket) for bucket in range(mask + 1)]
-        return _literal(in_order, "array<map<string, int>>").cast("array<map<int, int>>")
+        return _literal(in_order, "array<map<string, long>>").cast("array<map<long, long>>")
 
 
 def _state(ids: Column, done: bool) -> Column:
     return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
 
 
-def _next(ids: Column, merges: Column) -> Column:
-    """Apply the lowest of the ``merges``: once in a short word, everywhere in a long one."""
+def _cells(ids: Column, cell: Callable[[Column, Column], Column]) -> Column:
+    return F.transform(ids, lambda left, index: cell(left, F.get(ids, index + 1)))
+
+
+def _lowest_merge(
+    cells: Column, apply: Callable[[Column, Column], Column], finished: Column
+) -> Column:
+    """``apply(place, id)`` for the leftmost merge of lowest rank, or ``finished`` without any."""
+
+    def applied(lowest: Column) -> Column:
+        place, merged = F.array_position(cells, lowest).cast("int"), F.shiftright(lowest, _ID_BITS)
+        shorter = _let(place, lambda place: _let(merged, partial(apply, place)))
+        return _if(lowest < _NO_MERGE, shorter, finished)
+
+    return _let(F.array_min(cells), applied)
+
+
+def _merge_everywhere(state: Column, cell: Callable[[Column, Column], Column]) -> Column:
+    """One step for a long word: its lowest merge is applied wherever that pair stands."""
+    ids = state["ids"]
 
     def spelled(tokens: Column) -> Column:
         return F.concat(F.lit(" "), F.array_join(tokens.cast("array<string>"), "  "), F.lit(" "))
 
-    def merged_at(place: Column) -> Column:
-        def afterwards(token: Column, index: Column) -> Column:
-            untouched = F.when((index > place) | (index < place - 1), token)
-            return untouched.when(index < place, merges[index]).otherwise(-1)
+    def apply(place: Column, merged: Column) -> Column:
+        pair = F.slice(ids, place, 2)
+        replaced = F.replace(spelled(ids), spelled(pair), spelled(F.array(merged)))
+        return _state(F.split(F.trim(replaced), "  ").cast("array<long>"), False)
+
+    shorter = _let(_cells(ids, cell), lambda cells: _lowest_merge(cells, apply, _state(ids, True)))
+    return F.when(state["done"], state).otherwise(shorter)
+
+
+def _merge_one_by_one(ids: Column, cell: Callable[[Column, Column], Column]) -> Column:
+    """All merges of a short word. After each, only the two new pairs are looked up."""
+
+    def step(cells: Column, _: Column) -> Column:
+        def apply(place: Column, merged: Column) -> Column:
+            def afterwards(old: Column, index: Column) -> Column:
+                before = cell(old.bitwiseAND(_ID_MASK), merged)
+                after = _if(index < place, cell(merged, F.get(cells, place + 1)), F.lit(-1))
+                near = _if(index < place - 2, old, _if(index < place - 1, before, after))
+                return _if(index > place, old, near)
+
+            return F.array_remove(F.transform(cells, afterwards), -1)
+
+        return _lowest_merge(cells, apply, cells)
+
+    def ids_of(cells: Column) -> Column:
+        return F.transform(cells, lambda last: last.bitwiseAND(_ID_MASK).cast("int"))
+
+    steps = F.array_repeat(F.lit(0), F.least(F.size(ids), F.lit(_SHORT_WORD)) - 1)
+    return F.aggregate(steps, _cells(ids, cell), step, ids_of)
 
-        once = F.array_remove(F.transform(ids, afterwards), -1)
-        pair, merged = F.slice(ids, place, 2), F.slice(merges, place, 1)
-        replaced = F.replace(spelled(ids), spelled(pair), spelled(merged))
-        everywhere = F.split(F.trim(replaced), "  ").cast("array<int>")
-        shorter = F.when(F.size(ids) <= _SHORT_WORD, once).otherwise(everywhere)
-        return F.when(place.isNull(), _state(ids, True)).otherwise(_state(shorter, False))
 
-    return let(F.array_position(merges, F.array_min(merges)).cast("int"), merged_at)
+def _packed(spark: SparkSession, constant: Column) -> Column:
+    """A large constant as one block of bytes.
 
+    A literal is spelled out in each description of a plan, and sent to a task object by object.
+    """
+    return materialize(spark.range(1, numPartitions=1).select(constant.alias("table"))).scalar()
+
+
+def _with_ids(rows: DataFrame, tables: list[Column], body: Callable[..., Column]) -> DataFrame:
+    """``rows`` with ``body(*tables)`` as ``ids``.
+
+    A lambda may not name a subquery, so the tables enter as columns, which Spark then inlines.
+    """
+    names = [f"table_{number}" for number in range(len(tables))]
 
-def _folded_words(words: DataFrame, vocabulary: Vocabulary, max_words: int) -> DataFrame:
-    """``word``, ``count`` and ``ids`` of the most frequent distinct words."""
+    def bind(*bound: Column) -> Column:
+        if len(bound) == len(names):
+            return body(*bound)
+        return _let(F.col(names[len(bound)]), partial(bind, *bound))
+
+    return rows.withColumns(dict(zip(names, tables))).select(*rows.columns, bind().alias("ids"))
+
+
+def _folded_words(
+    words: DataFrame, vocabulary: Vocabulary, rank_map: Column, max_words: int
+) -> DataFrame:
+    """``word``, ``count`` and ``ids`` of the most frequent words that occur more than once."""
     counts = words.where(F.octet_length("word") <= _LONGEST_TABLED_WORD).groupBy("word").count()
-    frequent = most_frequent(materialize(counts), "count", max_words)
+    frequent = most_frequent(materialize(counts.where(F.col("count") > 1)), "count", max_words)
     spread = frequent.repartition(words.sparkSession.sparkContext.defaultParallelism)
-    return materialize(spread.withColumn("ids", vocabulary.encode_word(F.col("word"))))
+    return materialize(_with_ids(spread, [rank_map], partial(vocabulary._fold, F.col("word"))))
 
 
 def _hash_table(folded: DataFrame, pack: Callable[[Column], Column]) -> Column:
@@ -195,7 +279,7 @@ def _as_text(entries: Column) -> Column:
 def _find_in_text(bucket: Column, word: Column) -> Column:
     rest = F.call_function("substring_index", bucket, _heading(word), F.lit(-1))
     listed = F.call_function("substring_index", rest, F.lit(_ENTRY_MARK).cast("string"), F.lit(1))
-    return let(listed, lambda ids: F.when(ids != "", F.split(ids, ",").cast("array<int>")))
+    return _let(listed, lambda ids: F.when(ids != "", F.split(ids, ",").cast("array<int>")))
 
 
 def encode(
@@ -211,23 +295,26 @@ def encode(
     Repeated rows and rows without an id are encoded like any other; other columns are ignored, and
     an empty table gives an empty result. Letters and digits are those of the JVM's Unicode version.
     """
+    pattern = _QUICK_SPLIT if pattern == SPLIT_PATTERN else pattern
     words = F.regexp_extract_all(text_or_empty(), F.lit(f"(?U){pattern}"), 0)
     occurrences = documents.select(F.explode(words).alias("word"))
-    folded = _folded_words(occurrences, vocabulary, tabled_words)
+    rank_map = _packed(documents.sparkSession, vocabulary._rank_map)
+    folded = _folded_words(occurrences, vocabulary, rank_map, tabled_words)
     common = most_frequent(folded, "count", tabled_words // _MAPPED_SHARE)
-    others = folded.join(common, "word", "left_anti")
-    tables = {"maps": _hash_table(common, _as_map), "texts": _hash_table(others, _as_text)}
+    least_common = common.agg(F.min("count")).first()[0]
+    others = folded if least_common is None else folded.where(F.col("count") < least_common)
+    tables = [_hash_table(common, _as_map), _hash_table(others, _as_text), rank_map]
 
-    def encoded(maps: Column, texts: Column) -> Column:
+    def encoded(maps: Column, texts: Column, ranks: Column) -> Column:
         def word_ids(word: Column) -> Column:
             return F.coalesce(
                 _bucket_of(maps, word)[word],
                 _find_in_text(_bucket_of(texts, word), word),
-                vocabulary.encode_word(word),
+                vocabulary._fold(word, ranks),
             )
 
-        return F.flatten(F.transform(words, word_ids))
+        return F.transform(words, word_ids)
 
-    # A lambda may not name a subquery, so the tables enter as columns, which Spark then inlines.
-    ids = let(F.col("maps"), lambda maps: let(F.col("texts"), partial(encoded, maps)))
-    return documents.select("doc_id", "text").withColumns(tables).select("doc_id", ids.alias("ids"))
+    # Outside the lambdas, ``flatten`` is compiled and copies the ids as plain numbers.
+    by_word = _with_ids(documents.select("doc_id", "text"), tables, encoded)
+    return by_word.select("doc_id", F.flatten("ids").alias("ids"))

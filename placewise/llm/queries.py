@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from placewise.llm import bpe
 from placewise.llm.bit_predictors import BitPredictors
-from placewise.llm.columns import DOCUMENT_KEY, keyed
+from placewise.llm.columns import DOCUMENT_KEY, keyed, let
 from placewise.llm.context_mixing import coded_documents
 from placewise.llm.minhash import Resemblance
 from placewise.llm.near_duplicates import near_duplicate_groups
@@ -118,7 +118,9 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-pair ids, and of the bytes that they decode to."""
     vocabulary = bpe.Vocabulary.from_rank_file(tokenizer_file(BYTE_RANKS))
-    listed = F.btrim(F.to_json("ids"), F.lit("[]"))
+    # The brackets are cut off as bytes, since trimming a string walks over all its characters.
+    bracketed = F.to_json("ids").cast("binary")
+    listed = let(bracketed, lambda text: F.substring(text, 2, F.length(text) - 2))
     return bpe.encode(read_feed(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

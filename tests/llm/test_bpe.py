@@ -1,8 +1,10 @@
 import random
 from hashlib import sha256
+from itertools import product
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from placewise.llm import bpe, queries
 from placewise.llm.queries import BYTE_RANKS, tokenizer_file
@@ -36,6 +38,44 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, vocabulary, ids_of):
     assert bag([(n, tuple(ids), bytes(decoded)) for n, ids, decoded in found]) == bag(expected)
 
 
+def test_words_of_every_length_are_folded_to_the_end(spark, vocabulary, ids_of):
+    chance = random.Random(1)
+    alphabets = ["a", "an", "ther", "=-", "01", "éя世"]
+    words = {"".join(chance.choices(letters, k=n)) for letters in alphabets for n in range(1, 70)}
+    rows = corpus(spark, list(enumerate(words)))
+    found = rows.select("text", vocabulary.encode_word(F.col("text"))).collect()
+    assert dict(found) == {word: ids_of(word) for word in words}
+
+
+def test_the_quick_pattern_finds_the_same_words(spark):
+    parts = ["'", " ", "\n", "1", "é", "S", "s", "t", "m", "d", "re", "ve", "l"]
+    texts = corpus(spark, list(enumerate(map("".join, product(parts, repeat=4)))))
+    quick, plain = (
+        F.regexp_extract_all("text", F.lit(f"(?U){pattern}"), 0)
+        for pattern in (bpe._QUICK_SPLIT, bpe.SPLIT_PATTERN)
+    )
+    assert texts.where(quick != plain).collect() == []
+
+
+def test_the_plan_does_not_spell_out_the_merges(spark, vocabulary):
+    encoded = bpe.encode(corpus(spark, [(1, "to be or not to be")]), vocabulary)
+    characters = len(encoded._jdf.queryExecution().optimizedPlan().toString())
+    assert characters < vocabulary.size
+
+
+def test_words_that_occur_once_are_encoded_but_not_tabled(spark, monkeypatch):
+    tabled, hash_table = [], bpe._hash_table
+
+    def watched(folded, pack):
+        tabled.extend(row.word for row in folded.collect())
+        return hash_table(folded, pack)
+
+    monkeypatch.setattr(bpe, "_hash_table", watched)
+    text = " to be or not to be"
+    assert bpe.encode(corpus(spark, [(1, text)]), BYTES_ONLY).first().ids == list(text.encode())
+    assert sorted(tabled) == [" be", " to"]
+
+
 def test_no_rows(spark):
     assert bpe.encode(corpus(spark, []), BYTES_ONLY).collect() == []
 
